@@ -1,0 +1,25 @@
+"""The stored review table, which later crawls keep up to date."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reviewscope.incremental.versions import ReviewVersions
+from reviewscope.result import JobResult, finished
+from reviewscope.schemas import REVIEW
+
+
+def merge_sightings(spark: SparkSession, batches: Iterable[DataFrame], table_path: str) -> JobResult:
+    """Merge batches of dump or crawl rows into a table that holds the newest version of every review.
+
+    Returns the table, with each review's ``outcome`` since the table's first batch: inserted, updated by
+    a crawl, or kept.
+    """
+    versions, without_id = ReviewVersions(spark, table_path, REVIEW.names), 0
+    for batch in batches:
+        versions.merge(batch)
+        without_id += batch.where("review_id IS NULL").count()
+    outcome = F.expr("CASE WHEN first_version > 0 THEN 'inserted' WHEN replaced IS NULL THEN 'kept' ELSE 'updated' END")
+    rows = versions.table.read().select(*REVIEW.names[1:], "update_id", outcome.alias("outcome"))
+    return finished("merge", rows, rows_without_review_id=without_id)
