@@ -17,12 +17,12 @@ def is_cluster_candidate() -> Column:
     return F.coalesce(is_english() & F.col("recommended") & F.col("review_id").isNotNull(), F.lit(False))
 
 
-def in_years(epoch_seconds: str, first: int, last: int) -> Column:
+def in_years(epoch_seconds: Column, first: int, last: int) -> Column:
     """Whether a time lies in the given UTC years; dumps hold numbers that fit no calendar."""
     start, end = calendar.timegm((first, 1, 1, 0, 0, 0)), calendar.timegm((last, 12, 31, 23, 59, 59))
-    return F.col(epoch_seconds).between(start, end)
+    return epoch_seconds.between(start, end)
 
 
-def utc_day(epoch_seconds: str) -> Column:
+def utc_day(epoch_seconds: Column) -> Column:
     """The UTC date of a time, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.col(epoch_seconds) / SECONDS_PER_DAY))
+    return F.date_from_unix_date(F.floor(epoch_seconds / SECONDS_PER_DAY))

@@ -10,6 +10,11 @@ from reviewscope.result import JobResult, finished
 from reviewscope.schemas import REVIEW
 
 
+def merge_tables(spark: SparkSession, table_path: str, input_paths: Iterable[str]) -> JobResult:
+    """Merge typed dumps and crawls into a table that holds the newest version of every review."""
+    return merge_sightings(spark, map(spark.read.parquet, input_paths), table_path)
+
+
 def merge_sightings(spark: SparkSession, batches: Iterable[DataFrame], table_path: str) -> JobResult:
     """Merge batches of dump or crawl rows into a table that holds the newest version of every review.
 

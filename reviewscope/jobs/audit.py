@@ -5,11 +5,11 @@ from pyspark.sql import SparkSession
 from reviewscope.operators.audit import export_problems
 from reviewscope.result import JobResult, finished
 from reviewscope.sources.lines import parse_export, read_lines
+from reviewscope.sources.tables import write_table
 
 
 def audit_export(spark: SparkSession, export_path: str, output_path: str) -> JobResult:
     """Write every unsound line of the export, unchanged and with its problem, to a new quarantine folder."""
     problems = export_problems(parse_export(read_lines(spark, export_path)))
-    problems.hint("rebalance").write.parquet(output_path)
-    quarantine = spark.read.schema(problems.schema).parquet(output_path)
+    quarantine = write_table(problems.hint("rebalance"), output_path)
     return finished("audit", quarantine, **dict(quarantine.groupBy("problem").count().collect()))

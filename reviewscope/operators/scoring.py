@@ -119,9 +119,10 @@ def stats_by_app_and_language(scored: DataFrame) -> DataFrame:
 
 def monthly_trend(scored: DataFrame) -> DataFrame:
     """Each app's scores per UTC month of writing, and as they stood at the end of that month."""
+    created = F.col("timestamp_created")
     months = (
-        scored.where(F.isnotnull("app_id") & in_years("timestamp_created", 1970, 9999))
-        .groupBy("app_id", F.trunc(utc_day("timestamp_created"), "month").alias("month_start"))
+        scored.where(F.isnotnull("app_id") & in_years(created, 1970, 9999))
+        .groupBy("app_id", F.trunc(utc_day(created), "month").alias("month_start"))
         .agg(*app_figures())
     )
     so_far = Window.partitionBy("app_id").orderBy("month_start")

@@ -8,17 +8,15 @@ from pyspark.sql import functions as F
 from reviewscope.functions.profile import author_class
 from reviewscope.functions.selection import is_cluster_candidate
 from reviewscope.jobs.cluster import cluster_dump
+from reviewscope.jobs.word_vectors import train_vectors
 from reviewscope.operators import cluster_quality, splits
 from reviewscope.operators.centres import refine
-from reviewscope.operators.clustering import cluster_reviews
-from reviewscope.operators.embedding import Vocabulary
 from reviewscope.operators.joins import fetch
 from reviewscope.operators.profiles import signal_bounds, with_bounds
-from reviewscope.plans.inputs import candidates, index_texts, pretrained, review_texts, start_centres
-from reviewscope.plans.vectors import train_word_vectors
+from reviewscope.plans.inputs import candidates, index_texts, pretrained, start_centres
 from reviewscope.result import finished
 from reviewscope.session import scratch_path
-from reviewscope.sources.tables import read_table, table_path
+from reviewscope.sources.tables import read_table, table_path, write_table
 
 
 def _embedded_candidates(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, int]:
@@ -45,11 +43,9 @@ def cluster_reviews_trial(spark: SparkSession, data_dir: str, limit: int = 2000)
 
 def cluster_with_trained_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's id in a two-way clustering that uses word vectors learned from the dump itself."""
-    folder = scratch_path(spark, "word-vectors")
-    train_word_vectors(spark, data_dir).write.parquet(folder)
-    vocabulary = Vocabulary(spark.read.parquet(folder))
-    clustering = cluster_reviews(review_texts(spark, data_dir), vocabulary, ["row_no", "review_id"])
-    return finished("cluster", clustering.rows, **clustering.report, word_vectors=folder).rows
+    reviews, vectors = table_path(data_dir, "reviews"), scratch_path(spark, "word-vectors")
+    train_vectors(spark, reviews, vectors)
+    return cluster_dump(spark, reviews, vectors, scratch_path(spark, "cluster-ids")).rows
 
 
 def assign_nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +59,8 @@ def assign_nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_class_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which classes of authors write which kind of review, under the given centres."""
     classed = with_bounds(candidates(spark, data_dir), signal_bounds(read_table(spark, data_dir, "reviews")))
-    embedded = pretrained(spark, data_dir).embed(classed.select(author_class().alias("author_class"), "review"), "review")
-    assigned = start_centres(spark, data_dir).assign(embedded)
+    texts = classed.select(author_class().alias("author_class"), "review")
+    assigned = start_centres(spark, data_dir).assign(pretrained(spark, data_dir).embed(texts, "review"))
     mix = assigned.groupBy("author_class", "centre_id").agg(F.count("*").alias("members"))
     return mix.withColumn("class_share", F.col("members") / F.sum("members").over(Window.partitionBy("author_class")))
 
@@ -74,8 +70,7 @@ def refine_centres(spark: SparkSession, data_dir: str, iterations: int = 20) ->
     embedded, _ = _embedded_candidates(spark, data_dir)
     refined = refine(embedded, start_centres(spark, data_dir), iterations)
     folder = scratch_path(spark, "centres")
-    refined.write.parquet(folder)
-    return finished("refine", spark.read.schema(refined.schema).parquet(folder), centres=folder).rows
+    return finished("refine", write_table(refined, folder), output=folder).rows
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str, counts: Sequence[int] = (2, 4, 6, 8, 10)) -> DataFrame:

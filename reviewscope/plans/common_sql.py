@@ -23,7 +23,7 @@ def typed_columns(schema: StructType, first: int = 1) -> str:
 
 def unreadable_names(first: int) -> str:
     """The list of the review columns whose field is filled but could not be read."""
-    names = [f"CASE WHEN f[{i}] NOTNULL AND {name} ISNULL THEN '{name}' END" for i, name in enumerate(REVIEW.names, first)]
+    names = [f"if(f[{i}] NOTNULL AND {name} ISNULL, '{name}', NULL)" for i, name in enumerate(REVIEW.names, first)]
     return f"list_filter([{', '.join(names)}], lambda name: name NOTNULL)"
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewscope.functions.selection import is_english
-from reviewscope.jobs.publish import write_postings
 from reviewscope.operators import estimates, terms
 from reviewscope.plans.inputs import index_texts, review_texts
 from reviewscope.session import scratch_path
+from reviewscope.sources.tables import write_table
 
 
 def cluster_top_terms(spark: SparkSession, data_dir: str, clusters: int = 2, n: int = 20) -> DataFrame:
@@ -37,7 +37,7 @@ def term_avg_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the term-to-document table that word queries run on, and return it."""
-    return write_postings(index_texts(spark, data_dir), scratch_path(spark, "postings"))
+    return write_table(terms.postings(index_texts(spark, data_dir)), scratch_path(spark, "postings"))
 
 
 def approx_cluster_top_terms(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

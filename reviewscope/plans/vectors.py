@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewscope.functions.selection import is_english
 from reviewscope.functions.text import tokens, without_delimiters
 from reviewscope.jobs.verdicts import learn_verdicts
+from reviewscope.jobs.word_vectors import train_vectors
 from reviewscope.operators import embedding, learning
-from reviewscope.operators.word_vectors import learn_word_vectors
 from reviewscope.plans.inputs import candidates, pretrained, review_texts
 from reviewscope.session import scratch_path
-from reviewscope.sources.tables import read_table
+from reviewscope.sources.tables import read_table, table_path
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def missing_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word vectors learned from the English reviews; they can stand in for the pretrained table."""
-    return learn_word_vectors(review_texts(spark, data_dir).where(is_english()), "review")
+    return train_vectors(spark, table_path(data_dir, "reviews"), scratch_path(spark, "word-vectors")).rows
 
 
 def review_vector_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewscope.schemas import header_name
-from reviewscope.sources.files import require_replaceable
+from reviewscope.sources.files import require_absent, require_replaceable
 
 # Quotes are doubled, a backslash is an ordinary character and nothing is trimmed.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -18,8 +19,8 @@ _DIALECT = {
 
 def write_delimited(rows: DataFrame, path: str, sep: str = ",", overwrite: bool = False) -> None:
     """Write ``rows`` to a new folder, or with ``overwrite`` in place of an earlier output."""
-    if overwrite:
-        require_replaceable(rows.sparkSession, path)
+    check = require_replaceable if overwrite else require_absent
+    check(rows.sparkSession, path)
     named = rows.toDF(*map(header_name, rows.columns))
     named.write.csv(path, mode="overwrite" if overwrite else "error", sep=sep, emptyValue="", **_DIALECT)
 

@@ -18,7 +18,7 @@ from reviewscope.sources.tables import spread
 HEADER, BROKEN, FULL = "header", "broken", "full"
 WHOLE_FILE_BYTES = 64 << 20
 
-_RECORD_PATTERN = r'(?:[^"\n]+|"[^"]*"?)++'
+_RECORD_PATTERN = r'(?:[^"\r\n]+|"[^"]*"?|\r(?!\n))++'
 _FIELD_PATTERN = r'((?:"[^"]*")++|[^,]*),'
 
 
@@ -67,7 +67,7 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     if is_parquet(spark, path):
         columns = set(spark.read.parquet(path).columns)
         if columns >= set(REVIEW.names):
-            return spark.read.schema(REVIEW).parquet(path)
+            return spread(spark.read.schema(REVIEW).parquet(path), "row_no")
         if not columns >= set(FILE_ARCHIVE.names):
             raise ValueError(f"Cannot read the input: {path} holds neither reviews nor CSV files")
     return read_dump(spark, path).select(*REVIEW.names)
@@ -95,7 +95,8 @@ def _join_lines(text: DataFrame) -> DataFrame:
     single = lines.where("whole").select(*record, F.col("value").alias("record"))
     pieces = F.sort_array(F.collect_list(F.struct("split", "sequence", "value")))
     joined = lines.where("NOT whole").groupBy(*record)
-    return single.unionByName(joined.agg(F.array_join(pieces["value"], "\n").alias("record")))
+    records = single.unionByName(joined.agg(F.array_join(pieces["value"], "\n").alias("record")))
+    return records.withColumn("record", F.rtrim("record", F.lit("\r"))).where("record <> ''")
 
 
 def _number_records(text: DataFrame) -> DataFrame:

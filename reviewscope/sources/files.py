@@ -32,12 +32,18 @@ def file_size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def has_match(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether a folder holds something whose name matches a glob pattern."""
+    file_system, location = _resolve(spark, path)
+    return bool(file_system.globStatus(location.suffix(f"/{pattern}")))
+
+
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether an input is Parquet rather than plain text, going by its name or those of its files."""
     file_system, location = _resolve(spark, path)
     if not file_system.globStatus(location):
         raise FileNotFoundError(f"Cannot read the input: {path} does not exist")
-    return path.rstrip("/").endswith(".parquet") or bool(file_system.globStatus(location.suffix("/*.parquet")))
+    return path.rstrip("/").endswith(".parquet") or has_match(spark, path, "*.parquet")
 
 
 def require_absent(spark: SparkSession, path: str) -> None:

@@ -10,10 +10,15 @@ from pyspark.sql.types import StructType
 from reviewscope.operators.joins import join_on, matching
 from reviewscope.operators.ranking import greatest_row
 from reviewscope.sources.commits import Commits
+from reviewscope.sources.files import has_match
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
+def is_keyed_table(spark: SparkSession, path: str) -> bool:
+    return has_match(spark, path, f"*-{_SNAPSHOT}.*")
+
+
 class KeyedTable:
     """A snapshot plus the changes made since, numbered by version from 0. One writer at a time.
 

@@ -5,7 +5,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewscope.schemas import TABLES
-from reviewscope.sources.files import file_size
+from reviewscope.sources.files import file_size, require_absent
+from reviewscope.sources.keyed_table import KeyedTable, is_keyed_table
 
 _MIN_SPREAD_BYTES = 1 << 20
 _SPLIT_BYTES = 128 << 20
@@ -16,7 +17,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """A table with its declared schema. It may be plain Parquet, or a ``KeyedTable`` that a job keeps."""
+    path, schema = table_path(data_dir, name), TABLES[name]
+    if is_keyed_table(spark, path):
+        return KeyedTable(spark, path, ["review_id"]).read().select(schema.names)
+    return spark.read.schema(schema).parquet(path)
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder, and read them back from there."""
+    require_absent(rows.sparkSession, path)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

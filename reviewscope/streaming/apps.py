@@ -25,7 +25,7 @@ def daily_scores(updates: DataFrame, path: str) -> LiveTable:
     is_late = F.col("fetched_at") > F.timestamp_seconds(F.col("timestamp_updated") + SECONDS_PER_DAY)
     days = (
         _datable(updates, is_late.alias("is_late"), score().alias("review_score"))
-        .groupBy("app_id", utc_day("timestamp_updated").alias("review_day"))
+        .groupBy("app_id", utc_day(F.col("timestamp_updated")).alias("review_day"))
         .agg(
             F.count("*").alias("updates"),
             F.count_if("is_late").alias("late_updates"),
@@ -55,7 +55,7 @@ def negative_surges(
 
 def _datable(updates: DataFrame, *columns: Column) -> DataFrame:
     """The deliveries that have an app and a time on the calendar, each once, with the given ``columns``."""
-    datable = updates.where(F.isnotnull("app_id") & in_years("timestamp_updated", 1970, 9998))
+    datable = updates.where(F.isnotnull("app_id") & in_years(F.col("timestamp_updated"), 1970, 9998))
     return each_delivery_once(datable.select("update_id", "app_id", "timestamp_updated", *columns))
 
 
