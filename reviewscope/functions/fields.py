@@ -4,7 +4,6 @@ Spark's own casts accept padding, ``+1``, ``nan`` and ``yes``; here such values
 become null, so that damage in a dump is counted instead of guessed at.
 """
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +12,14 @@ from pyspark.sql.types import DataType, StructType
 
 from reviewscope.schemas import BIGINT, DOUBLE, FLAG, TEXT
 
-_BIGINT_PATTERN = r"\A-?[0-9]+\z"
-_DOUBLE_PATTERN = r"\A-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
-_FLAG_PATTERN = r"\A(?i:true|false)\z"
+# For each type, the SQL that reads the text {0}.
+_READERS = {
+    TEXT: "nullif({0}, '')",
+    BIGINT: r"IF({0} RLIKE r'\A-?[0-9]+\z', try_cast({0} AS bigint), NULL)",
+    DOUBLE: r"""IF({0} RLIKE r'\A-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z'
+                   AND abs(try_cast({0} AS double)) < double('inf'), try_cast({0} AS double), NULL)""",
+    FLAG: "CASE lower({0}) WHEN 'true' THEN true WHEN 'false' THEN false END",
+}
 _QUOTED_PATTERN = r'\A(?:"[^"]*")++\z'
 
 
@@ -24,45 +28,32 @@ def empty_to_null(text: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The value of a field that may be wrapped in double quotes; null if it is empty."""
+    """The text of a field that may be wrapped in double quotes."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"') & field.rlike(_QUOTED_PATTERN), inner)
-        .otherwise(field)
-    )
+    return F.when(field.startswith('"') & field.rlike(_QUOTED_PATTERN), inner).otherwise(field)
 
 
-def read_as(text: Column, data_type: DataType) -> Column:
-    """``text`` as a value of the given type, or null if it is unreadable."""
-    if data_type == TEXT:
-        return text
-    value = text.try_cast(data_type.simpleString())
-    if data_type == BIGINT:
-        return F.when(text.rlike(_BIGINT_PATTERN), value)
-    if data_type == DOUBLE:
-        return F.when(text.rlike(_DOUBLE_PATTERN) & (F.abs(value) < math.inf), value)
-    if data_type == FLAG:
-        return F.when(text.rlike(_FLAG_PATTERN), value)
-    raise ValueError(f"Fields cannot be read as {data_type.simpleString()}")
+def read_as(text: str, data_type: DataType) -> Column:
+    """The SQL expression ``text`` as a value of the given type; null if it is empty or unreadable."""
+    return F.expr(_READERS[data_type].format(text))
 
 
 def field(position: int) -> Column:
-    """One element of the ``fields`` column, from 0; null beyond its end."""
-    return F.expr(f"get(fields, {position})")
+    """One element of the ``fields`` column, from 0; null if it is empty or beyond the end."""
+    return read_as(f"get(fields, {position})", TEXT)
 
 
 def with_fields(rows: DataFrame, values: Column, schema: StructType) -> DataFrame:
     """Add the array ``values`` as ``fields``, its ``field_count``, and one typed column per position."""
     # Exploding a one-element array keeps Spark from copying the costly split into every later filter.
     split = rows.select("*", F.explode(F.array(values)).alias("fields"))
-    typed = [read_as(field(i), column.dataType).alias(column.name) for i, column in enumerate(schema)]
+    typed = [read_as(f"get(fields, {i})", column.dataType).alias(column.name) for i, column in enumerate(schema)]
     return split.select("*", F.size("fields").alias("field_count"), *typed)
 
 
 def _unreadable_tests(schema: StructType, names: Iterable[str]) -> dict[str, str]:
     return {
-        name: f"get(fields, {schema.names.index(name)}) IS NOT NULL AND {name} IS NULL"
+        name: f"get(fields, {schema.names.index(name)}) <> '' AND {name} IS NULL"
         for name in names
         if schema[name].dataType != TEXT
     }
@@ -70,7 +61,7 @@ def _unreadable_tests(schema: StructType, names: Iterable[str]) -> dict[str, str
 
 def unreadable_count(schema: StructType, names: Iterable[str]) -> Column:
     """How many of the named columns of ``with_fields`` had a value that could not be read."""
-    return F.expr(" + ".join(f"int({test})" for test in _unreadable_tests(schema, names).values()))
+    return F.expr(" + ".join(f"IF({test}, 1, 0)" for test in _unreadable_tests(schema, names).values()))
 
 
 def first_unreadable(schema: StructType, names: Iterable[str]) -> Column:

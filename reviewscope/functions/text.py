@@ -18,7 +18,9 @@ from reviewscope.functions.fields import empty_to_null
 
 MIN_TOKEN_LENGTH, MAX_TOKEN_LENGTH = 2, 15
 
-_TERM_PATTERN = r"[\p{L}\p{M}\p{N}_]+(?:['’][\p{L}\p{M}\p{N}_]+)*+"
+# Naming a-z first spares most characters the lookup of their Unicode category.
+_TERM_RUN = r"[a-z\p{L}\p{M}\p{N}_]++"
+_TERM_PATTERN = f"{_TERM_RUN}(?:['’]{_TERM_RUN})*+"
 _TOKEN_SEPARATORS = r"[^\p{L}\p{Nl}\p{No}_ ]+"
 
 

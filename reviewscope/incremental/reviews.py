@@ -21,10 +21,8 @@ def merge_sightings(spark: SparkSession, batches: Iterable[DataFrame], table_pat
     Returns the table, with each review's ``outcome`` since the table's first batch: inserted, updated by
     a crawl, or kept.
     """
-    versions, without_id = ReviewVersions(spark, table_path, REVIEW.names), 0
-    for batch in batches:
-        versions.merge(batch)
-        without_id += batch.where("review_id IS NULL").count()
+    versions = ReviewVersions(spark, table_path, REVIEW.names)
+    without_id = sum(versions.merge(batch) for batch in batches)
     outcome = F.expr("CASE WHEN first_version > 0 THEN 'inserted' WHEN replaced IS NULL THEN 'kept' ELSE 'updated' END")
     rows = versions.table.read().select(*REVIEW.names[1:], "update_id", outcome.alias("outcome"))
     return finished("merge", rows, rows_without_review_id=without_id)

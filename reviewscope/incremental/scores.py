@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reviewscope.functions.score import comparable_score
 from reviewscope.incremental.versions import FollowingTable, ReviewVersions
-from reviewscope.operators.joins import join_on
 from reviewscope.operators.ranking import top_rows
 from reviewscope.operators.scoring import app_stats, with_score
 from reviewscope.session import checkpoint
@@ -60,9 +59,11 @@ class AppScoreStats(_PerApp):
             .where("changed")
         )
         stale = adjusted.where("lost_top").select("app_id")
-        recounted = join_on(stale, app_stats(self.versions.table.read(version, only=stale)), ["app_id"], "left")
+        # The scoreless row of each stale app gives a count of 0 to one that has no reviews left.
+        remaining = self.versions.table.read(version, only=stale).select(_SCORE_COLUMNS)
+        recounted = app_stats(remaining.unionByName(stale, allowMissingColumns=True))
         current = adjusted.where("NOT lost_top").select(recounted.columns).union(recounted)
-        self.table.upsert(current, version, delete_when=F.isnull("total_reviews"))
+        self.table.upsert(current, version, delete_when=F.col("total_reviews") == 0)
 
 
 class BestReviews(_PerApp):

@@ -3,11 +3,10 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.operators.ranking import greatest_row
-from reviewscope.session import checkpoint
 from reviewscope.sources.keyed_table import KeyedTable
 
 # The greatest sighting in this order, nulls lowest, is current. A dump's rows have no update_id and a
@@ -27,23 +26,31 @@ class ReviewVersions:
         self._columns = list(dict.fromkeys(["review_id", *VERSION_ORDER, *columns]))
         self._remembered = list(dict.fromkeys([*VERSION_ORDER, "first_version", *remembered]))
 
-    def merge(self, sightings: DataFrame) -> None:
-        """Take in rows of a dump or of a crawl. Their order and batching do not matter, nor do repeats."""
+    def merge(self, sightings: DataFrame) -> int:
+        """Take in rows of a dump or of a crawl, and return how many of them had no ``review_id``.
+
+        Their order and batching do not matter, nor do repeats.
+        """
         version = self.table.version + 1
         absent = {name: F.lit(None).cast("bigint") for name in VERSION_ORDER if name not in sightings.columns}
-        identified = sightings.where("review_id IS NOT NULL").withColumns(absent).select(self._columns)
-        newest = greatest_row(identified, ["review_id"], VERSION_ORDER).withColumn("first_version", F.lit(version))
-        if version == 0:
-            stored = newest.limit(0)
-        else:
-            newest = checkpoint(newest)
-            stored = self.table.read(only=newest.select("review_id"))
-
-        rivals = stored.select("review_id", F.struct(self._remembered).alias("replaced"))
-        is_newer = F.struct(VERSION_ORDER) > F.struct([f"replaced.{name}" for name in VERSION_ORDER])
-        winners = newest.join(rivals, "review_id", "left").where(F.isnull("replaced") | is_newer)
-        first_version = F.coalesce("replaced.first_version", "first_version")
-        self.table.upsert(winners.withColumn("first_version", first_version), version)
+        rivals = sightings.withColumns(absent).select(*self._columns, F.lit(None).cast("int").alias("first_version"))
+        if version > 0:
+            stored = self.table.read(only=sightings.select("review_id").distinct())
+            rivals = rivals.union(stored.select(rivals.columns))
+
+        # Only stored rows have a first_version, so a stored row beats its own redelivery.
+        is_stored, counted = F.isnotnull("first_version"), Observation()
+        current = greatest_row(
+            rivals,
+            ["review_id"],
+            [*VERSION_ORDER, "first_version"],
+            F.max(F.when(is_stored, F.struct(self._remembered))).alias("replaced"),
+            F.count_if(F.isnull("review_id")).alias("_without_id"),
+        ).observe(counted, F.sum("_without_id").alias("without_id"))
+        first_version = F.coalesce("replaced.first_version", F.lit(version)).alias("first_version")
+        changes = current.where(F.isnotnull("review_id") & ~is_stored)
+        self.table.upsert(changes.select(*self._columns, first_version, "replaced"), version)
+        return counted.get["without_id"] or 0
 
 
 class FollowingTable(ABC):

@@ -10,7 +10,7 @@ from reviewscope.operators.clustering import cluster_reviews
 from reviewscope.operators.embedding import Vocabulary
 from reviewscope.operators.ranking import greatest_row
 from reviewscope.operators.scoring import with_app_stats, with_score
-from reviewscope.result import JobResult, finished
+from reviewscope.result import JobResult, finished, row_counts
 from reviewscope.schemas import DOCUMENT, SCORED
 from reviewscope.sources.commits import Commits
 from reviewscope.sources.dump import read_dump
@@ -36,9 +36,9 @@ def run_all(spark: SparkSession, dump_path: str, vectors_path: str, work_path: s
     index = open_index(spark, index_path)
     index.replace(_documents(scored, clusters))
 
-    outputs = {"cleaned": cleaned, "scored": scored, "clustered": clusters, "published": index.read()}
-    counts = {stage: rows.count() for stage, rows in outputs.items()}
-    return finished("run-all", outputs["published"], **counts, reused_stages=reused)
+    published = index.read()
+    counts = row_counts(cleaned=cleaned, scored=scored, clustered=clusters, published=published)
+    return finished("run-all", published, **counts, reused_stages=reused)
 
 
 def _clean(records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewscope.functions.fields import unreadable_count
-from reviewscope.result import JobResult, finished
+from reviewscope.result import JobResult, finished, row_counts
 from reviewscope.schemas import BIGINT, REVIEW, TEXT
 from reviewscope.sources.commits import Commits
 from reviewscope.sources.dump import BROKEN, FULL, HEADER, read_records
@@ -81,4 +81,4 @@ def load_dump(spark: SparkSession, dump_path: str, output_path: str) -> JobResul
     """Load the dump's new files into a typed table and a quarantine. Returns the report per file."""
     loaded = LoadedDump(spark, output_path)
     loaded.load(dump_path)
-    return finished("load", loaded.report(), reviews=loaded.reviews().count(), quarantined=loaded.quarantine().count())
+    return finished("load", loaded.report(), **row_counts(reviews=loaded.reviews(), quarantined=loaded.quarantine()))

@@ -1,12 +1,13 @@
 """From scored lines and cluster lines to the search table, which has one document per review."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reviewscope.operators.documents import as_halves, pair_halves
+from reviewscope.operators.documents import build_documents
 from reviewscope.operators.joins import as_lookup
+from reviewscope.operators.sampling import first_rows
 from reviewscope.result import JobResult, finished
-from reviewscope.session import checkpoint_observed
+from reviewscope.session import checkpoint
 from reviewscope.sources.keyed_table import KeyedTable
 from reviewscope.sources.lines import parse_cluster_ids, parse_scored, read_lines
 
@@ -15,11 +16,22 @@ def open_index(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["review_id"])
 
 
-def publish_index(spark: SparkSession, scored_path: str, clusters_path: str, index_path: str) -> JobResult:
-    """Replace the whole search table with the reviews that are both scored and clustered."""
-    index, new = open_index(spark, index_path), _new_documents(spark, scored_path, clusters_path)
-    index.replace(new.rows)
-    return finished("publish", index.read(), **new.report)
+def read_inputs(spark: SparkSession, scored_path: str, clusters_path: str) -> tuple[DataFrame, DataFrame]:
+    """The parsed lines that the scoring job and the clustering job wrote."""
+    return parse_scored(read_lines(spark, scored_path)), parse_cluster_ids(read_lines(spark, clusters_path))
+
+
+def publish_index(
+    spark: SparkSession, scored_path: str, clusters_path: str, index_path: str, limit: int | None = None
+) -> JobResult:
+    """Replace the whole search table with the reviews that are both scored and clustered.
+
+    With ``limit``, it becomes a trial index of only that many documents, those with the smallest ids.
+    """
+    index, line_counts = open_index(spark, index_path), Observation()
+    documents = build_documents(*read_inputs(spark, scored_path, clusters_path), line_counts)
+    index.replace(first_rows(checkpoint(documents), "review_id", limit).drop("place") if limit else documents)
+    return finished("publish", index.read(), **line_counts.get)
 
 
 def upsert_index(spark: SparkSession, scored_path: str, clusters_path: str, index_path: str) -> JobResult:
@@ -27,20 +39,10 @@ def upsert_index(spark: SparkSession, scored_path: str, clusters_path: str, inde
 
     Returns the merged table, with each document's ``outcome``: inserted, replaced or kept.
     """
-    index, new = open_index(spark, index_path), _new_documents(spark, scored_path, clusters_path)
+    index, line_counts = open_index(spark, index_path), Observation()
     stored = index.read().select("review_id", F.lit("replaced").alias("outcome"))
-    index.upsert(new.rows)
+    index.upsert(build_documents(*read_inputs(spark, scored_path, clusters_path), line_counts))
     written = index.written_at(index.version).select("review_id")
     outcomes = as_lookup(written.join(stored, "review_id", "left").fillna({"outcome": "inserted"}))
     merged = index.read().join(outcomes, "review_id", "left").fillna({"outcome": "kept"})
-    return finished("upsert-index", merged, **new.report)
-
-
-def _new_documents(spark: SparkSession, scored_path: str, clusters_path: str) -> JobResult:
-    halves, report = checkpoint_observed(
-        as_halves(parse_scored(read_lines(spark, scored_path)), parse_cluster_ids(read_lines(spark, clusters_path))),
-        F.expr("count_if(usable AND scored IS NOT NULL) AS usable_scored_lines"),
-        F.expr("count_if(usable AND cluster IS NOT NULL) AS usable_cluster_lines"),
-        F.expr("count_if(NOT usable) AS unusable_lines"),
-    )
-    return JobResult(pair_halves(halves), report)
+    return finished("upsert-index", merged, **line_counts.get)

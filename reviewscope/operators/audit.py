@@ -13,9 +13,8 @@ _LEGACY_SCORING_MIN_FIELDS = 20
 
 def infer_types(records: DataFrame) -> DataFrame:
     """Per field of the full ``records``, the values of each kind and the narrowest type that fits all."""
-    value = F.col("value")
-    kinds = {"empty": value.isNull()} | {
-        name: read_as(value, data_type).isNotNull()
+    kinds = {"empty": F.col("value") == ""} | {
+        name: read_as("value", data_type).isNotNull()
         for name, data_type in (("bigint", BIGINT), ("double", DOUBLE), ("flag", FLAG), ("text", TEXT))
     }
     kind = F.coalesce(*[F.when(fits, code) for code, fits in enumerate(kinds.values())])
@@ -122,7 +121,8 @@ def identity_conflicts(reviews: DataFrame) -> DataFrame:
     )
     counted = pairs
     for key, partners in (("app_id", "names_of_id"), ("app_name", "ids_of_name")):
-        counted = attach(counted, pairs.groupBy(key).agg(F.count("*").alias(partners)), [key], weight=partners)
+        ambiguous = pairs.groupBy(key).agg(F.count("*").alias(partners)).where(F.col(partners) > 1)
+        counted = attach(counted, ambiguous, [key], weight=partners, how="left").fillna({partners: 1})
     return counted.where("names_of_id > 1 OR ids_of_name > 1").select(
         "app_id", "app_name", "names_of_id", "ids_of_name", *pairs.columns[2:]
     )

@@ -1,49 +1,55 @@
 """Search documents: a review's scored line joined with its cluster line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reviewscope.schemas import DOCUMENT, SCORED
 
 
 def as_halves(scored: DataFrame, cluster_ids: DataFrame) -> DataFrame:
-    """Parsed lines of both inputs as rows of ``review_id``, ``usable`` and a ``scored`` or ``cluster`` half."""
+    """Parsed lines of both inputs as a ``review_id``, null if unusable, and a ``scored`` or ``cluster`` half."""
+    review_id = F.when(F.col("usable"), F.col("review_id")).alias("review_id")
     scored_half = F.struct("line_no", *SCORED.names[1:]).alias("scored")
     cluster_half = F.struct("line_no", "cluster_id").alias("cluster")
-    return scored.select("review_id", "usable", scored_half).unionByName(
-        cluster_ids.select("review_id", "usable", cluster_half), allowMissingColumns=True
+    return scored.select(review_id, scored_half).unionByName(
+        cluster_ids.select(review_id, cluster_half), allowMissingColumns=True
     )
 
 
-def pair_halves(halves: DataFrame) -> DataFrame:
+def pair_halves(halves: DataFrame, line_counts: Observation | None = None) -> DataFrame:
     """One document per review with both halves; of each, the usable one with the greatest ``line_no``.
 
     A single aggregation picks both winners and pairs them. It shrinks repeated ids before the shuffle,
-    and runs unchanged on a stream.
+    and runs unchanged on a stream. ``line_counts`` gets the numbers of usable and unusable lines.
     """
-    return (
-        halves.where("usable")
-        .groupBy("review_id")
-        .agg(F.max("scored").alias("scored"), F.max("cluster").alias("cluster"))
-        .where("scored IS NOT NULL AND cluster IS NOT NULL")
-        .select("review_id", *[f"scored.{name}" for name in SCORED.names[1:]], "cluster.cluster_id")
+    reviews = halves.groupBy("review_id").agg(
+        F.max("scored").alias("scored"),
+        F.max("cluster").alias("cluster"),
+        F.count("scored").alias("scored_lines"),
+        F.count("cluster").alias("cluster_lines"),
     )
+    if line_counts is not None:
+        reviews = reviews.observe(
+            line_counts,
+            F.expr("coalesce(sum(IF(review_id IS NULL, 0, scored_lines)), 0) AS usable_scored_lines"),
+            F.expr("coalesce(sum(IF(review_id IS NULL, 0, cluster_lines)), 0) AS usable_cluster_lines"),
+            F.expr("coalesce(sum(IF(review_id IS NULL, scored_lines + cluster_lines, 0)), 0) AS unusable_lines"),
+        )
+    complete = reviews.where("review_id IS NOT NULL AND scored IS NOT NULL AND cluster IS NOT NULL")
+    return complete.select("review_id", *[f"scored.{name}" for name in SCORED.names[1:]], "cluster.cluster_id")
 
 
-def build_documents(scored: DataFrame, cluster_ids: DataFrame) -> DataFrame:
-    return pair_halves(as_halves(scored, cluster_ids))
+def build_documents(scored: DataFrame, cluster_ids: DataFrame, line_counts: Observation | None = None) -> DataFrame:
+    return pair_halves(as_halves(scored, cluster_ids), line_counts)
 
 
 def reconcile(scored: DataFrame, cluster_ids: DataFrame) -> DataFrame:
     """One row that accounts for every line and id that joining the two inputs keeps, loses or multiplies."""
-    usable_id = F.when(F.col("usable"), F.col("review_id")).alias("id")
-    lines = scored.select(usable_id, F.lit(True).alias("is_scored")).unionByName(
-        cluster_ids.select(usable_id, F.lit(False).alias("is_scored"), "cluster_id"), allowMissingColumns=True
-    )
-    ids = lines.groupBy("id").agg(
-        F.count_if("is_scored").alias("scored"),
-        F.count_if(~F.col("is_scored")).alias("clustered"),
-        (F.min("cluster_id") < F.max("cluster_id")).alias("conflicting"),
+    halves = as_halves(scored, cluster_ids)
+    ids = halves.groupBy(F.col("review_id").alias("id")).agg(
+        F.count("scored.line_no").alias("scored"),
+        F.count("cluster.line_no").alias("clustered"),
+        (F.min("cluster.cluster_id") < F.max("cluster.cluster_id")).alias("conflicting"),
     )
     return ids.selectExpr(
         "coalesce(sum(scored), 0) AS scored_read",

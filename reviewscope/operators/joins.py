@@ -28,11 +28,11 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 def attach(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
 ) -> DataFrame:
-    """Put the columns of ``groups``, which has one row per key, beside the rows of each group.
+    """Put the columns of ``groups`` beside the ``rows`` of each group: an ``inner`` or ``left`` join.
 
-    ``weight`` names the column of ``groups`` that counts a group's rows. While ``groups`` fits the
+    ``weight`` names the column of ``groups`` that counts a group's ``rows``. While ``groups`` fits the
     broadcast limit, ``rows`` are not shuffled at all. Beyond it only the heavy groups are broadcast, and
-    the rows that are left to shuffle have no hot key. ``how`` is ``inner`` or ``left``.
+    the rows that are left to shuffle have no hot key.
     """
     groups, measured = checkpoint_observed(groups, total_bytes(groups.schema), F.sum(weight).alias("weight"))
     if measured["bytes"] <= broadcast_limit(rows.sparkSession):

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewscope.operators.joins import attach
-from reviewscope.operators.ranking import running_total
 
 _BLOCK_BITS = 16
 _BUCKET_BITS = 12
@@ -16,13 +15,14 @@ def first_rows(rows: DataFrame, position: str, n: int) -> DataFrame:
     Counting rows per block of positions reads one column only. It tells which blocks are needed and where
     each one starts, so that they can be numbered independently.
     """
-    blocked = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
-    sizes = blocked.groupBy("_block").agg(F.count("*").alias("_size"))
-    blocks = running_total(sizes, [], [F.asc_nulls_last("_block")], F.col("_size"))
-    needed = attach(blocked, blocks.where(F.col("weight_before") < n), ["_block"], weight="_size")
+    blocked, order = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS)), F.asc_nulls_last("_block")
+    # Every block holds a row, so the first n blocks are sure to suffice.
+    sizes = blocked.groupBy("_block").agg(F.count("*").alias("_size")).orderBy(order).limit(n)
+    blocks = sizes.withColumn("_before", F.sum("_size").over(Window.orderBy(order)) - F.col("_size"))
+    needed = attach(blocked, blocks.where(F.col("_before") < n), ["_block"], weight="_size")
     # Raw dumps can repeat a position; the hash orders such rows the same way in every run.
     in_block = Window.partitionBy("_block").orderBy(position, F.xxhash64(*rows.columns))
-    place = F.col("weight_before") + F.row_number().over(in_block)
+    place = F.col("_before") + F.row_number().over(in_block)
     return needed.select(*rows.columns, place.alias("place")).where(F.col("place") <= n)
 
 

@@ -26,9 +26,9 @@ def with_score(reviews: DataFrame, weights: ScoreWeights = STANDARD_WEIGHTS) ->
 
 
 def app_figures() -> list[Column]:
-    """Aggregates for an app's row count and its total, mean and highest ``review_score``."""
+    """Aggregates for the count, total, mean and highest of an app's ``review_score`` values."""
     return [
-        F.count("*").alias("total_reviews"),
+        F.count("review_score").alias("total_reviews"),
         F.sum("review_score").alias("score_sum"),
         F.avg("review_score").alias("app_avg_score"),
         F.max("review_score").alias("app_max_score"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reviewscope.functions.text import distinct_terms
 from reviewscope.operators.joins import as_lookup, attach, join_on, matching
 from reviewscope.operators.ranking import longest_pruned_list, top_rows
-from reviewscope.session import checkpoint
+from reviewscope.session import checkpoint_observed
 
 DEFAULT_HITS = 10
 
@@ -55,16 +55,15 @@ def cluster_scores(documents: DataFrame, largest: int = 10) -> DataFrame:
 
 def cluster_mix(documents: DataFrame) -> DataFrame:
     """Each cluster's share of each app's documents, and its ``lift`` over its share of all documents."""
-    pairs = checkpoint(
-        documents.groupBy("app_id", "cluster_id").agg(
-            F.count("*").alias("doc_count"), F.avg("review_score").alias("avg_score")
-        )
+    figures = F.count("*").alias("doc_count"), F.avg("review_score").alias("avg_score")
+    pairs, index = checkpoint_observed(
+        documents.groupBy("app_id", "cluster_id").agg(*figures), F.sum("doc_count").alias("documents")
     )
-    sized = pairs
-    for key, size in (("app_id", "app_docs"), ("cluster_id", "cluster_docs")):
-        sized = attach(sized, pairs.groupBy(key).agg(F.sum("doc_count").alias(size)), [key], weight=size)
-    app_share = F.col("doc_count") / F.col("app_docs")
-    overall_share = F.col("cluster_docs") / pairs.agg(F.sum("doc_count")).scalar()
+    # An app has at most one pair for each cluster, which suits a window; a cluster may have one for each app.
+    app_share = F.col("doc_count") / F.sum("doc_count").over(Window.partitionBy("app_id"))
+    clusters = pairs.groupBy("cluster_id").agg(F.sum("doc_count").alias("cluster_docs"))
+    sized = attach(pairs, clusters, ["cluster_id"], weight="cluster_docs")
+    overall_share = F.col("cluster_docs") / F.lit(index["documents"])
     return sized.select(
         "app_id",
         "cluster_id",
@@ -89,10 +88,9 @@ def answer_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
         f"coalesce(max_hits, {DEFAULT_HITS}) AS hits",
     ).withColumn("depth", F.expr("IF(hits < 1, 0, shiftleft(1L, length(bin(hits - 1))))"))
     keys = [*_FILTERS, "depth"]
-    lookups = as_lookup(asked.where("depth > 0").select(keys).distinct())
-    hits = as_lookup(_best_hits(lookups, documents))
+    lookups = as_lookup(asked.where("depth > 0").groupBy(keys).agg(F.count("*").alias("requests")))
     return (
-        join_on(asked, hits, keys, "left")
+        attach(asked, _best_hits(lookups, documents), keys, weight="requests", how="left")
         .where("hit_rank IS NULL OR hit_rank <= hits")
         .select("request_id", F.coalesce("hit_rank", F.lit(0)).alias("hit_rank"), *_HIT_COLUMNS)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reviewscope.functions.text import distinct_terms, terms
 from reviewscope.operators.joins import attach
 from reviewscope.operators.ranking import top_rows
-from reviewscope.session import checkpoint
+from reviewscope.session import checkpoint_observed
 
 # A term held by fewer documents than this says nothing about them.
 MIN_DOCUMENTS = 3
@@ -19,40 +19,50 @@ def term_rows(documents: DataFrame, *columns: str, text: str = "review_text") ->
 
 def term_counts(documents: DataFrame, *groups: str) -> DataFrame:
     """Per group and ``term``, the ``doc_count`` of documents that hold it."""
-    return term_rows(documents, *groups).groupBy(*groups, "term").agg(F.count("*").alias("doc_count"))
+    return term_rows(documents, *groups).groupBy(*groups, "term").agg(_doc_count())
 
 
-def group_sizes(documents: DataFrame, group: str, largest: int | None = None) -> DataFrame:
-    """``group_docs`` of every group, or of the ``largest`` ones, ties going to the smaller key."""
-    sizes = documents.groupBy(group).agg(F.count("*").alias("group_docs"))
-    return sizes if largest is None else sizes.orderBy(F.desc("group_docs"), group).limit(largest)
+def _doc_count() -> Column:
+    return F.count("*").alias("doc_count")
+
+
+def group_sizes(documents: DataFrame, group: str) -> DataFrame:
+    return documents.groupBy(group).agg(F.count("*").alias("group_docs"))
+
+
+def _largest(sizes: DataFrame, group: str, count: int | None) -> DataFrame:
+    """The ``count`` largest groups, ties going to the smaller key; all of them for None."""
+    return sizes if count is None else sizes.orderBy(F.desc("group_docs"), group).limit(count)
 
 
 def top_terms(documents: DataFrame, group: str, n: int, largest: int | None = None) -> DataFrame:
     """The ``n`` most widespread terms of every group, or of the ``largest`` ones."""
-    chosen = attach(documents, group_sizes(documents, group, largest), [group], weight="group_docs")
-    counts = term_counts(chosen, group, "group_docs")
+    sizes = _largest(group_sizes(documents, group), group, largest)
+    counts = term_counts(attach(documents, sizes, [group], weight="group_docs"), group, "group_docs")
     return top_rows(counts, [group], [F.desc("doc_count"), "term"], n, "term_rank")
 
 
 def significant_terms(documents: DataFrame, group: str, n: int, largest: int | None = None) -> DataFrame:
     """The ``n`` terms that most set every group, or each of the ``largest``, apart from all documents.
 
-    The texts are analysed once: the background counts are the sums of the groups' counts.
+    The documents are read once. The background counts are the sums of the groups' counts, and the groups'
+    sizes are the counts of a null term, which every document is taken to hold.
     """
-    counts = checkpoint(term_counts(documents, group))
+    held = F.array_append(F.coalesce(distinct_terms("review_text"), F.array()), F.lit(None))
+    counts, index = checkpoint_observed(
+        documents.select(group, F.explode(held).alias("term")).groupBy(group, "term").agg(_doc_count()),
+        F.expr("coalesce(sum(IF(term IS NULL, doc_count, 0)), 0) AS documents"),
+    )
+    sizes = counts.where("term IS NULL").select(group, F.col("doc_count").alias("group_docs"))
+    is_candidate = F.isnotnull(group) & F.isnotnull("term") & (F.col("doc_count") >= MIN_DOCUMENTS)
     background = (
         counts.groupBy("term")
-        .agg(
-            F.sum("doc_count").alias("background_count"),
-            F.count_if(F.col("doc_count") >= MIN_DOCUMENTS).alias("_groups"),
-        )
+        .agg(F.sum("doc_count").alias("background_count"), F.count_if(is_candidate).alias("_groups"))
         .where("_groups > 0")
     )
-    candidates = counts.where(F.isnotnull(group) & (F.col("doc_count") >= MIN_DOCUMENTS))
-    candidates = attach(candidates, group_sizes(documents, group, largest), [group], weight="group_docs")
+    candidates = attach(counts.where(is_candidate), _largest(sizes, group, largest), [group], weight="group_docs")
     candidates = attach(candidates, background, ["term"], weight="_groups")
-    return _most_significant(candidates, group, F.lit(documents.count()), n)
+    return _most_significant(candidates, group, F.lit(index["documents"]), n)
 
 
 def complaint_terms(reviews: DataFrame, n: int) -> DataFrame:
@@ -89,7 +99,7 @@ def term_scores(documents: DataFrame) -> DataFrame:
         term_rows(documents, "cluster_id", "review_score")
         .groupBy("term")
         .agg(
-            F.count("*").alias("doc_count"),
+            _doc_count(),
             F.count_distinct("cluster_id").alias("clusters"),
             F.avg("review_score").alias("avg_score"),
         )
@@ -97,20 +107,16 @@ def term_scores(documents: DataFrame) -> DataFrame:
     )
 
 
-def postings(documents: DataFrame, shard_documents: int = 100_000) -> DataFrame:
-    """One row per term and document, each partition sorted by term so that lookups skip most of it.
+def postings(documents: DataFrame) -> DataFrame:
+    """One row per term and document, each partition sorted by term so that a lookup skips most of it.
 
-    A term lies in one partition unless more than ``shard_documents`` hold it. The shuffle that lays the
-    table out in this way is also the one that gathers a document's repeats of a term.
+    The table is sharded by document. The texts are therefore shuffled instead of their far more numerous
+    terms, and the commonest term is spread as evenly as the rarest.
     """
-    occurrences = documents.select("review_id", F.posexplode(terms("review_text")).alias("position", "term"))
-    shard = F.pmod(F.xxhash64("review_id"), F.ceil(F.col("doc_count") / shard_documents))
-    return (
-        attach(occurrences, term_counts(documents), ["term"], weight="doc_count")
-        .withColumn("shard", shard)
-        .repartition("term", "shard")
-        .groupBy("term", "shard", "review_id", "doc_count")
+    held = (
+        documents.repartition("review_id")
+        .select("review_id", F.posexplode(terms("review_text")).alias("position", "term"))
+        .groupBy("term", "review_id")
         .agg(F.count("*").cast("int").alias("occurrences"), F.min("position").alias("first_position"))
-        .select("term", "review_id", "occurrences", "first_position", "doc_count")
-        .sortWithinPartitions("term")
     )
+    return attach(held, term_counts(documents), ["term"], weight="doc_count").sortWithinPartitions("term")

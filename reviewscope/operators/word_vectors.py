@@ -6,6 +6,8 @@ training by gradient steps, this takes only counts and sums: the vocabulary stay
 large it grows, and the result does not depend on how the texts are partitioned.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -66,23 +68,34 @@ def learn_word_vectors(
 def _count_neighbours(sentences: DataFrame, features: pa.Array, window: int) -> DataFrame:
     """Per token, its ``neighbours``: at most one ``(feature, count)`` for each of the ``features``."""
 
-    def feature_numbers(token_lists: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(token_lists.offsets, pc.index_in(token_lists.values, features))
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _neighbours_in_batch(batch["tokens"], features, window)
 
-    before = f"slice(features, greatest(place - {window}, 0) + 1, least(place, {window}))"
-    after = f"slice(features, place + 2, {window})"
     return (
-        sentences.withColumn("features", F.arrow_udf(feature_numbers, "array<int>")("tokens"))
-        .select("features", F.posexplode("tokens").alias("place", "token"))
-        .selectExpr("token", f"explode(concat({before}, {after})) AS feature")
-        .where("feature IS NOT NULL")
+        sentences.mapInArrow(count_batches, "token string, feature bigint, count bigint")
         .groupBy("token", "feature")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy("token")
         .agg(F.collect_list(F.struct("feature", "count")).alias("neighbours"))
     )
 
 
+def _neighbours_in_batch(token_lists: pa.Array, features: pa.Array, window: int) -> pa.RecordBatch:
+    words = token_lists.flatten().dictionary_encode()
+    word, text = words.indices.to_numpy().astype(np.int64), pc.list_parent_indices(token_lists).to_numpy()
+    feature = pc.index_in(words.dictionary, features).fill_null(-1).to_numpy()[word]
+    pairs = []
+    for distance in range(1, window + 1):
+        earlier, later = slice(None, -distance), slice(distance, None)
+        for own, other in ((earlier, later), (later, earlier)):
+            near = (text[own] == text[other]) & (feature[other] >= 0)
+            pairs.append((word[own] * len(features) + feature[other])[near])
+    pair, count = np.unique(np.concatenate(pairs), return_counts=True)
+    word, feature = np.divmod(pair, len(features))
+    return pa.record_batch({"token": words.dictionary.take(word), "feature": feature, "count": count})
+
+
 def _positive_pmi(neighbours: pa.Array, expected_shares: np.ndarray, width: int) -> np.ndarray:
     rows, pairs = pc.list_parent_indices(neighbours).to_numpy(), neighbours.flatten()
     columns, counts = pairs.field("feature").to_numpy(), pairs.field("count").to_numpy()

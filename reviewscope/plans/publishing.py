@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewscope.incremental.term_counts import ClusterTermCounts
 from reviewscope.jobs.end_to_end import run_all
-from reviewscope.jobs.publish import open_index, publish_index, upsert_index
+from reviewscope.jobs.publish import open_index, publish_index, read_inputs, upsert_index
 from reviewscope.operators import documents
 from reviewscope.operators.joins import left_join_repeats
 from reviewscope.session import checkpoint, scratch_path
-from reviewscope.sources.lines import parse_cluster_ids, parse_scored, read_lines
 from reviewscope.sources.tables import read_table, spread, table_path
 
 
@@ -17,8 +16,7 @@ def _input_paths(data_dir: str) -> tuple[str, str]:
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    scored, clusters = _input_paths(data_dir)
-    return parse_scored(read_lines(spark, scored)), parse_cluster_ids(read_lines(spark, clusters))
+    return read_inputs(spark, *_input_paths(data_dir))
 
 
 def publish_review_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewscope.operators import search
+from reviewscope.plans.inputs import index_texts
 from reviewscope.sources.tables import read_table
 
 
@@ -36,4 +37,4 @@ def app_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_index_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of a whole table of lookups by app, exact score and word."""
     requests = read_table(spark, data_dir, "search_requests")
-    return search.answer_requests(requests, read_table(spark, data_dir, "indexed_reviews"))
+    return search.answer_requests(requests, index_texts(spark, data_dir))

@@ -2,9 +2,11 @@
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _log = logging.getLogger("reviewscope")
 
@@ -26,3 +28,9 @@ def finished(job: str, rows: DataFrame, **report: Any) -> JobResult:
 def totals(rows: DataFrame, **amounts: str) -> dict[str, int]:
     """The sum over ``rows`` of each named SQL expression, for a report; 0 without rows."""
     return rows.selectExpr([f"coalesce(sum({sql}), 0) AS {name}" for name, sql in amounts.items()]).first().asDict()
+
+
+def row_counts(**tables: DataFrame) -> dict[str, int]:
+    """The number of rows in each named table, counted together, for a report."""
+    names = reduce(DataFrame.union, [rows.select(F.lit(name).alias("name")) for name, rows in tables.items()])
+    return dict.fromkeys(tables, 0) | dict(names.groupBy("name").count().collect())

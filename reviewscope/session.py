@@ -1,6 +1,5 @@
 """The Spark session and the shared folder that holds intermediate results."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -30,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="reviewscope-")
     if not context.getCheckpointDir():

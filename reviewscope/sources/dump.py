@@ -15,10 +15,11 @@ from reviewscope.session import checkpoint
 from reviewscope.sources.files import is_parquet
 from reviewscope.sources.tables import spread
 
-HEADER, BROKEN, FULL = "header", "broken", "full"
+# The kinds of record. A file without any is noted by one row of the kind NO_RECORD.
+HEADER, BROKEN, FULL, NO_RECORD = "header", "broken", "full", "none"
 WHOLE_FILE_BYTES = 64 << 20
 
-_RECORD_PATTERN = r'(?:[^"\r\n]+|"[^"]*"?|\r(?!\n))++'
+_RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 _FIELD_PATTERN = r'((?:"[^"]*")++|[^,]*),'
 
 
@@ -75,18 +76,21 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Split each ``record`` into typed columns and tell headers, broken and full records apart."""
-    raw = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD_PATTERN), 1)
+    record = F.col("record")
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_PATTERN), 1)
+    values = F.when(record.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(record, ","))
     kind = (
-        F.when(field(REVIEW.names.index("app_id")) == "app_id", HEADER)
+        F.when(record.isNull(), NO_RECORD)
+        .when(field(REVIEW.names.index("app_id")) == "app_id", HEADER)
         .when(F.col("field_count") == len(REVIEW), FULL)
         .otherwise(BROKEN)
     )
-    return with_fields(records, F.transform(raw, unquote), REVIEW).withColumn("kind", kind)
+    return with_fields(records, values, REVIEW).withColumn("kind", kind)
 
 
 def _cut_whole_files(files: DataFrame) -> DataFrame:
     records = F.regexp_extract_all("content", F.lit(_RECORD_PATTERN), 0)
-    return files.select("*", F.posexplode(records).alias("record_no", "record")).drop("content")
+    return files.select("*", F.posexplode_outer(records).alias("record_no", "record")).drop("content")
 
 
 def _join_lines(text: DataFrame) -> DataFrame:

@@ -2,15 +2,16 @@
 
 import hashlib
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # What Spark's writers leave in a folder: data files, markers, checksums and staging folders.
 _SPARK_OUTPUT = re.compile(r"\.?(part-.*|_SUCCESS.*|_temporary|spark-staging-.*)")
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,11 +28,23 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def input_files(rows: DataFrame) -> Sequence[str]:
+    """The URIs of the files behind ``rows``. They are fetched one by one, so counting a million is cheap."""
+    return rows._jdf.inputFiles()
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     file_system, location = _resolve(spark, path)
     return file_system.getFileStatus(location).getLen()
 
 
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, which is the most tasks that can share its reading."""
+    file_system, location = _resolve(spark, path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(file_system.getConf(), location).getBlocks().size()
+
+
 def has_match(spark: SparkSession, path: str, pattern: str) -> bool:
     """Whether a folder holds something whose name matches a glob pattern."""
     file_system, location = _resolve(spark, path)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewscope.session import scratch_path
-from reviewscope.sources.tables import spread
+from reviewscope.sources.files import input_files
 
 DEFAULT_BATCHES = 2
 MAX_FILES_PER_BATCH = 2_000
@@ -36,9 +36,9 @@ def replay(
     A table with enough files is streamed where it lies. One with fewer is first copied into more.
     """
     stored = spark.read.schema(schema).parquet(path)
-    if len(stored.inputFiles()) < max(batches, 2):
+    if len(input_files(stored)) < max(batches, 2):
         path = scratch_path(spark, "replay")
         for batch in split_batches(stored, arrival, batches):
-            spread(batch, arrival).write.mode("append").parquet(path)
-    files = len(spark.read.schema(schema).parquet(path).inputFiles())
+            batch.write.mode("append").parquet(path)
+    files = len(input_files(spark.read.schema(schema).parquet(path)))
     return watch_folder(spark, path, schema, min(files // batches, MAX_FILES_PER_BATCH))

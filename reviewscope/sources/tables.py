@@ -1,15 +1,17 @@
 """The Parquet tables of a data folder."""
 
+import math
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewscope.schemas import TABLES
-from reviewscope.sources.files import file_size, require_absent
+from reviewscope.sources.files import file_size, input_files, require_absent, row_groups
 from reviewscope.sources.keyed_table import KeyedTable, is_keyed_table
 
 _MIN_SPREAD_BYTES = 1 << 20
-_SPLIT_BYTES = 128 << 20
+# Spark gives no task less than this of a file.
+_MIN_SPLIT_BYTES = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,14 +34,17 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash ``rows`` over all cores ahead of heavy text work, if their files are too few to fill them.
+    """Hash ``rows`` over all cores ahead of heavy text work, if their Parquet files leave most cores idle.
 
-    An input with a file or a full split for every core is never shuffled, and neither is a tiny one.
+    An input with enough files or row groups is never shuffled, and neither is a tiny one.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) >= cores:
+    files = input_files(rows)
+    if 2 * len(files) > cores:
         return rows
-    size = sum(file_size(spark, unquote(uri)) for uri in files)
-    return rows.repartition(cores, *keys) if _MIN_SPREAD_BYTES < size < cores * _SPLIT_BYTES else rows
+    sizes = {file: file_size(spark, file) for file in map(unquote, files)}
+    if sum(sizes.values()) < _MIN_SPREAD_BYTES:
+        return rows
+    tasks = sum(min(row_groups(spark, file), math.ceil(size / _MIN_SPLIT_BYTES)) for file, size in sizes.items())
+    return rows if 2 * tasks > cores else rows.repartition(cores, *keys)

@@ -11,5 +11,5 @@ from reviewscope.streaming.live_table import LiveTable, upsert_to
 def publish_when_paired(scored_lines: DataFrame, cluster_lines: DataFrame, path: str) -> LiveTable:
     """Publish a document once both of its lines have come, in either order, and count unusable lines."""
     halves = as_halves(parse_scored(scored_lines), parse_cluster_ids(cluster_lines))
-    counted = halves.observe("input", F.count_if(~F.col("usable")).alias("unusable_lines"))
+    counted = halves.observe("input", F.count_if(F.isnull("review_id")).alias("unusable_lines"))
     return upsert_to(pair_halves(counted), path, ["review_id"])

@@ -16,7 +16,7 @@ from reviewscope.functions.score import ScoreWeights, score
 from reviewscope.functions.selection import utc_day
 from reviewscope.operators.profiles import rate
 from reviewscope.operators.scoring import with_scored_line
-from reviewscope.schemas import BIGINT, DOUBLE, FLAG
+from reviewscope.schemas import BIGINT, DOUBLE, FLAG, TEXT
 from tests import brute_force, made_up
 
 
@@ -38,23 +38,27 @@ def column(frame, name: str) -> list:
 def test_bigints_are_a_minus_and_ascii_digits_within_64_bits(check):
     readable = {"0": 0, "-007": -7, "9223372036854775807": 2**63 - 1, "-9223372036854775808": -(2**63)}
     unreadable = dict.fromkeys([*made_up.UNREADABLE, "7\n", "7 ", "1.0", "1e3", "-", "--1", "", None])
-    check(lambda value: read_as(value, BIGINT), readable | unreadable)
+    check(lambda _: read_as("value", BIGINT), readable | unreadable)
 
 
 def test_doubles_are_finite_and_plainly_written(check):
     readable = {"7": 7.0, "-0.25": -0.25, "1.5E3": 1500.0, "2e-2": 0.02, "9223372036854775808": 2.0**63}
     unreadable = dict.fromkeys(["nan", "inf", "1e999", "-1e999", ".5", "5.", "+1", "1d", "0x1p3", "1.0\n", None])
-    check(lambda value: read_as(value, DOUBLE), readable | unreadable)
+    check(lambda _: read_as("value", DOUBLE), readable | unreadable)
 
 
 def test_flags_are_true_or_false_in_any_case(check):
     unreadable = dict.fromkeys(["yes", "1", "t", " true", "true\n", None])
-    check(lambda value: read_as(value, FLAG), {"True": True, "fALSE": False} | unreadable)
+    check(lambda _: read_as("value", FLAG), {"True": True, "fALSE": False} | unreadable)
 
 
 def test_only_well_formed_quoting_is_removed(check):
     as_they_stand = {value: value for value in ['"', '"open', '"a"b"', '"a""', 'a""b', ' "a"']}
-    check(unquote, {'"a ""b"" \\"': 'a "b" \\', '""""': '"', '""': None, "": None} | as_they_stand)
+    check(unquote, {'"a ""b"" \\"': 'a "b" \\', '""""': '"', '""': "", "": ""} | as_they_stand)
+
+
+def test_only_empty_text_is_null(check):
+    check(lambda _: read_as("value", TEXT), {"": None, " ": " ", "null": "null", None: None})
 
 
 def test_single_line_deletes_breaks_and_tabs_only(check):

@@ -31,7 +31,7 @@ def test_loose_csv_files_are_cut_as_the_csv_module_cuts_them(spark, configure, t
     for i, content in enumerate(contents):
         (tmp_path / f"{i}.csv").write_bytes(content.encode())
         records = csv.reader(io.StringIO(content, newline=""))
-        expected += [(f"{i}.csv", n, [field or None for field in fields]) for n, fields in enumerate(records)]
+        expected += [(f"{i}.csv", n, fields) for n, fields in enumerate(records)]
     records = read_records(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
     assert_rows(records.selectExpr("substring_index(file_path, '/', -1)", "record_no", "fields"), expected)
 
