@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from reviewscope.incremental.reviews import merge_tables
 from reviewscope.jobs.audit import audit_export
 from reviewscope.jobs.clean import clean_dump
 from reviewscope.jobs.cluster import cluster_dump
@@ -16,13 +15,13 @@ from reviewscope.jobs.load import load_dump
 from reviewscope.jobs.profile import profile_export
 from reviewscope.jobs.publish import publish_index, upsert_index
 from reviewscope.jobs.score import score_export
+from reviewscope.jobs.update import REFRESHED_TABLES, merge_tables, refresh_table
 from reviewscope.jobs.word_vectors import train_vectors
 from reviewscope.plans.catalogue import QUERIES
+from reviewscope.plans.live import LIVE_TABLES, run_stream
 from reviewscope.result import JobResult
 from reviewscope.session import build_session
 
-_SWITCH = {"action": "store_true"}
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(_parser().parse_args(argv))
@@ -77,13 +76,12 @@ def _parser() -> argparse.ArgumentParser:
 
     option = add("clean", clean_dump, "dump_path", "output_path")
     option("--limit", type=int, help="keep only this many reviews, the first by row_no")
-    option("--overwrite", **_SWITCH, help="replace an earlier export")
 
     add("audit", audit_export, "export_path", "output_path")
     add("score", score_export, "export_path", "output_path")
 
     option = add("profile", profile_export, "export_path", "output_path")
-    option("--legacy-labels", **_SWITCH, help="label profiles as old outputs do")
+    option("--legacy-labels", action="store_true", help="label profiles as old outputs do")
 
     add("train-vectors", train_vectors, "dump_path", "output_path")
 
@@ -93,12 +91,26 @@ def _parser() -> argparse.ArgumentParser:
     option("-k", type=int, help="the number of clusters")
     option("--seed", type=int)
 
-    add("publish", publish_index, "scored_path", "clusters_path", "index_path")
+    option = add("publish", publish_index, "scored_path", "clusters_path", "index_path")
+    option("--limit", type=int, help="publish only this many documents, the first by review_id")
+
     add("upsert-index", upsert_index, "scored_path", "clusters_path", "index_path")
     add("run-all", run_all, "dump_path", "vectors_path", "work_path", "index_path")
 
+    sightings = {"nargs": "+", "help": "Parquet tables of typed reviews or of crawl deliveries"}
     option = add("merge", merge_tables, "table_path")
-    option("input_paths", nargs="+", help="Parquet tables of typed reviews or of crawl deliveries")
+    option("input_paths", **sightings)
+
+    option = add("refresh", refresh_table)
+    option("name", choices=REFRESHED_TABLES)
+    option("table_path")
+    option("input_paths", **sightings)
+
+    option = add("stream", run_stream)
+    option("name", choices=LIVE_TABLES)
+    option("data_dir", help="a folder of tables, in which the streamed ones are folders that files arrive in")
+    option("table_path")
+    option("--every", help="keep running, and look for new files at an interval such as '5 minutes'")
 
     option = add("query", run_query, "name", "data_dir")
     option("--output", help="a new folder for the result, as Parquet")

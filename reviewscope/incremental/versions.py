@@ -7,12 +7,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.operators.ranking import greatest_row
+from reviewscope.schemas import VERSION_ORDER
 from reviewscope.sources.keyed_table import KeyedTable
 
-# The greatest sighting in this order, nulls lowest, is current. A dump's rows have no update_id and a
-# crawl's rows no row_no, so on equal timestamps a crawl beats the dump.
-VERSION_ORDER = ["timestamp_updated", "update_id", "row_no"]
-
 
 class ReviewVersions:
     """A table keyed by ``review_id`` in which an older sighting never replaces a newer one.

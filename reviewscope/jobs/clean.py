@@ -11,15 +11,15 @@ from reviewscope.schemas import EXPORT, REVIEW
 from reviewscope.session import checkpoint
 from reviewscope.sources.delimited import read_delimited, write_delimited
 from reviewscope.sources.dump import BROKEN, FULL, HEADER, read_records
+from reviewscope.sources.files import require_absent
 
 
-def clean_dump(
-    spark: SparkSession, dump_path: str, output_path: str, limit: int | None = None, overwrite: bool = False
-) -> JobResult:
-    """Write the dump's English reviews, without line breaks and tabs, as a 24-field TSV export.
+def clean_dump(spark: SparkSession, dump_path: str, output_path: str, limit: int | None = None) -> JobResult:
+    """Write the dump's English reviews, without line breaks and tabs, to a new folder as 24-field TSV.
 
     With ``limit``, only that many are kept, the first by ``row_no``. Returns the export as it reads back.
     """
+    require_absent(spark, output_path)
     kind, counts = F.col("kind"), Observation()
     wanted = (kind == FULL) & is_english()
     records = read_records(spark, dump_path).observe(
@@ -32,5 +32,5 @@ def clean_dump(
     reviews = records.where(wanted).select(REVIEW.names).withColumn("review", single_line("review"))
     if limit:
         reviews = first_rows(checkpoint(reviews), "row_no", limit)
-    write_delimited(reviews.select(F.col("row_no").alias("index"), *REVIEW.names), output_path, "\t", overwrite)
+    write_delimited(reviews.select(F.col("row_no").alias("index"), *REVIEW.names), output_path, "\t")
     return finished("clean", read_delimited(spark, output_path, EXPORT, "\t").drop("index"), **counts.get)

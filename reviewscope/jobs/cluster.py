@@ -4,10 +4,10 @@ from pyspark.sql import SparkSession
 
 from reviewscope.operators.clustering import cluster_reviews
 from reviewscope.operators.embedding import Vocabulary
-from reviewscope.operators.sampling import first_rows
 from reviewscope.result import JobResult, finished
 from reviewscope.sources.delimited import write_delimited
 from reviewscope.sources.dump import read_reviews
+from reviewscope.sources.files import require_replaceable
 from reviewscope.sources.vectors import read_word_vectors
 
 MAX_TRIAL_ROWS = 1_000_000
@@ -29,10 +29,11 @@ def cluster_dump(
     The input is a raw dump or a typed table. A positive ``limit`` makes it a trial on the first rows, which
     writes beside the full run's output instead of over it. Without ``save`` nothing is written.
     """
-    reviews = read_reviews(spark, dump_path).select("row_no", "review_id", "language", "recommended", "review")
     if limit:
-        reviews = first_rows(reviews, "row_no", min(limit, MAX_TRIAL_ROWS))
-        output_path = output_path.rstrip("/") + TRIAL_SUFFIX
+        limit, output_path = min(limit, MAX_TRIAL_ROWS), output_path.rstrip("/") + TRIAL_SUFFIX
+    reviews = read_reviews(spark, dump_path, limit)
+    if save:
+        require_replaceable(spark, output_path)
     vocabulary = Vocabulary(read_word_vectors(spark, vectors_path))
     clustering = cluster_reviews(reviews, vocabulary, ["row_no", "review_id"], k, seed)
     if save:

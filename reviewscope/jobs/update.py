@@ -1,14 +1,26 @@
-"""The stored review table, which later crawls keep up to date."""
+"""From later crawls to stored tables that are up to date."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewscope.incremental.profiles import RatedReviews
+from reviewscope.incremental.scores import AppScoreStats, BestReviews
 from reviewscope.incremental.versions import ReviewVersions
 from reviewscope.result import JobResult, finished
 from reviewscope.schemas import REVIEW
 
+REFRESHED_TABLES = {"app-stats": AppScoreStats, "best-reviews": BestReviews, "ratings": RatedReviews}
+
+
+def refresh_table(spark: SparkSession, name: str, table_path: str, input_paths: Iterable[str]) -> JobResult:
+    """Apply typed dumps and crawls to stored app statistics, top lists or review ratings."""
+    stored = REFRESHED_TABLES[name](spark, table_path)
+    for path in input_paths:
+        stored.apply(spark.read.parquet(path))
+    return finished("refresh", stored.read(), version=stored.table.version)
+
 
 def merge_tables(spark: SparkSession, table_path: str, input_paths: Iterable[str]) -> JobResult:
     """Merge typed dumps and crawls into a table that holds the newest version of every review."""

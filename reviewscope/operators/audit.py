@@ -1,4 +1,4 @@
-"""Checks of what a dump or an export really holds, before anything is computed from it."""
+"""Checks of what a dump, an export or an index really holds, before anything is computed from it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from reviewscope.functions.fields import field, first_unreadable, read_as
 from reviewscope.operators.joins import attach
 from reviewscope.schemas import BIGINT, DOUBLE, EXPORT, FLAG, REVIEW, TEXT
 from reviewscope.session import checkpoint
+from reviewscope.sources.lines import is_full_export_record
 
 _LEGACY_SCORING_MIN_FIELDS = 20
 
@@ -83,9 +84,8 @@ def export_problems(export: DataFrame) -> DataFrame:
         .when(F.isnotnull("bad"), "unreadable_value")
         .when(field(EXPORT.names.index("review_id")).isNull(), "no_review_id")
     )
-    is_record = ~F.col("is_header") & (F.col("field_count") == len(EXPORT))
     return (
-        export.withColumn("bad", F.when(is_record, first_unreadable(EXPORT, REVIEW.names)))
+        export.withColumn("bad", F.when(is_full_export_record(), first_unreadable(EXPORT, REVIEW.names)))
         .withColumn("problem", problem)
         .where("problem IS NOT NULL")
         .selectExpr(
@@ -126,3 +126,23 @@ def identity_conflicts(reviews: DataFrame) -> DataFrame:
     return counted.where("names_of_id > 1 OR ids_of_name > 1").select(
         "app_id", "app_name", "names_of_id", "ids_of_name", *pairs.columns[2:]
     )
+
+
+def stored_figures(documents: DataFrame) -> DataFrame:
+    """Per app, how well the app figures that are stored in each document still fit the documents.
+
+    More than one of the ``figure_sets`` means that the documents come from different scoring runs. Without
+    ``docs_at_max``, looking the app up by its stored maximum finds nothing.
+    """
+    figure_sets = documents.groupBy("app_id", "app_avg_score", "app_max_score", "total_reviews").agg(
+        F.count("*").alias("doc_count"),
+        F.count_if(F.col("review_score") == F.col("app_max_score")).alias("docs_at_max"),
+        F.count_if(F.col("review_score") > F.col("app_max_score")).alias("docs_above_max"),
+        F.max("review_score").alias("top_score"),
+    )
+    return figure_sets.groupBy("app_id").agg(
+        F.count("*").alias("figure_sets"),
+        *[F.sum(name).alias(name) for name in ("doc_count", "docs_at_max", "docs_above_max")],
+        F.max("top_score").alias("top_score"),
+        F.max("app_max_score").alias("stored_max_score"),
+    )

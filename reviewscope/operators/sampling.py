@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewscope.operators.joins import attach
+from reviewscope.session import checkpoint_observed
 
 _BLOCK_BITS = 16
 _BUCKET_BITS = 12
@@ -12,14 +13,17 @@ _BUCKET_BITS = 12
 def first_rows(rows: DataFrame, position: str, n: int) -> DataFrame:
     """The ``n`` rows with the smallest ``position``, a bigint, numbered from 1 in the column ``place``.
 
-    Counting rows per block of positions reads one column only. It tells which blocks are needed and where
-    each one starts, so that they can be numbered independently.
+    Counting rows per block of positions reads one column only. It tells where each block starts, so that
+    the blocks can be numbered independently, and where the last needed one ends, so that Parquet skips the rest.
     """
     blocked, order = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS)), F.asc_nulls_last("_block")
+    sizes = blocked.groupBy("_block").agg(F.count("*").alias("_size"), F.max(position).alias("_end"))
     # Every block holds a row, so the first n blocks are sure to suffice.
-    sizes = blocked.groupBy("_block").agg(F.count("*").alias("_size")).orderBy(order).limit(n)
-    blocks = sizes.withColumn("_before", F.sum("_size").over(Window.orderBy(order)) - F.col("_size"))
-    needed = attach(blocked, blocks.where(F.col("_before") < n), ["_block"], weight="_size")
+    before = F.sum("_size").over(Window.orderBy(order)) - F.col("_size")
+    blocks = sizes.orderBy(order).limit(n).withColumn("_before", before).where(F.col("_before") < n)
+    blocks, last = checkpoint_observed(blocks, F.max("_end").alias("end"))
+    early = blocked.where((F.col(position) <= last["end"]) | F.isnull(position))
+    needed = attach(early, blocks, ["_block"], weight="_size")
     # Raw dumps can repeat a position; the hash orders such rows the same way in every run.
     in_block = Window.partitionBy("_block").orderBy(position, F.xxhash64(*rows.columns))
     place = F.col("_before") + F.row_number().over(in_block)

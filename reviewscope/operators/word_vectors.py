@@ -51,7 +51,7 @@ def learn_word_vectors(
     def associations(neighbours: pa.Array) -> pa.Array:
         return to_vectors(_positive_pmi(neighbours, expected / expected.sum(), width))
 
-    neighbours = _count_neighbours(sentences, features["token"].combine_chunks(), window)
+    neighbours = count_neighbours(sentences, features["token"].combine_chunks(), window)
     described = checkpoint(words.join(neighbours, "token", "left"))
     described = described.withColumn("vector", F.arrow_udf(associations, "array<double>")("neighbours"))
     axes = _scaled_axes(total_once(described, lambda _, matrix: matrix.T @ matrix, width), dimension)
@@ -65,7 +65,7 @@ def learn_word_vectors(
     return described.select("token", reduced.alias("embedding"), "occurrences")
 
 
-def _count_neighbours(sentences: DataFrame, features: pa.Array, window: int) -> DataFrame:
+def count_neighbours(sentences: DataFrame, features: pa.Array, window: int) -> DataFrame:
     """Per token, its ``neighbours``: at most one ``(feature, count)`` for each of the ``features``."""
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewscope.incremental.term_counts import ClusterTermCounts
 from reviewscope.jobs.end_to_end import run_all
 from reviewscope.jobs.publish import open_index, publish_index, read_inputs, upsert_index
-from reviewscope.operators import documents
+from reviewscope.operators import audit, documents
 from reviewscope.operators.joins import left_join_repeats
 from reviewscope.session import checkpoint, scratch_path
 from reviewscope.sources.tables import read_table, spread, table_path
@@ -66,3 +66,8 @@ def refresh_cluster_term_counts(spark: SparkSession, data_dir: str) -> DataFrame
     counts = ClusterTermCounts(spark, scratch_path(spark, "term-counts"))
     counts.start(spread(stored, "review_id"))
     return counts.apply(1, stored, checkpoint(documents.build_documents(*_inputs(spark, data_dir))))
+
+
+def index_figure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the app figures stored in the index still fit its documents, which tells when to republish."""
+    return audit.stored_figures(read_table(spark, data_dir, "indexed_reviews"))

@@ -70,3 +70,11 @@ SELECT cluster_id, term, count(*) FILTER (is_old) AS old_count, count(*) FILTER
 FROM (SELECT *, unnest(list_distinct({terms_of("review_text")})) AS term FROM both_states)
 GROUP BY cluster_id, term HAVING old_count <> new_count
 """
+
+INDEX_FIGURE_AUDIT = """
+SELECT app_id, count(DISTINCT (app_avg_score, app_max_score, total_reviews)) AS figure_sets, count(*) AS doc_count,
+    count(*) FILTER (review_score = app_max_score) AS docs_at_max,
+    count(*) FILTER (review_score > app_max_score) AS docs_above_max,
+    max(review_score) AS top_score, max(app_max_score) AS stored_max_score
+FROM indexed_reviews GROUP BY app_id
+"""

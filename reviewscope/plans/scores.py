@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewscope.functions.score import STANDARD_WEIGHTS, ScoreWeights
 from reviewscope.jobs.score import export_scored_lines, score_export
-from reviewscope.operators import estimates, scoring
+from reviewscope.operators import estimates, scoring, verdicts
 from reviewscope.schemas import SCORED
 from reviewscope.session import scratch_path
 from reviewscope.sources.tables import read_table, table_path
@@ -79,3 +79,8 @@ def author_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_app_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's median and upper score quantiles, which a few huge scores cannot distort."""
     return estimates.score_quantiles(_scored(spark, data_dir), {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+def verdicts_by_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each app's verdicts change with the hours played, and how much of its score the veterans make."""
+    return verdicts.by_playtime(_scored(spark, data_dir))

@@ -97,3 +97,14 @@ SELECT author_id, count(*) AS total_reviews, count(DISTINCT app_id) AS apps, avg
 FROM (SELECT *, avg(review_score) OVER (PARTITION BY app_id) AS app_mean FROM scored)
 WHERE author_id NOTNULL GROUP BY author_id
 """
+
+VERDICTS_BY_PLAYTIME = f"""
+WITH {SCORED_CTE},
+banded AS (
+    SELECT *, list_max(list_filter([0, 2, 10, 50, 200], lambda h: h * 60 <= author_playtime_at_review)) AS from_hours
+    FROM scored)
+SELECT app_id, from_hours, count(*) AS total_reviews, avg(recommended::INT) AS recommended_share,
+    avg(review_score) AS avg_score, count(*) / sum(count(*)) OVER app AS review_share,
+    sum(review_score) / nullif(sum(sum(review_score)) OVER app, 0) AS score_share
+FROM banded GROUP BY app_id, from_hours WINDOW app AS (PARTITION BY app_id)
+"""

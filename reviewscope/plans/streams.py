@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewscope.plans.inputs import pretrained, start_centres
-from reviewscope.schemas import TABLES
+from reviewscope.schemas import LINE, UPDATE
 from reviewscope.session import scratch_path
-from reviewscope.sources.replay import replay
+from reviewscope.sources.replay import DEFAULT_BATCHES, replay
 from reviewscope.sources.tables import read_table, table_path
 from reviewscope.streaming import apps, clusters, deliveries, index
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str, arrival: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, table), TABLES[table], arrival)
+def _lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return replay(spark, table_path(data_dir, table), LINE, "line_no")
 
 
-def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stream(spark, data_dir, "review_updates", "fetched_at")
+def _updates(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    return replay(spark, table_path(data_dir, "review_updates"), UPDATE, "fetched_at", batches)
 
 
 def stream_clean_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +55,13 @@ def stream_assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.assign_clusters(*inputs, scratch_path(spark, "stream")).catch_up().rows
 
 
-def stream_adapt_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_adapt_centres(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """The centres after they have followed the themes of the arriving reviews, older ones fading."""
-    inputs = _updates(spark, data_dir), pretrained(spark, data_dir), start_centres(spark, data_dir)
+    inputs = _updates(spark, data_dir, batches), pretrained(spark, data_dir), start_centres(spark, data_dir)
     return clusters.adapt_centres(*inputs, scratch_path(spark, "stream")).catch_up().rows
 
 
 def stream_publish_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search table that results from publishing each document as soon as both its lines are in."""
-    lines = [_stream(spark, data_dir, table, "line_no") for table in ("scored_lines", "cluster_lines")]
+    lines = [_lines(spark, data_dir, table) for table in ("scored_lines", "cluster_lines")]
     return index.publish_when_paired(*lines, scratch_path(spark, "stream")).catch_up().rows

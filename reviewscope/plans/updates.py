@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.incremental.profiles import RatedReviews
-from reviewscope.incremental.reviews import merge_sightings
 from reviewscope.incremental.scores import AppScoreStats
+from reviewscope.jobs.update import merge_sightings
+from reviewscope.operators.verdicts import verdict_changes
 from reviewscope.session import scratch_path
 from reviewscope.sources.replay import split_batches
 from reviewscope.sources.tables import read_table
@@ -38,3 +39,9 @@ def refresh_profile_relevancy(spark: SparkSession, data_dir: str) -> DataFrame:
     for table in ("reviews", "review_updates"):
         ratings.apply(read_table(spark, data_dir, table))
     return ratings.read()
+
+
+def app_verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each app's authors have changed their verdict since it was first seen, and which way."""
+    dump, crawls = (read_table(spark, data_dir, table) for table in ("reviews", "review_updates"))
+    return verdict_changes(dump.unionByName(crawls, allowMissingColumns=True))

@@ -31,3 +31,16 @@ GROUP BY app_id
 REFRESH_PROFILE_RELEVANCY = f"""{_VERSIONS}, {rated_cte("current_versions")}
 SELECT review_id, profile, relevancy, avg(relevancy) OVER (PARTITION BY profile) AS profile_relevancy FROM rated
 """
+
+APP_VERDICT_CHANGES = f"""{_VERSIONS},
+histories AS (
+    SELECT app_id, recommended AS last_verdict, first_value(recommended) OVER versions AS first_verdict
+    FROM sightings WHERE recommended NOTNULL
+    WINDOW versions AS (PARTITION BY review_id ORDER BY timestamp_updated NULLS FIRST, update_id NULLS FIRST, row_no)
+    QUALIFY row_number() OVER versions = count(*) OVER (PARTITION BY review_id))
+SELECT app_id, count(*) AS reviews,
+    count(*) FILTER (first_verdict AND NOT last_verdict) AS turned_negative,
+    count(*) FILTER (last_verdict AND NOT first_verdict) AS turned_positive,
+    avg(first_verdict::INT) AS first_recommended_share, avg(last_verdict::INT) AS recommended_share
+FROM histories GROUP BY app_id
+"""

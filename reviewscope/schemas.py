@@ -55,6 +55,10 @@ EXPORT = StructType(_schema(index=BIGINT).fields + REVIEW.fields)
 # One delivery of a later crawl: the full state of a review.
 UPDATE = StructType(_schema(update_id=BIGINT, fetched_at=TimestampType()).fields + REVIEW.fields[1:])
 
+# The greatest sighting of a review in this order, nulls lowest, is its current version. A dump's rows have
+# no update_id and a crawl's rows no row_no, so on equal timestamps a crawl beats the dump.
+VERSION_ORDER = ["timestamp_updated", "update_id", "row_no"]
+
 SCORED = _schema(
     review_id=BIGINT,
     review_text=TEXT,
@@ -74,6 +78,7 @@ SEARCH_REQUEST = _schema(
 )
 WORD_VECTOR = _schema(token=TEXT, embedding=ArrayType(FloatType()))
 CENTRE = _schema(centre_id=BIGINT, centre=ArrayType(DOUBLE))
+ASSIGNMENT = _schema(update_id=BIGINT, review_id=BIGINT, centre_id=BIGINT, squared_distance=DOUBLE)
 
 TABLES = {
     "reviews": REVIEW,

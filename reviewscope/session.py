@@ -16,6 +16,9 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates the planning of wide rows.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batch after batch runs the same plans; these two let all of them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewscope.functions.fields import field, unquote, with_fields
 from reviewscope.operators.joins import as_lookup, attach
+from reviewscope.operators.sampling import first_rows
 from reviewscope.schemas import FILE_ARCHIVE, REVIEW
 from reviewscope.session import checkpoint
 from reviewscope.sources.files import is_parquet
@@ -63,15 +64,22 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     return read_records(spark, path).where(F.col("kind") == FULL).select("file_no", "record_no", *REVIEW.names)
 
 
-def read_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """Typed reviews from a raw dump or from a Parquet table that is typed already."""
-    if is_parquet(spark, path):
-        columns = set(spark.read.parquet(path).columns)
-        if columns >= set(REVIEW.names):
-            return spread(spark.read.schema(REVIEW).parquet(path), "row_no")
-        if not columns >= set(FILE_ARCHIVE.names):
-            raise ValueError(f"Cannot read the input: {path} holds neither reviews nor CSV files")
-    return read_dump(spark, path).select(*REVIEW.names)
+def read_reviews(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
+    """Typed reviews from a raw dump or a typed Parquet table; with ``limit``, the first ones by ``row_no``."""
+    typed = _is_typed(spark, path)
+    reviews = spark.read.schema(REVIEW).parquet(path) if typed else read_dump(spark, path).select(REVIEW.names)
+    if limit:
+        return first_rows(reviews, "row_no", limit).drop("place")
+    return spread(reviews, "row_no") if typed else reviews
+
+
+def _is_typed(spark: SparkSession, path: str) -> bool:
+    if not is_parquet(spark, path):
+        return False
+    columns = set(spark.read.parquet(path).columns)
+    if not (columns >= set(REVIEW.names) or columns >= set(FILE_ARCHIVE.names)):
+        raise ValueError(f"Cannot read the input: {path} holds neither reviews nor CSV files")
+    return columns >= set(REVIEW.names)
 
 
 def parse_records(records: DataFrame) -> DataFrame:

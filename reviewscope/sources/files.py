@@ -33,16 +33,11 @@ def input_files(rows: DataFrame) -> Sequence[str]:
     return rows._jdf.inputFiles()
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getLen()
-
-
-def row_groups(spark: SparkSession, path: str) -> int:
-    """The number of row groups in a Parquet file, which is the most tasks that can share its reading."""
+def row_group_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The stored bytes of each row group of a Parquet file. A row group is always read by a single task."""
     file_system, location = _resolve(spark, path)
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    return reader.readFooter(file_system.getConf(), location).getBlocks().size()
+    return [group.getCompressedSize() for group in reader.readFooter(file_system.getConf(), location).getBlocks()]
 
 
 def has_match(spark: SparkSession, path: str, pattern: str) -> bool:

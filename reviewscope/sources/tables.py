@@ -1,14 +1,14 @@
 """The Parquet tables of a data folder."""
 
-import math
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewscope.schemas import TABLES
-from reviewscope.sources.files import file_size, input_files, require_absent, row_groups
+from reviewscope.sources.files import input_files, require_absent, row_group_sizes
 from reviewscope.sources.keyed_table import KeyedTable, is_keyed_table
 
+_MAX_SPREAD_FILES = 32
 _MIN_SPREAD_BYTES = 1 << 20
 # Spark gives no task less than this of a file.
 _MIN_SPLIT_BYTES = 4 << 20
@@ -36,15 +36,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash ``rows`` over all cores ahead of heavy text work, if their Parquet files leave most cores idle.
 
-    An input with enough files or row groups is never shuffled, and neither is a tiny one.
+    An input of many files or row groups is never shuffled, and neither is a tiny one.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = input_files(rows)
-    if 2 * len(files) > cores:
+    spark, files = rows.sparkSession, input_files(rows)
+    if len(files) > _MAX_SPREAD_FILES:
         return rows
-    sizes = {file: file_size(spark, file) for file in map(unquote, files)}
-    if sum(sizes.values()) < _MIN_SPREAD_BYTES:
+    sizes = [row_group_sizes(spark, unquote(uri)) for uri in files]
+    total, cores = sum(map(sum, sizes)), spark.sparkContext.defaultParallelism
+    if total < _MIN_SPREAD_BYTES:
         return rows
-    tasks = sum(min(row_groups(spark, file), math.ceil(size / _MIN_SPLIT_BYTES)) for file, size in sizes.items())
-    return rows if 2 * tasks > cores else rows.repartition(cores, *keys)
+    largest_task = max(size for groups in sizes for size in (*groups, min(sum(groups), _MIN_SPLIT_BYTES)))
+    return rows.repartition(cores, *keys) if largest_task > 2 * total / cores else rows

@@ -10,6 +10,7 @@ from reviewscope.functions.selection import is_cluster_candidate
 from reviewscope.functions.vectors import to_matrix
 from reviewscope.operators.centres import Centres, collect_model
 from reviewscope.operators.embedding import Vocabulary
+from reviewscope.schemas import ASSIGNMENT
 from reviewscope.session import checkpoint_observed
 from reviewscope.sources.commits import Commits
 from reviewscope.sources.keyed_table import KeyedTable
@@ -23,10 +24,10 @@ def assign_clusters(updates: DataFrame, vocabulary: Vocabulary, centres: Centres
 
     def append(batch: DataFrame, batch_id: int) -> None:
         assigned = centres.assign(vocabulary.embed(batch, "review"))
-        table.write(f"{batch_id:012d}", assigned.select("update_id", "review_id", "centre_id", "squared_distance"))
+        table.write(f"{batch_id:012d}", assigned.select(ASSIGNMENT.names))
 
     writer = _candidates(updates, "review_id").writeStream.foreachBatch(append)
-    return LiveTable(spark, path, writer, lambda: spark.read.parquet(*table.finished().values()))
+    return LiveTable(spark, path, writer, lambda: spark.read.schema(ASSIGNMENT).parquet(*table.finished().values()))
 
 
 def adapt_centres(

@@ -1,4 +1,4 @@
-"""Starting a stream, and running it until it has caught up."""
+"""Running a stream into a table, continuously or until it has caught up."""
 
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
@@ -38,17 +38,25 @@ class LiveTable:
 
     def catch_up(self) -> JobResult:
         """Process all that has arrived, then stop. The report sums this run's batches."""
-        query, batches, ended = self.start(availableNow=True), {}, False
+        return self._await(self.start(availableNow=True))
+
+    def follow(self, every: str) -> JobResult:
+        """Process new arrivals at an interval such as ``"5 minutes"``, until the stream is stopped."""
+        return self._await(self.start(processingTime=every))
+
+    def _await(self, query: StreamingQuery) -> JobResult:
+        report, last_counted, ended = Counter(batches=0), -1, False
         try:
             while not ended:
                 ended = query.awaitTermination(_POLL_SECONDS)
-                batches |= {batch.batchId: batch for batch in query.recentProgress if batch.numInputRows}
+                for batch in query.recentProgress:
+                    if batch.numInputRows and batch.batchId > last_counted:
+                        last_counted = batch.batchId
+                        report.update(batches=1)
+                        for metrics in batch.observedMetrics.values():
+                            report.update(metrics.asDict())
         finally:
             query.stop()
-        report = Counter(batches=len(batches))
-        for batch in batches.values():
-            for metrics in batch.observedMetrics.values():
-                report.update(metrics.asDict())
         return finished(f"stream to {self.path}", self.read(), **report)
 
 

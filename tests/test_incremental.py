@@ -3,9 +3,9 @@
 import pytest
 
 from reviewscope.incremental.profiles import RatedReviews
-from reviewscope.incremental.reviews import merge_sightings
 from reviewscope.incremental.scores import AppScoreStats, BestReviews
 from reviewscope.incremental.term_counts import ClusterTermCounts
+from reviewscope.jobs.update import merge_sightings
 from reviewscope.schemas import UPDATE
 from tests import made_up
 from tests.comparing import assert_rows

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from reviewscope.cli import main
+from reviewscope.incremental.scores import AppScoreStats
 from reviewscope.jobs import end_to_end
 from reviewscope.jobs.audit import audit_export
 from reviewscope.jobs.clean import clean_dump
@@ -16,7 +17,8 @@ from reviewscope.jobs.publish import open_index, publish_index, upsert_index
 from reviewscope.jobs.score import score_export
 from reviewscope.plans.publishing import dump_to_index
 from reviewscope.plans.publishing_sql import DUMP_DOCUMENTS_WITHOUT_CLUSTER
-from reviewscope.schemas import REVIEW, WORD_VECTOR
+from reviewscope.plans.scores import app_score_stats
+from reviewscope.schemas import FILE_ARCHIVE, REVIEW, UPDATE, WORD_VECTOR
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -51,6 +53,17 @@ def text_file(tmp_path):
     return write
 
 
+@pytest.fixture
+def run(capsys):
+    """Runs a command and returns its report."""
+
+    def command(*arguments: str) -> dict:
+        assert main(arguments) == 0
+        return json.loads(capsys.readouterr().out)
+
+    return command
+
+
 def lines_in(folder) -> list[str]:
     return [line for file in sorted(Path(folder).glob("part-*")) for line in file.read_text().splitlines()]
 
@@ -59,11 +72,7 @@ def export_line(**values) -> str:
     return made_up.export_line(made_up.fields_of(made_up.review(**values)))
 
 
-def test_the_commands_chain_from_raw_files_to_a_query(spark, tmp_path, dump, vectors, capsys):
-    def run(*arguments: str) -> dict:
-        assert main(arguments) == 0
-        return json.loads(capsys.readouterr().out)
-
+def test_the_commands_chain_from_raw_files_to_a_query(spark, tmp_path, dump, vectors, run):
     export, scored, ids, best = (str(tmp_path / name) for name in ("export", "scored", "ids", "best"))
     assert run("clean", dump, export) == {"headers": 1, "set_aside": 1, "reviews": 6, "english_reviews": 5}
     assert {line.count("\t") for line in lines_in(export)} == {23}
@@ -78,6 +87,31 @@ def test_the_commands_chain_from_raw_files_to_a_query(spark, tmp_path, dump, vec
     assert_rows(spark.read.parquet(best).select("hit_rank", "review_id", "review_score"), [(1, 0, 15.0), (2, 1, 12.0)])
 
 
+def test_the_update_commands_build_on_their_earlier_runs(spark, tmp_path, run):
+    dump = made_up.write_parquet(tmp_path / "dump.parquet", REVIEWS, REVIEW)
+    updates = [made_up.update(1, review_id=0, votes_helpful=1), made_up.update(2, review_id=None)]
+    crawl = made_up.write_parquet(tmp_path / "crawl.parquet", updates, UPDATE)
+    merged, stats = str(tmp_path / "reviews.parquet"), str(tmp_path / "stats")
+    for version, path in enumerate([dump, crawl]):
+        assert run("merge", merged, path) == {"rows_without_review_id": version}
+        assert run("refresh", "app-stats", stats, path) == {"version": version}
+
+    expected = [(1, 5, 8.6, 12.0), (2, 1, 10.0, 10.0)]
+    assert_rows(AppScoreStats(spark, stats).read(), expected)
+    assert_rows(app_score_stats(spark, str(tmp_path)).drop("score_sum"), expected)
+
+
+def test_the_stream_command_takes_in_only_new_files(spark, tmp_path, run):
+    arrivals, live = tmp_path / "review_updates.parquet", str(tmp_path / "live")
+    arrivals.mkdir()
+    for number in (1, 2):
+        updates = [made_up.update(number), made_up.update(10 + number, review_id=None)]
+        made_up.write_parquet(arrivals / f"{number}.parquet", updates, UPDATE)
+        assert run("stream", "scores", str(tmp_path), live) == {"batches": 1, "rows_without_review_id": 1}
+    assert run("stream", "scores", str(tmp_path), live) == {"batches": 0}
+    assert_rows(spark.read.parquet(f"{live}/table").select("update_id"), [(1,), (2,)])
+
+
 def test_a_command_explains_a_missing_input(spark, tmp_path, vectors, capsys):
     assert main(["cluster", str(tmp_path / "absent"), vectors, str(tmp_path / "out")]) == 1
     assert "absent does not exist" in capsys.readouterr().err
@@ -106,6 +140,13 @@ def test_loading_again_adds_only_new_files(spark, tmp_path, dump):
     assert loaded.quarantine().first().record == "made up,broken record"
 
 
+def test_files_without_reviews_are_reported_too(spark, tmp_path):
+    files = [{"file_no": 1, "content": ""}, {"file_no": 2, "content": made_up.csv_content([])}]
+    archive = made_up.write_parquet(tmp_path / "files.parquet", files, FILE_ARCHIVE)
+    report = load_dump(spark, archive, str(tmp_path / "table")).rows.drop("file_path")
+    assert_rows(report, [(1, 0, 0, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0, 0)])
+
+
 def test_scoring_and_profiling_count_what_they_cannot_use(spark, tmp_path, text_file):
     sound, damaged = export_line(), export_line(votes_helpful="n/a", recommended="yes", votes_funny="n/a")
     short = ["\t".join(sound.split("\t")[:width]) for width in (20, 21)]
@@ -154,6 +195,13 @@ def test_publishing_replaces_the_index_and_upserting_keeps_the_rest(spark, tmp_p
     assert_rows(stored(), [(2, '"late"', 9)])
 
 
+def test_a_capped_index_has_the_smallest_ids_and_counts_all_lines(spark, tmp_path, text_file):
+    scored = text_file("scored", *[f"{review_id}\t\t\t\t\t\t" for review_id in (9, 1, 5, 7, 7)], "")
+    result = publish_index(spark, scored, text_file("ids", "5,0", "7,0", "9,0", "1,"), str(tmp_path / "index"), limit=2)
+    assert_rows(result.rows.select("review_id"), [(5,), (7,)])
+    assert result.report == {"usable_scored_lines": 5, "usable_cluster_lines": 3, "unusable_lines": 2}
+
+
 def test_a_whole_run_resumes_after_its_finished_stages(spark, tmp_path, dump, vectors, monkeypatch):
     def run():
         return end_to_end.run_all(spark, dump, vectors, str(tmp_path / "work"), str(tmp_path / "index"))

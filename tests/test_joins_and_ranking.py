@@ -78,6 +78,18 @@ def test_first_rows_are_numbered_without_gaps(spark, n):
     assert_rows(first_rows(rows, "row_no", n), zip(positions[:n], range(1, n + 1)))
 
 
+@pytest.mark.parametrize("positions", [[None, None], [7, 7, 2**40, None, None]])
+def test_rows_without_a_position_come_last(spark, positions):
+    rows = spark.createDataFrame([(position,) for position in positions], "row_no bigint")
+    assert_rows(first_rows(rows, "row_no", len(positions) - 1), zip(positions[:-1], range(1, len(positions))))
+
+
+def test_first_rows_let_parquet_skip_the_later_ones(spark, tmp_path):
+    spark.range(0, 10**7, 1_000).toDF("row_no").write.parquet(str(tmp_path / "rows"))
+    first = first_rows(spark.read.parquet(str(tmp_path / "rows")), "row_no", 10)
+    assert "LessThanOrEqual(row_no,65000)" in plan_of(first)
+
+
 def test_the_sample_is_an_exact_tenth_of_each_app_however_rows_are_stored(skewed):
     sample = sample_per_app(skewed).collect()
     sizes = Counter(row.app_id for row in skewed.collect())

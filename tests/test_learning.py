@@ -1,14 +1,17 @@
 """Embedding, projection, the verdict model and learned word vectors."""
 
+import itertools
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
 from reviewscope.jobs.verdicts import DEFAULT_TRAINING_END, learn_verdicts
 from reviewscope.operators.embedding import Vocabulary
-from reviewscope.operators.word_vectors import learn_word_vectors
+from reviewscope.operators.word_vectors import count_neighbours, learn_word_vectors
 from reviewscope.plans import clusters, inputs, vectors
 from reviewscope.schemas import WORD_VECTOR
 from tests import brute_force, made_up
@@ -76,6 +79,21 @@ def test_one_sided_training_rows_give_no_probability(spark, tmp_path):
     assert_rows(predicted, [(0, True, True, None), (1, False, False, None)])
 
 
+def test_neighbours_are_counted_within_the_window_and_never_across_texts(spark):
+    texts = [["a", "b", "a", "c", "d", "a"], [], ["b"], ["d", "d", "a"], []]
+    features = ["a", "d"]
+    expected = Counter(
+        (word, features.index(other))
+        for text in texts
+        for (i, word), (j, other) in itertools.permutations(enumerate(text), 2)
+        if abs(i - j) <= 2 and other in features
+    )
+    for partitions in (1, 5):
+        sentences = spark.createDataFrame([(text,) for text in texts], "tokens array<string>").repartition(partitions)
+        counted = count_neighbours(sentences, pa.array(features), 2).selectExpr("token", "inline(neighbours)")
+        assert_rows(counted, [(*pair, count) for pair, count in expected.items()])
+
+
 def test_learned_vectors_put_the_words_of_a_theme_together_in_any_partitioning(spark):
     odd = made_up.reviews({"review": None}, {"review": "rare"}, *[{"review": "alone"}] * 5)
     reviews = made_up.frame(spark, themed_reviews(3, 150) + odd)

@@ -12,9 +12,10 @@ from reviewscope.sources.delimited import read_delimited, write_delimited
 from reviewscope.sources.dump import read_records, read_reviews
 from reviewscope.sources.lines import read_lines
 from reviewscope.sources.replay import split_batches
+from reviewscope.sources.tables import spread
 from reviewscope.sources.vectors import read_word_vectors
 from tests import made_up
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 
 
 def without_empty_strings(rows: list[dict]) -> list[list]:
@@ -94,3 +95,10 @@ def test_batches_cover_every_row_once_in_order_of_arrival(spark):
     updates = made_up.frame(spark, [made_up.update(i) for i in range(9)], UPDATE)
     batches = [sorted(row.update_id for row in batch.collect()) for batch in split_batches(updates, "fetched_at", 3)]
     assert batches == [[0, 1, 2], [3, 4, 5], [6, 7, 8]]
+
+
+@pytest.mark.parametrize("files, rows, shuffled", [(1, 10, False), (1, 50_000, True), (40, 50_000, False)])
+def test_only_a_sizeable_input_that_would_leave_cores_idle_is_spread(spark, tmp_path, files, rows, shuffled):
+    spark.range(rows, numPartitions=files).selectExpr("id", "md5(string(id))").write.parquet(str(tmp_path / "in"))
+    plan = plan_of(spread(spark.read.parquet(str(tmp_path / "in")), "id"))
+    assert ("Exchange" in plan) == (shuffled and spark.sparkContext.defaultParallelism > 2)

@@ -1,6 +1,8 @@
 """Live tables survive restarts, repeated batches and any order of arrival."""
 
 import datetime
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +27,8 @@ class Feed:
         self.stream = watch_folder(spark, str(self.folder), self.schema, files_per_batch=1)
 
     def deliver(self, rows: list[dict]) -> None:
-        made_up.write_parquet(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", rows, self.schema)
+        finished = Path(made_up.write_parquet(self.folder.with_suffix(".part"), rows, self.schema))
+        finished.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
 
 def forget_last_commit(path: str) -> None:
@@ -68,6 +71,25 @@ def test_deliveries_without_a_review_id_are_counted_once(spark, tmp_path):
     assert report == {"batches": 2, "rows_without_review_id": 2}
 
 
+def test_a_following_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    live = deliveries.clean_and_score(feed.stream, str(tmp_path / "live"))
+    with ThreadPoolExecutor() as pool:
+        following = pool.submit(live.follow, "100 milliseconds")
+        while not (spark.streams.active or following.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            for update_id in (1, 2):
+                feed.deliver([update(update_id)])
+                # The first call may return on a look at the folder that began before the delivery.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(following.result().rows.select("update_id"), [(1,), (2,)])
+
+
 def test_later_praise_lifts_a_flag(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     surges = apps.negative_surges(feed.stream, str(tmp_path / "live"))
