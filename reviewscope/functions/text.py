@@ -38,7 +38,9 @@ def without_delimiters(text: Column | str) -> Column:
 
 def terms(text: Column | str) -> Column:
     """The search terms of ``text`` in order, repeats kept; null for null text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_TERM_PATTERN), 0)
+    # Under the default collation, lower follows the JVM's locale: a Turkish one turns I into a dotless i.
+    lowered = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    return F.regexp_extract_all(lowered, F.lit(_TERM_PATTERN), 0)
 
 
 def distinct_terms(text: Column | str) -> Column:

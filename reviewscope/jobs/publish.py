@@ -13,7 +13,8 @@ from reviewscope.sources.lines import parse_cluster_ids, parse_scored, read_line
 
 
 def open_index(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["review_id"])
+    """The search table, laid out for lookups by app and score."""
+    return KeyedTable(spark, path, ["review_id"], sort_by=["app_id", "review_score"])
 
 
 def read_inputs(spark: SparkSession, scored_path: str, clusters_path: str) -> tuple[DataFrame, DataFrame]:

@@ -40,10 +40,19 @@ class Vocabulary:
             self._broadcast = spark.sparkContext.broadcast((pd.Index(table["token"].to_numpy()), components))
 
     def embed(self, rows: DataFrame, text: Column | str) -> DataFrame:
-        """Add ``token_count``, ``known_count`` and the ``vector`` of ``text``; zeros without a known word."""
-        return self.embed_tokens(rows, tokens(text))
+        """Add the ``vector`` of ``text``: the mean over its known tokens, repeats counted; zeros without any."""
+        if self._broadcast is None:
+            return self._embed_by_join(rows, tokens(text)).select(*rows.columns, "vector")
+        broadcast = self._broadcast
+
+        def mean_vectors(token_lists: pa.Array) -> pa.Array:
+            return _mean_vectors(token_lists, *broadcast.value).field("vector")
+
+        # Unlike a field of a struct, a plain column passes to a following Arrow function within the worker.
+        return rows.withColumn("vector", F.arrow_udf(mean_vectors, "array<double>")(tokens(text)))
 
     def embed_tokens(self, rows: DataFrame, words: Column) -> DataFrame:
+        """Add the ``token_count`` and ``known_count`` of an array of tokens, and its ``vector``."""
         if self._broadcast is None:
             return self._embed_by_join(rows, words)
         broadcast = self._broadcast

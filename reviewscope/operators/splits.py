@@ -1,37 +1,19 @@
-"""Two-means splits of many groups of vectors at once: theme hierarchies and per-app clusterings.
+"""Two-means splits of many groups of vectors at once.
 
-Spark ML fits one model at a time and keeps its tree to itself. Here every pass over the vectors serves
-all groups, and a split starts across the group's principal axis (Boley, 1998), which needs no seed and
-settles in a few passes.
+Spark ML fits one model at a time. Here every pass over the vectors serves all groups, and a split starts
+across the group's principal axis (Boley, 1998), which needs no seed and settles in a few passes.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from reviewscope.functions.vectors import (
-    NEGLIGIBLE,
-    moments_by_label,
-    principal_axes,
-    silhouettes,
-    squared_distances,
-    squared_norms,
-    sums_by_label,
-    to_matrix,
-)
-from reviewscope.operators.blocks import Total, cached_blocks, total_in_memory
-from reviewscope.operators.joins import attach
-from reviewscope.operators.ranking import running_total
-from reviewscope.session import checkpoint
+
+from reviewscope.functions.vectors import moments_by_label, principal_axes, squared_norms, sums_by_label
+from reviewscope.operators.blocks import Total
 
 # A split has settled when at most this share of its rows lies nearer to the mean of the other side.
 SETTLED_SHARE = 0.02
 _MAX_PASSES = 200
-_APPS_PER_FIT = 1024
 
 
 @dataclass(frozen=True)
@@ -40,187 +22,44 @@ class Splits:
 
     planes: np.ndarray
 
+    @classmethod
+    def through(cls, points: np.ndarray, normals: np.ndarray) -> "Splits":
+        return cls(np.column_stack([normals, np.einsum("ij,ij->i", points, normals)]))
+
     def sides(self, groups: np.ndarray, matrix: np.ndarray) -> np.ndarray:
         """The side, 0 or 1, of its group's plane on which each row lies."""
         planes = self.planes[groups]
         return (np.einsum("ij,ij->i", matrix, planes[:, :-1]) > planes[:, -1]).astype(np.int32)
 
 
-def _planes_through(points: np.ndarray, normals: np.ndarray) -> np.ndarray:
-    return np.column_stack([normals, np.einsum("ij,ij->i", points, normals)])
-
-
 def fit_splits(total: Total, groups: int) -> tuple[Splits, np.ndarray]:
     """Split each of the labelled ``groups`` in two. Also returns by how much each split lowers the cost."""
-    means, axes = principal_axes(total(lambda labels, rows: moments_by_label(labels, groups, rows)), 1)
-    current = proposed = Splits(_planes_through(means, axes[:, 0]))
-
-    def try_proposal(labels: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        sides = proposed.sides(labels, rows)
-        return sums_by_label(2 * labels + sides, 2 * groups, sides != current.sides(labels, rows), rows)
-
-    unsettled = np.ones(groups, bool)
-    sizes, side_means = np.zeros((groups, 2)), np.zeros((groups, 2, means.shape[1]))
-    for attempt in range(_MAX_PASSES):
-        sums = total(try_proposal).reshape(groups, 2, -1)
-        if attempt:
-            unsettled &= sums[:, :, 1].sum(axis=1) > SETTLED_SHARE * sizes.sum(axis=1)
-        current = Splits(np.where(unsettled[:, None], proposed.planes, current.planes))
-        sizes[unsettled] = sums[unsettled, :, 0]
-        side_means[unsettled] = sums[unsettled, :, 2:] / np.maximum(sums[unsettled, :, :1], 1)
-        unsettled &= sizes.all(axis=1)
+    group_means, axes = principal_axes(total(lambda labels, matrix: moments_by_label(labels, groups, matrix)), 1)
+    splits = Splits.through(group_means, axes[:, 0])
+    sizes, means, _ = _measure_sides(total, splits, splits)
+
+    unsettled = sizes.all(axis=1)
+    for _ in range(_MAX_PASSES):
         if not unsettled.any():
             break
-        proposed = Splits(_planes_through(side_means.mean(axis=1), side_means[:, 1] - side_means[:, 0]))
+        bisectors = Splits.through(means.mean(axis=1), means[:, 1] - means[:, 0])
+        new_sizes, new_means, moved = _measure_sides(total, bisectors, splits)
+        unsettled &= (moved > SETTLED_SHARE * sizes.sum(axis=1)) & new_sizes.all(axis=1)
+        splits = Splits(np.where(unsettled[:, None], bisectors.planes, splits.planes))
+        sizes[unsettled], means[unsettled] = new_sizes[unsettled], new_means[unsettled]
 
     balance = sizes.prod(axis=1) / np.maximum(sizes.sum(axis=1), 1)
-    gains = balance * squared_norms(side_means[:, 1] - side_means[:, 0])
-    return Splits(np.where(gains[:, None] > 0, current.planes, 0.0)), gains
-
-
-@dataclass
-class ThemeTree:
-    """A hierarchy of splits. A node's path has one character, 0 or 1, for each split above it."""
-
-    leaves: list[str] = field(default_factory=lambda: [""])
-    gains: dict[str, float] = field(default_factory=dict)
-    _levels: list[tuple[Splits, np.ndarray]] = field(default_factory=list)
-
-    def locate(self, matrix: np.ndarray) -> np.ndarray:
-        """The position in ``leaves`` of each row."""
-        nodes = np.zeros(len(matrix), np.int64)
-        for splits, first_child in self._levels:
-            nodes = first_child[nodes] + splits.sides(nodes, matrix)
-        return nodes
-
-    def deepen(self, total: Total) -> bool:
-        """Split every leaf whose vectors differ, and say whether there was one."""
-
-        def total_by_leaf(summary):
-            return total(lambda _, matrix: summary(self.locate(matrix), matrix))
-
-        splits, gains = fit_splits(total_by_leaf, len(self.leaves))
-        children = np.where(gains > 0, 2, 1)
-        self._levels.append((splits, np.cumsum(children) - children))
-        self.gains |= {path: gain for path, gain in zip(self.leaves, gains) if gain > 0}
-        self.leaves = [path + side for path in self.leaves for side in ("01" if path in self.gains else [""])]
-        return bool(gains.any())
-
-    def flatten(self, k: int) -> np.ndarray:
-        """Each leaf's cluster when only the most gainful splits are made, until there are ``k`` clusters."""
-        nodes = [""]
-        while len(nodes) < k and (divisible := [node for node in nodes if node in self.gains]):
-            best = max(divisible, key=self.gains.get)
-            nodes = sorted({*nodes, best + "0", best + "1"} - {best})
-        return np.searchsorted(nodes, self.leaves, side="right") - 1
-
-    def with_leaf(self, embedded: DataFrame) -> DataFrame:
-        def leaf(vectors: pa.Array) -> pa.Array:
-            return pa.array(self.locate(to_matrix(vectors)), pa.int32())
-
-        return embedded.withColumn("leaf", F.arrow_udf(leaf, "int")("vector"))
-
-
-def theme_paths(embedded: DataFrame, dimension: int, depth: int = 3) -> DataFrame:
-    """Add each row's ``path`` in a hierarchy of two-way splits, ``depth`` levels deep."""
-    stored, tree = checkpoint(embedded), ThemeTree()
-    with cached_blocks(stored, dimension) as total:
-        for _ in range(depth):
-            if not tree.deepen(total):
-                break
-    return tree.with_leaf(stored).select(*stored.columns, F.lit(tree.leaves)[F.col("leaf")].alias("path"))
-
-
-def count_sweep(embedded: DataFrame, dimension: int, counts: Sequence[int]) -> DataFrame:
-    """Every row once per ``k`` in ``counts``, with its ``cluster_id`` and that k's cost and silhouette.
-
-    Bisecting k-means with fewer clusters is the top of the tree with more, so one tree serves all counts.
-    """
-    stored, tree = checkpoint(embedded), ThemeTree()
-    with cached_blocks(stored, dimension) as total:
-        while len(tree.leaves) < max(counts) and tree.deepen(total):
-            pass
-        clusterings = [tree.flatten(k) for k in counts]
-        figures = _costs_and_silhouettes(total, tree, clusterings)
-    results = [
-        F.struct(
-            F.lit(k).alias("k"),
-            F.lit(clusters.tolist())[F.col("leaf")].alias("cluster_id"),
-            F.lit(cost).alias("cost"),
-            F.lit(silhouette).cast("double").alias("silhouette"),
-        )
-        for k, clusters, (cost, silhouette) in zip(counts, clusterings, figures)
-    ]
-    return tree.with_leaf(stored).select(*stored.columns, F.inline(F.array(*results)))
-
-
-def _costs_and_silhouettes(
-    total: Total, tree: ThemeTree, clusterings: list[np.ndarray]
-) -> list[tuple[float, float | None]]:
-    """Judge several groupings of the tree's leaves in two passes altogether."""
-    leaves = total(lambda _, rows: sums_by_label(tree.locate(rows), len(tree.leaves), squared_norms(rows), rows))
-    models = []
-    for clusters in clusterings:
-        sums = sums_by_label(clusters, clusters.max() + 1, leaves)[:, 1:]
-        averages = sums / np.maximum(sums[:, :1], 1)
-        spreads = averages[:, 1] - squared_norms(averages[:, 2:])
-        models.append((clusters, sums[:, 0], averages[:, 2:], np.where(spreads < NEGLIGIBLE, 0.0, spreads)))
-
-    def judge(_: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        located, sums = tree.locate(rows), []
-        for clusters, sizes, means, spreads in models:
-            labels, distances = clusters[located], squared_distances(rows, means)
-            fit = silhouettes(labels, distances, sizes, spreads).sum() if len(means) > 1 else 0.0
-            sums.append([distances[np.arange(len(rows)), labels].sum(), fit])
-        return np.array(sums)
-
-    count = float(leaves[:, 0].sum())
-    return [
-        (cost, fit / count if clusters.any() else None)
-        for clusters, (cost, fit) in zip(clusterings, total(judge).tolist())
-    ]
-
-
-def split_each_app(
-    embedded: DataFrame, dimension: int, min_reviews: int = 10, max_task_reviews: int = 100_000
-) -> DataFrame:
-    """Replace ``vector`` by a ``cluster_id``, 0 or 1, fitted to the reviews of the same app alone.
-
-    An app with fewer than ``min_reviews`` stays whole. One with up to ``max_task_reviews`` is fitted inside
-    a task. Larger ones are never gathered: they are fitted together, in passes over all executors.
-    """
-    stored = checkpoint(embedded)
-    columns = [name for name in stored.columns if name != "vector"]
-    apps = checkpoint(stored.groupBy("app_id").agg(F.count("*").alias("_size")))
-    sized, size = attach(stored, apps, ["app_id"], weight="_size"), F.col("_size")
-
-    def fit_in_task(app: pa.Table) -> pa.Table:
-        matrix = to_matrix(app["vector"].combine_chunks())
-        total = total_in_memory(matrix)
-        splits, _ = fit_splits(total, 1)
-        return app.select(columns).append_column("cluster_id", pa.array(total(splits.sides)))
-
-    result = sized.where(size < min_reviews).select(*columns, F.lit(0).alias("cluster_id"))
-    medium = sized.where(size.between(min_reviews, max_task_reviews))
-    result = result.union(medium.groupBy("app_id").applyInArrow(fit_in_task, result.schema.toNullable()))
-
-    large = apps.where((size > max_task_reviews) & (size >= min_reviews))
-    if count := large.count():
-        numbered = running_total(large, [], ["app_id"], F.lit(1))
-        for first in range(0, count, _APPS_PER_FIT):
-            some = numbered.select("app_id", "_size", (F.col("weight_before") - first).alias("_group"))
-            some = some.where(F.col("_group").between(0, _APPS_PER_FIT - 1))
-            rows = attach(stored, some, ["app_id"], weight="_size")
-            fitted = _split_groups(rows, dimension, min(_APPS_PER_FIT, count - first))
-            result = result.union(fitted.select(*columns, "cluster_id"))
-    return result
-
-
-def _split_groups(rows: DataFrame, dimension: int, groups: int) -> DataFrame:
-    with cached_blocks(rows, dimension, F.col("_group")) as total:
-        splits, _ = fit_splits(total, groups)
-
-    def side(group: pa.Array, vectors: pa.Array) -> pa.Array:
-        return pa.array(splits.sides(group.to_numpy(), to_matrix(vectors)))
-
-    return rows.withColumn("cluster_id", F.arrow_udf(side, "int")("_group", "vector"))
+    gains = balance * squared_norms(means[:, 1] - means[:, 0])
+    return Splits(np.where(gains[:, None] > 0, splits.planes, 0.0)), gains
+
+
+def _measure_sides(total: Total, splits: Splits, earlier: Splits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per group, the sizes and means of its two sides, and how many rows ``earlier`` put on the other."""
+    groups = len(splits.planes)
+
+    def side_sums(labels: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        sides = splits.sides(labels, matrix)
+        return sums_by_label(2 * labels + sides, 2 * groups, sides != earlier.sides(labels, matrix), matrix)
+
+    sizes, moved, sums = np.split(total(side_sums).reshape(groups, 2, -1), [1, 2], axis=2)
+    return sizes.squeeze(2), sums / np.maximum(sizes, 1), moved.sum(axis=(1, 2))

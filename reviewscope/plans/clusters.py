@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from reviewscope.functions.profile import author_class
 from reviewscope.functions.selection import is_cluster_candidate
+from reviewscope.functions.text import tokens
 from reviewscope.jobs.cluster import cluster_dump
 from reviewscope.jobs.word_vectors import train_vectors
-from reviewscope.operators import cluster_quality, splits
+from reviewscope.operators import cluster_quality, themes
+from reviewscope.operators.app_clusters import split_each_app
 from reviewscope.operators.centres import refine
 from reviewscope.operators.joins import fetch
 from reviewscope.operators.profiles import signal_bounds, with_bounds
@@ -75,25 +77,25 @@ def refine_centres(spark: SparkSession, data_dir: str, iterations: int = 20) ->
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str, counts: Sequence[int] = (2, 4, 6, 8, 10)) -> DataFrame:
     """Every candidate's cluster under several cluster counts, with each count's cost and silhouette."""
-    swept = splits.count_sweep(*_embedded_candidates(spark, data_dir, "row_no"), counts)
+    swept = themes.count_sweep(*_embedded_candidates(spark, data_dir, "row_no"), counts)
     return swept.select("k", "row_no", "cluster_id", "cost", "silhouette")
 
 
 def cluster_tree(spark: SparkSession, data_dir: str, depth: int = 3) -> DataFrame:
     """Every candidate's path in a hierarchy of themes, for drilling down."""
-    return splits.theme_paths(*_embedded_candidates(spark, data_dir, "row_no", "review_id"), depth).drop("vector")
+    return themes.theme_paths(*_embedded_candidates(spark, data_dir, "row_no", "review_id"), depth).drop("vector")
 
 
 def per_app_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate two-way clustering of the candidates inside every app."""
     embedded, dimension = _embedded_candidates(spark, data_dir, "row_no", "app_id", "review_id")
-    return splits.split_each_app(embedded.where("app_id IS NOT NULL"), dimension)
+    return split_each_app(embedded.where("app_id IS NOT NULL"), dimension)
 
 
 def index_cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre and spread of each stored cluster, recovered from its documents' texts."""
-    without_known = F.count_if(F.col("known_count") == 0).alias("docs_without_known")
-    return cluster_quality.centroids(_embedded_index(spark, data_dir), without_known)
+    embedded = pretrained(spark, data_dir).embed_tokens(index_texts(spark, data_dir), tokens("review_text"))
+    return cluster_quality.centroids(embedded, F.count_if(F.col("known_count") == 0).alias("docs_without_known"))
 
 
 def index_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewscope.functions.score import STANDARD_WEIGHTS, ScoreWeights
 from reviewscope.jobs.score import export_scored_lines, score_export
 from reviewscope.operators import estimates, scoring, verdicts
+from reviewscope.plans.inputs import review_texts
 from reviewscope.schemas import SCORED
 from reviewscope.session import scratch_path
 from reviewscope.sources.tables import read_table, table_path
@@ -41,7 +42,7 @@ def reviews_with_app_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed dump as the scored lines that publishing reads, and return each row's line."""
-    return export_scored_lines(read_table(spark, data_dir, "reviews"), scratch_path(spark, "scored"))
+    return export_scored_lines(review_texts(spark, data_dir), scratch_path(spark, "scored"))
 
 
 def best_reviews_every_app(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -22,7 +22,7 @@ def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recommending English review as the mean of its known words' vectors."""
-    embedded = pretrained(spark, data_dir).embed(candidates(spark, data_dir), "review")
+    embedded = pretrained(spark, data_dir).embed_tokens(candidates(spark, data_dir), tokens("review"))
     return embedded.select("row_no", "review_id", "token_count", "known_count", "vector")
 
 

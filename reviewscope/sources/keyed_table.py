@@ -23,11 +23,15 @@ class KeyedTable:
     """A snapshot plus the changes made since, numbered by version from 0. One writer at a time.
 
     An upsert writes only the changed rows, however large the table is. After ``max_changes`` upserts
-    they are folded into a new snapshot, which keeps reading cheap.
+    they are folded into a new snapshot, which keeps reading cheap. Each file is sorted by ``sort_by``,
+    so that a filter on those columns skips most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], sort_by: Sequence[str] = (), max_changes: int = 32
+    ):
         self.keys = list(keys)
+        self._sort_by = list(sort_by)
         self._commits = Commits(spark, path)
         self._max_changes = max_changes
         self._schema: StructType | None = None
@@ -90,7 +94,8 @@ class KeyedTable:
         return parts[snapshots[-1] :] if snapshots else []
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        self._schema = self._commits.write(f"{version:012d}-{kind}", rows).schema
+        ordered = rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows
+        self._schema = self._commits.write(f"{version:012d}-{kind}", ordered).schema
 
     def _read(self, folder: str) -> DataFrame:
         spark = self._commits.spark

@@ -3,9 +3,8 @@
 import numpy as np
 import pytest
 
-from reviewscope.operators import blocks
+from reviewscope.operators import app_clusters, blocks
 from reviewscope.operators.clustering import cluster_reviews
-from reviewscope.operators.splits import split_each_app
 from reviewscope.plans import clusters, inputs
 from reviewscope.plans.common_sql import RECORDS_CTE
 from tests import brute_force, made_up
@@ -115,7 +114,7 @@ def test_every_split_of_the_tree_has_settled(spark, data_dir):
             assert_two_way_split(points[inside], np.array([int(path[len(prefix)]) for path in paths[inside]]))
 
 
-def test_each_app_is_split_alike_in_one_task_or_across_many(spark, data_dir):
+def test_each_app_is_split_alike_in_one_task_or_across_many(spark, data_dir, monkeypatch):
     rows, points = brute_force.candidates(data_dir)
     points = points[[row["app_id"] is not None for row in rows]]
     rows = [row for row in rows if row["app_id"] is not None]
@@ -129,7 +128,8 @@ def test_each_app_is_split_alike_in_one_task_or_across_many(spark, data_dir):
 
     reviews = inputs.candidates(spark, data_dir).where("app_id IS NOT NULL")
     embedded = inputs.pretrained(spark, data_dir).embed(reviews, "review").select("row_no", "app_id", "vector")
-    assert (labels_of(split_each_app(embedded, 25, max_task_reviews=12), rows) == labels).all()
+    monkeypatch.setattr(app_clusters, "APPS_PER_FIT", 12)
+    assert (labels_of(app_clusters.split_each_app(embedded, 25, max_task_reviews=12), rows) == labels).all()
 
 
 def test_equal_vectors_are_never_split(spark, tmp_path):

@@ -77,6 +77,16 @@ def test_terms_keep_digits_accents_and_inner_apostrophes(check):
     check(text.terms, cases)
 
 
+def test_terms_do_not_depend_on_the_locale(spark, check):
+    locale = spark._jvm.com.ibm.icu.util.ULocale
+    before = locale.getDefault()
+    locale.setDefault(locale("tr_TR"))
+    try:
+        check(text.terms, {"IT IS A CAFÉ": ["it", "is", "a", "café"]})
+    finally:
+        locale.setDefault(before)
+
+
 def test_tokens_are_accent_free_runs_of_letters(check):
     cases = {
         "Don't CAFÉ 60fps _x": ["don", "cafe", "fps"],

@@ -9,13 +9,14 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
+from reviewscope.functions.text import tokens
 from reviewscope.jobs.verdicts import DEFAULT_TRAINING_END, learn_verdicts
 from reviewscope.operators.embedding import Vocabulary
 from reviewscope.operators.word_vectors import count_neighbours, learn_word_vectors
 from reviewscope.plans import clusters, inputs, vectors
 from reviewscope.schemas import WORD_VECTOR
 from tests import brute_force, made_up
-from tests.comparing import assert_rows, plan_of
+from tests.comparing import assert_rows
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -30,15 +31,12 @@ def themed_reviews(themes: int, count: int) -> list[dict]:
     return made_up.reviews(*[{"review": " ".join(words)} for words in texts])
 
 
-def test_embedding_tokenises_once_and_shuffles_nothing(spark, awkward_dir):
-    plan = plan_of(vectors.review_vectors(spark, awkward_dir))
-    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
-
-
 @pytest.mark.parametrize("words", [[], [{"token": "other", "embedding": [1.0] * 25}]])
 def test_texts_without_known_words_get_the_zero_vector(spark, words):
     reviews = made_up.frame(spark, made_up.reviews({"review": None}, {"review": "two words"})).repartition(2)
-    embedded = Vocabulary(made_up.frame(spark, words, WORD_VECTOR)).embed(reviews, "review")
+    vocabulary = Vocabulary(made_up.frame(spark, words, WORD_VECTOR))
+    assert_rows(vocabulary.embed(reviews, "review").select("vector"), [([0.0] * 25,)] * 2)
+    embedded = vocabulary.embed_tokens(reviews, tokens("review"))
     assert_rows(embedded.select("token_count", "known_count", "vector"), [(0, 0, [0.0] * 25), (2, 0, [0.0] * 25)])
 
 

@@ -1,9 +1,11 @@
 """Every named query that SQL can state returns what DuckDB computes."""
 
+import re
+
 import pytest
 
 from reviewscope.plans.catalogue import QUERIES
-from tests.comparing import assert_matches_sql, sql_of
+from tests.comparing import assert_matches_sql, plan_of, sql_of
 
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
@@ -16,4 +18,6 @@ def test_on_sample_data(spark, sample_dir, name):
 @pytest.mark.usefixtures("nothing_fits_broadcast")
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_awkward_data_with_the_plans_for_huge_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_of(QUERIES[name]), awkward_dir)
+    result = QUERIES[name](spark, awkward_dir)
+    assert_matches_sql(result, sql_of(QUERIES[name]), awkward_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
