@@ -1,10 +1,12 @@
 """The command line: one subcommand per job, which prints the job's report as JSON."""
 
 import argparse
+import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from reviewscope.jobs.audit import audit_export
@@ -17,7 +19,7 @@ from reviewscope.jobs.publish import publish_index, upsert_index
 from reviewscope.jobs.score import score_export
 from reviewscope.jobs.update import REFRESHED_TABLES, merge_tables, refresh_table
 from reviewscope.jobs.word_vectors import train_vectors
-from reviewscope.plans.catalogue import QUERIES
+from reviewscope.plans.catalogue import QUERIES, parameters
 from reviewscope.plans.live import LIVE_TABLES, run_stream
 from reviewscope.result import JobResult
 from reviewscope.session import build_session
@@ -26,20 +28,25 @@ from reviewscope.session import build_session
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(_parser().parse_args(argv))
     command, job, settings = arguments.pop("command"), arguments.pop("job", None), arguments.pop("conf")
-    if command == "queries":
-        for name, query in QUERIES.items():
-            print(f"{name:<32} {_summary(query)}")
-        return 0
     try:
-        result = job(build_session(f"reviewscope {command}", dict(settings)), **arguments)
-    except (FileNotFoundError, FileExistsError, ValueError) as error:
+        if command == "queries":
+            print(describe_queries(**arguments))
+        elif report := job(build_session(f"reviewscope {command}", dict(settings)), **arguments).report:
+            print(json.dumps(report))
+    except (FileNotFoundError, FileExistsError, ValueError, AnalysisException) as error:
         print(f"reviewscope {command}: {error}", file=sys.stderr)
         return 1
-    if result.report:
-        print(json.dumps(result.report))
     return 0
 
 
+def describe_queries(name: str | None = None) -> str:
+    """One line for each query, or the whole description and the parameters of the named one."""
+    if name is None:
+        return "\n".join(f"{name:<32} {_summary(query)}" for name, query in QUERIES.items())
+    lines = [f"  --param {key}={json.dumps(default)}" for key, default in parameters(name).items()]
+    return "\n".join([inspect.getdoc(QUERIES[name]).replace("``", ""), *lines])
+
+
 def run_query(
     spark: SparkSession,
     name: str,
@@ -48,9 +55,10 @@ def run_query(
     param: Sequence[tuple[str, str]] = (),
 ) -> JobResult:
     """Run a named query over a folder of tables, and show its first rows or write all of them."""
-    if name not in QUERIES:
-        raise ValueError(f"There is no query {name}; the queries subcommand lists them")
-    rows = QUERIES[name](spark, data_dir, **{key: json.loads(value) for key, value in param})
+    values = {key: json.loads(value) for key, value in param}
+    if unknown := values.keys() - parameters(name):
+        raise ValueError(f"{name} has no parameter {min(unknown)}")
+    rows = QUERIES[name](spark, data_dir, **values)
     if output is None:
         rows.show(truncate=60)
         return JobResult(rows, {})
@@ -116,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--output", help="a new folder for the result, as Parquet")
     option("--param", **_pairs("a parameter of the query, as JSON"))
 
-    commands.add_parser("queries", help="List the named queries.")
+    commands.add_parser("queries", help="List the named queries, or describe one.").add_argument("name", nargs="?")
     return parser
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.operators.ranking import greatest_row
+from reviewscope.result import totals
 from reviewscope.schemas import VERSION_ORDER
 from reviewscope.sources.keyed_table import KeyedTable
 
@@ -43,11 +44,11 @@ class ReviewVersions:
             [*VERSION_ORDER, "first_version"],
             F.max(F.when(is_stored, F.struct(self._remembered))).alias("replaced"),
             F.count_if(F.isnull("review_id")).alias("_without_id"),
-        ).observe(counted, F.sum("_without_id").alias("without_id"))
+        ).observe(counted, *totals(without_id="_without_id"))
         first_version = F.coalesce("replaced.first_version", F.lit(version)).alias("first_version")
         changes = current.where(F.isnotnull("review_id") & ~is_stored)
         self.table.upsert(changes.select(*self._columns, first_version, "replaced"), version)
-        return counted.get["without_id"] or 0
+        return counted.get["without_id"]
 
 
 class FollowingTable(ABC):

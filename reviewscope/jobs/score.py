@@ -15,7 +15,7 @@ from reviewscope.operators.scoring import (
 )
 from reviewscope.result import JobResult, finished, totals
 from reviewscope.schemas import EXPORT, SCORED
-from reviewscope.session import checkpoint
+from reviewscope.session import checkpoint_observed
 from reviewscope.sources.files import require_absent
 from reviewscope.sources.lines import parse_export, read_lines
 
@@ -37,18 +37,19 @@ def score_export(
     # The pass that gathers the apps' figures also tallies the damage, so the export is read only twice.
     unreadable = F.sum(unreadable_count(EXPORT, _INPUTS)).alias("unreadable")
     groups = lines.groupBy("scored", "is_header", "app_id")
-    tally = checkpoint(groups.agg(*app_figures(), printed_app_figures(weights), unreadable))
+    tally, report = checkpoint_observed(
+        groups.agg(*app_figures(), printed_app_figures(weights), unreadable),
+        *totals(
+            scored="IF(scored, total_reviews, 0)",
+            headers="IF(is_header, total_reviews, 0)",
+            set_aside="IF(scored OR is_header, 0, total_reviews)",
+            unreadable_values="IF(scored, unreadable, 0)",
+        ),
+    )
     apps = tally.where("scored").drop("scored", "is_header", "unreadable")
     scored = attach(lines.where("scored"), apps, ["app_id"], weight="total_reviews")
 
     scored.select(scored_line(weights)).write.text(output_path)
-    report = totals(
-        tally,
-        scored="IF(scored, total_reviews, 0)",
-        headers="IF(is_header, total_reviews, 0)",
-        set_aside="IF(scored OR is_header, 0, total_reviews)",
-        unreadable_values="IF(scored, unreadable, 0)",
-    )
     rows = scored.withColumnRenamed("review", "review_text").select("line_no", *SCORED.names)
     return finished("score", rows, **report)
 

@@ -32,6 +32,7 @@ def split_each_app(
     whole = sized.where(~is_split).drop("_size", "vector").withColumn("cluster_id", F.lit(0))
     result = whole.union(_split_in_tasks(sized.where(is_split & ~is_large).drop("_size")))
 
+    # There is at most one large app per max_task_reviews rows, so a single window can number them.
     large = apps.where(is_large).withColumn("_number", F.row_number().over(Window.orderBy("app_id")) - 1)
     for first in range(0, counted["large"], APPS_PER_FIT):
         groups = min(APPS_PER_FIT, counted["large"] - first)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from reviewscope.result import totals
 from reviewscope.schemas import DOCUMENT, SCORED
 
 
@@ -29,12 +30,12 @@ def pair_halves(halves: DataFrame, line_counts: Observation | None = None) -> Da
         F.count("cluster").alias("cluster_lines"),
     )
     if line_counts is not None:
-        reviews = reviews.observe(
-            line_counts,
-            F.expr("coalesce(sum(IF(review_id IS NULL, 0, scored_lines)), 0) AS usable_scored_lines"),
-            F.expr("coalesce(sum(IF(review_id IS NULL, 0, cluster_lines)), 0) AS usable_cluster_lines"),
-            F.expr("coalesce(sum(IF(review_id IS NULL, scored_lines + cluster_lines, 0)), 0) AS unusable_lines"),
+        lines = totals(
+            usable_scored_lines="IF(review_id IS NULL, 0, scored_lines)",
+            usable_cluster_lines="IF(review_id IS NULL, 0, cluster_lines)",
+            unusable_lines="IF(review_id IS NULL, scored_lines + cluster_lines, 0)",
         )
+        reviews = reviews.observe(line_counts, *lines)
     complete = reviews.where("review_id IS NOT NULL AND scored IS NOT NULL AND cluster IS NOT NULL")
     return complete.select("review_id", *[f"scored.{name}" for name in SCORED.names[1:]], "cluster.cluster_id")
 

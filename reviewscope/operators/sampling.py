@@ -18,7 +18,7 @@ def first_rows(rows: DataFrame, position: str, n: int) -> DataFrame:
     """
     blocked, order = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS)), F.asc_nulls_last("_block")
     sizes = blocked.groupBy("_block").agg(F.count("*").alias("_size"), F.max(position).alias("_end"))
-    # Every block holds a row, so the first n blocks are sure to suffice.
+    # The window sees one count per block. Every block holds a row, so the first n are sure to suffice.
     before = F.sum("_size").over(Window.orderBy(order)) - F.col("_size")
     blocks = sizes.orderBy(order).limit(n).withColumn("_before", before).where(F.col("_before") < n)
     blocks, last = checkpoint_observed(blocks, F.max("_end").alias("end"))

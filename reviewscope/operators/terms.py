@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reviewscope.functions.text import distinct_terms, terms
 from reviewscope.operators.joins import attach
 from reviewscope.operators.ranking import top_rows
+from reviewscope.result import totals
 from reviewscope.session import checkpoint_observed
 
 # A term held by fewer documents than this says nothing about them.
@@ -51,7 +52,7 @@ def significant_terms(documents: DataFrame, group: str, n: int, largest: int | N
     held = F.array_append(F.coalesce(distinct_terms("review_text"), F.array()), F.lit(None))
     counts, index = checkpoint_observed(
         documents.select(group, F.explode(held).alias("term")).groupBy(group, "term").agg(_doc_count()),
-        F.expr("coalesce(sum(IF(term IS NULL, doc_count, 0)), 0) AS documents"),
+        *totals(documents="IF(term IS NULL, doc_count, 0)"),
     )
     sizes = counts.where("term IS NULL").select(group, F.col("doc_count").alias("group_docs"))
     is_candidate = F.isnotnull(group) & F.isnotnull("term") & (F.col("doc_count") >= MIN_DOCUMENTS)

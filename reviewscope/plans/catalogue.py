@@ -15,3 +15,11 @@ QUERIES: dict[str, Query] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def parameters(name: str) -> dict[str, object]:
+    """The optional parameters of a query, with their defaults."""
+    if name not in QUERIES:
+        raise ValueError(f"There is no query {name}")
+    declared = inspect.signature(QUERIES[name]).parameters.values()
+    return {parameter.name: parameter.default for parameter in declared if parameter.default is not parameter.empty}

@@ -1,4 +1,8 @@
-"""Fitting, applying and judging clusterings of review vectors."""
+"""Fitting, applying and judging clusterings of review vectors.
+
+The candidates for clustering are the recommending English reviews with an id. Distances are Euclidean, and
+of two equally near centres the one with the smaller id wins.
+"""
 
 from collections.abc import Sequence
 
@@ -32,7 +36,10 @@ def _embedded_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the clustering job on the raw dump, and return every record's cluster id."""
+    """Run the clustering job on the raw dump, and return every record's cluster id.
+
+    Candidates get 0 or 1, all other records null.
+    """
     inputs = table_path(data_dir, "csv_files"), table_path(data_dir, "word_vectors")
     return cluster_dump(spark, *inputs, scratch_path(spark, "cluster-ids")).rows
 
@@ -44,7 +51,10 @@ def cluster_reviews_trial(spark: SparkSession, data_dir: str, limit: int = 2000)
 
 
 def cluster_with_trained_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review's id in a two-way clustering that uses word vectors learned from the dump itself."""
+    """Every review's id in a two-way clustering that uses word vectors learned from the dump itself.
+
+    Candidates get 0 or 1, all other rows null. The job's report has the silhouette.
+    """
     reviews, vectors = table_path(data_dir, "reviews"), scratch_path(spark, "word-vectors")
     train_vectors(spark, reviews, vectors)
     return cluster_dump(spark, reviews, vectors, scratch_path(spark, "cluster-ids")).rows
@@ -76,30 +86,46 @@ def refine_centres(spark: SparkSession, data_dir: str, iterations: int = 20) ->
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str, counts: Sequence[int] = (2, 4, 6, 8, 10)) -> DataFrame:
-    """Every candidate's cluster under several cluster counts, with each count's cost and silhouette."""
+    """Every candidate's cluster under several cluster counts, with each count's cost and silhouette.
+
+    ``cost`` sums the squared distances to the cluster means. It falls with every count, so choose the one
+    after which it levels off, or the one with the highest silhouette.
+    """
     swept = themes.count_sweep(*_embedded_candidates(spark, data_dir, "row_no"), counts)
     return swept.select("k", "row_no", "cluster_id", "cost", "silhouette")
 
 
 def cluster_tree(spark: SparkSession, data_dir: str, depth: int = 3) -> DataFrame:
-    """Every candidate's path in a hierarchy of themes, for drilling down."""
+    """Every candidate's path in a hierarchy of themes, for drilling down.
+
+    The path has a 0 or 1 for each split from the top, so reviews with a common prefix share a theme.
+    """
     return themes.theme_paths(*_embedded_candidates(spark, data_dir, "row_no", "review_id"), depth).drop("vector")
 
 
 def per_app_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A separate two-way clustering of the candidates inside every app."""
+    """A separate two-way clustering of the candidates inside every app.
+
+    An app with fewer than ten candidates, or with only equal vectors, stays whole as cluster 0.
+    """
     embedded, dimension = _embedded_candidates(spark, data_dir, "row_no", "app_id", "review_id")
     return split_each_app(embedded.where("app_id IS NOT NULL"), dimension)
 
 
 def index_cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Centre and spread of each stored cluster, recovered from its documents' texts."""
+    """Centre and spread of each stored cluster, recovered from its documents' texts.
+
+    ``spread`` is the mean squared distance of the documents' vectors to the ``centroid``.
+    """
     embedded = pretrained(spark, data_dir).embed_tokens(index_texts(spark, data_dir), tokens("review_text"))
     return cluster_quality.centroids(embedded, F.count_if(F.col("known_count") == 0).alias("docs_without_known"))
 
 
 def index_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silhouette of the stored clustering, per cluster and overall."""
+    """The silhouette of the stored clustering, per cluster and overall.
+
+    It is near 1 for well separated clusters, and negative if documents fit other clusters better.
+    """
     return cluster_quality.silhouette_by_cluster(_embedded_index(spark, data_dir))
 
 

@@ -1,4 +1,7 @@
-"""Loading, checking and cutting down review dumps."""
+"""Loading, checking and cutting down review dumps.
+
+Every row counts, repeats included, and a null app or language is a group of its own.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +28,19 @@ def clean_dump_to_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_csv_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw dump into a typed table and a quarantine, and report on every file."""
+    """Load the raw dump into a typed table and a quarantine, and report on every file.
+
+    Each record of a file is one of its ``headers``, ``quarantined`` for a wrong number of fields, or
+    ``loaded``. The other figures describe the loaded records.
+    """
     return load_dump(spark, table_path(data_dir, "csv_files"), scratch_path(spark, "dump")).rows.drop("file_path")
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each field of the raw dump, and how many stray values force it to text."""
+    """The type of each field of the raw dump, and how many stray values force it to text.
+
+    Every value counts as the narrowest type that can read it, so a single ``n/a`` makes a field ``string``.
+    """
     return audit.infer_types(read_records(spark, table_path(data_dir, "csv_files")).where(F.col("kind") == FULL))
 
 
@@ -40,7 +50,10 @@ def tsv_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tsv_reader_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's lines that explain why legacy scoring and legacy profiling report different totals."""
+    """The export's lines that explain why legacy scoring and legacy profiling report different totals.
+
+    ``kept_by`` names the only one of the two that keeps the line.
+    """
     return audit.legacy_filter_disagreements(parse_export(read_lines(spark, table_path(data_dir, "tsv_lines"))))
 
 
@@ -62,7 +75,11 @@ def reviews_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_review_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest version of every review, and how often the dump sighted it."""
+    """The newest version of every review, and how often the dump sighted it.
+
+    Of two versions with the same ``timestamp_updated``, the later in the dump wins. Rows without an id are
+    left out.
+    """
     reviews = read_table(spark, data_dir, "reviews").where("review_id IS NOT NULL")
     return greatest_row(reviews, ["review_id"], ["timestamp_updated", "row_no"], F.count("*").alias("sightings"))
 
@@ -75,11 +92,17 @@ def first_english_reviews(spark: SparkSession, data_dir: str, n: int = WORKING_S
 
 
 def trial_sample_per_app(spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 1) -> DataFrame:
-    """A repeatable random tenth of every app's reviews."""
+    """A repeatable random tenth of every app's reviews.
+
+    Unlike the start of the dump, it covers every app: the share is rounded up.
+    """
     reviews = read_table(spark, data_dir, "reviews").select("row_no", "app_id", "review_id")
     return sampling.sample_per_app(reviews, one_in, seed)
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many different authors and reviews stand behind the rows of each app, each language and all."""
+    """How many different authors and reviews stand behind the rows of each app, each language and all.
+
+    ``grain`` says which of the three a row covers. Small counts are exact, large ones close estimates.
+    """
     return estimates.distinct_authors(read_table(spark, data_dir, "reviews"))

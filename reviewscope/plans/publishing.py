@@ -1,4 +1,8 @@
-"""Building and updating the search table."""
+"""Building and updating the search table.
+
+A line is usable if it has the right number of fields and readable ids. A review with a usable line in both
+inputs becomes a document, made of the last such line of each.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,7 +40,10 @@ def publish_input_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def scored_reviews_with_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable scored line with each of its cluster lines, or with nulls if it was never clustered."""
+    """Every usable scored line with each of its cluster lines, or with nulls if it was never clustered.
+
+    Repeats on either side multiply, which shows what publishing has to choose from.
+    """
     scored, clusters = _inputs(spark, data_dir)
     pairs = left_join_repeats(
         scored.where("usable").selectExpr("line_no AS scored_line_no", "review_id", "app_id", "review_score"),
@@ -54,7 +61,10 @@ def index_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_review_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the new documents into a stored copy of the index, and return it with each one's outcome."""
+    """Merge the new documents into a stored copy of the index, and return it with each one's outcome.
+
+    A new document replaces the stored one whole. The app figures of all others stay as they were.
+    """
     copy = scratch_path(spark, "index")
     open_index(spark, copy).replace(read_table(spark, data_dir, "indexed_reviews"))
     return upsert_index(spark, *_input_paths(data_dir), copy).rows

@@ -1,10 +1,14 @@
-"""Review scores, and how they compare within and across apps."""
+"""Review scores, and how they compare within and across apps.
 
-from collections.abc import Mapping
+Every row counts, in any language and repeats included. A null app is a group of its own, except in top
+lists, trends and rankings of apps, which leave it out.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewscope.functions.score import STANDARD_WEIGHTS, ScoreWeights
+from reviewscope.functions.score import ScoreWeights
 from reviewscope.jobs.score import export_scored_lines, score_export
 from reviewscope.operators import estimates, scoring, verdicts
 from reviewscope.plans.inputs import review_texts
@@ -12,11 +16,12 @@ from reviewscope.schemas import SCORED
 from reviewscope.session import scratch_path
 from reviewscope.sources.tables import read_table, table_path
 
+# Points for recommending, per minute played and per helpful vote.
 SWEEP_SETTINGS = {
-    "standard": STANDARD_WEIGHTS,
-    "no_playtime": ScoreWeights(playtime=0.0),
-    "no_votes": ScoreWeights(votes=0.0),
-    "verdict_only": ScoreWeights(playtime=0.0, votes=0.0),
+    "standard": (10, 0.02, 1),
+    "no_playtime": (10, 0, 1),
+    "no_votes": (10, 0.02, 0),
+    "verdict_only": (10, 0, 0),
 }
 
 
@@ -41,25 +46,35 @@ def reviews_with_app_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the typed dump as the scored lines that publishing reads, and return each row's line."""
+    """Write the typed dump as the scored lines that publishing reads, and return each row's line.
+
+    Scores are printed with three decimals from decimal arithmetic, so that 1.0005 becomes 1.001.
+    """
     return export_scored_lines(review_texts(spark, data_dir), scratch_path(spark, "scored"))
 
 
 def best_reviews_every_app(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The best-scoring distinct reviews of every app."""
+    """The best-scoring distinct reviews of every app.
+
+    A review that was sighted repeatedly competes with its best row. Ties go to the smaller ``review_id``.
+    """
     return scoring.best_reviews(_scored(spark, data_dir), n)
 
 
 def review_rank_in_app(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank and percentile of every review's score within its app."""
+    """Rank and percentile of every review's score within its app.
+
+    Scores that agree to six decimals share both. An app's best reviews have rank 1 and percentile 1.
+    """
     return scoring.rank_in_app(_scored(spark, data_dir))
 
 
 def score_weight_sweep(
-    spark: SparkSession, data_dir: str, settings: Mapping[str, ScoreWeights] = SWEEP_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Mapping[str, Sequence[float]] = SWEEP_SETTINGS
 ) -> DataFrame:
     """How the ranking of apps by mean score depends on the weights of the score."""
-    return scoring.weight_sweep(read_table(spark, data_dir, "reviews"), settings)
+    weights = {name: ScoreWeights(*values) for name, values in settings.items()}
+    return scoring.weight_sweep(read_table(spark, data_dir, "reviews"), weights)
 
 
 def scores_by_app_and_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +88,18 @@ def app_monthly_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's reviews, and how they score against the means of the apps reviewed."""
+    """Each author's reviews, and how they score against the means of the apps reviewed.
+
+    Apps whose mean score is 0 do not enter ``avg_relative_score``.
+    """
     return scoring.author_summary(_scored(spark, data_dir))
 
 
 def approx_app_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each app's median and upper score quantiles, which a few huge scores cannot distort."""
+    """Each app's median and upper score quantiles, which a few huge scores cannot distort.
+
+    Each is one of the app's scores, within a thousandth of the true place in their order.
+    """
     return estimates.score_quantiles(_scored(spark, data_dir), {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 

@@ -1,4 +1,7 @@
-"""Questions put to the search table."""
+"""Questions put to the search table.
+
+Hits are ranked by score, documents without one last, and ties go to the smaller ``review_id``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,11 +33,18 @@ def app_best_reviews(spark: SparkSession, data_dir: str, app_id: int | None = No
 
 
 def app_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each app's documents spread over the clusters, against the whole index."""
+    """How each app's documents spread over the clusters, against the whole index.
+
+    A ``lift`` above 1 marks a cluster that is commoner in the app than in the index.
+    """
     return search.cluster_mix(read_table(spark, data_dir, "indexed_reviews"))
 
 
 def batch_index_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hits of a whole table of lookups by app, exact score and word."""
+    """The hits of a whole table of lookups by app, exact score and word.
+
+    A document must meet every filter that its request sets, and a term is compared exactly as given. A
+    request without hits gets one row with ``hit_rank`` 0.
+    """
     requests = read_table(spark, data_dir, "search_requests")
     return search.answer_requests(requests, index_texts(spark, data_dir))

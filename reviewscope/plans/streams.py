@@ -1,4 +1,8 @@
-"""The live tables, each fed a stored table as a stream and returned once it has caught up."""
+"""The live tables, each fed a stored table as a stream and returned once it has caught up.
+
+Every delivery counts once, however late or often it comes. ``plans.live`` runs the same tables on folders
+that files keep arriving in.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +28,11 @@ def stream_clean_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_review_relevancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery's relevancy, scaled by the bounds of the last full dump."""
+    """Every delivery's relevancy, scaled by the bounds of the last full dump.
+
+    Nothing is clipped, so a signal may leave the range 0 to 1. Unless the dump has the app (``known_app``),
+    only the vote score counts.
+    """
     inputs = _updates(spark, data_dir), read_table(spark, data_dir, "reviews")
     return deliveries.rate_against_dump(*inputs, scratch_path(spark, "stream")).catch_up().rows
 
@@ -40,12 +48,18 @@ def stream_best_reviews(spark: SparkSession, data_dir: str, n: int = 10) -> Data
 
 
 def stream_daily_app_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each app's activity and scores per day of writing, corrected whenever late rows come."""
+    """Each app's activity and scores per day of writing, corrected whenever late rows come.
+
+    ``late_updates`` were crawled more than a day after they were written.
+    """
     return apps.daily_scores(_updates(spark, data_dir), scratch_path(spark, "stream")).catch_up().rows
 
 
 def stream_negative_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding 24-hour periods in which an app's incoming reviews are mostly negative."""
+    """The sliding 24-hour periods in which an app's incoming reviews are mostly negative.
+
+    A period starts every six hours from midnight UTC, and needs at least three reviews to be flagged.
+    """
     return apps.negative_surges(_updates(spark, data_dir), scratch_path(spark, "stream")).catch_up().rows
 
 
@@ -56,7 +70,10 @@ def stream_assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_adapt_centres(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """The centres after they have followed the themes of the arriving reviews, older ones fading."""
+    """The centres after they have followed the themes of the arriving reviews, older ones fading.
+
+    The centres move once per batch. Each has its ``members`` so far and their faded ``weight``.
+    """
     inputs = _updates(spark, data_dir, batches), pretrained(spark, data_dir), start_centres(spark, data_dir)
     return clusters.adapt_centres(*inputs, scratch_path(spark, "stream")).catch_up().rows
 

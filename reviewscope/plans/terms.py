@@ -1,4 +1,9 @@
-"""What reviews talk about: frequent and significant words."""
+"""What reviews talk about: frequent and significant words.
+
+Counts are of documents, however often each repeats a word, and ties go to the word that sorts first. A word
+is significant for a group if at least three of its documents hold it and it is commoner there than in the
+background; the rise in its share, absolute times relative, is its ``significance``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +36,10 @@ def app_complaint_terms(spark: SparkSession, data_dir: str, n: int = 10) -> Data
 
 
 def term_avg_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean score of the documents that use each word."""
+    """The mean score of the documents that use each word.
+
+    Words in fewer than three documents are left out.
+    """
     return terms.term_scores(index_texts(spark, data_dir))
 
 
@@ -41,7 +49,10 @@ def search_term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cluster_top_terms(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """Every cluster's most widespread words, estimated without counting the whole vocabulary."""
+    """Every cluster's most widespread words, estimated without counting the whole vocabulary.
+
+    ``doc_count`` is never too high, and too low by at most 0.5% of the cluster's documents.
+    """
     top = estimates.frequent_terms(index_texts(spark, data_dir), n)
     return top.selectExpr("cluster_id", "term_rank", "term", "doc_count", "group_docs AS cluster_docs")
 

@@ -1,4 +1,8 @@
-"""Bringing stored results up to date with later crawls, batch by batch."""
+"""Bringing stored results up to date with later crawls, batch by batch.
+
+Only the current version of a review counts: the most recently updated one, and among equals the latest
+delivery. Rows without a review id are left out.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +27,10 @@ def upsert_review_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_app_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every app's stored score statistics before and after the crawls are applied."""
+    """Every app's stored score statistics before and after the crawls are applied.
+
+    A replaced version no longer counts, so a maximum can fall and an app can lose all its reviews.
+    """
     stats = AppScoreStats(spark, scratch_path(spark, "app-stats"))
     for batch in _dump_then_crawls(spark, data_dir):
         stats.apply(batch)
@@ -34,7 +41,10 @@ def refresh_app_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_profile_relevancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review's stored profile and relevancy after the crawls are applied."""
+    """Every review's stored profile and relevancy after the crawls are applied.
+
+    An untouched review is rated anew if the crawls moved its app's minima or maxima.
+    """
     ratings = RatedReviews(spark, scratch_path(spark, "ratings"))
     for table in ("reviews", "review_updates"):
         ratings.apply(read_table(spark, data_dir, table))

@@ -1,4 +1,7 @@
-"""Review texts as tokens and vectors, and models over them other than clusterings."""
+"""Review texts as tokens and vectors, and models over them other than clusterings.
+
+A text's vector is the mean of the word vectors of its tokens, and all zeros if none of them has one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,18 +40,29 @@ def missing_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word vectors learned from the English reviews; they can stand in for the pretrained table."""
+    """Word vectors learned from the English reviews; they can stand in for the pretrained table.
+
+    One row for each token that occurs five times or more, with a unit-length ``embedding`` of 25
+    components. Words that keep the same company lie close together.
+    """
     return train_vectors(spark, table_path(data_dir, "reviews"), scratch_path(spark, "word-vectors")).rows
 
 
 def review_vector_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every clustered review on a two-dimensional map."""
+    """The place of every clustered review on a two-dimensional map.
+
+    The axes are the first two principal components of the review vectors, and their mean is the origin.
+    """
     vocabulary = pretrained(spark, data_dir)
     embedded = vocabulary.embed(candidates(spark, data_dir), "review").select("row_no", "review_id", "vector")
     return learning.project(embedded, vocabulary.dimension).drop("vector")
 
 
 def predict_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each English text is to recommend its game, to find missing or contradicted verdicts."""
+    """How likely each English text is to recommend its game, to find missing or contradicted verdicts.
+
+    The model learns from the verdicts written before 2023 and is tested on the later ones. ``probability``
+    is null if it had only one kind of verdict to learn from.
+    """
     english = review_texts(spark, data_dir).where(is_english())
     return learn_verdicts(english, pretrained(spark, data_dir), scratch_path(spark, "verdict-model")).rows

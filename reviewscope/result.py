@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _log = logging.getLogger("reviewscope")
@@ -25,9 +25,9 @@ def finished(job: str, rows: DataFrame, **report: Any) -> JobResult:
     return JobResult(rows, report)
 
 
-def totals(rows: DataFrame, **amounts: str) -> dict[str, int]:
-    """The sum over ``rows`` of each named SQL expression, for a report; 0 without rows."""
-    return rows.selectExpr([f"coalesce(sum({sql}), 0) AS {name}" for name, sql in amounts.items()]).first().asDict()
+def totals(**amounts: str) -> list[Column]:
+    """Aggregates for a report: the sum of each named SQL expression, 0 without rows."""
+    return [F.expr(f"coalesce(sum({sql}), 0) AS {name}") for name, sql in amounts.items()]
 
 
 def row_counts(**tables: DataFrame) -> dict[str, int]:

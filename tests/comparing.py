@@ -8,8 +8,12 @@ import os
 import duckdb
 import pyarrow as pa
 
+from reviewscope.operators.joins import BROADCAST_LIMIT_SETTING
 from reviewscope.schemas import TABLES
 
+# These settings make every join take the way that it takes on huge data.
+NOTHING_FITS_BROADCAST = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def sql_of(query) -> str | None:
     """The DuckDB statement that stands beside a named query, if it has one."""

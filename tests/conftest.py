@@ -2,9 +2,9 @@ import os
 
 import pytest
 
-from reviewscope.operators.joins import BROADCAST_LIMIT_SETTING
 from reviewscope.session import build_session
 from tests import made_up
+from tests.comparing import NOTHING_FITS_BROADCAST
 
 
 @pytest.fixture(scope="session")
@@ -39,8 +39,7 @@ def configure(spark):
 
 @pytest.fixture
 def nothing_fits_broadcast(configure):
-    """Makes every join take the way that it takes on huge data."""
-    configure({BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(NOTHING_FITS_BROADCAST)
 
 
 @pytest.fixture(scope="session")

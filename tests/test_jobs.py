@@ -15,6 +15,7 @@ from reviewscope.jobs.load import LoadedDump, load_dump
 from reviewscope.jobs.profile import profile_export
 from reviewscope.jobs.publish import open_index, publish_index, upsert_index
 from reviewscope.jobs.score import score_export
+from reviewscope.plans.catalogue import QUERIES
 from reviewscope.plans.publishing import dump_to_index
 from reviewscope.plans.publishing_sql import DUMP_DOCUMENTS_WITHOUT_CLUSTER
 from reviewscope.plans.scores import app_score_stats
@@ -117,6 +118,26 @@ def test_a_command_explains_a_missing_input(spark, tmp_path, vectors, capsys):
     assert "absent does not exist" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    "arguments, complaint",
+    [
+        (["absent"], "no query absent"),
+        (["app_best_reviews", "--param", "size=3"], "no parameter size"),
+        (["app_best_reviews"], "indexed_reviews.parquet"),
+    ],
+)
+def test_a_query_that_cannot_run_says_why(spark, tmp_path, capsys, arguments, complaint):
+    assert main(["query", *arguments, str(tmp_path)]) == 1
+    assert complaint in capsys.readouterr().err
+
+
+def test_queries_are_listed_and_described(capsys):
+    assert main(["queries"]) == 0
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    assert main(["queries", "cluster_tree"]) == 0
+    assert "--param depth=3" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("job", [clean_dump, score_export, profile_export, audit_export])
 def test_an_existing_output_folder_is_refused(spark, tmp_path, dump, job):
     with pytest.raises(FileExistsError):

@@ -1,23 +1,43 @@
-"""Every named query that SQL can state returns what DuckDB computes."""
+"""Every named query that SQL can state returns what DuckDB computes.
+
+It does so on the sample data, and on awkward data with the plans that huge tables get.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from reviewscope.plans.catalogue import QUERIES
-from tests.comparing import assert_matches_sql, plan_of, sql_of
+from reviewscope.session import shared_folder
+from tests.comparing import NOTHING_FITS_BROADCAST, assert_matches_sql, plan_of, sql_of
 
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sql_of(QUERIES[name]), sample_dir)
+def compare(session, name: str, data_dir: str, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    result = QUERIES[name](session, data_dir)
+    assert_matches_sql(result, sql_of(QUERIES[name]), data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
-@pytest.mark.usefixtures("nothing_fits_broadcast")
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """Runs the selected comparisons side by side, since each is a chain of tiny jobs that leaves cores idle."""
+    cases = {"sample": (sample_dir, {}), "awkward": (awkward_dir, NOTHING_FITS_BROADCAST)}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    shared_folder(spark)
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (test["name"], test["data"]): pool.submit(compare, spark.newSession(), test["name"], *cases[test["data"]])
+        for test in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_data_with_the_plans_for_huge_tables(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert_matches_sql(result, sql_of(QUERIES[name]), awkward_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+def test_query_matches_sql(comparisons, name, data):
+    comparisons[name, data].result()
