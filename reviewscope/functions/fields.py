@@ -6,19 +6,18 @@ become null, so that damage in a dump is counted instead of guessed at.
 
 from collections.abc import Iterable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from reviewscope.schemas import BIGINT, DOUBLE, FLAG, TEXT
 
-# For each type, the SQL that reads the text {0}.
-_READERS = {
-    TEXT: "nullif({0}, '')",
-    BIGINT: r"IF({0} RLIKE r'\A-?[0-9]+\z', try_cast({0} AS bigint), NULL)",
-    DOUBLE: r"""IF({0} RLIKE r'\A-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z'
-                   AND abs(try_cast({0} AS double)) < double('inf'), try_cast({0} AS double), NULL)""",
-    FLAG: "CASE lower({0}) WHEN 'true' THEN true WHEN 'false' THEN false END",
+_PATTERNS = {
+    BIGINT: r"\A-?[0-9]+\z",
+    DOUBLE: r"\A-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z",
+    FLAG: r"\A(?:[tT][rR][uU][eE]|[fF][aA][lL][sS][eE])\z",
 }
 _QUOTED_PATTERN = r'\A(?:"[^"]*")++\z'
 
@@ -35,7 +34,29 @@ def unquote(field: Column) -> Column:
 
 def read_as(text: str, data_type: DataType) -> Column:
     """The SQL expression ``text`` as a value of the given type; null if it is empty or unreadable."""
-    return F.expr(_READERS[data_type].format(text))
+    if data_type == TEXT:
+        return F.expr(f"nullif({text}, '')")
+    value = f"try_cast({text} AS {data_type.simpleString()})"
+    readable = f"{text} RLIKE r'{_PATTERNS[data_type]}'"
+    if data_type == DOUBLE:
+        readable += f" AND abs({value}) < double('inf')"
+    return F.expr(f"IF({readable}, {value}, NULL)")
+
+
+def read_array_as(texts: pa.Array, data_type: DataType) -> pa.Array:
+    """``read_as`` for texts that a task holds in an Arrow array."""
+    if data_type == TEXT:
+        return pc.if_else(pc.not_equal(texts, ""), texts, None)
+    readable = pc.if_else(pc.match_substring_regex(texts, _PATTERNS[data_type]), texts, None)
+    if data_type == FLAG:
+        return readable.cast(pa.bool_())
+    if data_type == DOUBLE:
+        values = readable.cast(pa.float64())
+        return pc.if_else(pc.is_finite(values), values, None)
+    # Arrow's cast fails on an overflow, so the digits are first compared with those of the limit.
+    digits = pc.ascii_lpad(pc.ascii_ltrim(readable, "-0"), 20, "0")
+    limit = pc.if_else(pc.starts_with(readable, "-"), f"{2**63:020}", f"{2**63 - 1:020}")
+    return pc.if_else(pc.less_equal(digits, limit), readable, None).cast(pa.int64())
 
 
 def field(position: int) -> Column:

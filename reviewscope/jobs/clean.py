@@ -9,8 +9,9 @@ from reviewscope.operators.sampling import first_rows
 from reviewscope.result import JobResult, finished
 from reviewscope.schemas import EXPORT, REVIEW
 from reviewscope.session import checkpoint
+from reviewscope.sources.csv_records import BROKEN, FULL, HEADER
 from reviewscope.sources.delimited import read_delimited, write_delimited
-from reviewscope.sources.dump import BROKEN, FULL, HEADER, read_records
+from reviewscope.sources.dump import read_records
 from reviewscope.sources.files import require_absent
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewscope.functions.fields import unreadable_count
 from reviewscope.result import JobResult, finished, row_counts
 from reviewscope.schemas import BIGINT, REVIEW, TEXT
 from reviewscope.sources.commits import Commits
-from reviewscope.sources.dump import BROKEN, FULL, HEADER, read_records
+from reviewscope.sources.csv_records import BROKEN, FULL, HEADER
+from reviewscope.sources.dump import read_records
 
 _ORIGIN = ["file_no", "file_path", "record_no"]
 _STORED = (
@@ -39,12 +39,7 @@ class LoadedDump:
         """Add the files of a dump that are not loaded yet."""
         earlier_loads = len(self._loads.finished())
         known = self._records().select("file_no").distinct() if earlier_loads else None
-        records = read_records(self._spark, dump_path, skip_files=known).withColumns(
-            {
-                "unreadable_values": unreadable_count(REVIEW, REVIEW.names),
-                "record": F.when(F.col("kind") == BROKEN, F.col("record")),
-            }
-        )
+        records = read_records(self._spark, dump_path, skip_files=known)
         self._loads.write(f"{earlier_loads:08d}", records.to(_STORED), partition_by=["kind"])
 
     def reviews(self) -> DataFrame:

@@ -14,8 +14,9 @@ from reviewscope.operators import audit, estimates, sampling
 from reviewscope.operators.ranking import greatest_row
 from reviewscope.schemas import REVIEW
 from reviewscope.session import scratch_path
+from reviewscope.sources.csv_records import FULL
 from reviewscope.sources.delimited import read_delimited, write_delimited
-from reviewscope.sources.dump import FULL, read_records
+from reviewscope.sources.dump import read_records
 from reviewscope.sources.lines import parse_export, read_lines
 from reviewscope.sources.tables import read_table, spread, table_path
 
@@ -41,7 +42,8 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every value counts as the narrowest type that can read it, so a single ``n/a`` makes a field ``string``.
     """
-    return audit.infer_types(read_records(spark, table_path(data_dir, "csv_files")).where(F.col("kind") == FULL))
+    records = read_records(spark, table_path(data_dir, "csv_files"), with_fields=True)
+    return audit.infer_types(records.where(F.col("kind") == FULL))
 
 
 def tsv_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:

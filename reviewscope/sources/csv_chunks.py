@@ -1,0 +1,81 @@
+"""Cutting CSV files into chunks of whole records, so that a file of any size can be shared among tasks.
+
+Quoted records may span lines, which is why Spark's own reader gives each such file to a single task. A line
+ends a record exactly if the quotes since the start of the file are even in number.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reviewscope.operators.joins import as_lookup
+from reviewscope.session import checkpoint
+
+CHUNK_RECORDS = 2_000
+
+_UNCUT_BYTES = 1 << 20
+_CHUNK_PATTERN = rf'(?!\z)(?:(?:[^"\n]++|"[^"]*+"?)*+\n?){{1,{CHUNK_RECORDS}}}+'
+_PIECE = (
+    "file_no bigint, file_path string, split bigint, content binary, "
+    "quotes bigint, even_ends bigint, odd_ends bigint"
+)
+
+
+def chunks_of_contents(files: DataFrame) -> DataFrame:
+    """Chunks of files that are held whole in the column ``content``. A small file is one chunk."""
+    cut = F.regexp_extract_all("content", F.lit(_CHUNK_PATTERN), 0)
+    parts = F.when(F.octet_length("content") > _UNCUT_BYTES, cut).otherwise(F.array("content"))
+    chunks = files.select("file_no", "file_path", F.posexplode(parts).alias("chunk", "content"))
+    return chunks.withColumn("first_record", F.col("chunk") * CHUNK_RECORDS).drop("chunk")
+
+
+def chunks_of_lines(lines: DataFrame) -> DataFrame:
+    """Chunks of files that are read line by line, as a ``value`` and the offset of its ``split``.
+
+    Tasks pack their lines into pieces and count the quotes in each. Only those counts are summed along a
+    file. They tell which pieces start a record, and every other piece joins the one before it.
+    """
+    packed = lines.withColumn("value", F.col("value").cast("binary")).mapInArrow(_pack, _PIECE)
+    pieces = checkpoint(packed.withColumn("piece", F.monotonically_increasing_id()))
+    in_order = Window.partitionBy("file_no").orderBy("split", "piece")
+
+    def before(amount: Column) -> Column:
+        return F.sum(amount).over(in_order) - amount
+
+    earlier_records = before(F.expr("IF(starts_record, even_ends, odd_ends)"))
+    places = (
+        pieces.withColumn("starts_record", before(F.col("quotes")) % 2 == 0)
+        .withColumn("first_record", F.when(F.col("starts_record"), earlier_records))
+        .select("piece", F.max("first_record").over(in_order).alias("first_record"))
+    )
+    ordered = F.sort_array(F.collect_list(F.struct("split", "piece", F.col("content").cast("string").alias("text"))))
+    chunks = pieces.join(as_lookup(places), "piece").groupBy("file_no", "file_path", "first_record")
+    return chunks.agg(F.array_join(ordered["text"], "").alias("content"))
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        file, split = batch["file_no"].to_numpy(), batch["split"].to_numpy()
+        starts = [0, *np.flatnonzero((file[1:] != file[:-1]) | (split[1:] != split[:-1])) + 1]
+        quotes = pc.count_substring(batch["value"], '"').to_numpy()
+        # The parity differs before and after a line with odd quotes. Cutting after the first such line thus
+        # makes sure that some piece of the batch starts a record, and so keeps the chunks small.
+        cuts = sorted({*starts, (quotes % 2).argmax() + 1, len(batch)})
+        pieces = [_piece(batch[start:end], quotes[start:end]) for start, end in zip(cuts, cuts[1:])]
+        yield pa.RecordBatch.from_pylist(pieces)
+
+
+def _piece(lines: pa.RecordBatch, quotes: np.ndarray) -> dict:
+    """Consecutive lines as one text, with their line ends counted by the parity of the piece's own quotes."""
+    odd_ends = int((quotes.cumsum() % 2).sum())
+    return {
+        **{name: lines[name][0].as_py() for name in ("file_no", "file_path", "split")},
+        "content": b"\n".join([*lines["value"].to_pylist(), b""]),
+        "quotes": int(quotes.sum()),
+        "even_ends": len(lines) - odd_ends,
+        "odd_ends": odd_ends,
+    }

@@ -1,36 +1,30 @@
-"""The raw CSV dump: quoted records that may span lines, with headers and damage anywhere.
+"""The raw dump: a set of CSV files, or a Parquet archive with one row per whole file.
 
-A dump is a set of CSV files, or a Parquet archive with one row per whole file. Spark's multi-line CSV
-reader gives each file to a single task, so records are cut here in a way that lets a file of any size
-be shared out.
+Its quoted records may span lines, and there may be headers and damage anywhere.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewscope.functions.fields import field, unquote, with_fields
-from reviewscope.operators.joins import as_lookup, attach
+from reviewscope.operators.joins import as_lookup
 from reviewscope.operators.sampling import first_rows
 from reviewscope.schemas import FILE_ARCHIVE, REVIEW
-from reviewscope.session import checkpoint
+from reviewscope.sources.csv_chunks import chunks_of_contents, chunks_of_lines
+from reviewscope.sources.csv_records import FULL, parse_chunks
 from reviewscope.sources.files import is_parquet
 from reviewscope.sources.tables import spread
 
-# The kinds of record. A file without any is noted by one row of the kind NO_RECORD.
-HEADER, BROKEN, FULL, NO_RECORD = "header", "broken", "full", "none"
 WHOLE_FILE_BYTES = 64 << 20
 
-_RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_FIELD_PATTERN = r'((?:"[^"]*")++|[^,]*),'
-
 
 def read_records(
     spark: SparkSession,
     path: str,
     skip_files: DataFrame | None = None,
+    with_fields: bool = False,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Every record of a dump with its ``kind``, raw ``record``, ``fields`` and typed review columns.
+    """Every record of a dump with its ``kind`` and typed review columns; see ``parse_chunks``.
 
     ``file_no`` and ``record_no`` identify a record. Loose files are numbered by a hash of their
     ``file_path``, which stays the same when others are added. Files whose ``file_no`` is among
@@ -45,18 +39,16 @@ def read_records(
         return wanted(text.select(F.xxhash64("_metadata.file_path").alias("file_no"), "_metadata.file_path", *columns))
 
     if is_parquet(spark, path):
-        files = wanted(spark.read.schema(FILE_ARCHIVE).parquet(path))
-        records = _cut_whole_files(files.withColumn("file_path", F.lit(None).cast("string")))
-        return parse_records(spread(records, "file_no", "record_no"))
+        files = spark.read.schema(FILE_ARCHIVE).parquet(path).withColumn("file_path", F.lit(None).cast("string"))
+        return parse_chunks(spread(chunks_of_contents(wanted(files)), "file_no", "first_record"), with_fields)
 
     size, value = F.col("_metadata.file_size"), F.col("value")
     small = spark.read.text(path, wholetext=True).where(size <= whole_file_bytes)
     large = spark.read.text(path, lineSep="\n").where(size > whole_file_bytes)
-    records = _cut_whole_files(loose(small, value.alias("content")))
+    chunks = loose(small, F.lit(0).alias("first_record"), value.alias("content"))
     if not large.isEmpty():
-        lines = loose(large, F.col("_metadata.file_block_start").alias("split"), value)
-        records = records.unionByName(_join_lines(lines))
-    return parse_records(records)
+        chunks = chunks.union(chunks_of_lines(loose(large, F.col("_metadata.file_block_start").alias("split"), value)))
+    return parse_chunks(chunks, with_fields)
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
@@ -80,70 +72,3 @@ def _is_typed(spark: SparkSession, path: str) -> bool:
     if not (columns >= set(REVIEW.names) or columns >= set(FILE_ARCHIVE.names)):
         raise ValueError(f"Cannot read the input: {path} holds neither reviews nor CSV files")
     return columns >= set(REVIEW.names)
-
-
-def parse_records(records: DataFrame) -> DataFrame:
-    """Split each ``record`` into typed columns and tell headers, broken and full records apart."""
-    record = F.col("record")
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_PATTERN), 1)
-    values = F.when(record.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(record, ","))
-    kind = (
-        F.when(record.isNull(), NO_RECORD)
-        .when(field(REVIEW.names.index("app_id")) == "app_id", HEADER)
-        .when(F.col("field_count") == len(REVIEW), FULL)
-        .otherwise(BROKEN)
-    )
-    return with_fields(records, values, REVIEW).withColumn("kind", kind)
-
-
-def _cut_whole_files(files: DataFrame) -> DataFrame:
-    records = F.regexp_extract_all("content", F.lit(_RECORD_PATTERN), 0)
-    return files.select("*", F.posexplode_outer(records).alias("record_no", "record")).drop("content")
-
-
-def _join_lines(text: DataFrame) -> DataFrame:
-    """Records from the lines of large files. Only records of several lines are regrouped."""
-    lines, record = _number_records(text), ["file_no", "file_path", "record_no"]
-    single = lines.where("whole").select(*record, F.col("value").alias("record"))
-    pieces = F.sort_array(F.collect_list(F.struct("split", "sequence", "value")))
-    joined = lines.where("NOT whole").groupBy(*record)
-    records = single.unionByName(joined.agg(F.array_join(pieces["value"], "\n").alias("record")))
-    return records.withColumn("record", F.rtrim("record", F.lit("\r"))).where("record <> ''")
-
-
-def _number_records(text: DataFrame) -> DataFrame:
-    """Give each line the ``record_no`` it belongs to, and say whether it is a ``whole`` record.
-
-    A record ends where the quotes since the start of the file are even in number. Each split counts its
-    own quotes and its line ends of either parity; a sum over the splits then tells which parity applies.
-    """
-    split = ["file_no", "split"]
-    so_far = Window.partitionBy(*split).orderBy("sequence").rowsBetween(Window.unboundedPreceding, 0)
-    lines = text.select(
-        "*",
-        F.monotonically_increasing_id().alias("sequence"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
-    ).withColumn("parity", F.sum("quotes").over(so_far) % 2)
-    ends = {"even_ends": F.count_if(F.col("parity") == 0), "odd_ends": F.count_if(F.col("parity") == 1)}
-    lines = checkpoint(lines.withColumns({name: count.over(so_far) for name, count in ends.items()}))
-
-    earlier = Window.partitionBy("file_no").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    record_ends = F.when(F.col("start_parity") == 0, F.col("even_ends")).otherwise(F.col("odd_ends"))
-    splits = (
-        lines.groupBy(*split)
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("quotes").alias("quotes"),
-            *[count.alias(name) for name, count in ends.items()],
-        )
-        .withColumn("start_parity", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
-        .withColumn("earlier_records", F.coalesce(F.sum(record_ends).over(earlier), F.lit(0)))
-        .select(*split, "lines", "start_parity", "earlier_records")
-    )
-    ends_record = F.col("parity") == F.col("start_parity")
-    return attach(lines, splits, split, weight="lines").withColumns(
-        {
-            "record_no": F.col("earlier_records") + record_ends - ends_record.cast("int"),
-            "whole": ends_record & (F.col("quotes") % 2 == 0),
-        }
-    )

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reviewscope.functions import text
-from reviewscope.functions.fields import read_as, unquote
+from reviewscope.functions.fields import read_array_as, read_as, unquote
 from reviewscope.functions.profile import RelevancyWeights, quarter
 from reviewscope.functions.score import ScoreWeights, score
 from reviewscope.functions.selection import utc_day
@@ -31,25 +31,37 @@ def check(spark):
     return assert_cases
 
 
+@pytest.fixture
+def check_reading(check):
+    """Asserts that both field readers, for columns and for arrays, read each key of ``cases`` as its value."""
+
+    def assert_cases(data_type, cases: dict) -> None:
+        check(lambda _: read_as("value", data_type), cases)
+        assert read_array_as(pa.array(list(cases)), data_type).to_pylist() == list(cases.values())
+
+    return assert_cases
+
+
 def column(frame, name: str) -> list:
     return [row[name] for row in frame.orderBy("row_no").collect()]
 
 
-def test_bigints_are_a_minus_and_ascii_digits_within_64_bits(check):
+def test_bigints_are_a_minus_and_ascii_digits_within_64_bits(check_reading):
     readable = {"0": 0, "-007": -7, "9223372036854775807": 2**63 - 1, "-9223372036854775808": -(2**63)}
     unreadable = dict.fromkeys([*made_up.UNREADABLE, "7\n", "7 ", "1.0", "1e3", "-", "--1", "", None])
-    check(lambda _: read_as("value", BIGINT), readable | unreadable)
+    extreme = {"-0": 0, "0" * 30 + "1": 1, "-9223372036854775809": None, "1" + "0" * 30: None, "0x10": None}
+    check_reading(BIGINT, readable | unreadable | extreme)
 
 
-def test_doubles_are_finite_and_plainly_written(check):
+def test_doubles_are_finite_and_plainly_written(check_reading):
     readable = {"7": 7.0, "-0.25": -0.25, "1.5E3": 1500.0, "2e-2": 0.02, "9223372036854775808": 2.0**63}
     unreadable = dict.fromkeys(["nan", "inf", "1e999", "-1e999", ".5", "5.", "+1", "1d", "0x1p3", "1.0\n", None])
-    check(lambda _: read_as("value", DOUBLE), readable | unreadable)
+    check_reading(DOUBLE, readable | unreadable | {"1e-999": 0.0, "007.5": 7.5, "9" * 400: None})
 
 
-def test_flags_are_true_or_false_in_any_case(check):
-    unreadable = dict.fromkeys(["yes", "1", "t", " true", "true\n", None])
-    check(lambda _: read_as("value", FLAG), {"True": True, "fALSE": False} | unreadable)
+def test_flags_are_true_or_false_in_any_case(check_reading):
+    unreadable = dict.fromkeys(["yes", "1", "t", " true", "true\n", "falſe", None])
+    check_reading(FLAG, {"True": True, "fALSE": False} | unreadable)
 
 
 def test_only_well_formed_quoting_is_removed(check):
@@ -57,8 +69,8 @@ def test_only_well_formed_quoting_is_removed(check):
     check(unquote, {'"a ""b"" \\"': 'a "b" \\', '""""': '"', '""': "", "": ""} | as_they_stand)
 
 
-def test_only_empty_text_is_null(check):
-    check(lambda _: read_as("value", TEXT), {"": None, " ": " ", "null": "null", None: None})
+def test_only_empty_text_is_null(check_reading):
+    check_reading(TEXT, {"": None, " ": " ", "null": "null", None: None})
 
 
 def test_single_line_deletes_breaks_and_tabs_only(check):

@@ -7,9 +7,10 @@ import itertools
 
 import pytest
 
-from reviewscope.schemas import LINE, REVIEW, UPDATE
+from reviewscope.schemas import FILE_ARCHIVE, LINE, REVIEW, UPDATE
+from reviewscope.sources.csv_chunks import CHUNK_RECORDS, chunks_of_contents, chunks_of_lines
 from reviewscope.sources.delimited import read_delimited, write_delimited
-from reviewscope.sources.dump import read_records, read_reviews
+from reviewscope.sources.dump import read_dump, read_records, read_reviews
 from reviewscope.sources.lines import read_lines
 from reviewscope.sources.replay import split_batches
 from reviewscope.sources.tables import spread
@@ -33,10 +34,36 @@ def test_loose_csv_files_are_cut_as_the_csv_module_cuts_them(spark, configure, t
         (tmp_path / f"{i}.csv").write_bytes(content.encode())
         records = csv.reader(io.StringIO(content, newline=""))
         expected += [(f"{i}.csv", n, fields) for n, fields in enumerate(records)]
-    records = read_records(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    records = read_records(spark, str(tmp_path), with_fields=True, whole_file_bytes=whole_file_bytes)
     assert_rows(records.selectExpr("substring_index(file_path, '/', -1)", "record_no", "fields"), expected)
 
 
+def test_chunks_stay_small_although_every_batch_of_lines_ends_inside_a_record(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    lines = ["first", *['"opens', 'closes"'] * 50]
+    schema = "file_no bigint, file_path string, split bigint, value string"
+    rows = spark.createDataFrame([(1, "file", 0, line) for line in lines], schema).coalesce(1)
+    chunks = [row.content.splitlines() for row in chunks_of_lines(rows).orderBy("first_record").collect()]
+    assert sum(chunks, []) == lines and max(map(len, chunks)) <= 11
+
+
+def test_a_large_file_in_an_archive_is_cut_into_numbered_chunks(spark, tmp_path):
+    rows = made_up.reviews(*[{"review": f'"{i}"\n' * 40} for i in range(2 * CHUNK_RECORDS - 1)])
+    files = [{"file_no": 1, "content": made_up.csv_content(rows)}]
+    assert chunks_of_contents(made_up.frame(spark, files, FILE_ARCHIVE).selectExpr("*", "'' AS file_path")).count() == 2
+    records = read_dump(spark, made_up.write_parquet(tmp_path / "files.parquet", files, FILE_ARCHIVE))
+    assert_rows(records.select("record_no", "review"), [(row["row_no"] + 1, row["review"]) for row in rows])
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**9])
+def test_bad_bytes_and_an_unclosed_quote_stop_nothing(spark, tmp_path, whole_file_bytes):
+    # The damage is made up for the test.
+    content = made_up.csv_content(made_up.reviews({})).encode().replace(b"story", b"st\xffry") + b'1,"cut\noff\n'
+    (tmp_path / "dump.csv").write_bytes(content)
+    records = read_records(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).select("kind", "review", "record")
+    assert_rows(records, [("header", None, None), ("full", "st\ufffdry", None), ("broken", None, '1,"cut\noff')])
+
+
 @pytest.mark.parametrize("whole_file_bytes", [0, 10**9])
 def test_compressed_files_windows_line_ends_and_blank_lines_are_read(spark, tmp_path, whole_file_bytes):
     rows = made_up.reviews({"review": "two\r\nlines"}, {})
