@@ -13,11 +13,13 @@ from reviewscope.jobs.audit import audit_export
 from reviewscope.jobs.clean import clean_dump
 from reviewscope.jobs.cluster import cluster_dump
 from reviewscope.jobs.end_to_end import run_all
+from reviewscope.jobs.export import export_csv, export_scored_lines
 from reviewscope.jobs.load import load_dump
 from reviewscope.jobs.profile import profile_export
-from reviewscope.jobs.publish import publish_index, upsert_index
+from reviewscope.jobs.publish import count_terms, publish_index, upsert_index
 from reviewscope.jobs.score import score_export
 from reviewscope.jobs.update import REFRESHED_TABLES, merge_tables, refresh_table
+from reviewscope.jobs.verdicts import train_verdict_model
 from reviewscope.jobs.word_vectors import train_vectors
 from reviewscope.plans.catalogue import QUERIES, parameters
 from reviewscope.plans.live import LIVE_TABLES, run_stream
@@ -91,8 +93,13 @@ def _parser() -> argparse.ArgumentParser:
     option = add("profile", profile_export, "export_path", "output_path")
     option("--legacy-labels", action="store_true", help="label profiles as old outputs do")
 
+    add("export-csv", export_csv, "reviews_path", "output_path")
+    add("export-scored", export_scored_lines, "reviews_path", "output_path")
     add("train-vectors", train_vectors, "dump_path", "output_path")
 
+    option = add("train-verdicts", train_verdict_model, "dump_path", "vectors_path", "model_path")
+    option("--training-end", type=int, help="test on the reviews written from this time on, in epoch seconds")
+
     option = add("cluster", cluster_dump, "dump_path", "vectors_path", "output_path")
     option("-l", "--limit", type=int, help="make it a trial on this many rows")
     option("--no-save", dest="save", action="store_false", help="report without writing")
@@ -103,9 +110,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--limit", type=int, help="publish only this many documents, the first by review_id")
 
     add("upsert-index", upsert_index, "scored_path", "clusters_path", "index_path")
+    add("count-terms", count_terms, "index_path", "counts_path")
     add("run-all", run_all, "dump_path", "vectors_path", "work_path", "index_path")
 
-    sightings = {"nargs": "+", "help": "Parquet tables of typed reviews or of crawl deliveries"}
+    sightings = {"nargs": "+", "help": "dumps, raw or typed, and Parquet tables of crawl deliveries"}
     option = add("merge", merge_tables, "table_path")
     option("input_paths", **sightings)
 

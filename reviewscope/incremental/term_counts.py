@@ -37,6 +37,15 @@ class ClusterTermCounts:
             self.table.upsert(counts, release, delete_when=F.col("doc_count") == 0)
         return differences
 
+    def follow(self, index: KeyedTable) -> None:
+        """Catch up with a search table, whose versions are the releases. A replaced one is counted afresh."""
+        missed = range(self.table.version + 1, index.version + 1)
+        if all(map(index.is_upsert, missed)):
+            for release in missed:
+                self.apply(release, index.read(release - 1), index.written_at(release))
+        else:
+            self.table.replace(term_counts(index.read(missed[-1]), "cluster_id"), missed[-1])
+
     def _compare(self, release: int, stored: DataFrame, new: DataFrame) -> DataFrame:
         replaced = matching(new.select("review_id"))(stored)
         signed = new.selectExpr("cluster_id", "review_text", "1 AS sign").union(

@@ -7,7 +7,7 @@ from reviewscope.operators.embedding import Vocabulary
 from reviewscope.result import JobResult, finished
 from reviewscope.sources.delimited import write_delimited
 from reviewscope.sources.dump import read_reviews
-from reviewscope.sources.files import require_replaceable
+from reviewscope.sources.files import require_apart, require_replaceable
 from reviewscope.sources.vectors import read_word_vectors
 
 MAX_TRIAL_ROWS = 1_000_000
@@ -31,9 +31,10 @@ def cluster_dump(
     """
     if limit:
         limit, output_path = min(limit, MAX_TRIAL_ROWS), output_path.rstrip("/") + TRIAL_SUFFIX
-    reviews = read_reviews(spark, dump_path, limit)
     if save:
+        require_apart(spark, dump_path, output_path)
         require_replaceable(spark, output_path)
+    reviews = read_reviews(spark, dump_path, limit)
     vocabulary = Vocabulary(read_word_vectors(spark, vectors_path))
     clustering = cluster_reviews(reviews, vocabulary, ["row_no", "review_id"], k, seed)
     if save:

@@ -1,79 +1,17 @@
 """From raw CSV files to a typed review table and a quarantine, each file exactly once."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 from reviewscope.result import JobResult, finished, row_counts
-from reviewscope.schemas import BIGINT, REVIEW, TEXT
-from reviewscope.sources.commits import Commits
-from reviewscope.sources.csv_records import BROKEN, FULL, HEADER
 from reviewscope.sources.dump import read_records
-
-_ORIGIN = ["file_no", "file_path", "record_no"]
-_STORED = (
-    StructType(list(REVIEW.fields))
-    .add("file_no", BIGINT)
-    .add("file_path", TEXT)
-    .add("record_no", BIGINT)
-    .add("unreadable_values", BIGINT)
-    .add("record", TEXT)
-    .add("kind", TEXT)
-)
+from reviewscope.sources.loaded_dump import LoadedDump
 
 
-class LoadedDump:
-    """The records loaded so far.
+def load_dump(spark: SparkSession, dump_path: str, output_path: str) -> JobResult:
+    """Load the dump's new files into a typed table and a quarantine.
 
-    One load is one Parquet write, partitioned by the kind of record. Reviews, quarantine and the list of
-    loaded files thus become visible together, and a stopped load leaves no trace in any of them.
+    Returns one row for each file loaded so far, with what became of its records.
     """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._loads = Commits(spark, path)
-
-    def load(self, dump_path: str) -> None:
-        """Add the files of a dump that are not loaded yet."""
-        earlier_loads = len(self._loads.finished())
-        known = self._records().select("file_no").distinct() if earlier_loads else None
-        records = read_records(self._spark, dump_path, skip_files=known)
-        self._loads.write(f"{earlier_loads:08d}", records.to(_STORED), partition_by=["kind"])
-
-    def reviews(self) -> DataFrame:
-        return self._records().where(F.col("kind") == FULL).select(*REVIEW.names, *_ORIGIN)
-
-    def quarantine(self) -> DataFrame:
-        return self._records().where(F.col("kind") == BROKEN).select(*_ORIGIN, "record")
-
-    def report(self) -> DataFrame:
-        """One row per loaded file, with what became of its records."""
-        kind, review = F.col("kind"), F.col("review")
-        loaded = kind == FULL
-        return (
-            self._records()
-            .groupBy("file_no", "file_path")
-            .agg(
-                F.count_if(kind == HEADER).alias("headers"),
-                F.count_if(kind == BROKEN).alias("quarantined"),
-                F.count_if(loaded).alias("loaded"),
-                F.count_if(loaded & (F.col("unreadable_values") > 0)).alias("with_unreadable"),
-                F.count_if(loaded & (review.contains("\n") | review.contains("\r"))).alias("multi_line"),
-                F.coalesce(F.sum(F.when(loaded, F.length(review))), F.lit(0)).alias("review_chars"),
-            )
-        )
-
-    def _records(self) -> DataFrame:
-        folders = self._loads.finished().values()
-        if not folders:
-            raise FileNotFoundError(f"Nothing has been loaded into {self._loads.path}")
-        return reduce(DataFrame.union, [self._spark.read.schema(_STORED).parquet(folder) for folder in folders])
-
-
-def load_dump(spark: SparkSession, dump_path: str, output_path: str) -> JobResult:
-    """Load the dump's new files into a typed table and a quarantine. Returns the report per file."""
     loaded = LoadedDump(spark, output_path)
-    loaded.load(dump_path)
+    loaded.add(read_records(spark, dump_path, skip_files=loaded.files()))
     return finished("load", loaded.report(), **row_counts(reviews=loaded.reviews(), quarantined=loaded.quarantine()))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reviewscope.incremental.term_counts import ClusterTermCounts
 from reviewscope.operators.documents import build_documents
 from reviewscope.operators.joins import as_lookup
 from reviewscope.operators.sampling import first_rows
@@ -47,3 +48,12 @@ def upsert_index(spark: SparkSession, scored_path: str, clusters_path: str, inde
     outcomes = as_lookup(written.join(stored, "review_id", "left").fillna({"outcome": "inserted"}))
     merged = index.read().join(outcomes, "review_id", "left").fillna({"outcome": "kept"})
     return finished("upsert-index", merged, **line_counts.get)
+
+
+def count_terms(spark: SparkSession, index_path: str, counts_path: str) -> JobResult:
+    """Bring the stored word counts per cluster up to date with the search table."""
+    index, counts = open_index(spark, index_path), ClusterTermCounts(spark, counts_path)
+    if index.version < 0:
+        raise FileNotFoundError(f"Nothing has been published to {index_path}")
+    counts.follow(index)
+    return finished("count-terms", counts.table.read(), version=counts.table.version)

@@ -1,18 +1,12 @@
 """From the export to scored lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.functions.fields import unreadable_count
 from reviewscope.functions.score import SCORE_INPUTS, STANDARD_WEIGHTS, ScoreWeights
 from reviewscope.operators.joins import attach
-from reviewscope.operators.scoring import (
-    app_figures,
-    printed_app_figures,
-    scored_line,
-    with_score,
-    with_scored_line,
-)
+from reviewscope.operators.scoring import app_figures, printed_app_figures, scored_line, with_score
 from reviewscope.result import JobResult, finished, totals
 from reviewscope.schemas import EXPORT, SCORED
 from reviewscope.session import checkpoint_observed
@@ -52,13 +46,3 @@ def score_export(
     scored.select(scored_line(weights)).write.text(output_path)
     rows = scored.withColumnRenamed("review", "review_text").select("line_no", *SCORED.names)
     return finished("score", rows, **report)
-
-
-def export_scored_lines(
-    reviews: DataFrame, output_path: str, weights: ScoreWeights = STANDARD_WEIGHTS
-) -> DataFrame:
-    """Write scored lines straight from typed reviews to a new folder. Returns each ``row_no``'s ``line``."""
-    require_absent(reviews.sparkSession, output_path)
-    lines = with_scored_line(reviews, weights).select("row_no", "line")
-    lines.select("line").write.text(output_path)
-    return lines

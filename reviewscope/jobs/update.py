@@ -10,21 +10,22 @@ from reviewscope.incremental.scores import AppScoreStats, BestReviews
 from reviewscope.incremental.versions import ReviewVersions
 from reviewscope.result import JobResult, finished
 from reviewscope.schemas import REVIEW
+from reviewscope.sources.dump import read_sightings
 
 REFRESHED_TABLES = {"app-stats": AppScoreStats, "best-reviews": BestReviews, "ratings": RatedReviews}
 
 
 def refresh_table(spark: SparkSession, name: str, table_path: str, input_paths: Iterable[str]) -> JobResult:
-    """Apply typed dumps and crawls to stored app statistics, top lists or review ratings."""
+    """Apply dumps and crawls to stored app statistics, top lists or review ratings."""
     stored = REFRESHED_TABLES[name](spark, table_path)
     for path in input_paths:
-        stored.apply(spark.read.parquet(path))
+        stored.apply(read_sightings(spark, path))
     return finished("refresh", stored.read(), version=stored.table.version)
 
 
 def merge_tables(spark: SparkSession, table_path: str, input_paths: Iterable[str]) -> JobResult:
-    """Merge typed dumps and crawls into a table that holds the newest version of every review."""
-    return merge_sightings(spark, map(spark.read.parquet, input_paths), table_path)
+    """Merge dumps and crawls into a table that holds the newest version of every review."""
+    return merge_sightings(spark, (read_sightings(spark, path) for path in input_paths), table_path)
 
 
 def merge_sightings(spark: SparkSession, batches: Iterable[DataFrame], table_path: str) -> JobResult:

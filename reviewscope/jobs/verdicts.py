@@ -1,17 +1,30 @@
 """Learning from past reviews which texts recommend their game."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewscope.functions.selection import is_english
 from reviewscope.operators.embedding import Vocabulary
 from reviewscope.operators.learning import fit_verdict_model, log_loss, with_probability
 from reviewscope.result import JobResult, finished
 from reviewscope.session import checkpoint
+from reviewscope.sources.dump import read_reviews
+from reviewscope.sources.files import require_absent
+from reviewscope.sources.vectors import read_word_vectors
 
 # The start of 2023, in epoch seconds.
 DEFAULT_TRAINING_END = 1_672_531_200
 
 
+def train_verdict_model(
+    spark: SparkSession, dump_path: str, vectors_path: str, model_path: str, training_end: int = DEFAULT_TRAINING_END
+) -> JobResult:
+    """Learn from the English reviews how likely a text is to recommend its game, and save the model."""
+    require_absent(spark, model_path)
+    english = read_reviews(spark, dump_path).where(is_english())
+    return learn_verdicts(english, Vocabulary(read_word_vectors(spark, vectors_path)), model_path, training_end)
+
+
 def learn_verdicts(
     reviews: DataFrame, vocabulary: Vocabulary, model_path: str, training_end: int = DEFAULT_TRAINING_END
 ) -> JobResult:
@@ -26,4 +39,5 @@ def learn_verdicts(
     if model is not None:
         model.save(model_path)
     predicted = with_probability(stored, model).drop("vector")
-    return finished("verdicts", predicted, held_out_log_loss=log_loss(predicted.where("NOT in_training")))
+    loss = log_loss(predicted.where("NOT in_training"))
+    return finished("train-verdicts", predicted, held_out_log_loss=loss, model=None if model is None else model_path)

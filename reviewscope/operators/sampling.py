@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reviewscope.operators.joins import attach
 from reviewscope.session import checkpoint_observed
 
-_BLOCK_BITS = 16
+_BLOCK_BITS = 12
 _BUCKET_BITS = 12
 
 

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from reviewscope.functions.selection import is_english
 from reviewscope.jobs.audit import audit_export
 from reviewscope.jobs.clean import clean_dump
+from reviewscope.jobs.export import export_csv
 from reviewscope.jobs.load import load_dump
 from reviewscope.operators import audit, estimates, sampling
 from reviewscope.operators.ranking import greatest_row
-from reviewscope.schemas import REVIEW
 from reviewscope.session import scratch_path
 from reviewscope.sources.csv_records import FULL
-from reviewscope.sources.delimited import read_delimited, write_delimited
 from reviewscope.sources.dump import read_records
 from reviewscope.sources.lines import parse_export, read_lines
 from reviewscope.sources.tables import read_table, spread, table_path
@@ -71,9 +70,7 @@ def app_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviews_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the typed dump as CSV files, and return what reading them back gives."""
-    folder = scratch_path(spark, "csv")
-    write_delimited(spread(read_table(spark, data_dir, "reviews"), "row_no"), folder, overwrite=True)
-    return read_delimited(spark, folder, REVIEW)
+    return export_csv(spark, table_path(data_dir, "reviews"), scratch_path(spark, "csv")).rows
 
 
 def latest_review_versions(spark: SparkSession, data_dir: str) -> DataFrame:

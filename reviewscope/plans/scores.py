@@ -9,9 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewscope.functions.score import ScoreWeights
-from reviewscope.jobs.score import export_scored_lines, score_export
+from reviewscope.jobs.export import export_scored_lines
+from reviewscope.jobs.score import score_export
 from reviewscope.operators import estimates, scoring, verdicts
-from reviewscope.plans.inputs import review_texts
 from reviewscope.schemas import SCORED
 from reviewscope.session import scratch_path
 from reviewscope.sources.tables import read_table, table_path
@@ -50,7 +50,7 @@ def scored_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Scores are printed with three decimals from decimal arithmetic, so that 1.0005 becomes 1.001.
     """
-    return export_scored_lines(review_texts(spark, data_dir), scratch_path(spark, "scored"))
+    return export_scored_lines(spark, table_path(data_dir, "reviews"), scratch_path(spark, "scored")).rows
 
 
 def best_reviews_every_app(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

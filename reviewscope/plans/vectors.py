@@ -5,9 +5,8 @@ A text's vector is the mean of the word vectors of its tokens, and all zeros if
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewscope.functions.selection import is_english
 from reviewscope.functions.text import tokens, without_delimiters
-from reviewscope.jobs.verdicts import learn_verdicts
+from reviewscope.jobs.verdicts import train_verdict_model
 from reviewscope.jobs.word_vectors import train_vectors
 from reviewscope.operators import embedding, learning
 from reviewscope.plans.inputs import candidates, pretrained, review_texts
@@ -64,5 +63,5 @@ def predict_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     The model learns from the verdicts written before 2023 and is tested on the later ones. ``probability``
     is null if it had only one kind of verdict to learn from.
     """
-    english = review_texts(spark, data_dir).where(is_english())
-    return learn_verdicts(english, pretrained(spark, data_dir), scratch_path(spark, "verdict-model")).rows
+    inputs = table_path(data_dir, "reviews"), table_path(data_dir, "word_vectors")
+    return train_verdict_model(spark, *inputs, scratch_path(spark, "verdict-model")).rows

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from reviewscope.operators.joins import as_lookup
 from reviewscope.operators.sampling import first_rows
-from reviewscope.schemas import FILE_ARCHIVE, REVIEW
+from reviewscope.schemas import FILE_ARCHIVE, REVIEW, UPDATE
 from reviewscope.sources.csv_chunks import chunks_of_contents, chunks_of_lines
 from reviewscope.sources.csv_records import FULL, parse_chunks
 from reviewscope.sources.files import is_parquet
-from reviewscope.sources.tables import spread
+from reviewscope.sources.keyed_table import is_keyed_table
+from reviewscope.sources.loaded_dump import LoadedDump, is_loaded_dump
+from reviewscope.sources.tables import read_stored, spread
 
 WHOLE_FILE_BYTES = 64 << 20
 
@@ -57,18 +59,35 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_reviews(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
-    """Typed reviews from a raw dump or a typed Parquet table; with ``limit``, the first ones by ``row_no``."""
-    typed = _is_typed(spark, path)
-    reviews = spark.read.schema(REVIEW).parquet(path) if typed else read_dump(spark, path).select(REVIEW.names)
+    """Typed reviews from a raw dump, a loaded one, a merged table or plain Parquet.
+
+    With ``limit``, only that many: the first by ``row_no``.
+    """
+    typed = _read_typed(spark, path)
+    reviews = read_dump(spark, path).select(REVIEW.names) if typed is None else typed
     if limit:
         return first_rows(reviews, "row_no", limit).drop("place")
-    return spread(reviews, "row_no") if typed else reviews
+    return reviews if typed is None else spread(typed, "row_no")
+
+
+def read_sightings(spark: SparkSession, path: str) -> DataFrame:
+    """The deliveries in a Parquet table of crawls, or else what ``read_reviews`` finds."""
+    if is_parquet(spark, path) and "update_id" in spark.read.parquet(path).columns:
+        return read_stored(spark, path, UPDATE)
+    return read_reviews(spark, path)
 
 
-def _is_typed(spark: SparkSession, path: str) -> bool:
+def _read_typed(spark: SparkSession, path: str) -> DataFrame | None:
+    """The reviews at ``path`` if they are typed already; None for a raw dump."""
+    if is_loaded_dump(spark, path):
+        return LoadedDump(spark, path).reviews().select(REVIEW.names)
+    if is_keyed_table(spark, path):
+        return read_stored(spark, path, REVIEW)
     if not is_parquet(spark, path):
-        return False
+        return None
     columns = set(spark.read.parquet(path).columns)
-    if not (columns >= set(REVIEW.names) or columns >= set(FILE_ARCHIVE.names)):
-        raise ValueError(f"Cannot read the input: {path} holds neither reviews nor CSV files")
-    return columns >= set(REVIEW.names)
+    if columns >= set(REVIEW.names):
+        return read_stored(spark, path, REVIEW)
+    if columns >= set(FILE_ARCHIVE.names):
+        return None
+    raise ValueError(f"Cannot read the input: {path} holds neither reviews nor CSV files")

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-# What Spark's writers leave in a folder: data files, markers, checksums and staging folders.
-_SPARK_OUTPUT = re.compile(r"\.?(part-.*|_SUCCESS.*|_temporary|spark-staging-.*)")
+# What Spark's CSV writer leaves in a folder: data files, markers, checksums and staging folders.
+_CSV_OUTPUT = re.compile(r"\.?(part-.*\.csv.*|_SUCCESS.*|_temporary|spark-staging-.*)")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -61,12 +61,20 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to overwrite anything but an earlier Spark output, so that a mistyped path costs no data."""
-    foreign = [name for name in child_names(spark, path) if not _SPARK_OUTPUT.fullmatch(name)]
+    """Refuse to overwrite anything but an earlier CSV output, so that a mistyped path costs no data."""
+    foreign = [name for name in child_names(spark, path) if not _CSV_OUTPUT.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
 
 
+def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Refuse an output folder that is or holds the input, which overwriting it would destroy."""
+    resolved = (_resolve(spark, path) for path in (input_path, output_path))
+    source, target = (f"{file_system.makeQualified(location)}/" for file_system, location in resolved)
+    if source.startswith(target):
+        raise ValueError(f"The output folder {output_path} holds the input")
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short name for the present state of some inputs, from their places, times and sizes."""
     digest = hashlib.sha256()

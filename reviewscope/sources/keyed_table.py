@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,12 @@ from reviewscope.sources.files import has_match
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
+class _Part(NamedTuple):
+    version: int
+    kind: str
+    folder: str
+
+
 def is_keyed_table(spark: SparkSession, path: str) -> bool:
     return has_match(spark, path, f"*-{_SNAPSHOT}.*")
 
@@ -22,8 +29,8 @@ def is_keyed_table(spark: SparkSession, path: str) -> bool:
 class KeyedTable:
     """A snapshot plus the changes made since, numbered by version from 0. One writer at a time.
 
-    An upsert writes only the changed rows, however large the table is. After ``max_changes`` upserts
-    they are folded into a new snapshot, which keeps reading cheap. Each file is sorted by ``sort_by``,
+    An upsert writes only the changed rows, however large the table is. After ``max_changes`` upserts they
+    are folded into a new snapshot, which keeps reading cheap. Each file is sorted by ``sort_by``,
     so that a filter on those columns skips most of it.
     """
 
@@ -39,7 +46,7 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """The latest finished version; -1 before the first write."""
-        return max((version for version, _, _ in self._parts()), default=-1)
+        return max((part.version for part in self._parts()), default=-1)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until all new ones are written."""
@@ -63,7 +70,7 @@ class KeyedTable:
         parts = self._needed_parts(version)
         if not parts:
             raise FileNotFoundError(f"Nothing has been written to {self._commits.path}")
-        snapshot, *changes = [self._read(folder).withColumn("_version", F.lit(v)) for v, _, folder in parts]
+        snapshot, *changes = [self._read(part.folder).withColumn("_version", F.lit(part.version)) for part in parts]
         narrow = (lambda rows: rows) if only is None else matching(only)
         current = narrow(snapshot)
         if changes:
@@ -75,22 +82,26 @@ class KeyedTable:
 
     def written_at(self, version: int) -> DataFrame:
         """The rows that ``version`` put into the table."""
-        folders = {kind: folder for v, kind, folder in self._parts() if v == version}
+        folders = {part.kind: part.folder for part in self._parts() if part.version == version}
         return self._read(folders.get(_CHANGES) or folders[_SNAPSHOT]).where("NOT _deleted").drop("_deleted")
 
+    def is_upsert(self, version: int) -> bool:
+        """Whether ``version`` changed some rows of the one before it, as opposed to replacing them all."""
+        return any(part.version == version and part.kind == _CHANGES for part in self._parts())
+
     def superseded_folders(self) -> list[str]:
         """Folders older than the last two versions need, for the storage's retention rules to expire."""
-        oldest = min((version for version, _, _ in self._needed_parts(self.version - 1)), default=0)
-        return [folder for version, _, folder in self._parts() if version < oldest]
+        oldest = min((part.version for part in self._needed_parts(self.version - 1)), default=0)
+        return [part.folder for part in self._parts() if part.version < oldest]
 
-    def _parts(self) -> list[tuple[int, str, str]]:
+    def _parts(self) -> list[_Part]:
         labelled = [(*label.split("-"), folder) for label, folder in self._commits.finished().items()]
-        return [(int(version), kind, folder) for version, kind, folder in labelled]
+        return [_Part(int(version), kind, folder) for version, kind, folder in labelled]
 
-    def _needed_parts(self, version: int | None) -> list[tuple[int, str, str]]:
+    def _needed_parts(self, version: int | None) -> list[_Part]:
         """The last snapshot up to ``version``, followed by the changes after it."""
-        parts = [part for part in self._parts() if version is None or part[0] <= version]
-        snapshots = [i for i, (_, kind, _) in enumerate(parts) if kind == _SNAPSHOT]
+        parts = [part for part in self._parts() if version is None or part.version <= version]
+        snapshots = [i for i, part in enumerate(parts) if part.kind == _SNAPSHOT]
         return parts[snapshots[-1] :] if snapshots else []
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:

@@ -3,6 +3,8 @@
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewscope.schemas import TABLES
 from reviewscope.sources.files import input_files, require_absent, row_group_sizes
@@ -19,11 +21,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema. It may be plain Parquet, or a ``KeyedTable`` that a job keeps."""
-    path, schema = table_path(data_dir, name), TABLES[name]
-    if is_keyed_table(spark, path):
-        return KeyedTable(spark, path, ["review_id"]).read().select(schema.names)
-    return spark.read.schema(schema).parquet(path)
+    return read_stored(spark, table_path(data_dir, name), TABLES[name])
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table with a declared schema. It may be plain Parquet, or a ``KeyedTable`` that a job keeps."""
+    if not is_keyed_table(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    # Merged reviews come from several dumps and crawls, so only their id can serve as a unique row_no.
+    return KeyedTable(spark, path, ["review_id"]).read().withColumn("row_no", F.col("review_id")).select(schema.names)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

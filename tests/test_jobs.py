@@ -11,15 +11,17 @@ from reviewscope.jobs import end_to_end
 from reviewscope.jobs.audit import audit_export
 from reviewscope.jobs.clean import clean_dump
 from reviewscope.jobs.cluster import cluster_dump
-from reviewscope.jobs.load import LoadedDump, load_dump
+from reviewscope.jobs.load import load_dump
 from reviewscope.jobs.profile import profile_export
-from reviewscope.jobs.publish import open_index, publish_index, upsert_index
+from reviewscope.jobs.publish import count_terms, open_index, publish_index, upsert_index
 from reviewscope.jobs.score import score_export
 from reviewscope.plans.catalogue import QUERIES
 from reviewscope.plans.publishing import dump_to_index
 from reviewscope.plans.publishing_sql import DUMP_DOCUMENTS_WITHOUT_CLUSTER
-from reviewscope.plans.scores import app_score_stats
+from reviewscope.plans.scores import app_score_stats, best_reviews_every_app
 from reviewscope.schemas import FILE_ARCHIVE, REVIEW, UPDATE, WORD_VECTOR
+from reviewscope.sources.dump import read_reviews
+from reviewscope.sources.loaded_dump import LoadedDump
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -88,18 +90,49 @@ def test_the_commands_chain_from_raw_files_to_a_query(spark, tmp_path, dump, vec
     assert_rows(spark.read.parquet(best).select("hit_rank", "review_id", "review_score"), [(1, 0, 15.0), (2, 1, 12.0)])
 
 
-def test_the_update_commands_build_on_their_earlier_runs(spark, tmp_path, run):
-    dump = made_up.write_parquet(tmp_path / "dump.parquet", REVIEWS, REVIEW)
+def test_the_update_commands_build_on_their_earlier_runs(spark, tmp_path, dump, run):
+    loaded = str(tmp_path / "loaded")
+    assert run("load", dump, loaded) == {"reviews": 6, "quarantined": 1}
     updates = [made_up.update(1, review_id=0, votes_helpful=1), made_up.update(2, review_id=None)]
     crawl = made_up.write_parquet(tmp_path / "crawl.parquet", updates, UPDATE)
     merged, stats = str(tmp_path / "reviews.parquet"), str(tmp_path / "stats")
-    for version, path in enumerate([dump, crawl]):
+    for version, path in enumerate([loaded, crawl]):
         assert run("merge", merged, path) == {"rows_without_review_id": version}
         assert run("refresh", "app-stats", stats, path) == {"version": version}
 
     expected = [(1, 5, 8.6, 12.0), (2, 1, 10.0, 10.0)]
     assert_rows(AppScoreStats(spark, stats).read(), expected)
     assert_rows(app_score_stats(spark, str(tmp_path)).drop("score_sum"), expected)
+    best = best_reviews_every_app(spark, str(tmp_path), n=2)
+    assert_rows(best.select("review_id", "review_score"), [(1, 12.0), (0, 11.0), (3, 10.0)])
+
+
+def test_exports_are_written_from_a_merged_table_and_never_over_their_input(spark, tmp_path, dump, run):
+    merged, files, scored = (str(tmp_path / name) for name in ("merged", "files", "scored"))
+    run("merge", merged, dump)
+    run("export-scored", merged, scored)
+    assert "5\thistoire\t1\t10.000\t9.400\t15.000\t5" in lines_in(scored)
+    run("export-csv", merged, files)
+    assert main(["export-csv", files, f"file:{files}/"]) == main(["export-csv", merged, scored]) == 1
+    assert_rows(read_reviews(spark, files), [row.values() for row in REVIEWS])
+
+
+def test_term_counts_follow_upserts_and_replacements_of_the_index(spark, tmp_path, text_file):
+    index, ids = str(tmp_path / "index"), text_file("ids", "1,7", "2,7")
+
+    def publish(job, review_id: int, text: str) -> None:
+        job(spark, text_file(text, f"{review_id}\t{text}\t\t\t\t\t"), ids, index)
+
+    def counts() -> dict:
+        return dict(count_terms(spark, index, str(tmp_path / "counts")).rows.drop("cluster_id").collect())
+
+    publish(publish_index, 1, "old game")
+    assert counts() == {"old": 1, "game": 1}
+    publish(upsert_index, 2, "good game")
+    publish(upsert_index, 1, "new game")
+    assert counts() == counts() == {"good": 1, "new": 1, "game": 2}
+    publish(publish_index, 2, "alone")
+    assert counts() == {"alone": 1}
 
 
 def test_the_stream_command_takes_in_only_new_files(spark, tmp_path, run):

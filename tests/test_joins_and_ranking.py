@@ -87,7 +87,8 @@ def test_rows_without_a_position_come_last(spark, positions):
 def test_first_rows_let_parquet_skip_the_later_ones(spark, tmp_path):
     spark.range(0, 10**7, 1_000).toDF("row_no").write.parquet(str(tmp_path / "rows"))
     first = first_rows(spark.read.parquet(str(tmp_path / "rows")), "row_no", 10)
-    assert "LessThanOrEqual(row_no,65000)" in plan_of(first)
+    # The tenth row is 9000, and the last one in its block is 12000.
+    assert "LessThanOrEqual(row_no,12000)" in plan_of(first)
 
 
 def test_the_sample_is_an_exact_tenth_of_each_app_however_rows_are_stored(skewed):
