@@ -105,6 +105,8 @@ def _value_bytes(value: str, data_type: DataType) -> str:
         return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, ArrayType):
         element = _value_bytes("element", data_type.elementType)
+        if element.isdigit():
+            return f"24 + {element}L * coalesce(array_size({value}), 0)"
         return f"24 + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"
     if isinstance(data_type, StructType):
         return " + ".join(["16", *(_value_bytes(f"{value}.`{f.name}`", f.dataType) for f in data_type)])

@@ -3,8 +3,11 @@
 Its quoted records may span lines, and there may be headers and damage anywhere.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewscope.operators.joins import as_lookup
 from reviewscope.operators.sampling import first_rows
@@ -63,7 +66,7 @@ def read_reviews(spark: SparkSession, path: str, limit: int | None = None) -> Da
 
     With ``limit``, only that many: the first by ``row_no``.
     """
-    typed = _read_typed(spark, path)
+    typed = _read_typed(spark, path, [REVIEW])
     reviews = read_dump(spark, path).select(REVIEW.names) if typed is None else typed
     if limit:
         return first_rows(reviews, "row_no", limit).drop("place")
@@ -71,14 +74,16 @@ def read_reviews(spark: SparkSession, path: str, limit: int | None = None) -> Da
 
 
 def read_sightings(spark: SparkSession, path: str) -> DataFrame:
-    """The deliveries in a Parquet table of crawls, or else what ``read_reviews`` finds."""
-    if is_parquet(spark, path) and "update_id" in spark.read.parquet(path).columns:
-        return read_stored(spark, path, UPDATE)
-    return read_reviews(spark, path)
+    """The deliveries in a Parquet table of crawls, or else the reviews that ``read_reviews`` finds."""
+    typed = _read_typed(spark, path, [UPDATE, REVIEW])
+    return read_dump(spark, path) if typed is None else typed
+
 
+def _read_typed(spark: SparkSession, path: str, schemas: Sequence[StructType]) -> DataFrame | None:
+    """The rows at ``path`` if they are typed already; None for a raw dump.
 
-def _read_typed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The reviews at ``path`` if they are typed already; None for a raw dump."""
+    Plain Parquet is read by the first of ``schemas`` whose columns it has.
+    """
     if is_loaded_dump(spark, path):
         return LoadedDump(spark, path).reviews().select(REVIEW.names)
     if is_keyed_table(spark, path):
@@ -86,8 +91,9 @@ def _read_typed(spark: SparkSession, path: str) -> DataFrame | None:
     if not is_parquet(spark, path):
         return None
     columns = set(spark.read.parquet(path).columns)
-    if columns >= set(REVIEW.names):
-        return read_stored(spark, path, REVIEW)
     if columns >= set(FILE_ARCHIVE.names):
         return None
+    for schema in schemas:
+        if columns >= set(schema.names):
+            return spark.read.schema(schema).parquet(path)
     raise ValueError(f"Cannot read the input: {path} holds neither reviews nor CSV files")

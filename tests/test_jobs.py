@@ -103,6 +103,7 @@ def test_the_update_commands_build_on_their_earlier_runs(spark, tmp_path, dump,
     expected = [(1, 5, 8.6, 12.0), (2, 1, 10.0, 10.0)]
     assert_rows(AppScoreStats(spark, stats).read(), expected)
     assert_rows(app_score_stats(spark, str(tmp_path)).drop("score_sum"), expected)
+    assert run("refresh", "ratings", str(tmp_path / "ratings"), merged) == {"version": 0}
     best = best_reviews_every_app(spark, str(tmp_path), n=2)
     assert_rows(best.select("review_id", "review_score"), [(1, 12.0), (0, 11.0), (3, 10.0)])
 
