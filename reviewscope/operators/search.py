@@ -77,8 +77,8 @@ def cluster_mix(documents: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
     """The best hits of every request; one row with ``hit_rank`` 0 for a request without any.
 
-    Requests with equal filters share one lookup, provided they want a similar number of hits: a lookup
-    goes to a ``depth`` that is a power of two, so no request is offered twice as many hits as it takes.
+    Requests with equal filters share one lookup, which goes as deep as any of them wants. Its hits are
+    listed at each ``level`` of depth, so that no request is offered more than twice as many as it takes.
     """
     asked = requests.selectExpr(
         "request_id",
@@ -86,32 +86,38 @@ def answer_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
         "review_score AS wanted_score",
         "term AS wanted_term",
         f"coalesce(max_hits, {DEFAULT_HITS}) AS hits",
-    ).withColumn("depth", F.expr("IF(hits < 1, 0, shiftleft(1L, length(bin(hits - 1))))"))
-    keys = [*_FILTERS, "depth"]
-    lookups = as_lookup(asked.where("depth > 0").groupBy(keys).agg(F.count("*").alias("requests")))
+    ).withColumn("level", _level("hits"))
+    equal = asked.where("hits > 0").groupBy(_FILTERS)
+    lookups = as_lookup(equal.agg(F.max("hits").alias("depth"), F.count("*").alias("requests")))
+    levels = F.explode(F.sequence(_level("hit_rank"), _level("depth")))
+    hits = _best_hits(lookups, documents).withColumn("level", levels)
     return (
-        attach(asked, _best_hits(lookups, documents), keys, weight="requests", how="left")
+        attach(asked, hits, [*_FILTERS, "level"], weight="requests", how="left")
         .where("hit_rank IS NULL OR hit_rank <= hits")
         .select("request_id", F.coalesce("hit_rank", F.lit(0)).alias("hit_rank"), *_HIT_COLUMNS)
     )
 
 
+def _level(hits: str) -> Column:
+    """1 for up to 2 hits, 2 for up to 4, 3 for up to 8 and so on; null for none."""
+    return F.expr(f"IF({hits} > 0, length(bin({hits} - 1)), NULL)")
+
+
 def _best_hits(lookups: DataFrame, documents: DataFrame) -> DataFrame:
     """The first ``depth`` matches of each lookup. Very deep ones are ranked apart and slow no others."""
-    # At most 8 combinations of filters times 31 depths.
-    kinds = lookups.select(*map(F.isnotnull, _FILTERS), "depth").distinct().collect()
-    shapes = sorted({tuple(kind[:-1]) for kind in kinds}) or [(False, False, False)]
-    depths = sorted({kind.depth for kind in kinds})
-    matches = join_on(_offers(documents, lookups, shapes), lookups, _FILTERS)
+    is_shallow = F.col("depth") <= longest_pruned_list(lookups)
+    shapes, shallow_depth, deep_depth = lookups.agg(
+        F.collect_set(F.struct(*map(F.isnotnull, _FILTERS))),
+        F.max(F.when(is_shallow, F.col("depth"))),
+        F.max(F.when(~is_shallow, F.col("depth"))),
+    ).first()
+    matches = join_on(_offers(documents, lookups, sorted(shapes) or [(False, False, False)]), lookups, _FILTERS)
 
     def ranked(some: DataFrame, n: int) -> DataFrame:
-        return top_rows(some, lookups.columns, _hit_order(), n, "hit_rank").where("hit_rank <= depth")
+        return top_rows(some, _FILTERS, _hit_order(), n, "hit_rank").where("hit_rank <= depth")
 
-    shallow = max((depth for depth in depths if depth <= longest_pruned_list(matches)), default=0)
-    hits = ranked(matches.where(F.col("depth") <= shallow), shallow)
-    if depths and depths[-1] > shallow:
-        hits = hits.unionByName(ranked(matches.where(F.col("depth") > shallow), depths[-1]))
-    return hits
+    hits = ranked(matches.where(is_shallow), shallow_depth or 0)
+    return hits.unionByName(ranked(matches.where(~is_shallow), deep_depth)) if deep_depth else hits
 
 
 def _offers(documents: DataFrame, lookups: DataFrame, shapes: list[tuple[bool, ...]]) -> DataFrame:

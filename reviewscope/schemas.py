@@ -72,6 +72,10 @@ CLUSTER_ID = _schema(review_id=BIGINT, cluster_id=BIGINT)
 DOCUMENT = StructType([*SCORED.fields, CLUSTER_ID["cluster_id"]])
 
 FILE_ARCHIVE = _schema(file_no=BIGINT, content=TEXT)
+# A record of the raw dump as it is split, and with its typed columns.
+RAW_RECORD = _schema(file_no=BIGINT, file_path=TEXT, record_no=BIGINT, kind=TEXT, record=TEXT, fields=ArrayType(TEXT))
+RECORD = StructType(RAW_RECORD.fields + REVIEW.fields + _schema(unreadable_values=BIGINT).fields)
+
 LINE = _schema(line_no=BIGINT, line=TEXT)
 SEARCH_REQUEST = _schema(
     request_id=BIGINT, app_id=BIGINT, review_score=DOUBLE, term=TEXT, max_hits=IntegerType()

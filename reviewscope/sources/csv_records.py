@@ -13,25 +13,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 
 from reviewscope.functions.fields import read_array_as
-from reviewscope.schemas import REVIEW
+from reviewscope.schemas import RAW_RECORD, RECORD, REVIEW
 
 # The kinds of record. A chunk without any is noted by one row of the kind NO_RECORD.
 HEADER, BROKEN, FULL, NO_RECORD = "header", "broken", "full", "none"
 
 _APP_ID = REVIEW.names.index("app_id")
 _BATCH_RECORDS = 10_000
-_RAW = pa.struct(
-    [
-        ("file_no", pa.int64()),
-        ("file_path", pa.string()),
-        ("record_no", pa.int64()),
-        ("kind", pa.string()),
-        ("record", pa.string()),
-        ("fields", pa.list_(pa.string())),
-    ]
-)
+_RAW = to_arrow_type(RAW_RECORD)
 
 
 def parse_chunks(chunks: DataFrame, with_fields: bool = False) -> DataFrame:
@@ -40,13 +32,8 @@ def parse_chunks(chunks: DataFrame, with_fields: bool = False) -> DataFrame:
     A full record fills the review columns and counts its ``unreadable_values``. A broken one keeps its text
     as ``record``. The ``fields`` are null unless they are asked for.
     """
-    typed = ", ".join(column.simpleString().replace(":", " ") for column in REVIEW)
-    schema = (
-        "file_no bigint, file_path string, record_no bigint, kind string, record string, fields array<string>, "
-        f"{typed}, unreadable_values bigint"
-    )
     undecoded = chunks.selectExpr("file_no", "file_path", "first_record", "binary(content) AS content")
-    return undecoded.mapInArrow(partial(_parse, with_fields=with_fields), schema)
+    return undecoded.mapInArrow(partial(_parse, with_fields=with_fields), RECORD)
 
 
 def _parse(batches: Iterator[pa.RecordBatch], with_fields: bool) -> Iterator[pa.RecordBatch]:
@@ -61,6 +48,7 @@ def _parse(batches: Iterator[pa.RecordBatch], with_fields: bool) -> Iterator[pa.
 
 
 def _split(file_no: int, file_path: str | None, first_record: int, content: bytes) -> Iterator[tuple]:
+    """The records of one chunk, as the values of ``RAW_RECORD``. Blank lines are skipped."""
     if not content.lstrip(b"\r\n"):
         yield file_no, file_path, None, NO_RECORD, None, []
     lines, start = content.splitlines(keepends=True), 0

@@ -4,23 +4,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reviewscope.schemas import BIGINT, REVIEW, TEXT
+from reviewscope.schemas import RECORD, REVIEW
 from reviewscope.sources.commits import Commits
 from reviewscope.sources.csv_records import BROKEN, FULL, HEADER
 from reviewscope.sources.files import has_match
 
 _ORIGIN = ["file_no", "file_path", "record_no"]
-_STORED = (
-    StructType(list(REVIEW.fields))
-    .add("file_no", BIGINT)
-    .add("file_path", TEXT)
-    .add("record_no", BIGINT)
-    .add("unreadable_values", BIGINT)
-    .add("record", TEXT)
-    .add("kind", TEXT)
-)
 
 
 def is_loaded_dump(spark: SparkSession, path: str) -> bool:
@@ -40,7 +30,7 @@ class LoadedDump:
 
     def add(self, records: DataFrame) -> None:
         """Store the parsed records of some more files."""
-        self._loads.write(f"load-{len(self._loads.finished()):08d}", records.to(_STORED), partition_by=["kind"])
+        self._loads.write(f"load-{len(self._loads.finished()):08d}", records, partition_by=["kind"])
 
     def files(self) -> DataFrame | None:
         """The ``file_no`` of every loaded file; None before the first load."""
@@ -73,4 +63,4 @@ class LoadedDump:
         folders = self._loads.finished().values()
         if not folders:
             raise FileNotFoundError(f"Nothing has been loaded into {self._loads.path}")
-        return reduce(DataFrame.union, [self._spark.read.schema(_STORED).parquet(folder) for folder in folders])
+        return reduce(DataFrame.unionByName, [self._spark.read.schema(RECORD).parquet(folder) for folder in folders])

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reviewscope.result import JobResult, finished
+from reviewscope.session import is_local
 from reviewscope.sources.keyed_table import KeyedTable
 
 # Rows count however late they come, so state cannot expire. RocksDB keeps it off the executors' heaps.
@@ -33,7 +34,7 @@ class LiveTable:
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream; ``trigger`` is as in ``DataStreamWriter.trigger``."""
         writer = self.writer.option("checkpointLocation", f"{self.path}/checkpoint")
-        with _defaults(self.spark, _STATE_SETTINGS):
+        with _defaults(self.spark, _stream_settings(self.spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> JobResult:
@@ -81,6 +82,13 @@ def each_delivery_once(updates: DataFrame) -> DataFrame:
     return updates.dropDuplicates(["update_id"])
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_local(spark):
+        return _STATE_SETTINGS
+    # Every partition keeps a store of its own, and Spark's default of 200 would swamp a single machine.
+    return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Put in force those ``settings`` that the session leaves unset. A starting stream copies them."""

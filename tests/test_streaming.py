@@ -90,6 +90,19 @@ def test_a_following_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
     assert_rows(following.result().rows.select("update_id"), [(1,), (2,)])
 
 
+@pytest.mark.parametrize("partitions", [None, "3"])
+def test_state_follows_the_partition_setting_or_else_the_cores(spark, tmp_path, partitions):
+    session, key = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.set(key, partitions) if partitions else session.conf.unset(key)
+    feed = Feed(session, tmp_path)
+    feed.deliver([update(1)])
+    query = deliveries.clean_and_score(feed.stream, str(tmp_path / "live")).start(availableNow=True)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == int(partitions or spark.sparkContext.defaultParallelism)
+    assert session.conf.get(key, None) == partitions
+
+
 def test_later_praise_lifts_a_flag(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     surges = apps.negative_surges(feed.stream, str(tmp_path / "live"))
