@@ -28,11 +28,12 @@ def run_all(spark: SparkSession, dump_path: str, vectors_path: str, work_path: s
     Each stage stores its output under ``work_path``. A later run on the same inputs reuses the finished
     stages and redoes the others; once the inputs have changed, it starts afresh.
     """
+    word_vectors = read_word_vectors(spark, vectors_path)
     stages = Commits(spark, f"{work_path}/{fingerprint(spark, dump_path, vectors_path)}")
     reused = list(stages.finished())
     cleaned = stages.reuse_or_write("cleaned", lambda: _clean(read_dump(spark, dump_path)))
     scored = stages.reuse_or_write("scored", lambda: _score(cleaned))
-    clusters = stages.reuse_or_write("clustered", lambda: _cluster(cleaned, read_word_vectors(spark, vectors_path)))
+    clusters = stages.reuse_or_write("clustered", lambda: _cluster(cleaned, word_vectors))
     index = open_index(spark, index_path)
     index.replace(_documents(scored, clusters))
 
@@ -60,6 +61,7 @@ def _cluster(cleaned: DataFrame, word_vectors: DataFrame) -> DataFrame:
 
 
 def _documents(scored: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Each review's greatest record, with the cluster of its greatest recommending one, if it has any."""
     records = scored.where("review_id IS NOT NULL").join(clusters.drop("review_id"), _RECORD_KEY, "left")
     label = F.max_by("cluster_id", F.when(F.col("recommended"), F.struct(*_PRECEDENCE)))
     reviews = greatest_row(records, ["review_id"], _PRECEDENCE, label.alias("label"))

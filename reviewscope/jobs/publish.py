@@ -8,6 +8,7 @@ from reviewscope.operators.documents import build_documents
 from reviewscope.operators.joins import as_lookup
 from reviewscope.operators.sampling import first_rows
 from reviewscope.result import JobResult, finished
+from reviewscope.schemas import DOCUMENT_ORDER
 from reviewscope.session import checkpoint
 from reviewscope.sources.keyed_table import KeyedTable
 from reviewscope.sources.lines import parse_cluster_ids, parse_scored, read_lines
@@ -15,7 +16,7 @@ from reviewscope.sources.lines import parse_cluster_ids, parse_scored, read_line
 
 def open_index(spark: SparkSession, path: str) -> KeyedTable:
     """The search table, laid out for lookups by app and score."""
-    return KeyedTable(spark, path, ["review_id"], sort_by=["app_id", "review_score"])
+    return KeyedTable(spark, path, ["review_id"], sort_by=DOCUMENT_ORDER)
 
 
 def read_inputs(spark: SparkSession, scored_path: str, clusters_path: str) -> tuple[DataFrame, DataFrame]:

@@ -46,6 +46,7 @@ class Centres:
         return cls(table["centre_id"].to_numpy(), to_matrix(table["centre"].combine_chunks()))
 
     def to_rows(self, spark: SparkSession, **figures: np.ndarray) -> DataFrame:
+        """As rows of ``centre_id`` and ``centre``, with one more column for each of the ``figures``."""
         table = pa.table({"centre_id": self.ids, "centre": to_vectors(self.points), **figures})
         return spark.createDataFrame(table).coalesce(1)
 

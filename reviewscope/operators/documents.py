@@ -41,6 +41,7 @@ def pair_halves(halves: DataFrame, line_counts: Observation | None = None) -> Da
 
 
 def build_documents(scored: DataFrame, cluster_ids: DataFrame, line_counts: Observation | None = None) -> DataFrame:
+    """The documents that the parsed lines of both inputs make; see ``pair_halves``."""
     return pair_halves(as_halves(scored, cluster_ids), line_counts)
 
 

@@ -82,6 +82,7 @@ class Vocabulary:
 
 
 def _mean_vectors(token_lists: pa.Array, known_tokens: pd.Index, components: np.ndarray) -> pa.Array:
+    """Counts and mean vectors for a batch. ``components`` has one column for each of the ``known_tokens``."""
     words = token_lists.flatten().dictionary_encode()
     places = known_tokens.get_indexer(words.dictionary.to_pandas())[words.indices.to_numpy()]
     known = places >= 0

@@ -69,6 +69,7 @@ def frequent_terms(documents: DataFrame, n: int = 20, error: float = 0.005) -> D
 
 
 def _widespread_terms(batch: pa.RecordBatch, n: int, error: float) -> pa.Table:
+    """Per cluster of a batch, its ``n`` leading terms and all that more than ``error`` of its documents hold."""
     clusters = batch["cluster_id"].take(pc.list_parent_indices(batch["terms"]))
     held = pa.table({"cluster_id": clusters, "term": batch["terms"].flatten()})
     counts = held.group_by(["cluster_id", "term"], use_threads=False).aggregate([([], "count_all")])

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StringType, StructType
 
 from reviewscope.session import checkpoint_observed
 
@@ -17,6 +17,8 @@ DEFAULT_BROADCAST_LIMIT = 256 << 20
 # A group is heavy if it holds more than one part in this many of all rows, so fewer than this many are.
 HEAVY_GROUPS = 50_000
 
+_ELEMENT_BYTES = {FloatType(): 4, DoubleType(): 8}
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null matches null. The keys appear once, as on the left."""
@@ -104,9 +106,9 @@ def _value_bytes(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StringType):
         return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, ArrayType):
+        if width := _ELEMENT_BYTES.get(data_type.elementType):
+            return f"24 + {width}L * coalesce(array_size({value}), 0)"
         element = _value_bytes("element", data_type.elementType)
-        if element.isdigit():
-            return f"24 + {element}L * coalesce(array_size({value}), 0)"
         return f"24 + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"
     if isinstance(data_type, StructType):
         return " + ".join(["16", *(_value_bytes(f"{value}.`{f.name}`", f.dataType) for f in data_type)])

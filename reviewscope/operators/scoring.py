@@ -40,6 +40,7 @@ def app_stats(scored: DataFrame) -> DataFrame:
 
 
 def with_app_stats(scored: DataFrame) -> DataFrame:
+    """Put the ``app_figures`` of its app beside each review."""
     return attach(scored, app_stats(scored), ["app_id"], weight="total_reviews")
 
 
@@ -64,6 +65,7 @@ def scored_line(weights: ScoreWeights = STANDARD_WEIGHTS) -> Column:
 
 
 def with_scored_line(reviews: DataFrame, weights: ScoreWeights = STANDARD_WEIGHTS) -> DataFrame:
+    """Add each review's ``line`` for the publishing job."""
     scored = with_score(reviews, weights)
     apps = scored.groupBy("app_id").agg(F.count("*").alias("total_reviews"), printed_app_figures(weights))
     beside = attach(scored, apps, ["app_id"], weight="total_reviews")

@@ -70,9 +70,11 @@ SCORED = _schema(
 )
 CLUSTER_ID = _schema(review_id=BIGINT, cluster_id=BIGINT)
 DOCUMENT = StructType([*SCORED.fields, CLUSTER_ID["cluster_id"]])
+# The files of a search table are sorted by the columns that lookups filter on.
+DOCUMENT_ORDER = ["app_id", "review_score"]
 
+# The raw dump as whole files, its records as they are split, and those with their typed columns.
 FILE_ARCHIVE = _schema(file_no=BIGINT, content=TEXT)
-# A record of the raw dump as it is split, and with its typed columns.
 RAW_RECORD = _schema(file_no=BIGINT, file_path=TEXT, record_no=BIGINT, kind=TEXT, record=TEXT, fields=ArrayType(TEXT))
 RECORD = StructType(RAW_RECORD.fields + REVIEW.fields + _schema(unreadable_values=BIGINT).fields)
 

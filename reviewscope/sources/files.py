@@ -1,6 +1,5 @@
 """Looking at paths on any file system that Spark can reach. Nothing here removes a file."""
 
-import hashlib
 import re
 from collections.abc import Sequence
 
@@ -76,11 +75,6 @@ def require_apart(spark: SparkSession, input_path: str, output_path: str) -> Non
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A short name for the present state of some inputs, from their places, times and sizes."""
-    digest = hashlib.sha256()
-    for path in paths:
-        file_system, location = _resolve(spark, path)
-        for status in file_system.globStatus(location) or []:
-            size = file_system.getContentSummary(status.getPath()).getLength()
-            digest.update(f"{status.getPath()} {status.getModificationTime()} {size}\n".encode())
-    return digest.hexdigest()[:16]
+    """A short name for the present state of some inputs, from the places, times and sizes of their files."""
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, modificationTime, length)), 0))").first()[0]

@@ -60,6 +60,7 @@ def _candidates(updates: DataFrame, *columns: str) -> DataFrame:
 
 
 def _adapted(stored: DataFrame, embedded: DataFrame, half_life: float) -> DataFrame:
+    """The ``stored`` model after one batch. Only one weighted sum per centre comes back from the executors."""
     model = collect_model(stored, "centre_id")
     centres = Centres(model["centre_id"].to_numpy(), to_matrix(model["centre"].combine_chunks()))
     assigned, seen = checkpoint_observed(

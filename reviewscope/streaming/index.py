@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewscope.operators.documents import as_halves, pair_halves
+from reviewscope.schemas import DOCUMENT_ORDER
 from reviewscope.sources.lines import parse_cluster_ids, parse_scored
 from reviewscope.streaming.live_table import LiveTable, upsert_to
 
@@ -12,4 +13,4 @@ def publish_when_paired(scored_lines: DataFrame, cluster_lines: DataFrame, path:
     """Publish a document once both of its lines have come, in either order, and count unusable lines."""
     halves = as_halves(parse_scored(scored_lines), parse_cluster_ids(cluster_lines))
     counted = halves.observe("input", F.count_if(F.isnull("review_id")).alias("unusable_lines"))
-    return upsert_to(pair_halves(counted), path, ["review_id"])
+    return upsert_to(pair_halves(counted), path, ["review_id"], sort_by=DOCUMENT_ORDER)

@@ -68,9 +68,11 @@ def append_to(rows: DataFrame, path: str) -> LiveTable:
     return LiveTable(spark, path, writer, lambda: spark.read.schema(rows.schema).parquet(table))
 
 
-def upsert_to(rows: DataFrame, path: str, keys: Sequence[str], delete_when: Column | None = None) -> LiveTable:
+def upsert_to(
+    rows: DataFrame, path: str, keys: Sequence[str], sort_by: Sequence[str] = (), delete_when: Column | None = None
+) -> LiveTable:
     """Keep a ``KeyedTable`` equal to a streaming aggregate. A repeated batch rewrites its own version."""
-    table = KeyedTable(rows.sparkSession, f"{path}/table", keys)
+    table = KeyedTable(rows.sparkSession, f"{path}/table", keys, sort_by)
     writer = rows.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: table.upsert(batch, batch_id, delete_when)
     )

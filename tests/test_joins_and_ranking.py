@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reviewscope.operators.joins import attach, left_join_repeats
+from reviewscope.operators.joins import BROADCAST_LIMIT_SETTING, as_lookup, attach, left_join_repeats
 from reviewscope.operators.ranking import running_total, top_rows
 from reviewscope.operators.sampling import first_rows, sample_per_app
 from tests.comparing import assert_rows, plan_of
@@ -36,6 +36,16 @@ def test_small_groups_are_attached_without_shuffling_the_rows(skewed):
     assert "hashpartitioning" not in plan_of(joined)
 
 
+@pytest.mark.parametrize(
+    "kilobyte", ["repeat('é', 500)", "array_repeat(1F, 250)", "array(repeat('x', 1000))", "struct(repeat('x', 1000))"]
+)
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, kilobyte):
+    configure({BROADCAST_LIMIT_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for rows, fits in ((9, True), (10, False)):
+        lookup = as_lookup(spark.range(rows).selectExpr("id", f"{kilobyte} AS value"))
+        assert ("Broadcast" in plan_of(spark.range(100).join(lookup, "id"))) == fits
+
+
 @pytest.mark.usefixtures("nothing_fits_broadcast", "uncoalesced")
 def test_large_groups_are_attached_without_gathering_the_hot_key(skewed):
     groups = skewed.where("app_id IS DISTINCT FROM 5").groupBy("app_id").count()

@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import itertools
+import os
 
 import pytest
 
@@ -11,6 +12,7 @@ from reviewscope.schemas import FILE_ARCHIVE, LINE, REVIEW, UPDATE
 from reviewscope.sources.csv_chunks import CHUNK_RECORDS, chunks_of_contents, chunks_of_lines
 from reviewscope.sources.delimited import read_delimited, write_delimited
 from reviewscope.sources.dump import read_dump, read_records, read_reviews
+from reviewscope.sources.files import fingerprint
 from reviewscope.sources.lines import read_lines
 from reviewscope.sources.replay import split_batches
 from reviewscope.sources.tables import spread
@@ -129,3 +131,14 @@ def test_only_a_sizeable_input_that_would_leave_cores_idle_is_spread(spark, tmp_
     spark.range(rows, numPartitions=files).selectExpr("id", "md5(string(id))").write.parquet(str(tmp_path / "in"))
     plan = plan_of(spread(spark.read.parquet(str(tmp_path / "in")), "id"))
     assert ("Exchange" in plan) == (shuffled and spark.sparkContext.defaultParallelism > 2)
+
+
+def test_a_fingerprint_follows_the_files_and_ignores_the_times_of_folders(spark, tmp_path):
+    file = tmp_path / "dump.csv"
+    file.write_text("one")
+    os.utime(file, (1, 1))
+    before = fingerprint(spark, str(tmp_path))
+    os.utime(tmp_path, (2, 2))
+    assert fingerprint(spark, str(tmp_path)) == before
+    file.write_text("two")
+    assert fingerprint(spark, str(tmp_path)) != before
