@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewscope.functions.text import distinct_terms
+from reviewscope.functions.text import distinct_terms, terms
 from reviewscope.operators.joins import as_lookup, attach, join_on, matching
 from reviewscope.operators.ranking import longest_pruned_list, top_rows
-from reviewscope.session import checkpoint_observed
+from reviewscope.operators.terms import term_rows
+from reviewscope.session import checkpoint, checkpoint_observed
 
 DEFAULT_HITS = 10
 
@@ -98,6 +99,26 @@ def answer_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def miss_reasons(requests: DataFrame, documents: DataFrame) -> DataFrame:
+    """The requests that get no hits, each with the first ``reason`` that applies."""
+    answers = answer_requests(requests.withColumn("max_hits", F.least("max_hits", F.lit(1))), documents)
+    missed = checkpoint(requests.join(answers.where("hit_rank = 0"), "request_id", "left_semi"))
+    explained = missed
+    for name, held in (("app_id", documents), ("review_score", documents), ("term", term_rows(documents))):
+        asked = missed.where(F.isnotnull(name)).groupBy(name).agg(F.count("*").alias(f"unknown_{name}"))
+        unknown = asked.join(held.select(name).distinct(), name, "left_anti")
+        explained = attach(explained, unknown, [name], weight=f"unknown_{name}", how="left")
+    reason = (
+        F.when(F.col("max_hits") < 1, "no_hits_wanted")
+        .when(F.isnotnull("unknown_app_id"), "unknown_app")
+        .when(F.isnotnull("unknown_review_score"), "unknown_score")
+        .when(F.isnull("unknown_term"), "no_document_meets_all")
+        .when(terms("term") == F.array("term"), "unknown_term")
+        .otherwise("not_one_lower_case_word")
+    )
+    return explained.select(*requests.columns, reason.alias("reason"))
+
+
 def _level(hits: str) -> Column:
     """1 for up to 2 hits, 2 for up to 4, 3 for up to 8 and so on; null for none."""
     return F.expr(f"IF({hits} > 0, length(bin({hits} - 1)), NULL)")

@@ -66,18 +66,16 @@ def significant_terms(documents: DataFrame, group: str, n: int, largest: int | N
     return _most_significant(candidates, group, F.lit(index["documents"]), n)
 
 
-def complaint_terms(reviews: DataFrame, n: int) -> DataFrame:
-    """The ``n`` terms that most set each app's negative reviews apart from all of that app's reviews."""
-    marked = reviews.where("app_id IS NOT NULL").withColumn("negative", ~F.col("recommended"))
+def telling_terms(reviews: DataFrame, chosen: Column, n: int) -> DataFrame:
+    """The ``n`` terms that most set each app's ``chosen`` reviews apart from all of that app's reviews."""
+    marked = reviews.where("app_id IS NOT NULL").withColumn("chosen", chosen)
     counts = (
-        term_rows(marked, "app_id", "negative", text="review")
+        term_rows(marked, "app_id", "chosen", text="review")
         .groupBy("app_id", "term")
-        .agg(F.count_if("negative").alias("doc_count"), F.count("*").alias("background_count"))
+        .agg(F.count_if("chosen").alias("doc_count"), F.count("*").alias("background_count"))
         .where(F.col("doc_count") >= MIN_DOCUMENTS)
     )
-    sizes = marked.groupBy("app_id").agg(
-        F.count_if("negative").alias("group_docs"), F.count("*").alias("app_docs")
-    )
+    sizes = marked.groupBy("app_id").agg(F.count_if("chosen").alias("group_docs"), F.count("*").alias("app_docs"))
     candidates = attach(counts, sizes, ["app_id"], weight="app_docs")
     return _most_significant(candidates, "app_id", F.col("app_docs"), n)
 

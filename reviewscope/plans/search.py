@@ -48,3 +48,8 @@ def batch_index_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = read_table(spark, data_dir, "search_requests")
     return search.answer_requests(requests, index_texts(spark, data_dir))
+
+
+def search_miss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why lookups come back empty, which tells faulty requests from gaps in the index."""
+    return search.miss_reasons(read_table(spark, data_dir, "search_requests"), index_texts(spark, data_dir))

@@ -46,3 +46,16 @@ hits AS (
 SELECT request_id, coalesce(place, 0)::INT AS hit_rank, h.review_id, h.app_id, h.review_score, h.cluster_id
 FROM search_requests LEFT JOIN hits h USING (request_id)
 """
+
+SEARCH_MISS_REASONS = f"""
+SELECT *, CASE
+    WHEN max_hits < 1 THEN 'no_hits_wanted'
+    WHEN app_id NOTNULL AND NOT EXISTS (FROM indexed_reviews d WHERE d.app_id = r.app_id) THEN 'unknown_app'
+    WHEN review_score NOTNULL AND NOT EXISTS (FROM indexed_reviews d WHERE d.review_score = r.review_score)
+        THEN 'unknown_score'
+    WHEN term ISNULL OR term IN (SELECT unnest({terms_of("review_text")}) FROM indexed_reviews)
+        THEN 'no_document_meets_all'
+    WHEN {terms_of("term")} = [term] THEN 'unknown_term'
+    ELSE 'not_one_lower_case_word' END AS reason
+FROM search_requests r WHERE request_id IN (SELECT request_id FROM ({BATCH_INDEX_LOOKUPS}) WHERE hit_rank = 0)
+"""

@@ -6,12 +6,13 @@ background; the rise in its share, absolute times relative, is its ``significanc
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewscope.functions.selection import is_english
 from reviewscope.operators import estimates, terms
 from reviewscope.plans.inputs import index_texts, review_texts
 from reviewscope.session import scratch_path
-from reviewscope.sources.tables import write_table
+from reviewscope.sources.tables import read_table, write_table
 
 
 def cluster_top_terms(spark: SparkSession, data_dir: str, clusters: int = 2, n: int = 20) -> DataFrame:
@@ -32,7 +33,18 @@ def app_significant_terms(spark: SparkSession, data_dir: str, n: int = 10) -> Da
 
 def app_complaint_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The words that mark an app's negative English reviews against all of its English reviews."""
-    return terms.complaint_terms(review_texts(spark, data_dir).where(is_english()), n)
+    return terms.telling_terms(review_texts(spark, data_dir).where(is_english()), ~F.col("recommended"), n)
+
+
+def app_emerging_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The words that have come up in each app's English reviews since the dump, such as after a bad patch.
+
+    The crawls' deliveries, each counted once, are set against the dump and those deliveries together.
+    """
+    dump = review_texts(spark, data_dir).where(is_english()).select("app_id", "review")
+    crawls = read_table(spark, data_dir, "review_updates").where(is_english())
+    both = dump.unionByName(crawls.select("app_id", "review", "update_id").distinct(), allowMissingColumns=True)
+    return terms.telling_terms(both, F.isnotnull("update_id"), n)
 
 
 def term_avg_score(spark: SparkSession, data_dir: str) -> DataFrame:

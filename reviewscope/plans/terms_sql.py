@@ -31,6 +31,19 @@ def _significant_in_index(group: str, largest: int | str) -> str:
     {_ten_most_significant(group)}"""
 
 
+def _significant_in_app(source: str, chosen: str) -> str:
+    return f"""
+    WITH english AS (
+        SELECT *, count(*) OVER app AS app_rows, count(*) FILTER ({chosen}) OVER app AS chosen_rows
+        FROM {source} WHERE language = 'english' AND app_id NOTNULL WINDOW app AS (PARTITION BY app_id)),
+    shares AS (
+        SELECT app_id, term, count(*) FILTER ({chosen}) AS doc_count, count(*) AS background_count,
+            doc_count / nullif(chosen_rows, 0) AS f, background_count / app_rows AS b
+        FROM (SELECT *, unnest(list_distinct({terms_of("review")})) AS term FROM english)
+        GROUP BY app_id, term, app_rows, chosen_rows)
+    {_ten_most_significant("app_id")}"""
+
+
 CLUSTER_TOP_TERMS = f"""
 WITH {_HELD}, {_sizes("cluster_id", 2)}
 SELECT cluster_id, term, row_number() OVER (PARTITION BY cluster_id ORDER BY count(*) DESC, term)::INT AS term_rank,
@@ -48,17 +61,11 @@ APPROX_SIGNIFICANT_TERMS = f"""
 SELECT cluster_id, term_rank, term, significance FROM ({_significant_in_index("cluster_id", "ALL")})
 """
 
-APP_COMPLAINT_TERMS = f"""
-WITH english AS (
-    SELECT *, count(*) OVER app AS app_rows, count(*) FILTER (NOT recommended) OVER app AS negative_rows
-    FROM reviews WHERE language = 'english' AND app_id NOTNULL WINDOW app AS (PARTITION BY app_id)),
-shares AS (
-    SELECT app_id, term, count(*) FILTER (NOT recommended) AS doc_count, count(*) AS background_count,
-        doc_count / nullif(negative_rows, 0) AS f, background_count / app_rows AS b
-    FROM (SELECT *, unnest(list_distinct({terms_of("review")})) AS term FROM english)
-    GROUP BY app_id, term, app_rows, negative_rows)
-{_ten_most_significant("app_id")}
-"""
+APP_COMPLAINT_TERMS = _significant_in_app("reviews", "NOT recommended")
+
+APP_EMERGING_TERMS = _significant_in_app(
+    "(FROM reviews UNION ALL BY NAME SELECT DISTINCT * FROM review_updates)", "update_id NOTNULL"
+)
 
 TERM_AVG_SCORE = f"""
 WITH {_HELD}
