@@ -2,19 +2,20 @@
 
 import random
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewscope.llm.components import with_component
-from reviewscope.llm.similarity import similarity_classes
+from reviewscope.llm.similarity import shared_buckets, similarity_classes
 from reviewscope.llm.tables import beside, identity, store, unpack, without_repeats
-from reviewscope.operators.joins import attach
+from reviewscope.operators.joins import as_lookup, attach
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # One row carries this many shingles, which spreads the cost of updating every minimum over all of them.
-_SHINGLES_PER_ROW = 32
+_HASHES = [f"h{step}" for step in range(32)]
 # Ordering number i shifts i bits out of a 64-bit hash, and enough must remain to tell shingles apart.
 _MAX_ORDERINGS = 44
 
@@ -23,8 +24,8 @@ _MAX_ORDERINGS = 44
 class LineSimilarity:
     """Lines are alike if their sets of ``shingle`` consecutive characters have Jaccard similarity ``threshold``.
 
-    A pair of similarity s becomes a candidate with probability ``1 - (1 - s ** rows) ** bands``: by default
-    99.5% at 0.8, and 99.998% at 0.9.
+    A line shorter than a shingle is its own. A pair of similarity s becomes a candidate with probability
+    ``1 - (1 - s ** rows) ** bands``: by default 99.5% at 0.8, and 99.998% at 0.9.
     """
 
     shingle: int = 8
@@ -37,11 +38,6 @@ class LineSimilarity:
         if min(self.shingle, self.bands, self.rows) < 1 or self.bands * self.rows > _MAX_ORDERINGS:
             raise ValueError(f"shingle, bands and rows must be positive, and bands * rows at most {_MAX_ORDERINGS}")
 
-    def shingles(self, line: Column) -> Column:
-        """The distinct shingles of a line; a line shorter than one shingle is its own."""
-        pattern = f"(?s)(?=(.{{{self.shingle}}}|\\A.+))"
-        return F.array_distinct(F.regexp_extract_all(line, F.lit(pattern + "."), 1))
-
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """``docs`` with one line left in ``text`` of every class of alike lines, and with ``n_lines`` and ``n_removed``.
@@ -50,7 +46,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     ``doc_id`` (null last) and position. Lines of white space alone always stay. A null text stays null and has
     no lines; a text that loses every line becomes empty. Rows that agree in ``doc_id`` and ``text`` are one
     document and come out once. Other columns pass through, unless they are named like the two new ones.
-    Lines and documents are told apart by 64-bit hashes.
+    Shingles, lines and documents are told apart by 64-bit hashes.
     """
     docs = without_repeats(docs, "text")
     key = identity("doc_id", "text")
@@ -58,10 +54,14 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     lines = lines.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("position", "content"))
     lines = lines.where(has_word(F.col("content"))).withColumn("id", F.xxhash64("content"))
 
-    contents = lines.select("id", "content")
-    signatures = store(band_signatures(contents.dropDuplicates(["id"]), similarity), "line-signatures")
-    components = similarity_classes(signatures, contents, similarity.shingles, similarity.threshold)
-    removals = _later_lines(with_component(store(lines.drop("content"), "line-places"), components))
+    distinct = lines.select("id", "content").dropDuplicates(["id"])
+    members = shared_buckets(store(band_signatures(distinct, similarity), "line-signatures"))
+    wanted = as_lookup(members.select("id", F.lit(True).alias("wanted")).distinct())
+    places = lines.join(wanted, "id", "left").withColumn("content", F.when(F.col("wanted"), F.col("content")))
+    places = store(places.drop("wanted"), "line-places")
+    items = store(places.select("id", "content").dropna().dropDuplicates(["id"]), "candidates")
+    components = similarity_classes(members, items, partial(shingle_sets, similarity=similarity), similarity.threshold)
+    removals = _later_lines(with_component(places.drop("content"), components))
 
     cut = beside(docs, key, removals).withColumn("lines", F.split("row.text", "\n"))
     rest = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), position -> lines[position])")
@@ -81,23 +81,35 @@ def has_word(text: Column) -> Column:
 def band_signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``(id, buckets)`` for distinct ``lines (id, content)``: one hash for each band of the MinHash signature.
 
-    In UTF-32 every character has four bytes, so a shingle is cut out in constant time. It is hashed once, and
-    each ordering shifts and masks that hash. All of it compiles into one loop, and no shingle is shuffled.
+    A shingle is hashed once, and each ordering shifts and masks that hash. All of it compiles into one loop, and
+    no shingle is shuffled.
     """
-    width = 4 * similarity.shingle
-    wide = lines.select("id", F.encode("content", "UTF-32").alias("wide"))
-    wide = wide.withColumn("last", F.expr(f"greatest(length(wide) - {width - 1}, 1)"))
-    runs = wide.withColumn("start", F.explode(F.expr(f"sequence(1, last, {4 * _SHINGLES_PER_ROW})")))
-    names = [f"h{step}" for step in range(_SHINGLES_PER_ROW)]
-    starts = [f"if(start + {4 * step} < last, start + {4 * step}, last)" for step in range(_SHINGLES_PER_ROW)]
-    hashes = runs.selectExpr("id", *(f"xxhash64(substring(wide, {at}, {width})) {h}" for at, h in zip(starts, names)))
-
     draw = random.Random(similarity.seed)
     masks = [draw.getrandbits(64) - (1 << 63) for _ in range(similarity.bands * similarity.rows)]
-    orderings = [", ".join(f"shiftleft({h}, {shift}) ^ {mask}L" for h in names) for shift, mask in enumerate(masks)]
+    orderings = [", ".join(f"shiftleft({h}, {shift}) ^ {mask}L" for h in _HASHES) for shift, mask in enumerate(masks)]
     minima = [F.expr(f"min(least({values}))") for values in orderings]
     buckets = [F.xxhash64(*minima[band :: similarity.bands]) for band in range(similarity.bands)]
-    return hashes.groupBy("id").agg(F.array(*buckets).alias("buckets"))
+    return _shingle_hashes(lines, similarity.shingle).groupBy("id").agg(F.array(*buckets).alias("buckets"))
+
+
+def shingle_sets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """``lines`` with the distinct hashes of their shingles, ``elements``, in place of ``content``."""
+    keys = [name for name in lines.columns if name != "content"]
+    hashes = _shingle_hashes(lines.repartition(keys[0]), similarity.shingle).select(*keys, F.array(*_HASHES).alias("run"))
+    return hashes.groupBy(*keys).agg(F.array_distinct(F.flatten(F.collect_list("run"))).alias("elements"))
+
+
+def _shingle_hashes(lines: DataFrame, characters: int) -> DataFrame:
+    """The hashes of each line's shingles, a run of them per row. The last shingle fills up the last run.
+
+    In UTF-32 every character has four bytes, so a shingle is cut out in constant time.
+    """
+    width = 4 * characters
+    wide = lines.withColumn("content", F.encode("content", "UTF-32"))
+    wide = wide.withColumn("last", F.expr(f"greatest(length(content) - {width - 1}, 1)"))
+    runs = wide.withColumn("start", F.explode(F.expr(f"sequence(1, last, {4 * len(_HASHES)})")))
+    starts = [f"if(start + {4 * step} < last, start + {4 * step}, last)" for step in range(len(_HASHES))]
+    return runs.selectExpr("*", *(f"xxhash64(substring(content, {at}, {width})) {h}" for at, h in zip(starts, _HASHES)))
 
 
 def _later_lines(lines: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from reviewscope.llm.bag_minhash import shingle_bags, signatures
 from reviewscope.llm.batches import offsets_of, places_in_runs, scramble, text_function
 from reviewscope.llm.components import with_component
-from reviewscope.llm.similarity import similarity_classes
+from reviewscope.llm.similarity import shared_buckets, similarity_classes
 from reviewscope.llm.tables import beside, identity, store, unpack, without_repeats
-from reviewscope.operators.joins import attach
+from reviewscope.operators.joins import as_lookup, attach
 
 
 @dataclass(frozen=True)
@@ -65,10 +65,13 @@ def _classified(docs: DataFrame, similarity: BagSimilarity) -> DataFrame:
     texts = texts.withColumn("id", F.xxhash64("content"))
     buckets = text_function(similarity.buckets, "array<long>")
     signed = store(texts.select("doc_id", "key", "id", buckets("content").alias("buckets")), "text-signatures")
+    candidates = shared_buckets(signed.select("id", "buckets").dropDuplicates(["id"]))
+    items = texts.select("id", "content").join(as_lookup(candidates.select("id").distinct()), "id", "left_semi")
+    occurrences = text_function(similarity.occurrences, "array<long>").asNondeterministic()
     components = similarity_classes(
-        signed.select("id", "buckets").dropDuplicates(["id"]),
-        texts.select("id", "content"),
-        text_function(similarity.occurrences, "array<long>"),
+        candidates,
+        store(items.dropDuplicates(["id"]), "candidates"),
+        lambda rows: rows.withColumn("elements", occurrences("content")).drop("content"),
         similarity.threshold,
     )
     members = with_component(signed.drop("buckets"), components)

@@ -1,13 +1,15 @@
 """From hash buckets to verified classes of similar items, without listing the pairs of a bucket.
 
-The classes are those that verifying every pair in every bucket would give, at a cost close to linear:
+Every similar pair that shares a bucket ends up in one class, at a cost close to linear:
 
-1. Each item is verified against one hub per bucket. That settles groups of near copies of any size.
+1. Each item is compared with one hub per bucket. That settles groups of near copies of any size.
 2. Where a bucket still holds several classes, the strays outside its largest class meet the other members.
-3. Where the strays are many, as when unlike items share a long passage, the bucket is replaced by one bucket
+3. Where the strays are many, as when unlike items share a long passage, the bucket is first replaced by one bucket
    for each of its members' rarest elements. This prefix filter (Xiao et al., 2008) loses no similar pair.
 
-Only DataFrame operations are used, beyond whatever the caller's ``elements`` does.
+A comparison starts with the items' parity bitmaps (Sandes et al., 2020), which rule most unlike pairs out and never
+a similar one; only the rest are verified on their elements. All of it is DataFrame operations, beyond whatever the
+caller's ``elements`` does.
 """
 
 from collections.abc import Callable
@@ -17,91 +19,123 @@ from pyspark.sql import functions as F
 
 from reviewscope.llm.components import connected_components, with_component
 from reviewscope.llm.tables import store, store_observed
-from reviewscope.operators.joins import as_lookup, attach
+from reviewscope.operators.joins import attach
 
-Elements = Callable[[Column], Column]
+# Replaces the column ``content`` by ``elements``, an array of distinct 64-bit hashes. The other columns tell the
+# rows apart, and the first of them is evenly spread.
+Elements = Callable[[DataFrame], DataFrame]
 
 # A bucket with more strays than this goes through the prefix filter.
-_FEW_STRAYS = 16
+_FEW_STRAYS = 512
 # The members of a large bucket are dealt out to tasks in parts of this size.
 _MEMBERS_PER_PART = 256
+_BITMAP_WORDS = 16
 # Keeps rounding from tightening a bound.
 _SLACK = 1e-6
 
 
-def similarity_classes(signatures: DataFrame, contents: DataFrame, elements: Elements, threshold: float) -> DataFrame:
+def shared_buckets(signatures: DataFrame) -> DataFrame:
+    """``(id, bucket, count)`` for the buckets that hold several items of the stored ``signatures (id, buckets)``."""
+    return _shared(signatures.select("id", F.explode("buckets").alias("bucket")))
+
+
+def similarity_classes(members: DataFrame, items: DataFrame, elements: Elements, threshold: float) -> DataFrame:
     """``(id, component)`` as from ``connected_components``, for links of Jaccard similarity ``threshold`` or more.
 
-    ``signatures (id, buckets)`` has one row per item. ``contents (id, content)`` may repeat an item, and is read
-    once, for the items that share a bucket. ``elements`` turns a content into its array of distinct elements.
+    ``members`` come from ``shared_buckets``, and the stored ``items (id, content)`` have one row for each of their ids.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    members = signatures.select("id", F.explode("buckets").alias("bucket"))
+    linker = _Linker(items, elements, threshold)
+    components = connected_components(linker.links_to_hubs(members))
+    members = members.select("id", "bucket", F.lit(None).cast("int").alias("reach"))
+    entries, most_strays = _unsettled(members, components)
+    if most_strays > _FEW_STRAYS:
+        is_crowded = F.col("strays") > _FEW_STRAYS
+        finer = _shared(linker.rare_elements(entries.where(is_crowded).select("id").distinct()))
+        components = connected_components(linker.links_to_hubs(finer).union(components))
+        members = entries.where(~is_crowded).select(members.columns).union(finer.select(members.columns))
+        entries, most_strays = _unsettled(members, components)
+    return connected_components(linker.links_of_strays(entries).union(components)) if most_strays else components
+
+
+def _shared(members: DataFrame) -> DataFrame:
     shared = members.groupBy("bucket").count().where("count > 1")
-    members = store(attach(members, shared, ["bucket"], weight="count").drop("count"), "bucket-members")
-    wanted = as_lookup(members.select("id").distinct())
-    items = store(contents.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidates")
-
-    hubs = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("members"))
-    spokes = attach(members, hubs, ["bucket"], weight="members").where("id != hub")
-    tried = _similarities(spokes.selectExpr("hub AS a", "id AS b").distinct(), items, elements)
-    components = connected_components(tried.where(F.col("similarity") >= threshold))
-
-    entries = with_component(spokes.where("members > 2").select("bucket", "id"), components)
-    entries, most = store_observed(_unsettled(entries), "unsettled", F.max("strays").alias("strays"))
-    if not most["strays"]:
-        return components
-    pairs = _stray_pairs(entries.where(F.col("strays") <= _FEW_STRAYS), F.lit(True))
-    if most["strays"] > _FEW_STRAYS:
-        crowd = entries.where(F.col("strays") > _FEW_STRAYS).select("id", "component").distinct()
-        pairs = pairs.union(_pairs_by_rare_elements(items.join(crowd, "id"), elements, threshold))
-    found = _similarities(pairs.distinct().join(tried, ["a", "b"], "left_anti"), items, elements)
-    return connected_components(found.where(F.col("similarity") >= threshold).select("a", "b").union(components))
-
-
-def _similarities(pairs: DataFrame, items: DataFrame, elements: Elements) -> DataFrame:
-    """``pairs (a, b)`` with the exact Jaccard ``similarity`` of their elements."""
-    both = pairs.join(items.toDF("a", "content_a"), "a").join(items.toDF("b", "content_b"), "b")
-    sets = both.select("a", "b", elements(F.col("content_a")).alias("x"), elements(F.col("content_b")).alias("y"))
-    sizes = sets.selectExpr("a", "b", "size(array_intersect(x, y)) AS common", "size(x) + size(y) AS total")
-    return store(sizes.selectExpr("a", "b", "common / (total - common) AS similarity"), "verified-pairs")
-
-
-def _unsettled(entries: DataFrame) -> DataFrame:
-    """The entries of buckets with several classes, beside the ``largest`` class and the count of ``strays``."""
-    classes = entries.groupBy("bucket", "component").count()
-    buckets = classes.groupBy("bucket").agg(
+    return store(attach(members, shared, ["bucket"], weight="count"), "bucket-members")
+
+
+def _unsettled(members: DataFrame, components: DataFrame) -> tuple[DataFrame, int]:
+    """The members of buckets with several classes, beside the ``largest`` class; and the most ``strays`` of any."""
+    entries = with_component(members, components)
+    buckets = entries.groupBy("bucket", "component").count().groupBy("bucket")
+    buckets = buckets.agg(
         F.sum("count").alias("members"),
         (F.sum("count") - F.max("count")).alias("strays"),
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.max_by("component", "count").alias("largest"),
     )
-    return attach(entries, buckets.where("strays > 0"), ["bucket"], weight="members")
-
-
-def _stray_pairs(entries: DataFrame, possible: Column) -> DataFrame:
-    """The ``possible`` pairs of a ``stray`` and a ``member`` of another class in its bucket."""
-    parts = F.ceil(F.col("members") / _MEMBERS_PER_PART)
-    members = entries.withColumn("part", F.pmod(F.xxhash64("id"), parts)).alias("member")
-    strays = entries.where("component != largest").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    met = strays.alias("stray").join(members, ["bucket", "part"])
-    once = F.expr("member.component = member.largest OR stray.component < member.component")
-    return met.where(once & possible).selectExpr("least(stray.id, member.id) a", "greatest(stray.id, member.id) b")
-
-
-def _pairs_by_rare_elements(items: DataFrame, elements: Elements, threshold: float) -> DataFrame:
-    """Pairs from different classes whose rarest common element leaves room for enough further ones.
-
-    With an item's elements in order of rising frequency, ``reach`` counts those from a given one to the end:
-    the most that the item can share with another if that is their first common element.
-    """
-    held = store(items.select("id", "component", F.explode(elements(F.col("content"))).alias("element")), "elements")
-    held = held.select("id", "component", F.xxhash64("element").alias("bucket"))
-    held = attach(held, held.groupBy("bucket").count().where("count > 1"), ["bucket"], "count", "left")
-    item = Window.partitionBy("id")
-    reach = F.row_number().over(item.orderBy(F.desc_nulls_last("count"), "bucket"))
-    prefixes = held.withColumns({"size": F.count("*").over(item), "reach": reach})
-    prefixes = prefixes.where((F.col("count") > 1) & (F.col("reach") + _SLACK >= threshold * F.col("size")))
-    entries = store(_unsettled(store(prefixes.drop("count"), "prefixes")), "unsettled-prefixes")
-    needed = threshold / (1 + threshold) * (F.col("stray.size") + F.col("member.size"))
-    return _stray_pairs(entries, F.least("stray.reach", "member.reach") + _SLACK >= needed)
+    entries = attach(entries, buckets.where("strays > 0"), ["bucket"], weight="members")
+    entries, most = store_observed(entries, "unsettled", F.max("strays").alias("strays"))
+    return entries, most["strays"] or 0
+
+
+class _Linker:
+    """Finds verified links among ``items``."""
+
+    def __init__(self, items: DataFrame, elements: Elements, threshold: float):
+        self._items, self._elements, self._threshold = items, elements, threshold
+        held = elements(items).select("id", F.explode("elements").alias("element"))
+        flips = held.selectExpr("id", "shiftleft(1L, int(element & 63)) bit", f"shiftright(element, 6) & {_BITMAP_WORDS - 1} word")
+        words = [F.expr(f"bit_xor(if(word = {i}, bit, 0))") for i in range(_BITMAP_WORDS)]
+        self._bitmaps = store(flips.groupBy("id").agg(F.count("*").alias("size"), F.array(*words).alias("bits")), "bitmaps")
+
+    def links_to_hubs(self, members: DataFrame) -> DataFrame:
+        """The links of each bucket's members to its hub: the one that meets the most items, and so lies most central."""
+        popularity = members.groupBy("id").agg(F.sum("count").alias("popularity"))
+        hub = F.max(F.struct("popularity", "id"))["id"].alias("hub")
+        hubs = members.join(popularity, "id").groupBy("bucket").agg(hub, F.count("*").alias("members"))
+        pairs = attach(members, hubs, ["bucket"], weight="members").where("id != hub").selectExpr("hub a", "id b").distinct()
+        for side in ("a", "b"):
+            pairs = pairs.join(self._bitmaps.select(F.col("id").alias(side), F.struct("size", "bits").alias(f"of_{side}")), side)
+        return self._verified(pairs.where(self._may_be_alike("of_a", "of_b")))
+
+    def links_of_strays(self, entries: DataFrame) -> DataFrame:
+        """The links between a stray and a member of another class in its bucket."""
+        entries, parts = entries.join(self._bitmaps, "id"), F.ceil(F.col("members") / _MEMBERS_PER_PART)
+        members = entries.withColumn("part", F.pmod(F.xxhash64("id"), parts)).alias("member")
+        strays = entries.where("component != largest").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        once = F.expr("member.component = member.largest OR stray.component < member.component")
+        reach = F.least("stray.reach", "member.reach", "stray.size", "member.size")
+        needed = self._threshold / (1 + self._threshold) * (F.col("stray.size") + F.col("member.size"))
+        met = strays.alias("stray").join(members, ["bucket", "part"])
+        met = met.where(once & (reach + _SLACK >= needed) & self._may_be_alike("stray", "member"))
+        return self._verified(met.selectExpr("least(stray.id, member.id) a", "greatest(stray.id, member.id) b").distinct())
+
+    def rare_elements(self, ids: DataFrame) -> DataFrame:
+        """``(id, bucket, reach)`` for enough of these items' rarest elements that two similar ones share one.
+
+        With an item's elements in order of rising frequency, ``reach`` counts those from a given one to the end:
+        the most that the item can share with another if that is their first common element.
+        """
+        held = self._elements(self._items.join(ids, "id")).select("id", F.explode("elements").alias("bucket"))
+        held = store(held, "elements")
+        held = attach(held, held.groupBy("bucket").count().where("count > 1"), ["bucket"], "count", "left")
+        item = Window.partitionBy("id")
+        reach = F.row_number().over(item.orderBy(F.desc_nulls_last("count"), "bucket"))
+        ranked = held.withColumns({"size": F.count("*").over(item), "reach": reach})
+        is_rare = (F.col("count") > 1) & (F.col("reach") + _SLACK >= self._threshold * F.col("size"))
+        return store(ranked.where(is_rare).select("id", "bucket", "reach"), "prefixes")
+
+    def _may_be_alike(self, a: str, b: str) -> Column:
+        """Every element flips one bit, so two bitmaps differ in no more bits than their sets in elements."""
+        differing = " + ".join(f"bit_count({a}.bits[{i}] ^ {b}.bits[{i}])" for i in range(_BITMAP_WORDS))
+        allowed = (1 - self._threshold) / (1 + self._threshold) * F.expr(f"{a}.size + {b}.size")
+        return F.expr(f"greatest({differing}, abs({a}.size - {b}.size))") <= allowed + _SLACK
+
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        """Those of the distinct ``pairs (a, b)`` whose exact Jaccard similarity reaches the threshold."""
+        sides = pairs.select(F.xxhash64("a", "b").alias("pair"), "a", "b", F.explode(F.array("a", "b")).alias("id"))
+        sets = self._elements(sides.join(self._items, "id").select(*sides.columns, "content"))
+        both = sets.groupBy("pair", "a", "b").agg(F.collect_list("elements").alias("sets"))
+        sizes = both.selectExpr("a", "b", "size(array_intersect(sets[0], sets[1])) common", "size(sets[0]) + size(sets[1]) total")
+        scored = store(sizes.selectExpr("a", "b", "common / (total - common) AS similarity"), "verified-pairs")
+        return scored.where(F.col("similarity") >= self._threshold).select("a", "b")
