@@ -129,12 +129,15 @@ class OnlineLearner:
     Each bit is predicted from the counts without itself, so that a context seen once earns no false trust.
     """
 
-    STATE_SIZES = (_GATES * _INPUTS * _INPUTS, _GATES * _INPUTS, _MAP_CELLS, _MAP_CELLS)
+    STATE_SIZES = (_GATES, _GATES * _INPUTS, _MAP_CELLS, _MAP_CELLS)
+    _FIRST_WEIGHTS = (0.05, 0.1, 0.15, 0.25, 0.45, 0.0)
     _MAX_STEP = 0.25
+    # The predictors often agree, and an undamped step would stray far along the directions in which they cancel.
+    _DAMPING = 0.05
 
     def __init__(self, predictors: Predictors, counts: np.ndarray):
         self.predictors, self.counts = predictors, counts
-        self.weights = np.tile([*[1 / (_INPUTS - 1)] * (_INPUTS - 1), 0.0], (_GATES, 1))
+        self.weights = np.tile(self._FIRST_WEIGHTS, (_GATES, 1))
         self.curvature = np.tile(10 * np.eye(_INPUTS), (_GATES, 1, 1))
         self.shifts, self.shift_curvature = np.zeros(_MAP_CELLS), np.full(_MAP_CELLS, 4.0)
 
@@ -151,20 +154,20 @@ class OnlineLearner:
 
     def state(self) -> np.ndarray:
         """What was learnt, as a vector whose sum over several learners weighs each by its evidence."""
-        pulls = self.curvature @ self.weights[:, :, None]
-        parts = self.curvature, pulls, self.shift_curvature, self.shift_curvature * self.shifts
+        evidence = self.curvature[:, -1, -1:]
+        parts = evidence, evidence * self.weights, self.shift_curvature, self.shift_curvature * self.shifts
         return np.concatenate([part.ravel() for part in parts])
 
     def merged(self, states: np.ndarray) -> ContextMixer:
         """The model for a sum of ``state`` vectors, with this learner's own as the prior."""
-        curvature, pulls, shift_curvature, shift_pulls = np.split(states + self.state(), np.cumsum(self.STATE_SIZES[:-1]))
-        weights = np.linalg.solve(curvature.reshape(_GATES, _INPUTS, _INPUTS), pulls.reshape(_GATES, _INPUTS, 1))
+        cuts = np.cumsum(self.STATE_SIZES[:-1])
+        evidence, pulls, shift_curvature, shift_pulls = np.split(states + self.state(), cuts)
         zeros, ones = self.counts.T
         return ContextMixer(
             slot_bits=self.predictors.slot_bits,
             log_odds=_log_odds(zeros, ones),
             confidence=_confidence(zeros + ones),
-            weights=weights[:, :, 0],
+            weights=pulls.reshape(_GATES, _INPUTS) / evidence[:, None],
             shifts=(shift_pulls / shift_curvature).astype(np.float32),
         )
 
@@ -177,7 +180,7 @@ class OnlineLearner:
                 own = inputs[:, start:end]
                 gradient[gate, :, 0] = own @ slope[start:end]
                 self.curvature[gate] += (own * bend[start:end]) @ own.T
-        steps = np.linalg.solve(self.curvature, gradient)[:, :, 0]
+        steps = np.linalg.solve(self.curvature * (1 + self._DAMPING * np.eye(_INPUTS)), gradient)[:, :, 0]
         self.weights += steps / np.maximum(np.abs(steps).max(axis=1, keepdims=True) / self._MAX_STEP, 1)
 
     def _update_map(self, cells: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> None:
