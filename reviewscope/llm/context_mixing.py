@@ -58,7 +58,7 @@ class Predictors:
         return offsets_of(np.array([(1 << bits) + 256 for bits in self.slot_bits]))
 
     def bits(self, units: pa.Array, first_step: int = _STEP_BYTES) -> Iterator[Bits]:
-        """All predicted bits of ``units``, in steps that double from ``first_step`` bytes to a size that fits a cache."""
+        """All predicted bits of ``units``, in steps that double from ``first_step`` bytes up to a fixed size."""
         step, place = first_step, np.arange(8)
         for first, last in chunk_bounds(units, 32 * _STEP_BYTES, row_bytes=0):
             unit, byte, opens_word, bases = self._bytes(units[first:last])
@@ -88,7 +88,9 @@ class Predictors:
             contexts.append(contexts[-1] << np.uint64(8) | wide[at - order])
         running = np.cumsum(np.insert(scramble(wide + (places << 8).astype(np.uint64)), 0, 0))
         contexts.append(running[at] - running[offsets[unit]])
-        hashed = np.stack([scramble(context) >> np.uint64(64 - bits) for context, bits in zip(contexts, self.slot_bits)])
+        hashed = np.stack(
+            [scramble(context) >> np.uint64(64 - bits) for context, bits in zip(contexts, self.slot_bits)]
+        )
         bases = hashed.astype(np.int64) + self.starts[:-1, None]
         return unit, data[at].astype(np.int64), data[offsets[unit] + LEAD - 1] == SPACE, bases
 
@@ -102,7 +104,7 @@ class Predictors:
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """A trained model: per slot its ``log_odds`` and ``confidence``, per gate the ``weights``, and the map's ``shifts``."""
+    """A trained model: ``log_odds`` and ``confidence`` by slot, ``weights`` by gate, and the map's ``shifts``."""
 
     slot_bits: tuple[int, ...]
     log_odds: np.ndarray

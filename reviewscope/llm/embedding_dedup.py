@@ -36,7 +36,9 @@ def embedding_duplicates(
     point = F.when(F.isnotnull("label") & _has_direction(F.col("embedding")), F.xxhash64(scope, "embedding"))
     rows = vectors.select("vec_id", point.alias("id"), scope.alias("scope"), F.col("embedding").alias("vector"))
     points = rows.where("id IS NOT NULL").groupBy("id", "scope")
-    points = points.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("lowest"))
+    points = points.agg(
+        F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("lowest")
+    )
     points = store(points, "points")
 
     def compare(tile: pa.Table) -> pa.Table:

@@ -67,7 +67,9 @@ def _rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
 def _detections(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per match, and one without a rule per document. Repeated rows count as ``copies`` of one document."""
     table = _rule_table(docs.sparkSession, rules)
-    lowered = F.translate(F.concat_ws(" ", F.lit(""), "text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(
+        F.concat_ws(" ", F.lit(""), "text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase
+    )
     texts = docs.select(
         identity("doc_id", "text").alias("key"), "doc_id", F.regexp_replace(lowered, _SEPARATORS, " ").alias("spaced")
     )
@@ -79,7 +81,9 @@ def _detections(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     # Every word follows one space, so the spaces in the matches and in the gaps between them give all positions.
     pattern = F.concat(F.lit(" (?:"), "pattern", F.lit(")(?= )"))
-    parts = F.arrays_zip(F.split("spaced", pattern).alias("gap"), F.regexp_extract_all("spaced", pattern, 0).alias("hit"))
+    parts = F.arrays_zip(
+        F.split("spaced", pattern).alias("gap"), F.regexp_extract_all("spaced", pattern, 0).alias("hit")
+    )
     hits = gated.select("key", "doc_id", "n_words", "rule", F.posexplode_outer(parts).alias("turn", "part"))
     hits = hits.where("rule IS NULL OR part.hit IS NOT NULL")
     hits = hits.withColumns({"gap": _spaces(F.col("part.gap")), "width": _spaces(F.col("part.hit"))}).drop("part")

@@ -95,7 +95,9 @@ def band_signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def shingle_sets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``lines`` with the distinct hashes of their shingles, ``elements``, in place of ``content``."""
     keys = [name for name in lines.columns if name != "content"]
-    hashes = _shingle_hashes(lines.repartition(keys[0]), similarity.shingle).select(*keys, F.array(*_HASHES).alias("run"))
+    hashes = _shingle_hashes(lines.repartition(keys[0]), similarity.shingle).select(
+        *keys, F.array(*_HASHES).alias("run")
+    )
     return hashes.groupBy(*keys).agg(F.array_distinct(F.flatten(F.collect_list("run"))).alias("elements"))
 
 

@@ -79,7 +79,7 @@ def fit_language_model(
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``(doc_id, n_tokens, n_known, train_tokens, base_score, score, n_bytes, bits_per_byte)`` for each row of ``docs``.
+    """``(doc_id, n_tokens, n_known, train_tokens, base_score, score, n_bytes, bits_per_byte)`` for each row.
 
     ``score`` is the mixer's log10 probability of the whole text, and ``base_score`` that of the add-one unigram
     model. The end counts as a token, so a null or wordless text has one token and one byte. ``n_known`` counts
@@ -120,9 +120,10 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 class Units:
-    """The units of some texts: token ``i`` of text ``owner[i]`` is ``distinct[tokens[i]]``, after ``distinct[joints[i]]``.
+    """The ``distinct`` units of some texts, of which the first ``token_kinds`` are tokens.
 
-    The first ``token_kinds`` distinct units are tokens. The end of a text is the token without letters.
+    Token ``i`` stands in text ``owner[i]`` and has the units ``joints[i]`` and ``tokens[i]``. The end of a text is
+    the token without letters.
     """
 
     def __init__(self, texts: pa.Array):
@@ -205,7 +206,9 @@ def _train_mixer(units: DataFrame, unit_bytes: int, predictors: Predictors) -> C
     return OnlineLearner(predictors, counts).merged(states)
 
 
-def _sum_over_partitions(rows: DataFrame, vector: Callable[[Batches], np.ndarray], size: int, dtype: type) -> np.ndarray:
+def _sum_over_partitions(
+    rows: DataFrame, vector: Callable[[Batches], np.ndarray], size: int, dtype: type
+) -> np.ndarray:
     """The sum of one ``vector`` per partition. It is added up page by page on the executors, and fetched once."""
 
     def paged(pages: dict[int, np.ndarray]) -> Batches:
@@ -224,7 +227,9 @@ def _sum_over_partitions(rows: DataFrame, vector: Callable[[Batches], np.ndarray
         return paged(pages)
 
     schema, total = "start long, values binary", np.zeros(size, dtype)
-    for start, values in rows.mapInArrow(cut, schema).repartition("start").mapInArrow(add, schema).toLocalIterator(True):
+    for start, values in rows.mapInArrow(
+        cut, schema
+    ).repartition("start").mapInArrow(add, schema).toLocalIterator(True):
         total[start : start + _PAGE_VALUES] = np.frombuffer(values, dtype)
     return total
 

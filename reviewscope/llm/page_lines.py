@@ -7,10 +7,14 @@ from typing import NamedTuple
 
 # Element names and roles of the HTML and ARIA standards, by what they mean for the text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN = frozenset("button canvas dialog iframe noscript object script select style svg template textarea title".split())
+_HIDDEN = frozenset(
+    "button canvas dialog iframe noscript object script select style svg template textarea title".split()
+)
 _FRAMING = frozenset("aside footer form menu nav".split())
 _PROSE = frozenset("article blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
-_CONTAINERS = frozenset("address body center details div dl fieldset figure header hr main ol section table tr ul".split())
+_CONTAINERS = frozenset(
+    "address body center details div dl fieldset figure header hr main ol section table tr ul".split()
+)
 _BLOCKS = _FRAMING | _PROSE | _CONTAINERS | {"summary"}
 _FRAMING_ROLES = frozenset("alert banner complementary contentinfo dialog menu menubar navigation search".split())
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
@@ -114,4 +118,6 @@ def _enter(outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scope
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()
         framing = framing or bool(_FRAMING_NAME.search(names))
     block = tag if tag in _BLOCKS else outer.block
-    return _Scope(tag, block, zone, hidden, framing and not is_main, outer.link or (tag == "a" and "href" in attributes))
+    return _Scope(
+        tag, block, zone, hidden, framing and not is_main, outer.link or (tag == "a" and "href" in attributes)
+    )

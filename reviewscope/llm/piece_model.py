@@ -53,7 +53,9 @@ class PieceModel:
         )
         marks_word_starts = normaliser.get(5, True) and not trainer.get(24, False)
         if model.algorithm not in (UNIGRAM, BPE) or not marks_word_starts or UNKNOWN not in model.kinds:
-            raise ValueError("Only unigram and BPE models with an unknown piece and a leading space marker are supported")
+            raise ValueError(
+                "Only unigram and BPE models with an unknown piece and a leading space marker are supported"
+            )
         if set(model.kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE}:
             raise ValueError("Models with user-defined or unused pieces are not supported")
         return model

@@ -23,7 +23,7 @@ _DECODED_IDS = 1 << 20
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, threads: int = 2, verify: bool = True) -> DataFrame:
-    """Add ``ids``, the pieces of each whole ``text`` without begin or end marks, their number ``n_tokens``, and ``parity``.
+    """Add ``ids``, the pieces of each whole ``text`` without begin or end marks, ``n_tokens`` and ``parity``.
 
     ``parity`` says whether the ``sentencepiece`` library gives the same ids for every word of the text; without
     ``verify`` it is null. Each task encodes its batches on ``threads`` threads, which should match
@@ -100,7 +100,9 @@ class Encoder:
         strings = words.to_pylist()
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
         expected = ids if self._original is None or not strings else self._original.encode(strings, num_threads=1)
-        differs = np.zeros(len(ids), np.int8) if ids == expected else np.array([a != b for a, b in zip(ids, expected)], np.int8)
+        differs = np.zeros(len(ids), np.int8) if ids == expected else np.array(
+            [a != b for a, b in zip(ids, expected)], np.int8
+        )
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
         lists = pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]))
         return pa.record_batch({"word": words, "ids": lists, "differs": differs})

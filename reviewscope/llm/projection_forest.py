@@ -53,7 +53,9 @@ def grow_forest(points: DataFrame, threshold: float, forest: Forest) -> DataFram
     for depth in range(0, forest.max_depth + _LEVELS_PER_PASS, _LEVELS_PER_PASS):
         sizes = members.groupBy("node").agg(F.count("*").alias("size"))
         is_large = (F.col("size") > forest.leaf_size) & F.lit(depth < forest.max_depth)
-        members, seen = store_observed(attach(members, sizes, ["node"], "size"), "nodes", F.count_if(is_large).alias("n"))
+        members, seen = store_observed(
+            attach(members, sizes, ["node"], "size"), "nodes", F.count_if(is_large).alias("n")
+        )
         leaves.append(members.where(~is_large))
         if not seen["n"]:
             break
@@ -85,7 +87,9 @@ def _children(members: DataFrame, margin: float, leaf_size: int) -> DataFrame:
         above = F.col("heights")[level] - F.col("cuts")[level]
         # Spill and uneven cuts make children larger than half of their parent.
         is_small = F.col("size") * 0.6**level <= leaf_size
-        sides = F.when(is_small | (above < -margin), F.lit([0])).when(above > margin, F.lit([1])).otherwise(F.lit([0, 1]))
+        sides = F.when(
+            is_small | (above < -margin), F.lit([0])
+        ).when(above > margin, F.lit([1])).otherwise(F.lit([0, 1]))
         members = members.withColumn("side", F.explode(sides)).withColumn("node", F.xxhash64("node", "side"))
     return members.select("id", "node")
 
@@ -97,7 +101,9 @@ def _heights(vectors: pa.Array, nodes: pa.Array) -> pa.Array:
     for length in np.unique(lengths):
         same = np.flatnonzero(lengths == length)
         for rows in np.split(same, range(_ROWS_PER_STEP, len(same), _ROWS_PER_STEP)):
-            units, noise = unit_rows(vectors.take(rows)), scramble(seeds[rows, None] + np.arange(length, dtype=np.uint64))
+            units, noise = unit_rows(vectors.take(rows)), scramble(
+                seeds[rows, None] + np.arange(length, dtype=np.uint64)
+            )
             for level in range(_LEVELS_PER_PASS):
                 heights[rows, level] = np.where(noise & np.uint64(1 << level), units, -units).sum(axis=1)
     return pa.ListArray.from_arrays(_LEVELS_PER_PASS * np.arange(len(vectors) + 1), heights.ravel())

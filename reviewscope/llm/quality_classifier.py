@@ -143,7 +143,9 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
     features, owner = line_features(texts)
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(owner, minlength=len(texts)) * len(FEATURES)), features.ravel())
+    return pa.ListArray.from_arrays(
+        offsets_of(np.bincount(owner, minlength=len(texts)) * len(FEATURES)), features.ravel()
+    )
 
 
 def _with_neighbours(features: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -93,7 +93,9 @@ def quality_report(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def filter_by_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows that ``quality_report`` keeps, with all their columns. Texts are read twice, and never stored."""
     measured = _measured(docs, F.struct("*"))
-    return unpack(_judged(measured, learn_limits(store(measured.drop("row"), "text-counts"), rules), rules).where("kept"))
+    return unpack(
+        _judged(measured, learn_limits(store(measured.drop("row"), "text-counts"), rules), rules).where("kept")
+    )
 
 
 def learn_limits(measured: DataFrame, rules: Rules) -> DataFrame:
@@ -108,7 +110,9 @@ def learn_limits(measured: DataFrame, rules: Rules) -> DataFrame:
     levels = {"of_group": ["signal", *_GROUP], "of_language": ["signal", "lang"], "of_corpus": ["signal"]}
     for level, keys in levels.items():
         found = quantile_sketch.quantiles(quantile_sketch.merge(sketches, keys), keys, _QUARTILES)
-        found = found.where(F.col("count") >= rules.min_group).select(*keys, "count", F.struct(*_QUARTILES).alias(level))
+        found = found.where(F.col("count") >= rules.min_group).select(
+            *keys, "count", F.struct(*_QUARTILES).alias(level)
+        )
         rows = attach(rows, found, keys, "count", "left").drop("count")
 
     quartiles = F.coalesce(*levels)

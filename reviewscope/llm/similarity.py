@@ -84,18 +84,26 @@ class _Linker:
     def __init__(self, items: DataFrame, elements: Elements, threshold: float):
         self._items, self._elements, self._threshold = items, elements, threshold
         held = elements(items).select("id", F.explode("elements").alias("element"))
-        flips = held.selectExpr("id", "shiftleft(1L, int(element & 63)) bit", f"shiftright(element, 6) & {_BITMAP_WORDS - 1} word")
+        flips = held.selectExpr(
+            "id", "shiftleft(1L, int(element & 63)) bit", f"shiftright(element, 6) & {_BITMAP_WORDS - 1} word"
+        )
         words = [F.expr(f"bit_xor(if(word = {i}, bit, 0))") for i in range(_BITMAP_WORDS)]
-        self._bitmaps = store(flips.groupBy("id").agg(F.count("*").alias("size"), F.array(*words).alias("bits")), "bitmaps")
+        self._bitmaps = store(
+            flips.groupBy("id").agg(F.count("*").alias("size"), F.array(*words).alias("bits")), "bitmaps"
+        )
 
     def links_to_hubs(self, members: DataFrame) -> DataFrame:
-        """The links of each bucket's members to its hub: the one that meets the most items, and so lies most central."""
+        """The links of each bucket's members to its hub: the most central, which meets the most items."""
         popularity = members.groupBy("id").agg(F.sum("count").alias("popularity"))
         hub = F.max(F.struct("popularity", "id"))["id"].alias("hub")
         hubs = members.join(popularity, "id").groupBy("bucket").agg(hub, F.count("*").alias("members"))
-        pairs = attach(members, hubs, ["bucket"], weight="members").where("id != hub").selectExpr("hub a", "id b").distinct()
+        pairs = attach(
+            members, hubs, ["bucket"], weight="members"
+        ).where("id != hub").selectExpr("hub a", "id b").distinct()
         for side in ("a", "b"):
-            pairs = pairs.join(self._bitmaps.select(F.col("id").alias(side), F.struct("size", "bits").alias(f"of_{side}")), side)
+            pairs = pairs.join(
+                self._bitmaps.select(F.col("id").alias(side), F.struct("size", "bits").alias(f"of_{side}")), side
+            )
         return self._verified(pairs.where(self._may_be_alike("of_a", "of_b")))
 
     def links_of_strays(self, entries: DataFrame) -> DataFrame:
@@ -108,7 +116,9 @@ class _Linker:
         needed = self._threshold / (1 + self._threshold) * (F.col("stray.size") + F.col("member.size"))
         met = strays.alias("stray").join(members, ["bucket", "part"])
         met = met.where(once & (reach + _SLACK >= needed) & self._may_be_alike("stray", "member"))
-        return self._verified(met.selectExpr("least(stray.id, member.id) a", "greatest(stray.id, member.id) b").distinct())
+        return self._verified(
+            met.selectExpr("least(stray.id, member.id) a", "greatest(stray.id, member.id) b").distinct()
+        )
 
     def rare_elements(self, ids: DataFrame) -> DataFrame:
         """``(id, bucket, reach)`` for enough of these items' rarest elements that two similar ones share one.
@@ -136,6 +146,8 @@ class _Linker:
         sides = pairs.select(F.xxhash64("a", "b").alias("pair"), "a", "b", F.explode(F.array("a", "b")).alias("id"))
         sets = self._elements(sides.join(self._items, "id").select(*sides.columns, "content"))
         both = sets.groupBy("pair", "a", "b").agg(F.collect_list("elements").alias("sets"))
-        sizes = both.selectExpr("a", "b", "size(array_intersect(sets[0], sets[1])) common", "size(sets[0]) + size(sets[1]) total")
+        sizes = both.selectExpr(
+            "a", "b", "size(array_intersect(sets[0], sets[1])) common", "size(sets[0]) + size(sets[1]) total"
+        )
         scored = store(sizes.selectExpr("a", "b", "common / (total - common) AS similarity"), "verified-pairs")
         return scored.where(F.col("similarity") >= self._threshold).select("a", "b")

@@ -125,7 +125,9 @@ def _schedule(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """
     blocks = F.expr(f"(quota + {recipe.block_words - 1}) div {recipe.block_words}")
     owners = running_total(sources.where("quota > 0"), [], [F.asc_nulls_last("source")], blocks)
-    owners = owners.select("source", F.col("weight_before").alias("low"), (F.col("weight_before") + blocks).alias("high"))
+    owners = owners.select(
+        "source", F.col("weight_before").alias("low"), (F.col("weight_before") + blocks).alias("high")
+    )
     owners, seen = store_observed(owners, "source-cells", F.max("high").alias("cells"))
     ranges = F.expr(f"sequence(low div {_CELLS_PER_RANGE}, (high - 1) div {_CELLS_PER_RANGE})")
 
