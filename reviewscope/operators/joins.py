@@ -16,6 +16,7 @@ DEFAULT_BROADCAST_LIMIT = 256 << 20
 
 # A group is heavy if it holds more than one part in this many of all rows, so fewer than this many are.
 HEAVY_GROUPS = 50_000
+_MIN_PART_ROWS = 10
 
 _ELEMENT_BYTES = {FloatType(): 4, DoubleType(): 8}
 
@@ -33,16 +34,27 @@ def attach(
     """Put the columns of ``groups`` beside the ``rows`` of each group: an ``inner`` or ``left`` join.
 
     ``weight`` names the column of ``groups`` that counts a group's ``rows``. While ``groups`` fits the
-    broadcast limit, ``rows`` are not shuffled at all. Beyond it only the heavy groups are broadcast, and
-    the rows that are left to shuffle have no hot key.
+    broadcast limit, ``rows`` are not shuffled at all. Beyond it they are read once and shuffled, and a heavy
+    group is dealt out in parts.
     """
     groups, measured = checkpoint_observed(groups, total_bytes(groups.schema), F.sum(weight).alias("weight"))
     if measured["bytes"] <= broadcast_limit(rows.sparkSession):
         return join_on(rows, F.broadcast(groups), keys, how)
-    is_heavy = F.col(weight) > max(measured["weight"] / HEAVY_GROUPS, 1)
-    heavy = F.broadcast(groups.where(is_heavy))
-    light_rows = join_on(rows, heavy.select(*keys), keys, "left_anti")
-    return join_on(rows, heavy, keys).unionByName(join_on(light_rows, groups.where(~is_heavy), keys, how))
+    # Only a hash and a number are sent for each heavy group, which bounds the bytes whatever the keys are.
+    key_hash = F.xxhash64(*(F.col(key).cast(groups.schema[key].dataType) for key in keys))
+    parts = F.ceil(F.col(weight) / max(measured["weight"] / HEAVY_GROUPS, _MIN_PART_ROWS))
+    heavy = groups.where(parts > 1).groupBy(key_hash.alias("_hash")).agg(F.max(parts).alias("_parts"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hash", key_hash).join(F.broadcast(heavy), "_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_parts")
+
+    # Unlike a random salt, this one is the same when a lost task runs again.
+    telling = [name for name, kind in rows.dtypes if name not in keys and kind in ("bigint", "string")][:1]
+    own_parts = F.coalesce("_parts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *telling), own_parts))
+    copied = salted(groups, F.explode(F.sequence(F.lit(0), own_parts - 1)))
+    return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:

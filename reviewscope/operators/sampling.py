@@ -4,30 +4,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewscope.operators.joins import attach
-from reviewscope.session import checkpoint_observed
+from reviewscope.operators.ranking import running_total
 
-_BLOCK_BITS = 12
+_QUANTILE_ACCURACY = 10_000
 _BUCKET_BITS = 12
 
 
 def first_rows(rows: DataFrame, position: str, n: int) -> DataFrame:
-    """The ``n`` rows with the smallest ``position``, a bigint, numbered from 1 in the column ``place``.
-
-    Counting rows per block of positions reads one column only. It tells where each block starts, so that
-    the blocks can be numbered independently, and where the last needed one ends, so that Parquet skips the rest.
-    """
-    blocked, order = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS)), F.asc_nulls_last("_block")
-    sizes = blocked.groupBy("_block").agg(F.count("*").alias("_size"), F.max(position).alias("_end"))
-    # The window sees one count per block. Every block holds a row, so the first n are sure to suffice.
-    before = F.sum("_size").over(Window.orderBy(order)) - F.col("_size")
-    blocks = sizes.orderBy(order).limit(n).withColumn("_before", before).where(F.col("_before") < n)
-    blocks, last = checkpoint_observed(blocks, F.max("_end").alias("end"))
-    early = blocked.where((F.col(position) <= last["end"]) | F.isnull(position))
-    needed = attach(early, blocks, ["_block"], weight="_size")
-    # Raw dumps can repeat a position; the hash orders such rows the same way in every run.
-    in_block = Window.partitionBy("_block").orderBy(position, F.xxhash64(*rows.columns))
-    place = F.col("_before") + F.row_number().over(in_block)
-    return needed.select(*rows.columns, place.alias("place")).where(F.col("place") <= n)
+    """The ``n`` rows with the smallest ``position``, a bigint with nulls last, numbered from 1 as ``place``."""
+    if n < 0:
+        raise ValueError(f"A limit cannot be negative: {n}")
+    # Raw dumps can repeat a position or a whole row. The hash orders such rows the same way in every run, and
+    # their origin lets even equal ones spread over several tasks.
+    early = early_rows(rows, position, n).withColumns(
+        {"_tie": F.xxhash64(*rows.columns), "_origin": F.spark_partition_id()}
+    )
+    counted = running_total(early, [], [F.asc_nulls_last(position), "_tie", "_origin"], F.lit(1))
+    return counted.select(*rows.columns, (F.col("weight_before") + 1).alias("place")).where(F.col("place") <= n)
+
+
+def early_rows(rows: DataFrame, position: str, n: int) -> DataFrame:
+    """The ``n`` rows with the smallest ``position`` and a few more, by a cut-off that lets Parquet skip the rest."""
+    count = rows.agg(F.count(position)).first()[0]
+    if count <= n:
+        return rows
+    share = min(n / count + 2 / _QUANTILE_ACCURACY, 1.0)
+    cut_off = rows.agg(F.percentile_approx(position, share, _QUANTILE_ACCURACY)).first()[0]
+    # Quantiles are taken in doubles, which round very large positions.
+    return rows.where(F.col(position) <= min(cut_off + (abs(cut_off) >> 52), 2**63 - 1))
 
 
 def sample_per_app(reviews: DataFrame, one_in: int = 10, seed: int = 1) -> DataFrame:

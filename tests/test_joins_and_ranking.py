@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewscope.operators.joins import BROADCAST_LIMIT_SETTING, as_lookup, attach, left_join_repeats
 from reviewscope.operators.ranking import running_total, top_rows
-from reviewscope.operators.sampling import first_rows, sample_per_app
+from reviewscope.operators.sampling import early_rows, first_rows, sample_per_app
 from tests.comparing import assert_rows, plan_of
 
 
@@ -53,6 +53,7 @@ def test_large_groups_are_attached_without_gathering_the_hot_key(skewed):
     expected = F.when(F.expr("app_id IS DISTINCT FROM 5"), F.count("*").over(Window.partitionBy("app_id")))
     assert_rows(joined, skewed.withColumn("count", expected))
     assert largest_task_share(joined) < 0.15
+    assert plan_of(joined).split("Initial Plan")[0].count("Range (") == 1
 
 
 @pytest.mark.usefixtures("nothing_fits_broadcast", "uncoalesced")
@@ -96,9 +97,17 @@ def test_rows_without_a_position_come_last(spark, positions):
 
 def test_first_rows_let_parquet_skip_the_later_ones(spark, tmp_path):
     spark.range(0, 10**7, 1_000).toDF("row_no").write.parquet(str(tmp_path / "rows"))
-    first = first_rows(spark.read.parquet(str(tmp_path / "rows")), "row_no", 10)
-    # The tenth row is 9000, and the last one in its block is 12000.
-    assert "LessThanOrEqual(row_no,12000)" in plan_of(first)
+    early = early_rows(spark.read.parquet(str(tmp_path / "rows")), "row_no", 10)
+    assert "LessThanOrEqual(row_no," in plan_of(early) and 10 <= early.count() <= 13
+
+
+@pytest.mark.usefixtures("uncoalesced")
+@pytest.mark.parametrize("position", ["id * 1000000007", "7L", "bigint(NULL)"])
+def test_sparse_repeated_and_missing_positions_are_numbered_in_many_tasks(skewed, position):
+    rows = skewed.withColumnRenamed("row_no", "id").withColumn("row_no", F.expr(position))
+    first = first_rows(rows, "row_no", 5_000)
+    assert sorted(row.place for row in first.collect()) == list(range(1, 5_001))
+    assert largest_task_share(first) < 0.5
 
 
 def test_the_sample_is_an_exact_tenth_of_each_app_however_rows_are_stored(skewed):
