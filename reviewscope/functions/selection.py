@@ -13,8 +13,12 @@ def is_english() -> Column:
 
 
 def is_cluster_candidate() -> Column:
-    """True for recommending English reviews with an id, false (never null) for all others."""
-    return F.coalesce(is_english() & F.col("recommended") & F.col("review_id").isNotNull(), F.lit(False))
+    """True for recommending English reviews with an id, false or null for all others. A scan can apply it."""
+    return is_english() & F.col("recommended") & F.col("review_id").isNotNull()
+
+
+def is_no_candidate() -> Column:
+    return ~F.coalesce(is_cluster_candidate(), F.lit(False))
 
 
 def in_years(epoch_seconds: Column, first: int, last: int) -> Column:

@@ -58,8 +58,15 @@ def tokens(text: Column | str) -> Column:
 
 def tokenise(texts: pa.Array) -> pa.Array:
     """Lower-case, strip accents, and keep the runs of 2 to 15 letters that start with no underscore."""
-    folded = pc.ascii_lower(texts.fill_null(""))
-    folded = _map_non_ascii(folded, lambda text: unicodedata.normalize("NFD", text.lower()))
+    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
+    encoded = pieces.flatten().dictionary_encode()
+    found = _tokenise_distinct(encoded.dictionary).take(encoded.indices)
+    return pa.ListArray.from_arrays(found.offsets.take(pieces.offsets), found.values)
+
+
+def _tokenise_distinct(pieces: pa.Array) -> pa.Array:
+    """The tokens of each distinct run without white space. Only the few that are not ASCII pass through Python."""
+    folded = _map_non_ascii(pc.ascii_lower(pieces), lambda piece: unicodedata.normalize("NFD", piece.lower()))
     folded = pc.replace_substring_regex(folded, r"\p{Mn}+", "")
     folded = _map_non_ascii(folded, partial(unicodedata.normalize, "NFC"))
     runs = pc.ascii_split_whitespace(pc.replace_substring_regex(folded, _TOKEN_SEPARATORS, " "))

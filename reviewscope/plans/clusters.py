@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewscope.functions.profile import author_class
-from reviewscope.functions.selection import is_cluster_candidate
+from reviewscope.functions.selection import is_no_candidate
 from reviewscope.functions.text import tokens
 from reviewscope.jobs.cluster import cluster_dump
 from reviewscope.jobs.word_vectors import train_vectors
@@ -63,7 +63,7 @@ def cluster_with_trained_vectors(spark: SparkSession, data_dir: str) -> DataFram
 def assign_nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review with the nearest of the given centres; nulls for those that are no candidates."""
     embedded, _ = _embedded_candidates(spark, data_dir, "row_no", "review_id")
-    others = read_table(spark, data_dir, "reviews").where(~is_cluster_candidate()).select("row_no", "review_id")
+    others = read_table(spark, data_dir, "reviews").where(is_no_candidate()).select("row_no", "review_id")
     assigned = start_centres(spark, data_dir).assign(embedded).drop("vector")
     return assigned.unionByName(others, allowMissingColumns=True)
 
