@@ -6,8 +6,6 @@ become null, so that damage in a dump is counted instead of guessed at.
 
 from collections.abc import Iterable
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -21,6 +19,10 @@ _PATTERNS = {
 }
 _QUOTED_PATTERN = r'\A(?:"[^"]*")++\z'
 
+# What stands between the quotes of a quoted field, and one whole field of a CSV record.
+QUOTED_TEXT = '(?:[^"]++|"")*+'
+CSV_FIELD = rf'(?:"{QUOTED_TEXT}"?)?+[^,\n]*+'
+
 
 def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
@@ -32,31 +34,31 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.rlike(_QUOTED_PATTERN), inner).otherwise(field)
 
 
+def unquote_sql(field: str) -> str:
+    """``unquote`` for an SQL expression."""
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""IF(startswith({field}, '"') AND {field} RLIKE r'{_QUOTED_PATTERN}', {inner}, {field})"""
+
+
+def csv_fields(record: Column) -> Column:
+    """The fields of a CSV record, still quoted."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CSV_FIELD})"), 1)
+
+
 def read_as(text: str, data_type: DataType) -> Column:
     """The SQL expression ``text`` as a value of the given type; null if it is empty or unreadable."""
+    return F.expr(read_as_sql(text, data_type))
+
+
+def read_as_sql(text: str, data_type: DataType) -> str:
+    """``read_as`` as SQL, for use inside a larger expression."""
     if data_type == TEXT:
-        return F.expr(f"nullif({text}, '')")
+        return f"nullif({text}, '')"
     value = f"try_cast({text} AS {data_type.simpleString()})"
     readable = f"{text} RLIKE r'{_PATTERNS[data_type]}'"
     if data_type == DOUBLE:
         readable += f" AND abs({value}) < double('inf')"
-    return F.expr(f"IF({readable}, {value}, NULL)")
-
-
-def read_array_as(texts: pa.Array, data_type: DataType) -> pa.Array:
-    """``read_as`` for texts that a task holds in an Arrow array."""
-    if data_type == TEXT:
-        return pc.if_else(pc.not_equal(texts, ""), texts, None)
-    readable = pc.if_else(pc.match_substring_regex(texts, _PATTERNS[data_type]), texts, None)
-    if data_type == FLAG:
-        return readable.cast(pa.bool_())
-    if data_type == DOUBLE:
-        values = readable.cast(pa.float64())
-        return pc.if_else(pc.is_finite(values), values, None)
-    # Arrow's cast fails on an overflow, so the digits are first compared with those of the limit.
-    digits = pc.ascii_lpad(pc.ascii_ltrim(readable, "-0"), 20, "0")
-    limit = pc.if_else(pc.starts_with(readable, "-"), f"{2**63:020}", f"{2**63 - 1:020}")
-    return pc.if_else(pc.less_equal(digits, limit), readable, None).cast(pa.int64())
+    return f"IF({readable}, {value}, NULL)"
 
 
 def field(position: int) -> Column:

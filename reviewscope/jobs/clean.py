@@ -18,19 +18,23 @@ from reviewscope.sources.files import require_absent
 def clean_dump(spark: SparkSession, dump_path: str, output_path: str, limit: int | None = None) -> JobResult:
     """Write the dump's English reviews, without line breaks and tabs, to a new folder as 24-field TSV.
 
-    With ``limit``, only that many are kept, the first by ``row_no``. Returns the export as it reads back.
+    They are deleted from ``app_name`` too, and the report counts the ``changed_app_names``. With ``limit``, only
+    that many reviews are kept, the first by ``row_no``. Returns the export as it reads back.
     """
     require_absent(spark, output_path)
     kind, counts = F.col("kind"), Observation()
     wanted = (kind == FULL) & is_english()
-    records = read_records(spark, dump_path).observe(
+    records = read_records(spark, dump_path).select("kind", *REVIEW.names)
+    records = records.observe(
         counts,
         F.count_if(kind == HEADER).alias("headers"),
         F.count_if(kind == BROKEN).alias("set_aside"),
         F.count_if(kind == FULL).alias("reviews"),
         F.count_if(wanted).alias("english_reviews"),
+        F.count_if(wanted & ~single_line("app_name").eqNullSafe(F.col("app_name"))).alias("changed_app_names"),
     )
-    reviews = records.where(wanted).select(REVIEW.names).withColumn("review", single_line("review"))
+    one_line = {name: single_line(name) for name in ("review", "app_name")}
+    reviews = records.where(wanted).select(REVIEW.names).withColumns(one_line)
     if limit:
         reviews = first_rows(checkpoint(reviews), "row_no", limit)
     write_delimited(reviews.select(F.col("row_no").alias("index"), *REVIEW.names), output_path, "\t")

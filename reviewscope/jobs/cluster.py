@@ -26,11 +26,13 @@ def cluster_dump(
 ) -> JobResult:
     """Cluster the recommending English reviews by meaning, and write every review's cluster id as CSV.
 
-    The input is a raw dump or a typed table. A positive ``limit`` makes it a trial on the first rows, which
-    writes beside the full run's output instead of over it. Without ``save`` nothing is written.
+    The input is a raw dump or a typed table. A ``limit`` of 1 to 1,000,000 makes it a trial on the first rows,
+    which writes beside the full run's output instead of over it. Without ``save`` nothing is written.
     """
+    if not 0 <= (limit or 0) <= MAX_TRIAL_ROWS:
+        raise ValueError(f"A trial takes 1 to {MAX_TRIAL_ROWS:,} rows, not {limit:,}; give no limit for a full run")
     if limit:
-        limit, output_path = min(limit, MAX_TRIAL_ROWS), output_path.rstrip("/") + TRIAL_SUFFIX
+        output_path = output_path.rstrip("/") + TRIAL_SUFFIX
     if save:
         require_apart(spark, dump_path, output_path)
         require_replaceable(spark, output_path)

@@ -1,8 +1,11 @@
 """From raw CSV files to a typed review table and a quarantine, each file exactly once."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from reviewscope.result import JobResult, finished, row_counts
+from reviewscope.schemas import REVIEW
 from reviewscope.sources.dump import read_records
 from reviewscope.sources.loaded_dump import LoadedDump
 
@@ -15,3 +18,25 @@ def load_dump(spark: SparkSession, dump_path: str, output_path: str) -> JobResul
     loaded = LoadedDump(spark, output_path)
     loaded.add(read_records(spark, dump_path, skip_files=loaded.files()))
     return finished("load", loaded.report(), **row_counts(reviews=loaded.reviews(), quarantined=loaded.quarantine()))
+
+
+def load_by_header(
+    spark: SparkSession, dump_path: str, output_path: str, spellings: Mapping[str, str] | None = None
+) -> JobResult:
+    """Load new CSV files of any layout into a typed table, finding each column by its name in the file's header.
+
+    Names compare exactly. The unnamed column is ``row_no``, ``author.x`` is ``author_x``, and ``spellings`` maps
+    further names to columns. Unknown columns are ignored and absent ones are null; ``LoadedDump.report`` lists both
+    for every file. A record with more or fewer fields than its header is quarantined. Nothing is loaded if a
+    header names a column twice or lacks a required one. Returns all reviews loaded so far.
+    """
+    loaded = LoadedDump(spark, output_path)
+    loaded.add(read_records(spark, dump_path, loaded.files(), dict(spellings or {})))
+    files = loaded.report()
+    counts = row_counts(
+        reviews=loaded.reviews(),
+        quarantined=loaded.quarantine(),
+        files_with_ignored_columns=files.where("size(ignored_columns) > 0"),
+        files_with_absent_columns=files.where("size(absent_columns) > 0"),
+    )
+    return finished("load-by-header", loaded.reviews().select(REVIEW.names), **counts)

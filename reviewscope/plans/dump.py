@@ -33,7 +33,8 @@ def load_csv_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     Each record of a file is one of its ``headers``, ``quarantined`` for a wrong number of fields, or
     ``loaded``. The other figures describe the loaded records.
     """
-    return load_dump(spark, table_path(data_dir, "csv_files"), scratch_path(spark, "dump")).rows.drop("file_path")
+    files = load_dump(spark, table_path(data_dir, "csv_files"), scratch_path(spark, "dump")).rows
+    return files.drop("file_path", "ignored_columns", "absent_columns")
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every value counts as the narrowest type that can read it, so a single ``n/a`` makes a field ``string``.
     """
-    records = read_records(spark, table_path(data_dir, "csv_files"), with_fields=True)
+    records = read_records(spark, table_path(data_dir, "csv_files"))
     return audit.infer_types(records.where(F.col("kind") == FULL))
 
 

@@ -5,7 +5,9 @@ from reviewscope.schemas import REVIEW, TEXT
 
 CLEAN_DUMP_TO_TSV = rf"""
 WITH {RECORDS_CTE}
-SELECT * REPLACE (nullif(regexp_replace(review, '[\r\n\t]', '', 'g'), '') AS review)
+SELECT * REPLACE (
+    nullif(regexp_replace(review, '[\r\n\t]', '', 'g'), '') AS review,
+    nullif(regexp_replace(app_name, '[\r\n\t]', '', 'g'), '') AS app_name)
 FROM (SELECT row_no, {REVIEW_COLUMNS} FROM records WHERE is_full AND language = 'english')
 """
 

@@ -70,13 +70,16 @@ SCORED = _schema(
 )
 CLUSTER_ID = _schema(review_id=BIGINT, cluster_id=BIGINT)
 DOCUMENT = StructType([*SCORED.fields, CLUSTER_ID["cluster_id"]])
-# The files of a search table are sorted by the columns that lookups filter on.
+# A search table is partitioned and sorted by the columns that lookups filter on.
 DOCUMENT_ORDER = ["app_id", "review_score"]
 
-# The raw dump as whole files, its records as they are split, and those with their typed columns.
+# The raw dump as whole files, and its records with their typed columns.
 FILE_ARCHIVE = _schema(file_no=BIGINT, content=TEXT)
-RAW_RECORD = _schema(file_no=BIGINT, file_path=TEXT, record_no=BIGINT, kind=TEXT, record=TEXT, fields=ArrayType(TEXT))
-RECORD = StructType(RAW_RECORD.fields + REVIEW.fields + _schema(unreadable_values=BIGINT).fields)
+RECORD = StructType(
+    _schema(file_no=BIGINT, file_path=TEXT, record_no=BIGINT, kind=TEXT, record=TEXT, fields=ArrayType(TEXT)).fields
+    + REVIEW.fields
+    + _schema(unreadable_values=BIGINT, ignored_columns=ArrayType(TEXT), absent_columns=ArrayType(TEXT)).fields
+)
 
 LINE = _schema(line_no=BIGINT, line=TEXT)
 SEARCH_REQUEST = _schema(

@@ -1,75 +1,84 @@
-"""From chunks of CSV text to typed reviews.
+"""From CSV records to typed reviews, in SQL expressions, so that a job pays only for the columns that it uses.
 
-Spark's CSV reader cannot take whole files from a column, and it guesses at values that are unreadable
-here. The standard ``csv`` module splits the records instead, and Arrow types them a batch at a time.
+Spark's CSV reader cannot take whole files from a column, does not tell how many fields a record has, and guesses
+at values that are unreadable here.
 """
 
-import csv
-from collections.abc import Iterator
-from functools import partial
-from itertools import islice
+import json
+from collections.abc import Mapping
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from reviewscope.functions.fields import read_array_as
-from reviewscope.schemas import RAW_RECORD, RECORD, REVIEW
+from reviewscope.functions.fields import csv_fields, read_as_sql, unquote_sql
+from reviewscope.schemas import REVIEW, TEXT, header_name
 
-# The kinds of record. A chunk without any is noted by one row of the kind NO_RECORD.
+# The kinds of record. A file that is empty or starts with a blank line is noted by one row of the kind NO_RECORD.
 HEADER, BROKEN, FULL, NO_RECORD = "header", "broken", "full", "none"
+REQUIRED_COLUMNS = ["review_id", "language", "review", "recommended"]
 
-_APP_ID = REVIEW.names.index("app_id")
-_BATCH_RECORDS = 10_000
-_RAW = to_arrow_type(RAW_RECORD)
+_DECLARED = f"array{tuple(REVIEW.names)}"
+_SPELLINGS = {"": "row_no"} | {spelling: name for name in REVIEW.names for spelling in (name, header_name(name))}
 
 
-def parse_chunks(chunks: DataFrame, with_fields: bool = False) -> DataFrame:
-    """One row per record of ``chunks``, whose ``content`` is whole records numbered from ``first_record``.
+def with_columns(files: DataFrame, header: Column, spellings: Mapping[str, str] | None) -> DataFrame:
+    """Add each file's ``header`` record and the ``columns`` that its fields mean. A bad header stops the job.
 
-    A full record fills the review columns and counts its ``unreadable_values``. A broken one keeps its text
-    as ``record``. The ``fields`` are null unless they are asked for.
+    Without ``spellings`` the columns are those of ``REVIEW``, and a header must not name one of them in another
+    place. With them, any order will do, as long as no column comes twice and the required ones are there.
     """
-    undecoded = chunks.selectExpr("file_no", "file_path", "first_record", "binary(content) AS content")
-    return undecoded.mapInArrow(partial(_parse, with_fields=with_fields), RECORD)
+    meanings = F.from_json(F.lit(json.dumps(_SPELLINGS | dict(spellings or {}))), "map<string, string>")
+    headed = files.withColumn("header", _once(header))
+    headed = headed.withColumns({"names": csv_fields(F.ltrim("header", F.lit("\ufeff"))), "meanings": meanings})
+    columns = F.expr(f"transform(transform(names, x -> {unquote_sql('x')}), name -> coalesce(meanings[name], name))")
+    if spellings is None:
+        moved = f"name <> 'row_no' AND array_position({_DECLARED}, name) NOT IN (0, i + 1)"
+        faults = {"has in another place": f"filter(columns, (name, i) -> {moved})"}
+    else:
+        faults = {
+            "names twice": "filter(columns, (name, i) -> array_position(columns, name) <= i)",
+            "lacks": f"array_except(array{tuple(REQUIRED_COLUMNS)}, columns)",
+        }
+    fault = "coalesce({})".format(", ".join(f"' {text}: ' || get({found}, 0)" for text, found in faults.items()))
+    error = f"raise_error('The header of file ' || coalesce(file_path, string(file_no)) || {fault})"
+    checked = F.expr(f"IF(header <> '' AND {fault} IS NOT NULL, {error}, header)")
+    named = headed.withColumn("columns", _once(columns)).drop("names", "meanings")
+    return named.withColumn("header", _once(checked))
 
 
-def _parse(batches: Iterator[pa.RecordBatch], with_fields: bool) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(2**31 - 1)
-    records = (record for batch in batches for chunk in batch.to_pylist() for record in _split(**chunk))
-    while some := list(islice(records, _BATCH_RECORDS)):
-        raw = pa.array(some, _RAW)
-        columns = {column.name: raw.field(column.name) for column in _RAW} | _typed(raw)
-        if not with_fields:
-            columns["fields"] = pa.nulls(len(raw), _RAW["fields"].type)
-        yield pa.record_batch(columns)
+def parse_records(records: DataFrame, by_header: bool) -> DataFrame:
+    """``RECORD`` rows for the non-blank ``records``, which have their file's ``header`` and ``columns``.
 
+    A full record has as many fields as there are columns. It fills the review columns and counts its
+    ``unreadable_values``. A broken one keeps its text as ``record``, and a header lists the file's odd columns.
+    """
+    columns = "columns" if by_header else _DECLARED
+    split = records.where("record <> '' OR record_no = 0").withColumn("raw", _once(csv_fields(F.col("record"))))
+    texts = (
+        f"{unquote_sql(f'get(raw, int(array_position({columns}, {name!r})) - 1)')} {name}" for name in REVIEW.names
+    )
+    is_header = "app_id = 'app_id' OR record = header" if by_header else "app_id = 'app_id'"
+    kind = f"""CASE WHEN record = '' THEN '{NO_RECORD}' WHEN {is_header} THEN '{HEADER}'
+        WHEN size(raw) = size({columns}) THEN '{FULL}' ELSE '{BROKEN}' END"""
+    kinds = split.selectExpr("*", *texts).withColumn("kind", F.expr(kind))
 
-def _split(file_no: int, file_path: str | None, first_record: int, content: bytes) -> Iterator[tuple]:
-    """The records of one chunk, as the values of ``RAW_RECORD``. Blank lines are skipped."""
-    if not content.lstrip(b"\r\n"):
-        yield file_no, file_path, None, NO_RECORD, None, []
-    lines, start = content.splitlines(keepends=True), 0
-    reader = csv.reader(line.decode(errors="replace") for line in lines)
-    for record_no, fields in enumerate(reader, first_record):
-        if fields[_APP_ID : _APP_ID + 1] == ["app_id"]:
-            yield file_no, file_path, record_no, HEADER, None, fields
-        elif len(fields) == len(REVIEW.names):
-            yield file_no, file_path, record_no, FULL, None, fields
-        elif fields:
-            text = b"".join(lines[start : reader.line_num]).rstrip(b"\r\n").decode(errors="replace")
-            yield file_no, file_path, record_no, BROKEN, text, fields
-        start = reader.line_num
+    values = {column.name: read_as_sql(column.name, column.dataType) for column in REVIEW}
+    typed = [column.name for column in REVIEW if column.dataType != TEXT]
+    unreadable = " + ".join(f"IF({name} <> '' AND {values[name]} IS NULL, 1L, 0L)" for name in typed)
+    return kinds.selectExpr(
+        "file_no",
+        "file_path",
+        "bigint(record_no) AS record_no",
+        "kind",
+        f"IF(kind = '{BROKEN}', record, NULL) AS record",
+        f"transform(raw, x -> {unquote_sql('x')}) AS fields",
+        *(f"IF(kind = '{FULL}', {value}, NULL) AS {name}" for name, value in values.items()),
+        f"IF(kind = '{FULL}', {unreadable}, 0L) AS unreadable_values",
+        f"IF(kind = '{HEADER}', array_except({columns}, {_DECLARED}), NULL) AS ignored_columns",
+        f"IF(kind = '{HEADER}', array_except({_DECLARED}, {columns}), NULL) AS absent_columns",
+    )
 
 
-def _typed(raw: pa.StructArray) -> dict[str, pa.Array]:
-    fields = raw.field("fields")
-    first_fields = pc.if_else(pc.equal(raw.field("kind"), FULL), fields.offsets[:-1], None)
-    columns, unreadable = {}, np.zeros(len(raw), np.int64)
-    for position, column in enumerate(REVIEW):
-        texts = fields.values.take(pc.add(first_fields, position)).fill_null("")
-        columns[column.name] = read_array_as(texts, column.dataType)
-        unreadable += np.asarray(pc.and_(pc.not_equal(texts, ""), columns[column.name].is_null()))
-    return columns | {"unreadable_values": pa.array(unreadable)}
+def _once(value: Column) -> Column:
+    """Exploding a one-element array makes Spark compute a value exactly once: never per later filter, and never not."""
+    return F.explode(F.array(value))

@@ -3,17 +3,18 @@
 Its quoted records may span lines, and there may be headers and damage anywhere.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewscope.operators.joins import as_lookup
+from reviewscope.operators.joins import as_lookup, attach
 from reviewscope.operators.sampling import first_rows
 from reviewscope.schemas import FILE_ARCHIVE, REVIEW, UPDATE
-from reviewscope.sources.csv_chunks import chunks_of_contents, chunks_of_lines
-from reviewscope.sources.csv_records import FULL, parse_chunks
+from reviewscope.session import checkpoint
+from reviewscope.sources.csv_cutting import first_record, records_of_contents, records_of_lines
+from reviewscope.sources.csv_records import FULL, parse_records, with_columns
 from reviewscope.sources.files import is_parquet
 from reviewscope.sources.keyed_table import is_keyed_table
 from reviewscope.sources.loaded_dump import LoadedDump, is_loaded_dump
@@ -26,14 +27,16 @@ def read_records(
     spark: SparkSession,
     path: str,
     skip_files: DataFrame | None = None,
-    with_fields: bool = False,
+    spellings: Mapping[str, str] | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Every record of a dump with its ``kind`` and typed review columns; see ``parse_chunks``.
+    """Every record of a dump with its ``kind`` and typed review columns; see ``parse_records``.
 
     ``file_no`` and ``record_no`` identify a record. Loose files are numbered by a hash of their
     ``file_path``, which stays the same when others are added. Files whose ``file_no`` is among
-    ``skip_files`` are not parsed.
+    ``skip_files`` are not parsed. With ``spellings``, even empty ones, each file's columns are found by its
+    header, in which a name may also be one that they map to a column. A loose file of more than
+    ``whole_file_bytes`` is shared among tasks, which changes no record.
     """
     skipped = None if skip_files is None else as_lookup(skip_files)
 
@@ -43,17 +46,23 @@ def read_records(
     def loose(text: DataFrame, *columns: Column) -> DataFrame:
         return wanted(text.select(F.xxhash64("_metadata.file_path").alias("file_no"), "_metadata.file_path", *columns))
 
+    def cut(files: DataFrame) -> DataFrame:
+        return records_of_contents(with_columns(files, first_record("content"), spellings))
+
     if is_parquet(spark, path):
         files = spark.read.schema(FILE_ARCHIVE).parquet(path).withColumn("file_path", F.lit(None).cast("string"))
-        return parse_chunks(spread(chunks_of_contents(wanted(files)), "file_no", "first_record"), with_fields)
+        return parse_records(spread(cut(wanted(files)), "file_no", "record_no"), spellings is not None)
 
     size, value = F.col("_metadata.file_size"), F.col("value")
-    small = spark.read.text(path, wholetext=True).where(size <= whole_file_bytes)
+    records = cut(loose(spark.read.text(path, wholetext=True).where(size <= whole_file_bytes), value.alias("content")))
     large = spark.read.text(path, lineSep="\n").where(size > whole_file_bytes)
-    chunks = loose(small, F.lit(0).alias("first_record"), value.alias("content"))
     if not large.isEmpty():
-        chunks = chunks.union(chunks_of_lines(loose(large, F.col("_metadata.file_block_start").alias("split"), value)))
-    return parse_chunks(chunks, with_fields)
+        more = records_of_lines(loose(large, F.col("_metadata.file_block_start").alias("split"), value))
+        first = F.expr("coalesce(min_by(record, record_no) FILTER (WHERE record <> ''), '') AS first")
+        heads = more.groupBy("file_no", "file_path").agg(first, F.count("*").alias("records"))
+        heads = with_columns(heads, F.col("first"), spellings).drop("file_path", "first")
+        records = records.unionByName(attach(more, heads, ["file_no"], weight="records").drop("records"))
+    return parse_records(records, spellings is not None)
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
@@ -64,12 +73,13 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
 def read_reviews(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
     """Typed reviews from a raw dump, a loaded one, a merged table or plain Parquet.
 
-    With ``limit``, only that many: the first by ``row_no``.
+    With ``limit``, only that many: the first by ``row_no``. A merged table has rows of several dumps and crawls,
+    so its ``review_id`` serves as ``row_no``.
     """
     typed = _read_typed(spark, path, [REVIEW])
     reviews = read_dump(spark, path).select(REVIEW.names) if typed is None else typed
     if limit:
-        return first_rows(reviews, "row_no", limit).drop("place")
+        return first_rows(checkpoint(reviews) if typed is None else typed, "row_no", limit).drop("place")
     return reviews if typed is None else spread(typed, "row_no")
 
 

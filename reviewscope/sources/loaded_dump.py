@@ -30,7 +30,7 @@ class LoadedDump:
 
     def add(self, records: DataFrame) -> None:
         """Store the parsed records of some more files."""
-        self._loads.write(f"load-{len(self._loads.finished()):08d}", records, partition_by=["kind"])
+        self._loads.write(f"load-{len(self._loads.finished()):08d}", records.drop("fields"), partition_by=["kind"])
 
     def files(self) -> DataFrame | None:
         """The ``file_no`` of every loaded file; None before the first load."""
@@ -43,7 +43,7 @@ class LoadedDump:
         return self._records().where(F.col("kind") == BROKEN).select(*_ORIGIN, "record")
 
     def report(self) -> DataFrame:
-        """One row per loaded file, with what became of its records."""
+        """One row per loaded file, with what became of its records and of its header's columns."""
         kind, review = F.col("kind"), F.col("review")
         loaded = kind == FULL
         return (
@@ -56,6 +56,8 @@ class LoadedDump:
                 F.count_if(loaded & (F.col("unreadable_values") > 0)).alias("with_unreadable"),
                 F.count_if(loaded & (review.contains("\n") | review.contains("\r"))).alias("multi_line"),
                 F.coalesce(F.sum(F.when(loaded, F.length(review))), F.lit(0)).alias("review_chars"),
+                F.max("ignored_columns").alias("ignored_columns"),
+                F.max("absent_columns").alias("absent_columns"),
             )
         )
 

@@ -77,7 +77,8 @@ def export_line(**values) -> str:
 
 def test_the_commands_chain_from_raw_files_to_a_query(spark, tmp_path, dump, vectors, run):
     export, scored, ids, best = (str(tmp_path / name) for name in ("export", "scored", "ids", "best"))
-    assert run("clean", dump, export) == {"headers": 1, "set_aside": 1, "reviews": 6, "english_reviews": 5}
+    counts = {"headers": 1, "set_aside": 1, "reviews": 6, "english_reviews": 5, "changed_app_names": 0}
+    assert run("clean", dump, export) == counts
     assert {line.count("\t") for line in lines_in(export)} == {23}
     assert run("profile", export, str(tmp_path / "profiles"))["profiled"] == 5
     assert run("score", export, scored)["scored"] == 5
@@ -183,6 +184,21 @@ def test_cleaning_caps_after_the_language_filter(spark, tmp_path, dump):
     assert_rows(rows.select("review"), [('storyplot, "ending"',), ("quest lore, app_id",), ("lagcrashbug",)])
 
 
+def test_an_app_name_with_a_tab_or_line_break_leaves_the_export_sound(spark, tmp_path):
+    rows = made_up.reviews({"app_name": "Ga\tme"}, {"app_name": "Ga\nme", "votes_helpful": 21}, {})
+    (tmp_path / "dump.csv").write_text(made_up.csv_content(rows))
+    cleaned = clean_dump(spark, str(tmp_path / "dump.csv"), str(tmp_path / "export"))
+    assert cleaned.report["changed_app_names"] == 2
+    scored = score_export(spark, str(tmp_path / "export"), str(tmp_path / "scored")).rows
+    assert_rows(scored.select("review_id", "app_avg_score"), [(0, 17.0), (1, 17.0), (2, 17.0)])
+
+
+@pytest.mark.parametrize("limit", [-1, 1_000_001])
+def test_a_trial_limit_out_of_range_is_refused(spark, tmp_path, dump, vectors, limit):
+    with pytest.raises(ValueError, match="1 to 1,000,000 rows"):
+        cluster_dump(spark, dump, vectors, str(tmp_path / "ids"), limit=limit)
+
+
 def test_loading_again_adds_only_new_files(spark, tmp_path, dump):
     table = str(tmp_path / "table")
     assert load_dump(spark, dump, table).report == {"reviews": 6, "quarantined": 1}
@@ -199,7 +215,7 @@ def test_files_without_reviews_are_reported_too(spark, tmp_path):
     files = [{"file_no": 1, "content": ""}, {"file_no": 2, "content": made_up.csv_content([])}]
     archive = made_up.write_parquet(tmp_path / "files.parquet", files, FILE_ARCHIVE)
     report = load_dump(spark, archive, str(tmp_path / "table")).rows.drop("file_path")
-    assert_rows(report, [(1, 0, 0, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0, 0)])
+    assert_rows(report, [(1, 0, 0, 0, 0, 0, 0, None, None), (2, 1, 0, 0, 0, 0, 0, [], [])])
 
 
 def test_scoring_and_profiling_count_what_they_cannot_use(spark, tmp_path, text_file):

@@ -7,13 +7,15 @@ import itertools
 import os
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
+from reviewscope.jobs.load import load_by_header
 from reviewscope.schemas import FILE_ARCHIVE, LINE, REVIEW, UPDATE
-from reviewscope.sources.csv_chunks import CHUNK_RECORDS, chunks_of_contents, chunks_of_lines
 from reviewscope.sources.delimited import read_delimited, write_delimited
 from reviewscope.sources.dump import read_dump, read_records, read_reviews
 from reviewscope.sources.files import fingerprint
 from reviewscope.sources.lines import read_lines
+from reviewscope.sources.loaded_dump import LoadedDump, is_loaded_dump
 from reviewscope.sources.replay import split_batches
 from reviewscope.sources.tables import spread
 from reviewscope.sources.vectors import read_word_vectors
@@ -36,25 +38,64 @@ def test_loose_csv_files_are_cut_as_the_csv_module_cuts_them(spark, configure, t
         (tmp_path / f"{i}.csv").write_bytes(content.encode())
         records = csv.reader(io.StringIO(content, newline=""))
         expected += [(f"{i}.csv", n, fields) for n, fields in enumerate(records)]
-    records = read_records(spark, str(tmp_path), with_fields=True, whole_file_bytes=whole_file_bytes)
+    records = read_records(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
     assert_rows(records.selectExpr("substring_index(file_path, '/', -1)", "record_no", "fields"), expected)
 
 
-def test_chunks_stay_small_although_every_batch_of_lines_ends_inside_a_record(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
-    lines = ["first", *['"opens', 'closes"'] * 50]
-    schema = "file_no bigint, file_path string, split bigint, value string"
-    rows = spark.createDataFrame([(1, "file", 0, line) for line in lines], schema).coalesce(1)
-    chunks = [row.content.splitlines() for row in chunks_of_lines(rows).orderBy("first_record").collect()]
-    assert sum(chunks, []) == lines and max(map(len, chunks)) <= 11
-
-
-def test_a_large_file_in_an_archive_is_cut_into_numbered_chunks(spark, tmp_path):
-    rows = made_up.reviews(*[{"review": f'"{i}"\n' * 40} for i in range(2 * CHUNK_RECORDS - 1)])
-    files = [{"file_no": 1, "content": made_up.csv_content(rows)}]
-    assert chunks_of_contents(made_up.frame(spark, files, FILE_ARCHIVE).selectExpr("*", "'' AS file_path")).count() == 2
-    records = read_dump(spark, made_up.write_parquet(tmp_path / "files.parquet", files, FILE_ARCHIVE))
-    assert_rows(records.select("record_no", "review"), [(row["row_no"] + 1, row["review"]) for row in rows])
+@pytest.mark.parametrize("source", ["whole file", "file in splits", "archive"])
+def test_a_stray_quote_gives_the_same_rows_on_every_path(spark, configure, tmp_path, source):
+    configure({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"})
+    rows = made_up.reviews(
+        *[{"review": "STRAY" if i in (3, 200, 201) else f'"{i}"\n' * (i % 4 + 1)} for i in range(400)]
+    )
+    # The damage is made up for the test: a quote in the middle of an unquoted field.
+    content = made_up.csv_content(rows).replace("STRAY", '5" disk')
+    path = tmp_path / "dump.csv"
+    path.write_text(content)
+    if source == "archive":
+        path = made_up.write_parquet(tmp_path / "files.parquet", [{"file_no": 1, "content": content}], FILE_ARCHIVE)
+    records = read_records(spark, str(path), whole_file_bytes=0 if source == "file in splits" else 10**9)
+    expected = [(row["row_no"] + 1, row["review"].replace("STRAY", '5" disk')) for row in rows]
+    assert_rows(records.where("kind <> 'header'").select("record_no", "review"), expected)
+
+
+def test_parsing_runs_no_python_and_types_only_the_columns_in_use(spark, awkward_dir):
+    plan = plan_of(read_dump(spark, f"{awkward_dir}/csv_files.parquet").select("review_id", "review"))
+    assert "Python" not in plan and "Arrow" not in plan and "double" not in plan
+
+
+def test_a_moved_column_is_refused_unless_columns_go_by_header(spark, tmp_path):
+    content = made_up.csv_content(made_up.reviews({"votes_helpful": 1, "votes_funny": 2}))
+    (tmp_path / "dump.csv").write_text(content.replace("votes_helpful,votes_funny", "votes_funny,votes_helpful"))
+    with pytest.raises(SparkRuntimeException, match="dump.csv has in another place: votes_funny"):
+        read_dump(spark, str(tmp_path)).count()
+    by_header = read_records(spark, str(tmp_path), spellings={}).where("kind = 'full'")
+    assert_rows(by_header.select("votes_helpful", "votes_funny"), [(2, 1)])
+
+
+@pytest.mark.parametrize(
+    "header, fault",
+    [
+        ("review_id,language,review,text,recommended", "names twice: review"),
+        ("review_id,text,recommended", "lacks: language"),
+    ],
+)
+def test_a_bad_header_stops_a_load_before_it_counts(spark, tmp_path, header, fault):
+    (tmp_path / "dump.csv").write_text(f"{header}\n")
+    with pytest.raises(SparkRuntimeException, match=fault):
+        load_by_header(spark, str(tmp_path / "dump.csv"), str(tmp_path / "loaded"), {"text": "review"})
+    assert not is_loaded_dump(spark, str(tmp_path / "loaded"))
+
+
+def test_loading_by_header_reports_odd_columns_and_sets_aside_odd_records(spark, tmp_path):
+    header = "text,crawl,recommended,language,review_id,author.id"
+    (tmp_path / "dump.csv").write_text(f'{header}\n"a,b",7,TRUE,english,5,n/a\n{header}\nshort,7\n')
+    loaded = load_by_header(spark, str(tmp_path / "dump.csv"), str(tmp_path / "loaded"), {"text": "review"})
+    values = {"review": "a,b", "recommended": True, "language": "english", "review_id": 5}
+    assert_rows(loaded.rows, [(dict.fromkeys(REVIEW.names) | values).values()])
+    (file,) = LoadedDump(spark, str(tmp_path / "loaded")).report().collect()
+    assert (loaded.report["quarantined"], file.headers, file.ignored_columns) == (1, 2, ["crawl"])
+    assert set(file.absent_columns) == set(REVIEW.names) - {*values, "author_id"}
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 10**9])
