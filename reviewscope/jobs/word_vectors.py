@@ -1,18 +1,23 @@
 """From reviews to word vectors, for when pretrained ones cannot be had or miss the players' jargon."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 
 from reviewscope.functions.selection import is_english
-from reviewscope.operators.word_vectors import learn_word_vectors
+from reviewscope.operators.word_vectors import DEFAULT_MIN_COUNT, learn_word_vectors
 from reviewscope.result import JobResult, finished
 from reviewscope.sources.dump import read_reviews
 from reviewscope.sources.files import require_absent
 from reviewscope.sources.tables import write_table
 
 
-def train_vectors(spark: SparkSession, dump_path: str, output_path: str) -> JobResult:
-    """Learn word vectors from the English reviews, and write them as a table that clustering can read."""
+def train_vectors(
+    spark: SparkSession, dump_path: str, output_path: str, min_count: int = DEFAULT_MIN_COUNT
+) -> JobResult:
+    """Learn word vectors from the English reviews, and write them as a table that clustering can read.
+
+    Words seen fewer than ``min_count`` times serve as context only; the report counts them and their occurrences.
+    """
     require_absent(spark, output_path)
-    english = read_reviews(spark, dump_path).where(is_english())
-    vectors = write_table(learn_word_vectors(english, "review"), output_path)
-    return finished("train-vectors", vectors, words=vectors.count(), output=output_path)
+    english, left_out = read_reviews(spark, dump_path).where(is_english()), Observation()
+    vectors = write_table(learn_word_vectors(english, "review", min_count=min_count, left_out=left_out), output_path)
+    return finished("train-vectors", vectors, words=vectors.count(), **left_out.get, output=output_path)

@@ -1,9 +1,10 @@
 """Word vectors learned from the reviews themselves.
 
-A word is described by the frequent words that stand near it, weighted by positive pointwise mutual
-information, and reduced by a truncated singular value decomposition (Levy and Goldberg, 2014). Unlike
-training by gradient steps, this takes only counts and sums: the vocabulary stays distributed however
-large it grows, and the result does not depend on how the texts are partitioned.
+A word is described by all the words that stand near it, weighted by positive pointwise mutual information. That
+sparse row is folded into a few hundred columns by a seeded random projection, and reduced by a truncated singular
+value decomposition (Levy and Goldberg, 2014; Halko et al., 2011). Unlike training by gradient steps, this takes
+only counts and sums: the vocabulary stays distributed however large it grows, and the result does not depend on
+how the texts are partitioned.
 """
 
 from collections.abc import Iterator
@@ -11,17 +12,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reviewscope.functions.text import tokens
-from reviewscope.functions.vectors import NEGLIGIBLE, squared_norms, to_matrix, to_vectors
+from reviewscope.functions.vectors import squared_norms, to_matrix, to_vectors
 from reviewscope.operators.blocks import total_once
 from reviewscope.operators.embedding import DEFAULT_DIMENSION
-from reviewscope.session import checkpoint
+from reviewscope.operators.joins import attach
+from reviewscope.result import totals
+from reviewscope.session import checkpoint, checkpoint_observed
+
+DEFAULT_MIN_COUNT = 5
 
 # Raising context counts to this power keeps rare contexts from looking more telling than they are.
 _SMOOTHING = 0.75
+# The projection adds each context, with a random sign, to this many random columns.
+_COLUMNS_PER_CONTEXT = 2
 
 
 def learn_word_vectors(
@@ -29,79 +36,88 @@ def learn_word_vectors(
     text: str,
     dimension: int = DEFAULT_DIMENSION,
     window: int = 5,
-    min_count: int = 5,
-    contexts: int = 512,
+    min_count: int = DEFAULT_MIN_COUNT,
+    width: int = 512,
+    seed: int = 1,
+    left_out: Observation | None = None,
 ) -> DataFrame:
     """``token``, a unit-length ``embedding`` and ``occurrences`` of every token seen ``min_count`` times.
 
-    The ``contexts`` most frequent tokens are the features by which all tokens are described. A token that
-    never has one of them within ``window`` places gets the zero vector.
+    Every token within ``window`` places counts as context, however rare; ``width`` is the size of the projection.
+    Only a token that never has any neighbour gets the zero vector. ``left_out`` gets the number of ``rare_words``
+    that have no row, and of their ``rare_occurrences``.
     """
     sentences = checkpoint(texts.select(tokens(text).alias("tokens")))
-    words = checkpoint(
-        sentences.select(F.explode("tokens").alias("token"))
-        .groupBy("token")
-        .agg(F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") >= min_count)
-    )
-    features = words.orderBy(F.desc("occurrences"), "token").limit(contexts).toArrow()
-    width = max(len(features), dimension)
-    expected = features["occurrences"].to_numpy() ** _SMOOTHING
-
-    def associations(neighbours: pa.Array) -> pa.Array:
-        return to_vectors(_positive_pmi(neighbours, expected / expected.sum(), width))
-
-    neighbours = count_neighbours(sentences, features["token"].combine_chunks(), window)
-    described = checkpoint(words.join(neighbours, "token", "left"))
-    described = described.withColumn("vector", F.arrow_udf(associations, "array<double>")("neighbours"))
+    words = sentences.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("occurrences"))
+    is_rare = f"occurrences < {min_count}"
+    rare = totals(rare_words=f"int({is_rare})", rare_occurrences=f"IF({is_rare}, occurrences, 0)")
+    words = checkpoint(words.observe(left_out or Observation(), *rare)).where(f"NOT {is_rare}")
+
+    width = max(width, dimension)
+    projected = _projected(_positive_pmi(count_neighbours(sentences, window), words), width, seed)
+    described = checkpoint(words.join(projected, "token", "left"))
+    dense = F.arrow_udf(lambda entries: to_vectors(_dense(entries, width)), "array<double>")
+    described = described.withColumn("vector", dense("entries"))
     axes = _scaled_axes(total_once(described, lambda _, matrix: matrix.T @ matrix, width), dimension)
 
     def embedding(vectors: pa.Array) -> pa.Array:
         reduced = to_matrix(vectors) @ axes
-        lengths = np.sqrt(np.maximum(squared_norms(reduced), NEGLIGIBLE))
-        return to_vectors((reduced / lengths[:, None]).astype(np.float32))
+        lengths = np.sqrt(squared_norms(reduced))[:, None]
+        return to_vectors((reduced / np.where(lengths > 0, lengths, 1)).astype(np.float32))
 
     reduced = F.arrow_udf(embedding, "array<float>")("vector")
     return described.select("token", reduced.alias("embedding"), "occurrences")
 
 
-def count_neighbours(sentences: DataFrame, features: pa.Array, window: int) -> DataFrame:
-    """Per token, its ``neighbours``: at most one ``(feature, count)`` for each of the ``features``."""
+def count_neighbours(sentences: DataFrame, window: int) -> DataFrame:
+    """``(token, context, count)``: how often each token has each other within ``window`` places."""
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _neighbours_in_batch(batch["tokens"], features, window)
+            yield _neighbours_in_batch(batch["tokens"], window)
 
-    return (
-        sentences.mapInArrow(count_batches, "token string, feature bigint, count bigint")
-        .groupBy("token", "feature")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("token")
-        .agg(F.collect_list(F.struct("feature", "count")).alias("neighbours"))
-    )
+    partial = sentences.mapInArrow(count_batches, "token string, context string, count bigint")
+    return partial.groupBy("token", "context").agg(F.sum("count").alias("count"))
 
 
-def _neighbours_in_batch(token_lists: pa.Array, features: pa.Array, window: int) -> pa.RecordBatch:
+def _neighbours_in_batch(token_lists: pa.Array, window: int) -> pa.RecordBatch:
     words = token_lists.flatten().dictionary_encode()
     word, text = words.indices.to_numpy().astype(np.int64), pc.list_parent_indices(token_lists).to_numpy()
-    feature = pc.index_in(words.dictionary, features).fill_null(-1).to_numpy()[word]
     pairs = []
     for distance in range(1, window + 1):
         earlier, later = slice(None, -distance), slice(distance, None)
         for own, other in ((earlier, later), (later, earlier)):
-            near = (text[own] == text[other]) & (feature[other] >= 0)
-            pairs.append((word[own] * len(features) + feature[other])[near])
+            pairs.append((word[own] * len(words.dictionary) + word[other])[text[own] == text[other]])
     pair, count = np.unique(np.concatenate(pairs), return_counts=True)
-    word, feature = np.divmod(pair, len(features))
-    return pa.record_batch({"token": words.dictionary.take(word), "feature": feature, "count": count})
-
-
-def _positive_pmi(neighbours: pa.Array, expected_shares: np.ndarray, width: int) -> np.ndarray:
-    rows, pairs = pc.list_parent_indices(neighbours).to_numpy(), neighbours.flatten()
-    columns, counts = pairs.field("feature").to_numpy(), pairs.field("count").to_numpy()
-    shares = counts / np.bincount(rows, counts, len(neighbours))[rows]
-    matrix = np.zeros((len(neighbours), width))
-    matrix[rows, columns] = np.maximum(np.log(shares / expected_shares[columns]), 0.0)
+    token, context = map(words.dictionary.take, np.divmod(pair, len(words.dictionary)))
+    return pa.record_batch({"token": token, "context": context, "count": count})
+
+
+def _positive_pmi(neighbours: DataFrame, words: DataFrame) -> DataFrame:
+    """``(token, context, pmi)`` for the tokens among ``words``. Neighbourhood is mutual, so one total serves both."""
+    neighbours = checkpoint(neighbours)
+    sums = neighbours.groupBy("token").agg(F.sum("count").alias("total"), F.count("*").alias("pairs"))
+    sums, whole = checkpoint_observed(sums, F.sum(F.pow("total", _SMOOTHING)).alias("smoothed"))
+    expected = F.pow("total", _SMOOTHING) / F.lit(whole["smoothed"])
+    rows = attach(neighbours, sums.join(words, "token", "left_semi"), ["token"], weight="pairs").drop("pairs")
+    contexts = sums.select(F.col("token").alias("context"), expected.alias("expected"), "pairs")
+    rows = attach(rows, contexts, ["context"], weight="pairs")
+    return rows.selectExpr("token", "context", "ln(count / total / expected) AS pmi").where("pmi > 0")
+
+
+def _projected(associations: DataFrame, width: int, seed: int) -> DataFrame:
+    """Per token, at most ``width`` ``entries`` of a column and its value."""
+    draws = F.array(*(F.xxhash64("context", F.lit(seed), F.lit(i)) for i in range(_COLUMNS_PER_CONTEXT)))
+    drawn = associations.withColumn("draw", F.explode(draws))
+    cells = drawn.groupBy("token", F.pmod("draw", F.lit(width)).alias("column"))
+    cells = cells.agg(F.sum(F.signum("draw") * F.col("pmi")).alias("value"))
+    return cells.groupBy("token").agg(F.collect_list(F.struct("column", "value")).alias("entries"))
+
+
+def _dense(entries: pa.Array, width: int) -> np.ndarray:
+    matrix, cells = np.zeros((len(entries), width)), entries.flatten()
+    columns, values = (cells.field(name).to_numpy() for name in ("column", "value"))
+    matrix[pc.list_parent_indices(entries).to_numpy(), columns] = values
     return matrix
 
 
@@ -109,5 +125,5 @@ def _scaled_axes(gram: np.ndarray, dimension: int) -> np.ndarray:
     """Right singular vectors, scaled so that rows projected on them weigh by the root of the singular value."""
     values, axes = np.linalg.eigh(gram)
     values, axes = values[::-1][:dimension], axes[:, ::-1][:, :dimension]
-    signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(dimension)])
+    signs = np.sign(axes[np.abs(axes).round(9).argmax(axis=0), np.arange(dimension)])
     return axes * signs * np.where(values > 1e-9, np.maximum(values, 1e-9) ** -0.25, 0.0)

@@ -9,6 +9,7 @@ from reviewscope.functions.text import tokens, without_delimiters
 from reviewscope.jobs.verdicts import train_verdict_model
 from reviewscope.jobs.word_vectors import train_vectors
 from reviewscope.operators import embedding, learning
+from reviewscope.operators.word_vectors import DEFAULT_MIN_COUNT
 from reviewscope.plans.inputs import candidates, pretrained, review_texts
 from reviewscope.session import scratch_path
 from reviewscope.sources.tables import read_table, table_path
@@ -38,13 +39,13 @@ def missing_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding.unknown_tokens(candidates(spark, data_dir), read_table(spark, data_dir, "word_vectors"))
 
 
-def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_word_vectors(spark: SparkSession, data_dir: str, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
     """Word vectors learned from the English reviews; they can stand in for the pretrained table.
 
-    One row for each token that occurs five times or more, with a unit-length ``embedding`` of 25
-    components. Words that keep the same company lie close together.
+    One row for each token that occurs ``min_count`` times or more, with an ``embedding`` of 25 components that has
+    unit length unless the token always stands alone. Words that keep the same company lie close together.
     """
-    return train_vectors(spark, table_path(data_dir, "reviews"), scratch_path(spark, "word-vectors")).rows
+    return train_vectors(spark, table_path(data_dir, "reviews"), scratch_path(spark, "word-vectors"), min_count).rows
 
 
 def review_vector_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
 from reviewscope.functions.text import tokens
 from reviewscope.jobs.verdicts import DEFAULT_TRAINING_END, learn_verdicts
+from reviewscope.jobs.word_vectors import train_vectors
 from reviewscope.operators.embedding import Vocabulary
 from reviewscope.operators.word_vectors import count_neighbours, learn_word_vectors
 from reviewscope.plans import clusters, inputs, vectors
@@ -79,17 +79,26 @@ def test_one_sided_training_rows_give_no_probability(spark, tmp_path):
 
 def test_neighbours_are_counted_within_the_window_and_never_across_texts(spark):
     texts = [["a", "b", "a", "c", "d", "a"], [], ["b"], ["d", "d", "a"], []]
-    features = ["a", "d"]
     expected = Counter(
-        (word, features.index(other))
+        (word, other)
         for text in texts
         for (i, word), (j, other) in itertools.permutations(enumerate(text), 2)
-        if abs(i - j) <= 2 and other in features
+        if abs(i - j) <= 2
     )
     for partitions in (1, 5):
         sentences = spark.createDataFrame([(text,) for text in texts], "tokens array<string>").repartition(partitions)
-        counted = count_neighbours(sentences, pa.array(features), 2).selectExpr("token", "inline(neighbours)")
-        assert_rows(counted, [(*pair, count) for pair, count in expected.items()])
+        assert_rows(count_neighbours(sentences, 2), [(*pair, count) for pair, count in expected.items()])
+
+
+def test_a_word_seen_only_beside_rare_words_gets_a_unit_vector(spark, tmp_path):
+    words = ["".join(letters) for letters in itertools.product("abcdefghij", repeat=3)]
+    texts = [" ".join(words[:900])] * 6 + [f"hermit {rare}" for rare in words[900:905]]
+    data_dir = made_up.write_tables(tmp_path, reviews=made_up.reviews(*[{"review": text} for text in texts]))
+    trained = train_vectors(spark, f"{data_dir}/reviews.parquet", str(tmp_path / "vectors"))
+    learned = dict(trained.rows.select("token", "embedding").collect())
+    assert set(learned) == {*words[:900], "hermit"}
+    np.testing.assert_allclose(np.linalg.norm(list(learned.values()), axis=1), 1, atol=1e-5)
+    assert (trained.report["rare_words"], trained.report["rare_occurrences"]) == (5, 5)
 
 
 def test_learned_vectors_put_the_words_of_a_theme_together_in_any_partitioning(spark):
