@@ -16,18 +16,21 @@ from reviewscope.functions.vectors import (
     to_vectors,
 )
 from reviewscope.operators.blocks import cached_blocks
+from reviewscope.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_limit, total_bytes
 from reviewscope.session import checkpoint
 
-# Every task compares its vectors with all centres, so a model has to stay small.
-MAX_CENTRES = 10_000
-
 
 def collect_model(rows: DataFrame, key: str) -> pa.Table:
-    """The rows of a model, one per cluster, in the order of ``key``."""
-    table = rows.orderBy(key).limit(MAX_CENTRES + 1).toArrow()
-    if len(table) > MAX_CENTRES:
-        raise ValueError(f"A clustering may have at most {MAX_CENTRES} clusters")
-    return table
+    """The rows of a model in the order of ``key``. Every task gets them, so they must fit a broadcast."""
+    size, limit = rows.agg(total_bytes(rows.schema)).first()[0], model_limit(rows.sparkSession)
+    if size > limit:
+        raise ValueError(f"The centres take {size:,} bytes; raise {BROADCAST_LIMIT_SETTING} from {limit:,} to use them")
+    return rows.toArrow().sort_by(key)
+
+
+def model_limit(spark: SparkSession) -> int:
+    """How many bytes of centres may be sent to every task at once."""
+    return max(broadcast_limit(spark), 1 << 20)
 
 
 @dataclass(frozen=True)

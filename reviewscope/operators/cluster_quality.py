@@ -7,12 +7,14 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewscope.functions.vectors import NEGLIGIBLE, silhouettes, squared_distances, squared_norms, to_matrix
-from reviewscope.operators.centres import collect_model
+from reviewscope.functions.vectors import NEGLIGIBLE, squared_distances, squared_norms, to_matrix
+from reviewscope.operators.centres import model_limit
+from reviewscope.operators.joins import attach, total_bytes
 from reviewscope.operators.ranking import top_rows
-from reviewscope.session import checkpoint
+from reviewscope.session import checkpoint, checkpoint_observed
 
-_FIT = "squared_distance double, nearest_cluster_id bigint, silhouette double"
+_COMPARISON = "own double, other double, nearest struct<distance double, id bigint>"
+_DISTANCES_PER_STEP = 1 << 20
 
 
 def centroids(clustered: DataFrame, *more: Column) -> DataFrame:
@@ -29,36 +31,53 @@ def centroids(clustered: DataFrame, *more: Column) -> DataFrame:
 
 
 def with_fit(clustered: DataFrame) -> DataFrame:
-    """Add how well each row fits its cluster.
+    """Add how well each row fits its cluster. ``clustered`` is read twice, so it should be cheap or checkpointed.
 
-    ``squared_distance`` is to its own centroid, ``nearest_cluster_id`` owns the nearest centroid, and
-    ``silhouette`` is by squared Euclidean distance, null if there is only one cluster.
+    ``nearest_cluster_id`` owns the nearest centroid, and ``silhouette`` is by squared Euclidean distance, null if
+    there is only one cluster. Centroids beyond the broadcast limit are sent to the rows block by block.
+    """
+    clusters = centroids(clustered)
+    clusters, measured = checkpoint_observed(clusters, total_bytes(clusters.schema))
+    blocks = measured["bytes"] // model_limit(clustered.sparkSession) + 1
+    fitted = clustered.withColumns(dict.fromkeys(["_own", "_other", "_nearest"], F.lit(None)))
+    for block in range(blocks):
+        model = clusters.where(F.pmod(F.xxhash64("cluster_id"), F.lit(blocks)) == block).toArrow().sort_by("cluster_id")
+        found = F.arrow_udf(lambda ids, vectors: _compare(model, ids, vectors), _COMPARISON)("cluster_id", "vector")
+        candidates = {"_own": found["own"], "_other": found["other"], "_nearest": found["nearest"]}
+        fitted = checkpoint(fitted) if block else fitted
+        fitted = fitted.withColumns({name: F.least(name, value) for name, value in candidates.items()})
+    ratio = "coalesce(try_divide(_other - _own, greatest(_own, _other)), 0)"
+    silhouette = f"IF(_other IS NULL, NULL, {ratio}) AS silhouette"
+    return fitted.selectExpr(*clustered.columns, "_nearest.id AS nearest_cluster_id", silhouette)
+
+
+def _compare(model: pa.Table, cluster_ids: pa.Array, vectors: pa.Array) -> pa.Array:
+    """Among some clusters: the mean squared distance to a row's ``own`` companions and to the members of the best
+    ``other`` cluster, and the ``nearest`` centroid. Each is null where these clusters have none.
+
+    The mean squared distance to a cluster's members is that to its centroid plus its spread, so no pairs are needed.
     """
-    clustered = checkpoint(clustered)
-    model = collect_model(centroids(clustered), "cluster_id")
     ids, sizes, spreads = (model[name].to_numpy() for name in ("cluster_id", "doc_count", "spread"))
-    points = np.array(model["centroid"].to_pylist())
-
-    def fit(cluster_ids: pa.Array, vectors: pa.Array) -> pa.Array:
-        matrix, labels = to_matrix(vectors), np.searchsorted(ids, cluster_ids.to_numpy())
-        own = squared_norms(matrix - points[labels])
-        distances = squared_distances(matrix, points)
-        alone = pa.nulls(len(matrix), pa.float64())
-        columns = (
-            np.where(own < NEGLIGIBLE, 0.0, own),
-            ids[distances.round(9).argmin(axis=1)].astype(np.int64),
-            silhouettes(labels, distances, sizes, spreads) if len(ids) > 1 else alone,
-        )
-        return pa.StructArray.from_arrays(columns, ["squared_distance", "nearest_cluster_id", "silhouette"])
-
-    fitted = clustered.withColumn("_fit", F.arrow_udf(fit, _FIT)("cluster_id", "vector"))
-    return fitted.select(*clustered.columns, "_fit.*")
+    matrix, labels, points = to_matrix(vectors), cluster_ids.to_numpy(), np.array(model["centroid"].to_pylist())
+    own, other, distance = np.full((3, len(matrix)), np.inf)
+    nearest, step = np.zeros(len(matrix), np.int64), _DISTANCES_PER_STEP // max(len(ids), 1) + 1
+    for start in range(0, len(matrix) if len(ids) else 0, step):
+        rows = slice(start, start + step)
+        distances, is_own = squared_distances(matrix[rows], points), labels[rows, None] == ids
+        to_companions = (distances + spreads) * sizes / np.maximum(sizes - 1, 1)
+        own[rows] = to_companions.min(axis=1, where=is_own & (sizes > 1), initial=np.inf)
+        other[rows] = (distances + spreads).min(axis=1, where=~is_own, initial=np.inf)
+        rounded = distances.round(9)
+        distance[rows], nearest[rows] = rounded.min(axis=1), ids[rounded.argmin(axis=1)]
+    columns = [pa.array(values, mask=np.isinf(values)) for values in (own, other)]
+    columns.append(pa.StructArray.from_arrays([distance, nearest], ["distance", "id"]))
+    return pa.StructArray.from_arrays(columns, ["own", "other", "nearest"])
 
 
 def silhouette_by_cluster(clustered: DataFrame) -> DataFrame:
     """The mean silhouette of each cluster, beside the mean over all rows."""
     clusters = (
-        with_fit(clustered.select("cluster_id", "vector"))
+        with_fit(checkpoint(clustered.select("cluster_id", "vector")))
         .groupBy("cluster_id")
         .agg(F.count("*").alias("doc_count"), F.avg("silhouette").alias("cluster_silhouette"))
     )
@@ -69,8 +88,17 @@ def silhouette_by_cluster(clustered: DataFrame) -> DataFrame:
 
 def representatives(clustered: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` reviews of each cluster that lie nearest to its centroid."""
-    fitted = with_fit(clustered.select("cluster_id", "review_id", "vector"))
-    distances = fitted.select("cluster_id", "review_id", "squared_distance")
+
+    @F.arrow_udf("double")
+    def squared_distance(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        distances = squared_norms(to_matrix(vectors) - to_matrix(centres))
+        return pa.array(np.where(distances < NEGLIGIBLE, 0.0, distances))
+
+    clustered = checkpoint(clustered.select("cluster_id", "review_id", "vector"))
+    placed = attach(clustered, centroids(clustered), ["cluster_id"], weight="doc_count")
+    distances = placed.select(
+        "cluster_id", "review_id", squared_distance("vector", "centroid").alias("squared_distance")
+    )
     typical = top_rows(distances, ["cluster_id"], [F.round("squared_distance", 9), "review_id"], n, "hit_rank")
     return typical.select("cluster_id", "hit_rank", "review_id", "squared_distance")
 
@@ -78,7 +106,7 @@ def representatives(clustered: DataFrame, n: int = 5) -> DataFrame:
 def reassignments(clustered: DataFrame) -> DataFrame:
     """How the rows of each cluster divide among the clusters whose centroids they lie nearest to."""
     moves = (
-        with_fit(clustered.select("cluster_id", "vector"))
+        with_fit(checkpoint(clustered.select("cluster_id", "vector")))
         .groupBy("cluster_id", "nearest_cluster_id")
         .agg(F.count("*").alias("doc_count"))
     )

@@ -23,7 +23,9 @@ def cluster_reviews(
     """Cluster the candidates among ``reviews`` by meaning; the others get a null ``cluster_id``.
 
     Both kinds of rows are read in the same pass, and only their ``columns`` are kept. No join follows, so
-    repeated review ids cannot multiply. The report has the row counts and the mean silhouette.
+    repeated review ids cannot multiply. The report has the row counts, the mean silhouette, and the
+    ``misplaced_share`` of candidates that lie nearer to another cluster's mean. Two clusters that do not settle
+    are an error; with more, an earlier split may rightly leave rows nearer to a later cluster.
     """
     candidate = is_cluster_candidate()
     embedded = vocabulary.embed(reviews, F.when(candidate, F.col("review")))
@@ -35,14 +37,19 @@ def cluster_reviews(
     vectors = stored.where("vector IS NOT NULL")
     others = stored.where("vector IS NULL").select(*columns, F.lit(None).cast("int").alias("cluster_id"))
     if not report["rows_clustered"]:
-        return JobResult(others, report | {"silhouette": None})
+        return JobResult(others, report | {"silhouette": None, "misplaced_share": None})
 
-    features = vectors.withColumn("features", array_to_vector(F.col("vector")))
+    # Spark ML starts a split from noise in proportion to the cluster's mean, and so cannot split around zero.
+    # One more component, the same in every vector, keeps each mean away from zero and changes no distance.
+    features = vectors.withColumn("features", array_to_vector(F.array_append("vector", 1.0)))
     for iterations in _ITERATIONS:
         model = BisectingKMeans(k=k, seed=seed, maxIter=iterations, predictionCol="cluster_id").fit(features)
-        labelled = with_fit(model.transform(features).drop("features"))
-        misplaced = F.count_if(F.col("cluster_id") != F.col("nearest_cluster_id"))
-        moving, silhouette = labelled.agg(misplaced, F.avg("silhouette")).first()
-        if k > 2 or moving <= _MAX_MISPLACED_SHARE * report["rows_clustered"]:
-            break
-    return JobResult(labelled.select(*columns, "cluster_id").union(others), report | {"silhouette": silhouette})
+        labelled = model.transform(features).drop("features")
+        is_misplaced = (F.col("cluster_id") != F.col("nearest_cluster_id")).cast("int")
+        misplaced, silhouette = with_fit(labelled).agg(F.avg(is_misplaced), F.avg("silhouette")).first()
+        if k > 2 or misplaced <= _MAX_MISPLACED_SHARE:
+            report |= {"silhouette": silhouette, "misplaced_share": misplaced}
+            return JobResult(labelled.select(*columns, "cluster_id").union(others), report)
+    raise RuntimeError(
+        f"After {iterations} iterations, {misplaced:.1%} of the reviews still lie nearer to the other cluster"
+    )

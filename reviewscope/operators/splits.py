@@ -47,6 +47,9 @@ def fit_splits(total: Total, groups: int) -> tuple[Splits, np.ndarray]:
         unsettled &= (moved > SETTLED_SHARE * sizes.sum(axis=1)) & new_sizes.all(axis=1)
         splits = Splits(np.where(unsettled[:, None], bisectors.planes, splits.planes))
         sizes[unsettled], means[unsettled] = new_sizes[unsettled], new_means[unsettled]
+    if unsettled.any():
+        worst = (moved / np.maximum(sizes.sum(axis=1), 1))[unsettled].max()
+        raise RuntimeError(f"After {_MAX_PASSES} passes, a split still moves {worst:.1%} of its rows")
 
     balance = sizes.prod(axis=1) / np.maximum(sizes.sum(axis=1), 1)
     gains = balance * squared_norms(means[:, 1] - means[:, 0])

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from reviewscope.operators import app_clusters, blocks
+from reviewscope.operators import app_clusters, blocks, cluster_quality, clustering, splits
 from reviewscope.operators.clustering import cluster_reviews
 from reviewscope.plans import clusters, inputs
 from reviewscope.plans.common_sql import RECORDS_CTE
@@ -152,3 +152,35 @@ def test_many_partial_sums_are_merged_in_steps(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 3)
     rows = spark.range(100, numPartitions=20).where("id >= 10").selectExpr("array(double(id), 1D) AS vector")
     assert blocks.total_once(rows, lambda _, matrix: matrix.sum(axis=0), 2).tolist() == [sum(range(10, 100)), 90]
+
+
+def test_vectors_that_average_to_zero_are_split(spark, tmp_path):
+    opposites = [{"token": "up", "embedding": [1.0] * 25}, {"token": "down", "embedding": [-1.0] * 25}]
+    reviews = made_up.reviews(*[{"review": word} for word in ["up", "down"] * 10])
+    labelled = clusters.cluster_reviews_trial(
+        spark, made_up.write_tables(tmp_path, reviews=reviews, word_vectors=opposites)
+    )
+    assert {(row.row_no % 2, row.cluster_id) for row in labelled.collect()} in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(clustering, "_ITERATIONS", (1,))
+    with pytest.raises(RuntimeError, match="still lie nearer"):
+        cluster_reviews(inputs.candidates(spark, sample_dir), inputs.pretrained(spark, sample_dir), ["row_no"])
+    monkeypatch.setattr(splits, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="still moves"):
+        splits.fit_splits(blocks.total_in_memory(np.random.default_rng(0).lognormal(size=(500, 1))), 1)
+
+
+def test_more_centroids_than_fit_a_broadcast_are_compared_in_blocks(spark, nothing_fits_broadcast):
+    # Cluster c has its two members at 10c - 1 and 10c + 1 along one axis.
+    place = "double(10 * (id div 2) + 2 * (id % 2) - 1)"
+    rows = spark.range(2 * 10_001).selectExpr(
+        "id AS review_id", "id div 2 AS cluster_id", f"array_prepend(array_repeat(0D, 24), {place}) AS vector"
+    )
+    fit = cluster_quality.with_fit(rows).where("review_id BETWEEN 1 AND 20000")
+    assert_rows(
+        fit.selectExpr("cluster_id = nearest_cluster_id", "round(silhouette, 6)").distinct(),
+        [(True, round(78 / 82, 6))],
+    )
+    assert_rows(cluster_quality.representatives(rows, 1).groupBy("squared_distance").count(), [(1.0, 10_001)])
