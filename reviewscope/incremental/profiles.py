@@ -1,11 +1,13 @@
 """Profiles and relevancies that follow added and edited reviews."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewscope.functions.profile import PROFILE_INPUTS
 from reviewscope.incremental.versions import FollowingTable, ReviewVersions
 from reviewscope.operators.joins import as_lookup, join_on
-from reviewscope.operators.profiles import rate, signal_bounds, with_profile_mean
+from reviewscope.operators.profiles import BOUNDED_COLUMNS, rate, signal_bounds, with_profile_mean
+from reviewscope.session import checkpoint
 from reviewscope.sources.keyed_table import KeyedTable
 
 _RATING = ["review_id", "profile", "relevancy"]
@@ -19,7 +21,7 @@ class RatedReviews(FollowingTable):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        versions = ReviewVersions(spark, f"{path}/versions", PROFILE_INPUTS, remembered=["app_name"])
+        versions = ReviewVersions(spark, f"{path}/versions", PROFILE_INPUTS, remembered=BOUNDED_COLUMNS)
         super().__init__(versions, KeyedTable(spark, f"{path}/ratings", ["review_id"]))
         self._bounds = KeyedTable(spark, f"{path}/bounds", ["app_name"])
 
@@ -31,10 +33,7 @@ class RatedReviews(FollowingTable):
         self.table.replace(rate(reviews, self._bounds.read(0)).select(_RATING), 0)
 
     def _follow(self, changes: DataFrame, version: int) -> None:
-        left_behind = changes.where("replaced IS NOT NULL").select("replaced.app_name")
-        touched = changes.select("app_name").union(left_behind).distinct()
-        self._bounds.upsert(signal_bounds(self.versions.table.read(version, only=touched)), version)
-
+        self._bounds.upsert(self._new_bounds(changes, version), version, delete_when=F.col("total_reviews") == 0)
         bounds = self._bounds.written_at(version)
         limits = [name for name in bounds.columns if name != "total_reviews"]
         moved = as_lookup(join_on(bounds, self._bounds.read(version - 1), limits, "left_anti").select("app_name"))
@@ -42,3 +41,26 @@ class RatedReviews(FollowingTable):
             join_on(changes, moved, ["app_name"], "left_anti")
         )
         self.table.upsert(rate(affected, bounds).select(_RATING), version)
+
+    def _new_bounds(self, changes: DataFrame, version: int) -> DataFrame:
+        """The stored bounds, widened by the batch. Only an app that may have lost an extreme is measured afresh."""
+        added = signal_bounds(changes).withColumn("sign", F.lit(1))
+        withdrawn = signal_bounds(changes.where("replaced IS NOT NULL").select("replaced.*"))
+        withdrawn = withdrawn.withColumns({"total_reviews": -F.col("total_reviews"), "sign": F.lit(-1)})
+        parts = self._bounds.read(version - 1).withColumn("sign", F.lit(0)).union(added).union(withdrawn)
+
+        # A bound's name starts with its aggregate, min or max.
+        widest = {name: f"{name[:3]}({name})" for name in added.columns[2:-1]}
+        lost = " OR ".join(
+            f"{bound} FILTER (WHERE sign < 0) = {bound} AND NOT {bound} FILTER (WHERE sign > 0) <=> {bound}"
+            for bound in widest.values()
+        )
+        apps = parts.groupBy("app_name").agg(
+            F.sum("total_reviews").alias("total_reviews"),
+            *(F.expr(bound).alias(name) for name, bound in widest.items()),
+            F.expr(f"({lost}) IS TRUE AND sum(total_reviews) > 0 AS stale"),
+            F.expr("any(sign <> 0) AS touched"),
+        )
+        apps = checkpoint(apps.where("touched"))
+        measured = signal_bounds(self.versions.table.read(version, only=apps.where("stale").select("app_name")))
+        return apps.where("NOT stale").select(measured.columns).union(measured)

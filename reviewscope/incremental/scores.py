@@ -1,5 +1,7 @@
 """Per-app score statistics and top lists that follow added and edited reviews."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ _SCORE_COLUMNS = ["app_id", "review_score"]
 
 
 class _PerApp(FollowingTable):
-    def __init__(self, spark: SparkSession, path: str):
-        versions = ReviewVersions(spark, f"{path}/versions", _SCORE_COLUMNS, remembered=_SCORE_COLUMNS)
+    def __init__(self, spark: SparkSession, path: str, more_columns: Sequence[str] = ()):
+        versions = ReviewVersions(
+            spark, f"{path}/versions", [*_SCORE_COLUMNS, *more_columns], remembered=_SCORE_COLUMNS
+        )
         super().__init__(versions, KeyedTable(spark, f"{path}/apps", ["app_id"]))
 
     def _prepare(self, sightings: DataFrame) -> DataFrame:
@@ -27,7 +31,8 @@ class AppScoreStats(_PerApp):
 
     A batch adds its new scores to the stored figures and takes the replaced ones out. Only an app whose
     highest score was among those is counted afresh. That finds its new maximum, and it means that a
-    score is never subtracted from a sum much smaller than itself, so no precision is lost.
+    score is never subtracted from a sum much smaller than itself, so no precision is lost. A version
+    without a score does not count.
     """
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -40,8 +45,10 @@ class AppScoreStats(_PerApp):
         stored = self.table.read(version - 1).selectExpr(
             "app_id", "total_reviews AS n", "score_sum AS amount", "app_max_score AS top", "false AS changed"
         )
-        added = changes.selectExpr("app_id", "1", "review_score", "review_score", "true")
-        withdrawn = changes.where("replaced IS NOT NULL").selectExpr(
+        added = changes.where("review_score IS NOT NULL").selectExpr(
+            "app_id", "1", "review_score", "review_score", "true"
+        )
+        withdrawn = changes.where("replaced.review_score IS NOT NULL").selectExpr(
             "replaced.app_id", "-1", "-replaced.review_score", "replaced.review_score", "true"
         )
         adjusted = checkpoint(

@@ -1,7 +1,9 @@
 """Looking at paths on any file system that Spark can reach. Nothing here removes a file."""
 
 import re
+import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,3 +80,29 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short name for the present state of some inputs, from the places, times and sizes of their files."""
     files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
     return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, modificationTime, length)), 0))").first()[0]
+
+
+def last_match(spark: SparkSession, path: str, pattern: str) -> str | None:
+    """The name that sorts last among those in a folder that match a glob pattern."""
+    file_system, location = _resolve(spark, path)
+    found = file_system.globStatus(location.suffix(f"/{pattern}"))
+    return found[len(found) - 1].getPath().getName() if found else None
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text_once(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, unless it exists already."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        return
+    draft = location.getParent().suffix(f"/_draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"Cannot write {path}")

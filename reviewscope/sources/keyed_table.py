@@ -1,114 +1,176 @@
 """A Parquet table with one row per key that can be replaced or upserted atomically."""
 
+import json
+import uuid
 from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewscope.operators.joins import join_on, matching
-from reviewscope.operators.ranking import greatest_row
-from reviewscope.sources.commits import Commits
-from reviewscope.sources.files import has_match
+from reviewscope.operators.joins import as_lookup, join_on, matching
+from reviewscope.session import checkpoint
+from reviewscope.sources.files import child_names, exists, last_match, read_text, write_text_once
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_VERSIONS = "version-*.json"
+# Files that are less than a quarter full join the next rewrite once there are more than this many.
+_MAX_SMALL_FILES = 16
 
 
-class _Part(NamedTuple):
-    version: int
-    kind: str
-    folder: str
+class _File(NamedTuple):
+    """A data file and the range of its first key; ``low`` is None if that key is null in some row."""
+
+    name: str
+    rows: int
+    low: Any
+    high: Any
 
 
 def is_keyed_table(spark: SparkSession, path: str) -> bool:
-    return has_match(spark, path, f"*-{_SNAPSHOT}.*")
+    return last_match(spark, path, _VERSIONS) is not None
 
 
 class KeyedTable:
-    """A snapshot plus the changes made since, numbered by version from 0. One writer at a time.
+    """Range-partitioned Parquet files, and for each version from 0 a list of those in force. One writer at a time.
 
-    An upsert writes only the changed rows, however large the table is. After ``max_changes`` upserts they
-    are folded into a new snapshot, which keeps reading cheap. Each file is sorted by ``sort_by``,
-    so that a filter on those columns skips most of it.
+    Rows are partitioned and sorted by ``sort_by`` and then the ``keys``, the first of which is a number or a text.
+    A filter on the leading columns therefore finds its rows in a few files. An upsert rewrites only the files
+    that hold its keys, and reading is a plain scan. A version counts once its list is written, and writing it
+    again changes nothing.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], sort_by: Sequence[str] = (), max_changes: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        sort_by: Sequence[str] = (),
+        rows_per_file: int = 500_000,
     ):
         self.keys = list(keys)
-        self._sort_by = list(sort_by)
-        self._commits = Commits(spark, path)
-        self._max_changes = max_changes
-        self._schema: StructType | None = None
+        self._spark, self._path = spark, path.rstrip("/")
+        self._order = [*sort_by, *keys]
+        self._rows_per_file = rows_per_file
 
     @property
     def version(self) -> int:
         """The latest finished version; -1 before the first write."""
-        return max((part.version for part in self._parts()), default=-1)
+        latest = last_match(self._spark, self._path, _VERSIONS)
+        return int(latest.removeprefix("version-").removesuffix(".json")) if latest else -1
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until all new ones are written."""
         version = self.version + 1 if version is None else version
-        self._write(version, _SNAPSHOT, rows.withColumn("_deleted", F.lit(False)))
+        self._commit(version, rows.schema, self._write(checkpoint(rows), version))
 
     def upsert(self, rows: DataFrame, version: int | None = None, delete_when: Column | None = None) -> None:
         """Put each of ``rows`` in place of its key, or remove the key where ``delete_when`` holds."""
-        version = self.version + 1 if version is None else version
+        latest = self.version
+        version = latest + 1 if version is None else version
         marked = rows.withColumn("_deleted", F.lit(False) if delete_when is None else delete_when)
-        earlier = self._needed_parts(version - 1)
-        if not earlier:
-            self._write(version, _SNAPSHOT, marked.where("NOT _deleted"))
+        if latest < 0:
+            self.replace(marked.where("NOT _deleted").drop("_deleted"), version)
+            return
+        # A stream's batch must be consumed even if it is a repeat, or its state would fall behind.
+        folder = self._new_folder(version, "changes")
+        marked.write.parquet(f"{self._path}/{folder}")
+        if version <= latest:
             return
-        self._write(version, _CHANGES, marked)
-        if len(earlier) >= self._max_changes:
-            self.replace(self.read(version), version)
+        changes = self._scan([folder], marked.schema)
+        changed_keys, (schema, files) = as_lookup(changes.select(self.keys)), self._contents(latest)
+        stale = self._to_rewrite(files, schema, changed_keys)
+        survivors = join_on(self._scan(sorted(stale), schema), changed_keys, self.keys, "left_anti")
+        written = self._write(survivors.unionByName(changes.where("NOT _deleted").drop("_deleted")), version)
+        self._commit(version, schema, [file for file in files if file.name not in stale] + written, folder)
 
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table at ``version`` (the latest by default), or ``only`` its rows that match one of these."""
-        parts = self._needed_parts(version)
-        if not parts:
-            raise FileNotFoundError(f"Nothing has been written to {self._commits.path}")
-        snapshot, *changes = [self._read(part.folder).withColumn("_version", F.lit(part.version)) for part in parts]
-        narrow = (lambda rows: rows) if only is None else matching(only)
-        current = narrow(snapshot)
-        if changes:
-            changed = reduce(DataFrame.unionByName, changes)
-            latest = changed if len(changes) == 1 else greatest_row(changed, self.keys, ["_version"])
-            untouched = join_on(current, changed.select(self.keys), self.keys, "left_anti")
-            current = untouched.unionByName(narrow(latest.where("NOT _deleted")))
-        return current.drop("_deleted", "_version")
+        schema, files = self._contents(self.version if version is None else version)
+        if only is None:
+            return self._scan([file.name for file in files], schema)
+        return matching(only)(self._scan(self._in_range(files, only), schema))
 
     def written_at(self, version: int) -> DataFrame:
         """The rows that ``version`` put into the table."""
-        folders = {part.kind: part.folder for part in self._parts() if part.version == version}
-        return self._read(folders.get(_CHANGES) or folders[_SNAPSHOT]).where("NOT _deleted").drop("_deleted")
+        if not self.is_upsert(version):
+            return self.read(version)
+        schema = self._contents(version)[0].add("_deleted", "boolean")
+        return self._scan([self._listing(version)["changes"]], schema).where("NOT _deleted").drop("_deleted")
 
     def is_upsert(self, version: int) -> bool:
         """Whether ``version`` changed some rows of the one before it, as opposed to replacing them all."""
-        return any(part.version == version and part.kind == _CHANGES for part in self._parts())
+        return exists(self._spark, self._listing_path(version)) and self._listing(version)["changes"] is not None
 
     def superseded_folders(self) -> list[str]:
-        """Folders older than the last two versions need, for the storage's retention rules to expire."""
-        oldest = min((part.version for part in self._needed_parts(self.version - 1)), default=0)
-        return [part.folder for part in self._parts() if part.version < oldest]
-
-    def _parts(self) -> list[_Part]:
-        labelled = [(*label.split("-"), folder) for label, folder in self._commits.finished().items()]
-        return [_Part(int(version), kind, folder) for version, kind, folder in labelled]
-
-    def _needed_parts(self, version: int | None) -> list[_Part]:
-        """The last snapshot up to ``version``, followed by the changes after it."""
-        parts = [part for part in self._parts() if version is None or part.version <= version]
-        snapshots = [i for i, part in enumerate(parts) if part.kind == _SNAPSHOT]
-        return parts[snapshots[-1] :] if snapshots else []
-
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        ordered = rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows
-        self._schema = self._commits.write(f"{version:012d}-{kind}", ordered).schema
-
-    def _read(self, folder: str) -> DataFrame:
-        spark = self._commits.spark
-        self._schema = self._schema or spark.read.parquet(folder).schema
-        return spark.read.schema(self._schema).parquet(folder)
+        """Folders of earlier versions that the last two do not need, for the storage's retention rules to expire."""
+        names = child_names(self._spark, self._path)
+        recent = [
+            json.loads(read_text(self._spark, f"{self._path}/{name}")) for name in names[-2:] if name.endswith(".json")
+        ]
+        needed = {file[0].split("/")[0] for listing in recent for file in listing["files"]}
+        earlier = (name for name in names if name[0].isdigit() and name < f"{self.version - 1:012d}")
+        return [f"{self._path}/{name}" for name in earlier if name not in needed]
+
+    def _in_range(self, files: list[_File], wanted: DataFrame) -> list[str]:
+        """The files in whose range the first key of some ``wanted`` row lies."""
+        key, ranged = self.keys[0], [file for file in files if file.low is not None]
+        if key not in wanted.columns or len(ranged) < 2:
+            return [file.name for file in files]
+        bounds = np.array(sorted({bound for file in ranged for bound in (file.low, file.high)}))
+
+        def cells(values: np.ndarray) -> np.ndarray:
+            return np.searchsorted(bounds, values, "left") + np.searchsorted(bounds, values, "right")
+
+        cell = F.arrow_udf(lambda values: pa.array(cells(values.to_numpy(zero_copy_only=False))), "bigint")
+        hit = np.sort(wanted.dropna(subset=key).select(cell(key)).distinct().toArrow()[0].to_numpy())
+
+        def is_hit(file: _File) -> bool:
+            return np.searchsorted(hit, cells(file.low), "left") < np.searchsorted(hit, cells(file.high), "right")
+
+        return [file.name for file in files if file.low is None or is_hit(file)]
+
+    def _to_rewrite(self, files: list[_File], schema: StructType, keys: DataFrame) -> set[str]:
+        """The files that hold one of ``keys``, found by reading their key columns, and any glut of small files."""
+        small = {file.name for file in files if 4 * file.rows < self._rows_per_file}
+        if len(small) == len(files) <= 1:
+            return small
+        held = self._scan(self._in_range(files, keys), schema).select(*self.keys, _file_name())
+        holders = join_on(held, keys, self.keys, "left_semi").select("_file").distinct().collect()
+        return {row[0] for row in holders} | (small if len(small) > _MAX_SMALL_FILES else set())
+
+    def _write(self, rows: DataFrame, version: int) -> list[_File]:
+        folder, key = self._new_folder(version, "rows"), self.keys[0]
+        ordered = rows.repartitionByRange(*self._order).sortWithinPartitions(self._order)
+        ordered.write.option("maxRecordsPerFile", self._rows_per_file).parquet(f"{self._path}/{folder}")
+        low = F.when(F.count(key) == F.count("*"), F.min(key))
+        files = self._scan([folder], rows.schema).groupBy(_file_name()).agg(F.count("*"), low, F.max(key))
+        return [_File(*file) for file in files.collect()]
+
+    def _commit(self, version: int, schema: StructType, files: list[_File], changes: str | None = None) -> None:
+        listing = {"schema": schema.jsonValue(), "files": files, "changes": changes}
+        write_text_once(self._spark, self._listing_path(version), json.dumps(listing))
+
+    def _contents(self, version: int) -> tuple[StructType, list[_File]]:
+        listing = self._listing(version)
+        return StructType.fromJson(listing["schema"]), [_File(*file) for file in listing["files"]]
+
+    def _listing(self, version: int) -> dict:
+        if not exists(self._spark, self._listing_path(version)):
+            raise FileNotFoundError(f"Nothing has been written to {self._path} as version {max(version, 0)}")
+        return json.loads(read_text(self._spark, self._listing_path(version)))
+
+    def _listing_path(self, version: int) -> str:
+        return f"{self._path}/version-{version:012d}.json"
+
+    def _new_folder(self, version: int, kind: str) -> str:
+        return f"{version:012d}-{kind}.{uuid.uuid4().hex}"
+
+    def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{name}" for name in names))
+
+
+def _file_name() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -2).alias("_file")

@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from reviewscope.sources import keyed_table
 from reviewscope.sources.keyed_table import KeyedTable
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -15,7 +16,7 @@ def rows(spark):
 
 
 def test_every_version_equals_a_dictionary_with_the_same_history(spark, tmp_path, rows):
-    table, rng, history = KeyedTable(spark, str(tmp_path), ["key"], max_changes=3), random.Random(0), [{}]
+    table, rng, history = KeyedTable(spark, str(tmp_path), ["key"], rows_per_file=2), random.Random(0), [{}]
     for version in range(6):
         changes = {key: rng.choice([None, "old", f"v{version}"]) for key in rng.sample([None, *range(6)], 4)}
         table.upsert(rows(changes), delete_when=F.isnull("value"))
@@ -25,7 +26,35 @@ def test_every_version_equals_a_dictionary_with_the_same_history(spark, tmp_path
     reopened = KeyedTable(spark, str(tmp_path), ["key"])
     for version, state in enumerate(history[1:]):
         assert_rows(reopened.read(version), state.items())
-    assert len(reopened.superseded_folders()) == 3
+    superseded, needed = reopened.superseded_folders(), reopened.read(4).inputFiles() + reopened.read(5).inputFiles()
+    assert superseded and not any(folder in file for folder in superseded for file in needed)
+
+
+def test_a_small_batch_reads_and_rewrites_only_the_files_that_it_touches(spark, tmp_path, rows, nothing_fits_broadcast):
+    table = KeyedTable(spark, str(tmp_path), ["key"], rows_per_file=100)
+    table.replace(spark.range(2_000).selectExpr("id AS key", "'old' AS value"))
+    before, batch = set(table.read().inputFiles()), rows({150: "new", 1_720: "new", 5_000: "added"})
+    assert len(before) == 20 and len(table.read(only=batch.select("key")).inputFiles()) == 2
+
+    table.upsert(batch)
+    assert len(before - set(table.read().inputFiles())) == 2
+    assert "Exchange" not in plan_of(table.read())
+    assert_rows(table.read().groupBy("value").count(), [("old", 1_998), ("new", 2), ("added", 1)])
+
+
+def test_small_files_do_not_pile_up(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_MAX_SMALL_FILES", 2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], rows_per_file=100)
+    table.replace(spark.range(100).selectExpr("id AS key", "'old' AS value"))
+    for key in range(100, 105):
+        table.upsert(rows({key: "added"}))
+    assert table.read().count() == 105 and len(table.read().inputFiles()) <= 4
+
+
+def test_a_table_in_lookup_order_keeps_each_value_in_few_files(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], sort_by=["app"], rows_per_file=100)
+    table.replace(spark.range(2_000).selectExpr("id AS key", "id % 50 AS app"))
+    assert table.read().where("app = 7").select(F.input_file_name()).distinct().count() <= 2
 
 
 def test_a_narrowed_read_never_shows_a_replaced_row(spark, tmp_path, rows):
