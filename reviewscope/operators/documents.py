@@ -17,18 +17,28 @@ def as_halves(scored: DataFrame, cluster_ids: DataFrame) -> DataFrame:
     )
 
 
-def pair_halves(halves: DataFrame, line_counts: Observation | None = None) -> DataFrame:
-    """One document per review with both halves; of each, the usable one with the greatest ``line_no``.
+def latest_halves(halves: DataFrame) -> DataFrame:
+    """Per review, the half of each kind with the greatest ``line_no``, and how many of each there are.
 
-    A single aggregation picks both winners and pairs them. It shrinks repeated ids before the shuffle,
-    and runs unchanged on a stream. ``line_counts`` gets the numbers of usable and unusable lines.
+    A single aggregation picks both winners and pairs them, and it shrinks repeated ids before the shuffle.
     """
-    reviews = halves.groupBy("review_id").agg(
+    return halves.groupBy("review_id").agg(
         F.max("scored").alias("scored"),
         F.max("cluster").alias("cluster"),
         F.count("scored").alias("scored_lines"),
         F.count("cluster").alias("cluster_lines"),
     )
+
+
+def complete_documents(reviews: DataFrame) -> DataFrame:
+    """One document for each row of ``latest_halves`` that has both."""
+    complete = reviews.where("review_id IS NOT NULL AND scored IS NOT NULL AND cluster IS NOT NULL")
+    return complete.select("review_id", *[f"scored.{name}" for name in SCORED.names[1:]], "cluster.cluster_id")
+
+
+def build_documents(scored: DataFrame, cluster_ids: DataFrame, line_counts: Observation | None = None) -> DataFrame:
+    """The documents that the parsed lines of both inputs make. ``line_counts`` gets the numbers of lines."""
+    reviews = latest_halves(as_halves(scored, cluster_ids))
     if line_counts is not None:
         lines = totals(
             usable_scored_lines="IF(review_id IS NULL, 0, scored_lines)",
@@ -36,13 +46,7 @@ def pair_halves(halves: DataFrame, line_counts: Observation | None = None) -> Da
             unusable_lines="IF(review_id IS NULL, scored_lines + cluster_lines, 0)",
         )
         reviews = reviews.observe(line_counts, *lines)
-    complete = reviews.where("review_id IS NOT NULL AND scored IS NOT NULL AND cluster IS NOT NULL")
-    return complete.select("review_id", *[f"scored.{name}" for name in SCORED.names[1:]], "cluster.cluster_id")
-
-
-def build_documents(scored: DataFrame, cluster_ids: DataFrame, line_counts: Observation | None = None) -> DataFrame:
-    """The documents that the parsed lines of both inputs make; see ``pair_halves``."""
-    return pair_halves(as_halves(scored, cluster_ids), line_counts)
+    return complete_documents(reviews)
 
 
 def reconcile(scored: DataFrame, cluster_ids: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ LIVE_TABLES = {
     "clusters": (clusters.assign_clusters, [_updates, pretrained, start_centres]),
     "centres": (clusters.adapt_centres, [_updates, pretrained, start_centres]),
     "index": (index.publish_when_paired, [_scored_lines, _cluster_lines]),
+    "crawled-index": (index.publish_crawls, [_updates, _dump, pretrained, start_centres]),
 }
 
 

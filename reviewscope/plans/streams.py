@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewscope.plans.inputs import pretrained, start_centres
 from reviewscope.schemas import LINE, UPDATE
 from reviewscope.session import scratch_path
-from reviewscope.sources.replay import DEFAULT_BATCHES, replay
+from reviewscope.sources.replay import replay, replay_in_steps
 from reviewscope.sources.tables import read_table, table_path
 from reviewscope.streaming import apps, clusters, deliveries, index
 
@@ -18,8 +18,8 @@ def _lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return replay(spark, table_path(data_dir, table), LINE, "line_no")
 
 
-def _updates(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    return replay(spark, table_path(data_dir, "review_updates"), UPDATE, "fetched_at", batches)
+def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replay(spark, table_path(data_dir, "review_updates"), UPDATE, "fetched_at")
 
 
 def stream_clean_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +69,26 @@ def stream_assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.assign_clusters(*inputs, scratch_path(spark, "stream")).catch_up().rows
 
 
-def stream_adapt_centres(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def stream_adapt_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres after they have followed the themes of the arriving reviews, older ones fading.
 
-    The centres move once per batch. Each has its ``members`` so far and their faded ``weight``.
+    The reviews are replayed in order of crawl time, and the centres that assign them move every four days. Each
+    has its ``members`` so far and their faded ``weight``.
     """
-    inputs = _updates(spark, data_dir, batches), pretrained(spark, data_dir), start_centres(spark, data_dir)
-    return clusters.adapt_centres(*inputs, scratch_path(spark, "stream")).catch_up().rows
+    updates = replay_in_steps(spark, table_path(data_dir, "review_updates"), UPDATE, clusters.crawl_step())
+    model = pretrained(spark, data_dir), start_centres(spark, data_dir)
+    return clusters.adapt_centres(updates, *model, scratch_path(spark, "stream")).catch_up().rows
+
+
+def stream_crawls_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search table of the dump, kept current as crawls add, edit and withdraw reviews.
+
+    A review is published while its current version is English and recommending, with the nearest of the given
+    centres as its cluster. Every document shows its app's current figures.
+    """
+    inputs = _updates(spark, data_dir), read_table(spark, data_dir, "reviews")
+    model = pretrained(spark, data_dir), start_centres(spark, data_dir)
+    return index.publish_crawls(*inputs, *model, scratch_path(spark, "stream")).catch_up().rows
 
 
 def stream_publish_index(spark: SparkSession, data_dir: str) -> DataFrame:

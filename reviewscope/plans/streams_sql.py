@@ -52,3 +52,18 @@ SELECT update_id, review_id, centre_id, squared_distance FROM candidates JOIN as
 """
 
 STREAM_PUBLISH_INDEX = PUBLISH_REVIEW_INDEX
+
+STREAM_CRAWLS_TO_INDEX = rf"""
+WITH current_versions AS (
+    SELECT DISTINCT ON (review_id) *, {SCORE} AS review_score
+    FROM (FROM reviews UNION ALL BY NAME FROM review_updates) WHERE review_id NOTNULL
+    ORDER BY timestamp_updated DESC NULLS LAST, update_id DESC NULLS LAST, row_no DESC),
+english AS (
+    SELECT *, avg(review_score) OVER app AS app_avg_score, max(review_score) OVER app AS app_max_score,
+        count(*) OVER app AS total_reviews
+    FROM current_versions WHERE language = 'english' WINDOW app AS (PARTITION BY app_id)),
+published AS (FROM english WHERE recommended), {assigned_cte("published", "review_id")}
+SELECT review_id, nullif(regexp_replace(review, '[\r\n\t]', '', 'g'), '') AS review_text, app_id, review_score,
+    app_avg_score, app_max_score, total_reviews, centre_id AS cluster_id
+FROM published JOIN assigned USING (review_id)
+"""

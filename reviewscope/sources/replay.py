@@ -1,6 +1,6 @@
 """Feeding a stored table to an incremental job piece by piece, as for a backfill."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +31,7 @@ def watch_folder(
 def replay(
     spark: SparkSession, path: str, schema: StructType, arrival: str, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """A stored table as a stream of at least ``batches`` batches.
+    """A stored table as a stream of at least ``batches`` batches, for jobs that take rows in any order.
 
     A table with enough files is streamed where it lies. One with fewer is first copied into more.
     """
@@ -42,3 +42,16 @@ def replay(
             batch.write.mode("append").parquet(path)
     files = len(input_files(spark.read.schema(schema).parquet(path)))
     return watch_folder(spark, path, schema, min(files // batches, MAX_FILES_PER_BATCH))
+
+
+def replay_in_steps(spark: SparkSession, path: str, schema: StructType, step: Column) -> DataFrame:
+    """A stored table as a stream in which no row comes before one of a lower ``step``, however its files are laid out.
+
+    This takes a copy of the table, so it is for jobs whose result depends on the order of arrival.
+    """
+    stored, copy = spark.read.schema(schema).parquet(path), scratch_path(spark, "replay")
+    steps = sorted(stored.agg(F.collect_set(step)).first()[0]) or [0]
+    for number in steps:
+        stored.where(step == number).write.mode("append").parquet(copy)
+    files = len(input_files(spark.read.schema(schema).parquet(copy)))
+    return watch_folder(spark, copy, schema, min(files // len(steps), MAX_FILES_PER_BATCH))

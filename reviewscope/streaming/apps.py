@@ -6,18 +6,17 @@ from pyspark.sql import functions as F
 from reviewscope.functions.score import score
 from reviewscope.functions.selection import SECONDS_PER_DAY, in_years, utc_day
 from reviewscope.incremental.scores import AppScoreStats, BestReviews
-from reviewscope.incremental.versions import FollowingTable
-from reviewscope.streaming.live_table import LiveTable, each_delivery_once, upsert_to
+from reviewscope.streaming.live_table import LiveTable, apply_to, each_delivery_once, upsert_to
 
 
 def score_stats(updates: DataFrame, path: str) -> LiveTable:
     """Every app's count, mean and highest score over the current versions of its reviews."""
-    return _follow(updates, path, AppScoreStats(updates.sparkSession, f"{path}/table"))
+    return apply_to(updates, path, AppScoreStats(updates.sparkSession, f"{path}/table"))
 
 
 def best_reviews(updates: DataFrame, path: str, n: int = 10) -> LiveTable:
     """Every app's ``n`` best-scoring reviews, each in its current version."""
-    return _follow(updates, path, BestReviews(updates.sparkSession, f"{path}/table", n))
+    return apply_to(updates, path, BestReviews(updates.sparkSession, f"{path}/table", n))
 
 
 def daily_scores(updates: DataFrame, path: str) -> LiveTable:
@@ -57,8 +56,3 @@ def _datable(updates: DataFrame, *columns: Column) -> DataFrame:
     """The deliveries that have an app and a time on the calendar, each once, with the given ``columns``."""
     datable = updates.where(F.isnotnull("app_id") & in_years(F.col("timestamp_updated"), 1970, 9998))
     return each_delivery_once(datable.select("update_id", "app_id", "timestamp_updated", *columns))
-
-
-def _follow(updates: DataFrame, path: str, table: FollowingTable) -> LiveTable:
-    writer = updates.writeStream.foreachBatch(lambda batch, _: table.apply(batch))
-    return LiveTable(updates.sparkSession, path, writer, table.read)

@@ -1,86 +1,125 @@
 """Clustering reviews as they arrive."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.functions.selection import is_cluster_candidate
-from reviewscope.functions.vectors import to_matrix
+from reviewscope.functions.vectors import to_matrix, to_vectors
 from reviewscope.operators.centres import Centres, collect_model
 from reviewscope.operators.embedding import Vocabulary
 from reviewscope.schemas import ASSIGNMENT
 from reviewscope.session import checkpoint_observed
-from reviewscope.sources.commits import Commits
 from reviewscope.sources.keyed_table import KeyedTable
 from reviewscope.streaming.live_table import LiveTable, each_delivery_once
 
+DEFAULT_STEP = timedelta(days=4)
+
 
 def assign_clusters(updates: DataFrame, vocabulary: Vocabulary, centres: Centres, path: str) -> LiveTable:
-    """Append each recommending English delivery with the nearest of the fixed ``centres``."""
-    spark = updates.sparkSession
-    table = Commits(spark, f"{path}/table")
+    """Keep each recommending English delivery with the nearest of the fixed ``centres``.
+
+    The table is keyed by delivery, so a redelivery only replaces itself and the stream needs no state.
+    """
+    table = KeyedTable(updates.sparkSession, f"{path}/table", ["update_id"])
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        assigned = centres.assign(vocabulary.embed(batch, "review"))
-        table.write(f"{batch_id:012d}", assigned.select(ASSIGNMENT.names))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        assigned = centres.assign(vocabulary.embed(batch.dropDuplicates(["update_id"]), "review"))
+        table.upsert(assigned.select(ASSIGNMENT.names), batch_id)
 
-    writer = _candidates(updates, "review_id").writeStream.foreachBatch(append)
-    return LiveTable(spark, path, writer, lambda: spark.read.schema(ASSIGNMENT).parquet(*table.finished().values()))
+    return LiveTable(
+        updates.sparkSession, path, _candidates(updates, "review_id").writeStream.foreachBatch(store), table.read
+    )
 
 
 def adapt_centres(
-    updates: DataFrame, vocabulary: Vocabulary, start: Centres, path: str, half_life: timedelta = timedelta(days=7)
+    updates: DataFrame,
+    vocabulary: Vocabulary,
+    start: Centres,
+    path: str,
+    half_life: timedelta = timedelta(days=7),
+    step: timedelta = DEFAULT_STEP,
 ) -> LiveTable:
     """Let the centres follow the themes of arriving reviews: k-means in which old reviews fade.
 
-    A centre is the weighted mean of the reviews assigned to it. A review's weight halves with every
-    ``half_life`` of crawl time, so fading depends on neither the size nor the timing of batches, and a
-    late delivery enters already faded. The table has each centre, its remaining ``weight`` as of the
-    latest crawl time ``as_of`` (epoch seconds), and the number of ``members`` it was ever assigned.
+    A centre is the weighted mean of the reviews assigned to it, and a review's weight halves with every
+    ``half_life`` of crawl time. Reviews are assigned by the centres as they stood when their ``step`` of crawl time
+    began; one that comes after a later step has begun joins that step, already faded. So if the steps arrive in
+    order, the size and timing of batches change nothing. The table has each centre, its remaining ``weight`` as of
+    the latest crawl time ``as_of`` (epoch seconds), and the number of ``members`` it was ever assigned.
     """
     spark = updates.sparkSession
     models = KeyedTable(spark, f"{path}/table", ["centre_id"])
     if models.version < 0:
         size = len(start.ids)
-        figures = {"weight": np.zeros(size), "members": np.zeros(size, np.int64), "as_of": np.zeros(size)}
-        models.replace(start.to_rows(spark, **figures), 0)
+        models.replace(_FadingModel(start, start.points, np.zeros(size), np.zeros(size, np.int64)).to_rows(spark), 0)
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        model = _adapted(models.read(batch_id), vocabulary.embed(batch, "review"), half_life.total_seconds())
-        models.replace(model, batch_id + 1)
+        embedded = vocabulary.embed(batch, "review").withColumn("step", crawl_step(step))
+        embedded, seen = checkpoint_observed(
+            embedded.selectExpr("vector", "step", "double(fetched_at) AS time"), F.collect_set("step").alias("steps")
+        )
+        model = _FadingModel.of(models.read(batch_id))
+        for number in sorted(seen["steps"]):
+            if number > model.as_of // step.total_seconds():
+                model.assigning = Centres(model.assigning.ids, model.points)
+            model.take_in(embedded.where(F.col("step") == number), half_life.total_seconds())
+        models.replace(model.to_rows(spark), batch_id + 1)
 
-    writer = _candidates(updates, "fetched_at").writeStream.foreachBatch(learn)
-    return LiveTable(spark, path, writer, models.read)
+    writer = each_delivery_once(_candidates(updates, "fetched_at")).writeStream.foreachBatch(learn)
+    return LiveTable(spark, path, writer, lambda: models.read().drop("assigning"))
 
 
-def _candidates(updates: DataFrame, *columns: str) -> DataFrame:
-    return each_delivery_once(updates.where(is_cluster_candidate()).select("update_id", "review", *columns))
+def crawl_step(step: timedelta = DEFAULT_STEP) -> Column:
+    """The number of the interval of crawl time in which a delivery lies."""
+    return F.floor(F.col("fetched_at").cast("double") / step.total_seconds())
 
 
-def _adapted(stored: DataFrame, embedded: DataFrame, half_life: float) -> DataFrame:
-    """The ``stored`` model after one batch. Only one weighted sum per centre comes back from the executors."""
-    model = collect_model(stored, "centre_id")
-    centres = Centres(model["centre_id"].to_numpy(), to_matrix(model["centre"].combine_chunks()))
-    assigned, seen = checkpoint_observed(
-        centres.assign(embedded).selectExpr("centre_id", "vector", "double(fetched_at) AS time"),
-        F.max("time").alias("latest"),
-    )
-    before = model["as_of"][0].as_py()
-    now = max(before, seen["latest"] or before)
-
-    weighted = assigned.withColumn("weight", F.pow(0.5, (now - F.col("time")) / half_life))
-    sums = F.array(*[F.expr(f"sum(weight * vector[{i}])") for i in range(centres.points.shape[1])])
-    arrivals = weighted.groupBy("centre_id").agg(F.count("*"), F.sum("weight"), sums).collect()
-
-    points, members = centres.points.copy(), model["members"].to_numpy().copy()
-    weights = model["weight"].to_numpy() * 0.5 ** ((now - before) / half_life)
-    for centre_id, count, weight, total in arrivals:
-        i = np.searchsorted(centres.ids, centre_id)
-        members[i] += count
-        if weight > 0:
-            points[i] = (weights[i] * points[i] + total) / (weights[i] + weight)
-            weights[i] += weight
-    figures = {"weight": weights, "members": members, "as_of": np.full(len(weights), now)}
-    return Centres(centres.ids, points).to_rows(stored.sparkSession, **figures)
+def _candidates(updates: DataFrame, *columns: str) -> DataFrame:
+    return updates.where(is_cluster_candidate()).select("update_id", "review", *columns)
+
+
+@dataclass
+class _FadingModel:
+    """The current ``points``, and the centres from the start of the step that are still ``assigning`` reviews."""
+
+    assigning: Centres
+    points: np.ndarray
+    weights: np.ndarray
+    members: np.ndarray
+    as_of: float = 0.0
+
+    @classmethod
+    def of(cls, stored: DataFrame) -> "_FadingModel":
+        model = collect_model(stored, "centre_id")
+        assigning, points = (to_matrix(model[name].combine_chunks()) for name in ("assigning", "centre"))
+        weights, members = (model[name].to_numpy() for name in ("weight", "members"))
+        return cls(
+            Centres(model["centre_id"].to_numpy(), assigning), points, weights, members, model["as_of"][0].as_py()
+        )
+
+    def to_rows(self, spark: SparkSession) -> DataFrame:
+        figures = {"weight": self.weights, "members": self.members, "as_of": np.full(len(self.weights), self.as_of)}
+        return Centres(self.assigning.ids, self.points).to_rows(
+            spark, **figures, assigning=to_vectors(self.assigning.points)
+        )
+
+    def take_in(self, embedded: DataFrame, half_life: float) -> None:
+        """Move the points. Only one weighted sum per centre comes back from the executors."""
+        now = max(self.as_of, embedded.agg(F.max("time")).first()[0])
+        weighted = self.assigning.assign(embedded).withColumn("weight", F.pow(0.5, (now - F.col("time")) / half_life))
+        sums = F.array(*[F.expr(f"sum(weight * vector[{i}])") for i in range(self.points.shape[1])])
+        points, members = self.points.copy(), self.members.copy()
+        weights = self.weights * 0.5 ** ((now - self.as_of) / half_life)
+        for centre_id, count, weight, total in weighted.groupBy("centre_id").agg(
+            F.count("*"), F.sum("weight"), sums
+        ).collect():
+            i = np.searchsorted(self.assigning.ids, centre_id)
+            members[i] += count
+            if weight > 0:
+                points[i] = (weights[i] * points[i] + total) / (weights[i] + weight)
+                weights[i] += weight
+        self.points, self.weights, self.members, self.as_of = points, weights, members, now

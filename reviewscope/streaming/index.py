@@ -1,16 +1,45 @@
-"""A search table that grows as scored lines and cluster lines arrive."""
+"""Search tables that stay current as their inputs arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewscope.operators.documents import as_halves, pair_halves
+from reviewscope.incremental.index import CrawledIndex
+from reviewscope.operators.centres import Centres
+from reviewscope.operators.documents import as_halves, complete_documents, latest_halves
+from reviewscope.operators.embedding import Vocabulary
 from reviewscope.schemas import DOCUMENT_ORDER
+from reviewscope.session import checkpoint
+from reviewscope.sources.keyed_table import KeyedTable
 from reviewscope.sources.lines import parse_cluster_ids, parse_scored
-from reviewscope.streaming.live_table import LiveTable, upsert_to
+from reviewscope.streaming.live_table import LiveTable, apply_to
 
 
 def publish_when_paired(scored_lines: DataFrame, cluster_lines: DataFrame, path: str) -> LiveTable:
-    """Publish a document once both of its lines have come, in either order, and count unusable lines."""
+    """Publish a document once both of its lines have come, in either order, and count unusable lines.
+
+    Each review's latest lines wait in a table of their own, so the stream itself keeps no state.
+    """
+    spark = scored_lines.sparkSession
+    lines = KeyedTable(spark, f"{path}/lines", ["review_id"])
+    index = KeyedTable(spark, f"{path}/table", ["review_id"], sort_by=DOCUMENT_ORDER)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        rivals = checkpoint(batch.where("review_id IS NOT NULL"))
+        if lines.version >= 0:
+            rivals = rivals.unionByName(lines.read(only=rivals.select("review_id").distinct()))
+        lines.upsert(latest_halves(rivals).select(rivals.columns), batch_id)
+        index.upsert(complete_documents(lines.written_at(batch_id)), batch_id)
+
     halves = as_halves(parse_scored(scored_lines), parse_cluster_ids(cluster_lines))
     counted = halves.observe("input", F.count_if(F.isnull("review_id")).alias("unusable_lines"))
-    return upsert_to(pair_halves(counted), path, ["review_id"], sort_by=DOCUMENT_ORDER)
+    return LiveTable(spark, path, counted.writeStream.foreachBatch(publish), index.read)
+
+
+def publish_crawls(
+    updates: DataFrame, dump: DataFrame, vocabulary: Vocabulary, centres: Centres, path: str
+) -> LiveTable:
+    """Publish the documents of ``dump``, unless that is done, and then add, replace and withdraw them as crawled."""
+    index = CrawledIndex(updates.sparkSession, f"{path}/table", vocabulary, centres)
+    if index.table.version < 0:
+        index.apply(dump)
+    return apply_to(updates, path, index)

@@ -6,8 +6,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reviewscope.incremental.versions import FollowingTable
 from reviewscope.result import JobResult, finished
 from reviewscope.session import is_local
 from reviewscope.sources.keyed_table import KeyedTable
@@ -20,6 +22,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _POLL_SECONDS = 5
+_LANES = 64
 
 
 @dataclass(frozen=True)
@@ -68,20 +71,29 @@ def append_to(rows: DataFrame, path: str) -> LiveTable:
     return LiveTable(spark, path, writer, lambda: spark.read.schema(rows.schema).parquet(table))
 
 
-def upsert_to(
-    rows: DataFrame, path: str, keys: Sequence[str], sort_by: Sequence[str] = (), delete_when: Column | None = None
-) -> LiveTable:
-    """Keep a ``KeyedTable`` equal to a streaming aggregate. A repeated batch rewrites its own version."""
-    table = KeyedTable(rows.sparkSession, f"{path}/table", keys, sort_by)
+def upsert_to(rows: DataFrame, path: str, keys: Sequence[str], delete_when: Column | None = None) -> LiveTable:
+    """Keep a ``KeyedTable`` equal to a streaming aggregate. Each batch is one version, so a repeat changes nothing."""
+    table = KeyedTable(rows.sparkSession, f"{path}/table", keys)
     writer = rows.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: table.upsert(batch, batch_id, delete_when)
     )
     return LiveTable(rows.sparkSession, path, writer, table.read)
 
 
+def apply_to(updates: DataFrame, path: str, table: FollowingTable) -> LiveTable:
+    """Let ``table`` take in every batch of deliveries. It ignores repeats, so the stream needs no state."""
+    writer = updates.writeStream.foreachBatch(lambda batch, _: table.apply(batch))
+    return LiveTable(updates.sparkSession, path, writer, table.read)
+
+
 def each_delivery_once(updates: DataFrame) -> DataFrame:
-    """Drop redeliveries. The state holds nothing but the ids that have been seen."""
-    return updates.dropDuplicates(["update_id"])
+    """Drop redeliveries. The state holds nothing but the ids that have been seen.
+
+    A stream's deduplication has no step before its shuffle, so a flood of one delivery is first thinned out in
+    several lanes.
+    """
+    laned = updates.withColumn("_lane", F.spark_partition_id() % _LANES)
+    return laned.dropDuplicates(["update_id", "_lane"]).drop("_lane").dropDuplicates(["update_id"])
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from reviewscope.plans import inputs, streams_sql
+from reviewscope.plans import inputs, streams, streams_sql
 from reviewscope.schemas import TABLES
 from reviewscope.sources.replay import watch_folder
 from reviewscope.sources.tables import read_table
@@ -48,6 +48,11 @@ def forget_last_commit(path: str) -> None:
         (apps.daily_scores, [], streams_sql.STREAM_DAILY_APP_SCORES),
         (apps.negative_surges, [], streams_sql.STREAM_NEGATIVE_SURGES),
         (clusters.assign_clusters, [inputs.pretrained, inputs.start_centres], streams_sql.STREAM_ASSIGN_CLUSTERS),
+        (
+            index.publish_crawls,
+            [inputs.review_texts, inputs.pretrained, inputs.start_centres],
+            streams_sql.STREAM_CRAWLS_TO_INDEX,
+        ),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -98,8 +103,8 @@ def test_state_follows_the_partition_setting_or_else_the_cores(spark, tmp_path,
     feed.deliver([update(1)])
     query = deliveries.clean_and_score(feed.stream, str(tmp_path / "live")).start(availableNow=True)
     query.awaitTermination()
-    (state,) = query.lastProgress.stateOperators
-    assert state.numShufflePartitions == int(partitions or spark.sparkContext.defaultParallelism)
+    (used,) = {state.numShufflePartitions for state in query.lastProgress.stateOperators}
+    assert used == int(partitions or spark.sparkContext.defaultParallelism)
     assert session.conf.get(key, None) == partitions
 
 
@@ -126,6 +131,27 @@ def test_a_line_waits_for_its_partner_across_restarts(spark, tmp_path):
     scored.deliver(made_up.numbered(["1\tolder\t\t\t\t\t", "2\tsecond\t\t\t\t\t"]))
     ids.deliver([{"line_no": 3, "line": "1,4"}])
     assert_rows(catch_up().rows.select("review_id", "review_text", "cluster_id"), [(1, "newer", 4), (2, "second", 5)])
+    assert not (tmp_path / "live" / "checkpoint" / "state").exists()
+
+
+def test_an_edit_withdraws_a_document_and_an_older_version_does_not_restore_it(spark, tmp_path, empty_dir):
+    feed, dump = Feed(spark, tmp_path), made_up.frame(spark, made_up.reviews({"votes_helpful": 20}, {}, {}))
+    model = inputs.pretrained(spark, empty_dir), inputs.start_centres(spark, empty_dir)
+    live = index.publish_crawls(feed.stream, dump, *model, str(tmp_path / "live"))
+    assert live.read().count() == 3
+    later = {"timestamp_updated": 1_700_000_000}
+    feed.deliver(
+        [update(1, review_id=0, recommended=False, **later), update(2, review_id=1, language="german", **later)]
+    )
+    feed.deliver([update(3, review_id=0), update(4, review_id=1)])
+    published = live.catch_up().rows.select("review_id", "app_avg_score", "app_max_score", "total_reviews")
+    assert_rows(published, [(2, 5.0, 10.0, 2)])
+
+
+def test_adapted_centres_do_not_depend_on_the_layout_of_the_files(spark, tmp_path, sample_dir):
+    for table in ("review_updates", "word_vectors", "start_centres"):
+        read_table(spark, sample_dir, table).repartition(4).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert_rows(streams.stream_adapt_centres(spark, str(tmp_path)), streams.stream_adapt_centres(spark, sample_dir))
 
 
 def test_centres_follow_new_reviews_while_old_ones_fade(spark, tmp_path, empty_dir):
