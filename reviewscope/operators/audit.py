@@ -129,20 +129,25 @@ def identity_conflicts(reviews: DataFrame) -> DataFrame:
 
 
 def stored_figures(documents: DataFrame) -> DataFrame:
-    """Per app, how well the app figures that are stored in each document still fit the documents.
+    """The apps whose figures, as stored in each of their documents, have a ``problem``: the first of these.
 
-    More than one of the ``figure_sets`` means that the documents come from different scoring runs. Without
-    ``docs_at_max``, looking the app up by its stored maximum finds nothing.
+    ``mixed_runs``: one of the three figures has several values, so at least ``scoring_runs`` runs are mixed.
+    ``maximum_exceeded``: a document scores more than the stored maximum. ``maximum_not_held``: none has that score,
+    so a lookup by it finds nothing. ``missing_figures``: a document lacks a figure, which is no other run.
     """
-    figure_sets = documents.groupBy("app_id", "app_avg_score", "app_max_score", "total_reviews").agg(
-        F.count("*").alias("doc_count"),
-        F.count_if(F.col("review_score") == F.col("app_max_score")).alias("docs_at_max"),
-        F.count_if(F.col("review_score") > F.col("app_max_score")).alias("docs_above_max"),
-        F.max("review_score").alias("top_score"),
-    )
-    return figure_sets.groupBy("app_id").agg(
-        F.count("*").alias("figure_sets"),
-        *[F.sum(name).alias(name) for name in ("doc_count", "docs_at_max", "docs_above_max")],
-        F.max("top_score").alias("top_score"),
+    figures = ["app_avg_score", "app_max_score", "total_reviews"]
+    figure_sets = documents.where("app_id IS NOT NULL").groupBy("app_id", *figures)
+    figure_sets = figure_sets.agg(F.count("*").alias("docs"), F.max("review_score").alias("top"))
+    is_missing = " OR ".join(f"{name} IS NULL" for name in figures)
+    apps = figure_sets.groupBy("app_id").agg(
+        F.greatest(*map(F.count_distinct, figures)).alias("scoring_runs"),
+        F.sum("docs").alias("doc_count"),
+        F.expr(f"sum(IF({is_missing}, docs, 0)) AS docs_missing_figures"),
+        F.max("top").alias("top_score"),
         F.max("app_max_score").alias("stored_max_score"),
     )
+    problem = """CASE WHEN scoring_runs > 1 THEN 'mixed_runs'
+        WHEN top_score > stored_max_score THEN 'maximum_exceeded'
+        WHEN stored_max_score IS NOT NULL AND top_score IS DISTINCT FROM stored_max_score THEN 'maximum_not_held'
+        WHEN docs_missing_figures > 0 THEN 'missing_figures' END AS problem"""
+    return apps.selectExpr("app_id", problem, *apps.columns[1:]).where("problem IS NOT NULL")

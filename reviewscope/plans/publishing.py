@@ -79,5 +79,8 @@ def refresh_cluster_term_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def index_figure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the app figures stored in the index still fit its documents, which tells when to republish."""
+    """The apps whose figures stored in the index no longer fit their documents, so that a republish is due.
+
+    Each has its ``problem``: mixed scoring runs, a maximum that is exceeded or that no document has, or nulls.
+    """
     return audit.stored_figures(read_table(spark, data_dir, "indexed_reviews"))

@@ -72,9 +72,18 @@ GROUP BY cluster_id, term HAVING old_count <> new_count
 """
 
 INDEX_FIGURE_AUDIT = """
-SELECT app_id, count(DISTINCT (app_avg_score, app_max_score, total_reviews)) AS figure_sets, count(*) AS doc_count,
-    count(*) FILTER (review_score = app_max_score) AS docs_at_max,
-    count(*) FILTER (review_score > app_max_score) AS docs_above_max,
-    max(review_score) AS top_score, max(app_max_score) AS stored_max_score
-FROM indexed_reviews GROUP BY app_id
+WITH apps AS (
+    SELECT app_id,
+        greatest(count(DISTINCT app_avg_score), count(DISTINCT app_max_score), count(DISTINCT total_reviews))
+            AS scoring_runs,
+        count(*) AS doc_count,
+        count(*) FILTER (app_avg_score ISNULL OR app_max_score ISNULL OR total_reviews ISNULL) AS docs_missing_figures,
+        max(review_score) AS top_score, max(app_max_score) AS stored_max_score
+    FROM indexed_reviews WHERE app_id NOTNULL GROUP BY app_id)
+SELECT app_id,
+    CASE WHEN scoring_runs > 1 THEN 'mixed_runs' WHEN top_score > stored_max_score THEN 'maximum_exceeded'
+        WHEN stored_max_score > coalesce(top_score, '-inf'::DOUBLE) THEN 'maximum_not_held'
+        WHEN docs_missing_figures > 0 THEN 'missing_figures' END AS problem,
+    * EXCLUDE (app_id)
+FROM apps WHERE problem NOTNULL
 """
