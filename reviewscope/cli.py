@@ -6,7 +6,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from reviewscope.jobs.audit import audit_export
@@ -14,10 +14,11 @@ from reviewscope.jobs.clean import clean_dump
 from reviewscope.jobs.cluster import cluster_dump
 from reviewscope.jobs.end_to_end import run_all
 from reviewscope.jobs.export import export_csv, export_scored_lines
-from reviewscope.jobs.load import load_dump
+from reviewscope.jobs.load import load_by_header, load_dump
 from reviewscope.jobs.profile import profile_export
 from reviewscope.jobs.publish import count_terms, publish_index, upsert_index
 from reviewscope.jobs.score import score_export
+from reviewscope.jobs.serve import analyse_index, answer_from_tables
 from reviewscope.jobs.update import REFRESHED_TABLES, merge_tables, refresh_table
 from reviewscope.jobs.verdicts import train_verdict_model
 from reviewscope.jobs.word_vectors import train_vectors
@@ -35,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(describe_queries(**arguments))
         elif report := job(build_session(f"reviewscope {command}", dict(settings)), **arguments).report:
             print(json.dumps(report))
-    except (FileNotFoundError, FileExistsError, ValueError, AnalysisException) as error:
+    except (FileNotFoundError, FileExistsError, ValueError, AnalysisException, SparkRuntimeException) as error:
         print(f"reviewscope {command}: {error}", file=sys.stderr)
         return 1
     return 0
@@ -84,6 +85,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("load", load_dump, "dump_path", "output_path")
 
+    option = add("load-by-header", load_by_header, "dump_path", "output_path")
+    option("--spelling", dest="spellings", **_pairs("a name in the headers and the column that it means"))
+
     option = add("clean", clean_dump, "dump_path", "output_path")
     option("--limit", type=int, help="keep only this many reviews, the first by row_no")
 
@@ -95,13 +99,15 @@ def _parser() -> argparse.ArgumentParser:
 
     add("export-csv", export_csv, "reviews_path", "output_path")
     add("export-scored", export_scored_lines, "reviews_path", "output_path")
-    add("train-vectors", train_vectors, "dump_path", "output_path")
+
+    option = add("train-vectors", train_vectors, "dump_path", "output_path")
+    option("--min-count", type=int, help="give a vector to the words that occur this often")
 
     option = add("train-verdicts", train_verdict_model, "dump_path", "vectors_path", "model_path")
     option("--training-end", type=int, help="test on the reviews written from this time on, in epoch seconds")
 
     option = add("cluster", cluster_dump, "dump_path", "vectors_path", "output_path")
-    option("-l", "--limit", type=int, help="make it a trial on this many rows")
+    option("-l", "--limit", type=int, help="make it a trial on this many rows, 1,000,000 at most")
     option("--no-save", dest="save", action="store_false", help="report without writing")
     option("-k", type=int, help="the number of clusters")
     option("--seed", type=int)
@@ -111,6 +117,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add("upsert-index", upsert_index, "scored_path", "clusters_path", "index_path")
     add("count-terms", count_terms, "index_path", "counts_path")
+    add("analyse", analyse_index, "index_path", "tables_path")
+
+    option = add("answer", answer_from_tables, "tables_path", "requests_path", "output_path")
+    option("--ranked", action="store_true", help="treat the requests as word searches, ranked by relevance")
+
     add("run-all", run_all, "dump_path", "vectors_path", "work_path", "index_path")
 
     sightings = {"nargs": "+", "help": "dumps, raw or typed, and Parquet tables of crawl deliveries"}

@@ -1,5 +1,8 @@
 """Lookups and cluster summaries over the published documents."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,13 @@ DEFAULT_HITS = 10
 
 _FILTERS = ["wanted_app", "wanted_score", "wanted_term"]
 _HIT_COLUMNS = ["review_id", "app_id", "review_score", "cluster_id"]
+# BM25's usual constants, k1 and b.
+_SATURATION, _LENGTH_EFFECT = 1.2, 0.75
+
+# A shape says which of the three filters a lookup sets.
+_Shapes = list[tuple[bool, ...]]
+# Joins lookups, of the given shapes, with the documents that match them.
+_Matches = Callable[[DataFrame, _Shapes], DataFrame]
 
 
 def _hit_order() -> list[Column]:
@@ -75,28 +85,53 @@ def cluster_mix(documents: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
-    """The best hits of every request; one row with ``hit_rank`` 0 for a request without any.
+def answer_requests(requests: DataFrame, documents: DataFrame, postings: DataFrame | None = None) -> DataFrame:
+    """The best-scoring hits of every request; one row with ``hit_rank`` 0 for a request without any.
 
-    Requests with equal filters share one lookup, which goes as deep as any of them wants. Its hits are
-    listed at each ``level`` of depth, so that no request is offered more than twice as many as it takes.
+    Terms are looked up in the stored ``postings`` if there are any. Otherwise the texts are analysed, and only if
+    some request asks for a term.
     """
-    asked = requests.selectExpr(
-        "request_id",
-        "app_id AS wanted_app",
-        "review_score AS wanted_score",
-        "term AS wanted_term",
-        f"coalesce(max_hits, {DEFAULT_HITS}) AS hits",
-    ).withColumn("level", _level("hits"))
-    equal = asked.where("hits > 0").groupBy(_FILTERS)
-    lookups = as_lookup(equal.agg(F.max("hits").alias("depth"), F.count("*").alias("requests")))
-    levels = F.explode(F.sequence(_level("hit_rank"), _level("depth")))
-    hits = _best_hits(lookups, documents).withColumn("level", levels)
-    return (
-        attach(asked, hits, [*_FILTERS, "level"], weight="requests", how="left")
-        .where("hit_rank IS NULL OR hit_rank <= hits")
-        .select("request_id", F.coalesce("hit_rank", F.lit(0)).alias("hit_rank"), *_HIT_COLUMNS)
-    )
+
+    def matches(lookups: DataFrame, shapes: _Shapes) -> DataFrame:
+        offers = []
+        if without_term := [shape for shape in shapes if not shape[-1]]:
+            offers.append(_offers(documents.select(_HIT_COLUMNS), F.lit(""), without_term))
+        if with_term := [shape for shape in shapes if shape[-1]]:
+            wanted = matching(lookups.selectExpr("wanted_term AS term").distinct())
+            if postings is None:
+                held = wanted(term_rows(documents, *_HIT_COLUMNS))
+            else:
+                held = documents.select(_HIT_COLUMNS).join(wanted(postings.select("term", "review_id")), "review_id")
+            offers.append(_offers(held, F.col("term"), with_term).drop("term"))
+        return join_on(reduce(DataFrame.unionByName, offers), lookups, _FILTERS)
+
+    hits = _hits(requests, F.col("term"), matches, _hit_order())
+    return hits.select("request_id", F.coalesce("hit_rank", F.lit(0)).alias("hit_rank"), *_HIT_COLUMNS)
+
+
+def rank_by_words(requests: DataFrame, documents: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each request's documents that hold any of the words of its ``term``, by falling BM25 ``relevance``.
+
+    ``documents`` have their ``length`` in terms. Requests without words or matches give no rows.
+    """
+    count, mean_length = documents.where("length > 0").agg(F.count("*"), F.avg("length")).first()
+    rarity = F.log(1 + (count - F.col("doc_count") + 0.5) / (F.col("doc_count") + 0.5))
+    damping = _SATURATION * (1 - _LENGTH_EFFECT + _LENGTH_EFFECT * F.col("length") / F.lit(mean_length))
+    weight = rarity * (_SATURATION + 1) * F.col("occurrences") / (F.col("occurrences") + damping)
+
+    def matches(lookups: DataFrame, shapes: _Shapes) -> DataFrame:
+        words = lookups.withColumn("words", F.col("wanted_term"))
+        words = as_lookup(words.withColumn("wanted_term", F.explode(F.split("words", " "))))
+        held = matching(words.selectExpr("wanted_term AS term").distinct())(postings).join(documents, "review_id")
+        weighted = held.select("term", "review_id", "app_id", "review_score", weight.alias("weight"))
+        met = join_on(
+            _offers(weighted, F.col("term"), shapes), words, _FILTERS
+        ).withColumn("wanted_term", F.col("words"))
+        return met.groupBy(*lookups.columns, "review_id", "app_id").agg(F.sum("weight").alias("relevance"))
+
+    sought = F.array_join(F.sort_array(distinct_terms("term")), " ")
+    hits = _hits(requests.where(sought != ""), sought, matches, [F.round("relevance", 9).desc(), F.asc("review_id")])
+    return hits.where("hit_rank IS NOT NULL").select("request_id", "hit_rank", "review_id", "app_id", "relevance")
 
 
 def miss_reasons(requests: DataFrame, documents: DataFrame) -> DataFrame:
@@ -124,7 +159,28 @@ def _level(hits: str) -> Column:
     return F.expr(f"IF({hits} > 0, length(bin({hits} - 1)), NULL)")
 
 
-def _best_hits(lookups: DataFrame, documents: DataFrame) -> DataFrame:
+def _hits(requests: DataFrame, term: Column, matches: _Matches, order: list[Column]) -> DataFrame:
+    """Every request beside its first ``matches`` in ``order``; one without any has a null ``hit_rank``.
+
+    Requests with equal filters share one lookup, which goes as deep as any of them wants. Its hits are
+    listed at each ``level`` of depth, so that no request is offered more than twice as many as it takes.
+    """
+    asked = requests.select(
+        "request_id",
+        F.col("app_id").alias("wanted_app"),
+        F.col("review_score").alias("wanted_score"),
+        term.alias("wanted_term"),
+        F.coalesce("max_hits", F.lit(DEFAULT_HITS)).alias("hits"),
+    ).withColumn("level", _level("hits"))
+    equal = asked.where("hits > 0").groupBy(_FILTERS)
+    lookups = as_lookup(equal.agg(F.max("hits").alias("depth"), F.count("*").alias("requests")))
+    levels = F.explode(F.sequence(_level("hit_rank"), _level("depth")))
+    hits = _best_hits(lookups, matches, order).withColumn("level", levels)
+    answered = attach(asked, hits, [*_FILTERS, "level"], weight="requests", how="left")
+    return answered.where("hit_rank IS NULL OR hit_rank <= hits")
+
+
+def _best_hits(lookups: DataFrame, matches: _Matches, order: list[Column]) -> DataFrame:
     """The first ``depth`` matches of each lookup. Very deep ones are ranked apart and slow no others."""
     is_shallow = F.col("depth") <= longest_pruned_list(lookups)
     shapes, shallow_depth, deep_depth = lookups.agg(
@@ -132,36 +188,24 @@ def _best_hits(lookups: DataFrame, documents: DataFrame) -> DataFrame:
         F.max(F.when(is_shallow, F.col("depth"))),
         F.max(F.when(~is_shallow, F.col("depth"))),
     ).first()
-    matches = join_on(_offers(documents, lookups, sorted(shapes) or [(False, False, False)]), lookups, _FILTERS)
+    found = matches(lookups, sorted(shapes) or [(False, False, False)])
 
     def ranked(some: DataFrame, n: int) -> DataFrame:
-        return top_rows(some, _FILTERS, _hit_order(), n, "hit_rank").where("hit_rank <= depth")
+        return top_rows(some, _FILTERS, order, n, "hit_rank").where("hit_rank <= depth")
 
-    hits = ranked(matches.where(is_shallow), shallow_depth or 0)
-    return hits.unionByName(ranked(matches.where(~is_shallow), deep_depth)) if deep_depth else hits
+    hits = ranked(found.where(is_shallow), shallow_depth or 0)
+    return hits.unionByName(ranked(found.where(~is_shallow), deep_depth)) if deep_depth else hits
 
 
-def _offers(documents: DataFrame, lookups: DataFrame, shapes: list[tuple[bool, ...]]) -> DataFrame:
-    """Each document under the filter values that would find it, for each of the ``shapes`` in use.
+def _offers(rows: DataFrame, term: Column, shapes: _Shapes) -> DataFrame:
+    """Each row under the filter values that would find it, for each of the ``shapes`` in use.
 
-    A shape says which of the three filters are set. Listing a document this way turns optional filters
-    into a plain equi-join. Texts are read only if some lookup asks for a term.
+    Listing a row this way turns optional filters into a plain equi-join.
     """
-
-    def offered(rows: DataFrame, term: Column, some_shapes: list[tuple[bool, ...]]) -> DataFrame:
-        values = F.col("app_id"), F.col("review_score"), term
-        keys = [
-            F.struct(*[F.when(F.lit(used), value).alias(name) for used, value, name in zip(shape, values, _FILTERS)])
-            for shape in some_shapes
-        ]
-        # Where the document has a null, two shapes give the same key.
-        return rows.select(*_HIT_COLUMNS, F.inline(F.array_distinct(F.array(*keys))))
-
-    parts = []
-    if without_term := [shape for shape in shapes if not shape[-1]]:
-        parts.append(offered(documents, F.lit(""), without_term))
-    if with_term := [shape for shape in shapes if shape[-1]]:
-        held = documents.select(*_HIT_COLUMNS, F.explode(distinct_terms("review_text")).alias("term"))
-        wanted = matching(lookups.selectExpr("wanted_term AS term").distinct())
-        parts.append(offered(wanted(held), F.col("term"), with_term))
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = F.col("app_id"), F.col("review_score"), term
+    keys = [
+        F.struct(*[F.when(F.lit(used), value).alias(name) for used, value, name in zip(shape, values, _FILTERS)])
+        for shape in shapes
+    ]
+    # Where the document has a null, two shapes give the same key.
+    return rows.select("*", F.inline(F.array_distinct(F.array(*keys))))

@@ -1,13 +1,15 @@
 """Word statistics over review texts. A document counts once per term, however often it repeats it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewscope.functions.selection import is_english
 from reviewscope.functions.text import distinct_terms, terms
 from reviewscope.operators.joins import attach
-from reviewscope.operators.ranking import top_rows
+from reviewscope.operators.ranking import greatest_row, top_rows
 from reviewscope.result import totals
-from reviewscope.session import checkpoint_observed
+from reviewscope.schemas import VERSION_ORDER
+from reviewscope.session import checkpoint, checkpoint_observed
 
 # A term held by fewer documents than this says nothing about them.
 MIN_DOCUMENTS = 3
@@ -36,34 +38,81 @@ def _largest(sizes: DataFrame, group: str, count: int | None) -> DataFrame:
     return sizes if count is None else sizes.orderBy(F.desc("group_docs"), group).limit(count)
 
 
+def analysed(documents: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` of each document and, in place of its text, its ``terms`` in order."""
+    return documents.select(*columns, F.coalesce(terms("review_text"), F.array()).alias("terms"))
+
+
+def group_counts(texts: DataFrame, group: str) -> DataFrame:
+    """``term_counts`` of ``analysed`` texts. Every document is taken to hold a null term, which counts its group."""
+    held = F.array_append(F.array_distinct("terms"), F.lit(None))
+    return texts.select(group, F.explode(held).alias("term")).groupBy(group, "term").agg(_doc_count())
+
+
+def _with_group_sizes(rows: DataFrame, counts: DataFrame, group: str, largest: int | None) -> DataFrame:
+    sizes = counts.where("term IS NULL").select(group, F.col("doc_count").alias("group_docs"))
+    return attach(rows, _largest(sizes, group, largest), [group], weight="group_docs")
+
+
 def top_terms(documents: DataFrame, group: str, n: int, largest: int | None = None) -> DataFrame:
-    """The ``n`` most widespread terms of every group, or of the ``largest`` ones."""
+    """The ``n`` most widespread terms of every group, or of the ``largest`` ones; no other text is analysed."""
     sizes = _largest(group_sizes(documents, group), group, largest)
     counts = term_counts(attach(documents, sizes, [group], weight="group_docs"), group, "group_docs")
     return top_rows(counts, [group], [F.desc("doc_count"), "term"], n, "term_rank")
 
 
+def most_widespread(counts: DataFrame, group: str, n: int, largest: int | None = None) -> DataFrame:
+    """``top_terms`` from stored ``group_counts``."""
+    sized = _with_group_sizes(counts.where("term IS NOT NULL"), counts, group, largest)
+    return top_rows(sized, [group], [F.desc("doc_count"), "term"], n, "term_rank")
+
+
 def significant_terms(documents: DataFrame, group: str, n: int, largest: int | None = None) -> DataFrame:
-    """The ``n`` terms that most set every group, or each of the ``largest``, apart from all documents.
+    """The ``n`` terms that most set every group, or each of the ``largest``, apart from all documents."""
+    counts = group_counts(analysed(documents, group), group)
+    counts, index = checkpoint_observed(counts, *totals(documents="IF(term IS NULL, doc_count, 0)"))
+    return significant_in_counts(counts, index["documents"], group, n, largest)
 
-    The documents are read once. The background counts are the sums of the groups' counts, and the groups'
-    sizes are the counts of a null term, which every document is taken to hold.
-    """
-    held = F.array_append(F.coalesce(distinct_terms("review_text"), F.array()), F.lit(None))
-    counts, index = checkpoint_observed(
-        documents.select(group, F.explode(held).alias("term")).groupBy(group, "term").agg(_doc_count()),
-        *totals(documents="IF(term IS NULL, doc_count, 0)"),
-    )
-    sizes = counts.where("term IS NULL").select(group, F.col("doc_count").alias("group_docs"))
+
+def significant_in_counts(
+    counts: DataFrame, documents: int, group: str, n: int, largest: int | None = None
+) -> DataFrame:
+    """``significant_terms`` from the stored ``group_counts`` of so many ``documents``."""
     is_candidate = F.isnotnull(group) & F.isnotnull("term") & (F.col("doc_count") >= MIN_DOCUMENTS)
     background = (
         counts.groupBy("term")
         .agg(F.sum("doc_count").alias("background_count"), F.count_if(is_candidate).alias("_groups"))
         .where("_groups > 0")
     )
-    candidates = attach(counts.where(is_candidate), _largest(sizes, group, largest), [group], weight="group_docs")
+    candidates = _with_group_sizes(counts.where(is_candidate), counts, group, largest)
     candidates = attach(candidates, background, ["term"], weight="_groups")
-    return _most_significant(candidates, group, F.lit(index["documents"]), n)
+    return _most_significant(candidates, group, F.lit(documents), n)
+
+
+def cluster_labels(documents: DataFrame, n: int) -> DataFrame:
+    """``significant_terms`` of all clusters by a shorter plan, which neither stores the vocabulary nor joins on it.
+
+    Clusters are few, so the counts of a term meet in one small window. Terms that cannot qualify are dropped
+    there, and each task passes on only its ``n`` best for every cluster.
+    """
+    sizes, index = checkpoint_observed(group_sizes(documents, "cluster_id"), *totals(documents="group_docs"))
+    background = F.sum("doc_count").over(Window.partitionBy("term"))
+    counts = term_counts(documents, "cluster_id").withColumn("background_count", background)
+    candidates = attach(counts.where(F.col("doc_count") >= MIN_DOCUMENTS), sizes, ["cluster_id"], weight="group_docs")
+    return _most_significant(candidates, "cluster_id", F.lit(index["documents"]), n)
+
+
+def emerging_terms(sightings: DataFrame, n: int) -> DataFrame:
+    """The ``n`` terms that most set each app's newly written English reviews apart from all of its English reviews.
+
+    ``sightings`` are the rows of a dump, which have no ``update_id``, and of later crawls. Each review counts once,
+    in its current version, and is new if the dump has no version of it with that text.
+    """
+    rows = sightings.where("review_id IS NOT NULL").select("review_id", *VERSION_ORDER, "app_id", "language", "review")
+    text = F.xxhash64("review")
+    dumped = F.collect_set(F.when(F.isnull("update_id"), text)).alias("dumped_texts")
+    current = checkpoint(greatest_row(rows, ["review_id"], VERSION_ORDER, dumped).where(is_english()))
+    return telling_terms(current, ~F.array_contains("dumped_texts", text), n)
 
 
 def telling_terms(reviews: DataFrame, chosen: Column, n: int) -> DataFrame:
@@ -106,16 +155,18 @@ def term_scores(documents: DataFrame) -> DataFrame:
     )
 
 
-def postings(documents: DataFrame) -> DataFrame:
-    """One row per term and document, each partition sorted by term so that a lookup skips most of it.
+def postings(texts: DataFrame) -> DataFrame:
+    """One row per term and document of the ``analysed`` and checkpointed ``texts``, in ranges of term and id.
 
-    The table is sharded by document. The texts are therefore shuffled instead of their far more numerous
-    terms, and the commonest term is spread as evenly as the rarest.
+    A lookup thus finds its term in a few files, while the id spreads the commonest term over many.
     """
+    counts = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(_doc_count())
+    places = texts.select("review_id", F.posexplode("terms").alias("position", "term"))
     held = (
-        documents.repartition("review_id")
-        .select("review_id", F.posexplode(terms("review_text")).alias("position", "term"))
-        .groupBy("term", "review_id")
+        attach(places, counts, ["term"], weight="doc_count")
+        .repartitionByRange("term", "review_id")
+        .groupBy("term", "review_id", "doc_count")
         .agg(F.count("*").cast("int").alias("occurrences"), F.min("position").alias("first_position"))
     )
-    return attach(held, term_counts(documents), ["term"], weight="doc_count").sortWithinPartitions("term")
+    ordered = held.sortWithinPartitions("term", "review_id")
+    return ordered.select("term", "review_id", "occurrences", "first_position", "doc_count")

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.functions.selection import is_english
+from reviewscope.jobs.serve import analyse_index, answer_questions, search_words
 from reviewscope.operators import estimates, terms
 from reviewscope.plans.inputs import index_texts, review_texts
-from reviewscope.session import scratch_path
-from reviewscope.sources.tables import read_table, write_table
+from reviewscope.session import checkpoint, scratch_path
+from reviewscope.sources.tables import read_table, table_path, write_table
 
 
 def cluster_top_terms(spark: SparkSession, data_dir: str, clusters: int = 2, n: int = 20) -> DataFrame:
@@ -39,12 +40,10 @@ def app_complaint_terms(spark: SparkSession, data_dir: str, n: int = 10) -> Data
 def app_emerging_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The words that have come up in each app's English reviews since the dump, such as after a bad patch.
 
-    The crawls' deliveries, each counted once, are set against the dump and those deliveries together.
+    Each review counts once, in its current version. Those whose text is new or changed are set against all.
     """
-    dump = review_texts(spark, data_dir).where(is_english()).select("app_id", "review")
-    crawls = read_table(spark, data_dir, "review_updates").where(is_english())
-    both = dump.unionByName(crawls.select("app_id", "review", "update_id").distinct(), allowMissingColumns=True)
-    return terms.telling_terms(both, F.isnotnull("update_id"), n)
+    dump, crawls = (read_table(spark, data_dir, table) for table in ("reviews", "review_updates"))
+    return terms.emerging_terms(dump.unionByName(crawls, allowMissingColumns=True), n)
 
 
 def term_avg_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +56,8 @@ def term_avg_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the term-to-document table that word queries run on, and return it."""
-    return write_table(terms.postings(index_texts(spark, data_dir)), scratch_path(spark, "postings"))
+    texts = checkpoint(terms.analysed(index_texts(spark, data_dir), "review_id"))
+    return write_table(terms.postings(texts), scratch_path(spark, "postings"))
 
 
 def approx_cluster_top_terms(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -72,8 +72,31 @@ def approx_cluster_top_terms(spark: SparkSession, data_dir: str, n: int = 20) ->
 def approx_significant_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Labels for every cluster: its most significant words.
 
-    Labels would tolerate an estimate, but significant words are often rare ones, which no sketch keeps.
-    The exact answer takes a single pass over the texts, so that is what this gives.
+    Significant words are often rare ones, which no sample or sketch keeps. So the time is saved by a shorter
+    plan instead, and the figures are exact.
     """
-    labels = terms.significant_terms(index_texts(spark, data_dir), "cluster_id", n)
+    labels = terms.cluster_labels(index_texts(spark, data_dir), n)
     return labels.select("cluster_id", "term_rank", "term", "significance")
+
+
+def serve_term_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyse the index once into stored tables, and answer three kinds of question from those alone.
+
+    They are the clusters' most widespread words, their most significant ones, and all lookups.
+    """
+    return answer_questions(spark, _term_tables(spark, data_dir), read_table(spark, data_dir, "search_requests"))
+
+
+def ranked_word_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that best fit the words of each search, ranked by BM25 from stored postings.
+
+    A request's ``term`` is analysed like a text. A document matches if it holds any of the words, and has the
+    request's app and score where those are set.
+    """
+    return search_words(spark, _term_tables(spark, data_dir), read_table(spark, data_dir, "search_requests"))
+
+
+def _term_tables(spark: SparkSession, data_dir: str) -> str:
+    path = scratch_path(spark, "term-tables")
+    analyse_index(spark, table_path(data_dir, "indexed_reviews"), path)
+    return path

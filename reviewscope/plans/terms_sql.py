@@ -1,6 +1,7 @@
 """The results of ``plans.terms`` in DuckDB SQL."""
 
 from reviewscope.plans.common_sql import terms_of
+from reviewscope.plans.search_sql import BATCH_INDEX_LOOKUPS
 
 _HELD = f"held AS (SELECT *, unnest(list_distinct({terms_of('review_text')})) AS term FROM indexed_reviews)"
 
@@ -63,9 +64,14 @@ SELECT cluster_id, term_rank, term, significance FROM ({_significant_in_index("c
 
 APP_COMPLAINT_TERMS = _significant_in_app("reviews", "NOT recommended")
 
-APP_EMERGING_TERMS = _significant_in_app(
-    "(FROM reviews UNION ALL BY NAME SELECT DISTINCT * FROM review_updates)", "update_id NOTNULL"
-)
+_CURRENT_VERSIONS = """(
+    SELECT *, NOT EXISTS (
+        FROM reviews old WHERE old.review_id = seen.review_id AND old.review IS NOT DISTINCT FROM seen.review) AS is_new
+    FROM (FROM reviews UNION ALL BY NAME FROM review_updates) seen WHERE review_id NOTNULL
+    QUALIFY row_number() OVER (
+        PARTITION BY review_id ORDER BY timestamp_updated DESC, update_id DESC, row_no DESC) = 1)"""
+
+APP_EMERGING_TERMS = _significant_in_app(_CURRENT_VERSIONS, "is_new")
 
 TERM_AVG_SCORE = f"""
 WITH {_HELD}
@@ -80,3 +86,31 @@ SELECT term, review_id, count(*)::INT AS occurrences, min(place)::INT AS first_p
 FROM (SELECT review_id, unnest(terms) AS term, unnest(range(len(terms))) AS place FROM analysed)
 GROUP BY term, review_id
 """
+
+SERVE_TERM_QUERIES = f"""
+SELECT 'top_terms' AS question, cluster_id AS subject_id, term_rank AS answer_rank, * EXCLUDE (term_rank)
+FROM ({CLUSTER_TOP_TERMS})
+UNION ALL BY NAME
+SELECT 'significant_terms' AS question, cluster_id AS subject_id, term_rank AS answer_rank, * EXCLUDE (term_rank)
+FROM ({CLUSTER_SIGNIFICANT_TERMS})
+UNION ALL BY NAME
+SELECT 'lookup' AS question, request_id AS subject_id, hit_rank AS answer_rank, * EXCLUDE (request_id, hit_rank)
+FROM ({BATCH_INDEX_LOOKUPS})
+"""
+
+RANKED_WORD_SEARCH = f"""
+WITH postings AS ({SEARCH_TERM_POSTINGS}),
+lengths AS (SELECT review_id, sum(occurrences) AS length FROM postings GROUP BY ALL),
+weights AS (
+    SELECT term AS word, review_id, app_id, review_score,
+        ln(1 + ((SELECT count(*) FROM lengths) - doc_count + 0.5e0) / (doc_count + 0.5e0)) * 2.2e0 * occurrences
+            / (occurrences + 1.2e0 * (0.25e0 + 0.75e0 * length / (SELECT avg(length) FROM lengths))) AS weight
+    FROM postings JOIN lengths USING (review_id) JOIN indexed_reviews USING (review_id)),
+words AS (SELECT *, unnest(list_distinct({terms_of("term")})) AS word FROM search_requests)
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY round(sum(weight), 9) DESC, review_id)::INT
+    AS hit_rank, review_id, weights.app_id, sum(weight) AS relevance
+FROM words JOIN weights USING (word)
+WHERE (words.app_id ISNULL OR words.app_id = weights.app_id)
+    AND (words.review_score ISNULL OR words.review_score = weights.review_score)
+GROUP BY request_id, max_hits, review_id, weights.app_id QUALIFY hit_rank <= coalesce(max_hits, 10)
+"""

@@ -44,6 +44,10 @@ def nothing_fits_broadcast(configure):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(
+            "Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1", pytrace=False
+        )
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reviewscope.jobs.publish import publish_index
 from reviewscope.plans import clusters, profiles, scores, search, terms, vectors
@@ -45,6 +46,19 @@ def test_embedding_goes_to_python_once_and_shuffles_nothing(spark, awkward_dir,
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+@pytest.mark.parametrize("query", [vectors.review_tokens, vectors.review_vectors, clusters.assign_nearest_centre])
+def test_the_candidate_filter_reaches_the_scan(spark, awkward_dir, query):
+    plan = plan_of(query(spark, awkward_dir))
+    assert "EqualTo(language,english)" in plan and "EqualTo(recommended,true)" in plan
+
+
+def test_the_files_of_the_postings_hold_separate_ranges_of_terms(spark, configure, sample_dir):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    files = terms.search_term_postings(spark, sample_dir).groupBy(F.input_file_name()).agg(F.min("term"), F.max("term"))
+    bounds = [bound for file in sorted(file[1:] for file in files.collect()) for bound in file]
+    assert len(bounds) == 16 and bounds == sorted(bounds)
+
+
 def test_the_index_is_sorted_by_app_and_the_postings_by_term(spark, awkward_dir, tmp_path):
     lines = table_path(awkward_dir, "scored_lines"), table_path(awkward_dir, "cluster_lines")
     tables = {
