@@ -72,7 +72,7 @@ def fit_quality_model(
     """Fit on a sample of ``docs (doc_id, text)`` that have ``labels (doc_id, quality)``.
 
     The sample is the first ``max_documents`` labelled documents in hash order, as far as they hold ``max_lines``
-    lines; only their features reach the driver. Labels other than 0 and 1, null ids and ids with both labels
+    lines; only their features are collected. Labels other than 0 and 1, null ids and ids with both labels
     are ignored. Without any label, every text scores 0.5.
 
     Labels describe whole documents, so every line first takes its document's. Lines that a fit without
