@@ -29,7 +29,8 @@ def extract_main_text(pages: DataFrame, trust_articles: bool = True) -> DataFram
 
     Articles also repeat each other, so three guards protect them. Pages with equal lines count as one and are never
     paired. Where the partner would take most of a page's text, only lines that the other neighbour has too are
-    deleted, and no page loses all its lines. With ``trust_articles``, the prose inside an ``<article>`` stays.
+    deleted, and one neighbour alone never empties a page. With ``trust_articles``, the prose inside an ``<article>``
+    stays.
 
     Null html gives the empty text. A page without a host in its URL, or alone on its host, has no partner and
     keeps its lines. Repeated rows come out repeated, and other columns are ignored.
@@ -97,4 +98,4 @@ def _shared_lines(page: dict, neighbours: list[dict]) -> list[int]:
         shared = sorted(suspects)
         if 2 * sizes[shared].sum() <= sizes.sum():
             break
-    return shared if len(shared) < len(sizes) else []
+    return shared if len(shared) < len(sizes) or len(neighbours) > 1 else []

@@ -86,6 +86,7 @@ def test_unmarked_templates_of_sites_and_sections_are_deleted(spark, request, hu
     rng = random.Random(0)
     sections = ["hot.example/news"] * 70 + ["hot.example/shop"] * 31 + ["small.example/news"] * 2
     articles = [made_up.prose(rng).split("\n") for _ in sections]
+    articles[20] = []
     pages = [(f"https://{section}/{i}", unmarked(section, *articles[i])) for i, section in enumerate(sections)]
     assert texts_of(spark, pages) == [" ".join(article) for article in articles]
 
