@@ -50,9 +50,8 @@ def fit_chain_crf(features: np.ndarray, first: np.ndarray, labels: np.ndarray, p
         joint, log_partition = model(parameters)._forward_backward(features, first)
         expected = np.concatenate([joint[:, :, 1].sum(axis=1) @ features, joint[~first].sum(axis=0).ravel()])
         score = labels @ (features @ parameters[:-4]).clip(-_MAX_LOGIT, _MAX_LOGIT) + steps @ parameters[-4:]
-        return log_partition - score + penalty * (
-            parameters @ parameters
-        ) / 2, expected - observed + penalty * parameters
+        value = log_partition - score + penalty * (parameters @ parameters) / 2
+        return value, expected - observed + penalty * parameters
 
     return model(_minimise(loss, np.zeros(len(observed))))
 

@@ -227,9 +227,8 @@ def _sum_over_partitions(
         return paged(pages)
 
     schema, total = "start long, values binary", np.zeros(size, dtype)
-    for start, values in rows.mapInArrow(
-        cut, schema
-    ).repartition("start").mapInArrow(add, schema).toLocalIterator(True):
+    sums = rows.mapInArrow(cut, schema).repartition("start").mapInArrow(add, schema)
+    for start, values in sums.toLocalIterator(prefetchPartitions=True):
         total[start : start + _PAGE_VALUES] = np.frombuffer(values, dtype)
     return total
 

@@ -77,9 +77,8 @@ def _template_lines(parsed: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("run", "host").orderBy("weight_before")
     met = runs.withColumns({"before": F.lag("page").over(in_order), "after": F.lead("page").over(in_order)})
     template = F.arrow_udf(_difference, "array<int>").asNondeterministic()("page", "before", "after")
-    return met.where(F.col("run") == own).select(
-        "layout", "pages", template.alias("template")
-    ).where("size(template) > 0")
+    found = met.where(F.col("run") == own).select("layout", "pages", template.alias("template"))
+    return found.where("size(template) > 0")
 
 
 def _difference(pages: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:

@@ -87,9 +87,8 @@ def _children(members: DataFrame, margin: float, leaf_size: int) -> DataFrame:
         above = F.col("heights")[level] - F.col("cuts")[level]
         # Spill and uneven cuts make children larger than half of their parent.
         is_small = F.col("size") * 0.6**level <= leaf_size
-        sides = F.when(
-            is_small | (above < -margin), F.lit([0])
-        ).when(above > margin, F.lit([1])).otherwise(F.lit([0, 1]))
+        left, right, both = F.lit([0]), F.lit([1]), F.lit([0, 1])
+        sides = F.when(is_small | (above < -margin), left).when(above > margin, right).otherwise(both)
         members = members.withColumn("side", F.explode(sides)).withColumn("node", F.xxhash64("node", "side"))
     return members.select("id", "node")
 

@@ -97,13 +97,10 @@ class _Linker:
         popularity = members.groupBy("id").agg(F.sum("count").alias("popularity"))
         hub = F.max(F.struct("popularity", "id"))["id"].alias("hub")
         hubs = members.join(popularity, "id").groupBy("bucket").agg(hub, F.count("*").alias("members"))
-        pairs = attach(
-            members, hubs, ["bucket"], weight="members"
-        ).where("id != hub").selectExpr("hub a", "id b").distinct()
+        spokes = attach(members, hubs, ["bucket"], weight="members").where("id != hub")
+        pairs = spokes.selectExpr("hub AS a", "id AS b").distinct()
         for side in ("a", "b"):
-            pairs = pairs.join(
-                self._bitmaps.select(F.col("id").alias(side), F.struct("size", "bits").alias(f"of_{side}")), side
-            )
+            pairs = pairs.join(self._bitmaps.selectExpr(f"id AS {side}", f"struct(size, bits) AS of_{side}"), side)
         return self._verified(pairs.where(self._may_be_alike("of_a", "of_b")))
 
     def links_of_strays(self, entries: DataFrame) -> DataFrame:
@@ -116,9 +113,8 @@ class _Linker:
         needed = self._threshold / (1 + self._threshold) * (F.col("stray.size") + F.col("member.size"))
         met = strays.alias("stray").join(members, ["bucket", "part"])
         met = met.where(once & (reach + _SLACK >= needed) & self._may_be_alike("stray", "member"))
-        return self._verified(
-            met.selectExpr("least(stray.id, member.id) a", "greatest(stray.id, member.id) b").distinct()
-        )
+        pairs = met.selectExpr("least(stray.id, member.id) AS a", "greatest(stray.id, member.id) AS b")
+        return self._verified(pairs.distinct())
 
     def rare_elements(self, ids: DataFrame) -> DataFrame:
         """``(id, bucket, reach)`` for enough of these items' rarest elements that two similar ones share one.

@@ -29,9 +29,10 @@ def message(*fields: tuple[int, int | float | bytes]) -> bytes:
         kind = {int: 0, bytes: 2, float: 5}[type(value)]
         tag = 8 * number + kind
         encoded += bytes([tag] if tag < 128 else [tag % 128 + 128, tag // 128])
-        encoded += bytes([value]) if kind == 0 else bytes(
-            [len(value)]
-        ) + value if kind == 2 else struct.pack("<f", value)
+        if kind == 2:
+            encoded += bytes([len(value)]) + value
+        else:
+            encoded += struct.pack("<f" if kind == 5 else "B", value)
     return encoded
 
 
