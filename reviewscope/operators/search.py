@@ -124,9 +124,8 @@ def rank_by_words(requests: DataFrame, documents: DataFrame, postings: DataFrame
         words = as_lookup(words.withColumn("wanted_term", F.explode(F.split("words", " "))))
         held = matching(words.selectExpr("wanted_term AS term").distinct())(postings).join(documents, "review_id")
         weighted = held.select("term", "review_id", "app_id", "review_score", weight.alias("weight"))
-        met = join_on(
-            _offers(weighted, F.col("term"), shapes), words, _FILTERS
-        ).withColumn("wanted_term", F.col("words"))
+        met = join_on(_offers(weighted, F.col("term"), shapes), words, _FILTERS)
+        met = met.withColumn("wanted_term", F.col("words"))
         return met.groupBy(*lookups.columns, "review_id", "app_id").agg(F.sum("weight").alias("relevance"))
 
     sought = F.array_join(F.sort_array(distinct_terms("term")), " ")

@@ -39,9 +39,8 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
             "from_inside": F.concat(F.lit('"'), "value").rlike(_ENDS_IN_QUOTES),
         }
     )
-    in_split, in_file = Window.partitionBy(
-        "file_no", "split"
-    ).orderBy("line"), Window.partitionBy("file_no").orderBy("split")
+    in_split = Window.partitionBy("file_no", "split").orderBy("line")
+    in_file = Window.partitionBy("file_no").orderBy("split")
     ends = {f"ends_{case}": F.count_if(~F.col(case)).over(in_split) for case in ("from_outside", "from_inside")}
     lines = checkpoint(_chained(lines, in_split).withColumns(ends))
 

@@ -20,6 +20,12 @@ REQUIRED_COLUMNS = ["review_id", "language", "review", "recommended"]
 _DECLARED = f"array{tuple(REVIEW.names)}"
 _SPELLINGS = {"": "row_no"} | {spelling: name for name in REVIEW.names for spelling in (name, header_name(name))}
 
+# What can be wrong with the ``columns`` of a header, each as SQL for a message or null.
+_MOVED_COLUMN = f"""'has in another place: ' ||
+    get(filter(columns, (name, i) -> name <> 'row_no' AND array_position({_DECLARED}, name) NOT IN (0, i + 1)), 0)"""
+_DOUBLED_COLUMN = "'names twice: ' || get(filter(columns, (name, i) -> array_position(columns, name) <= i), 0)"
+_MISSING_COLUMN = f"'lacks: ' || get(array_except(array{tuple(REQUIRED_COLUMNS)}, columns), 0)"
+
 
 def with_columns(files: DataFrame, header: Column, spellings: Mapping[str, str] | None) -> DataFrame:
     """Add each file's ``header`` record and the ``columns`` that its fields mean. A bad header stops the job.
@@ -30,20 +36,12 @@ def with_columns(files: DataFrame, header: Column, spellings: Mapping[str, str]
     meanings = F.from_json(F.lit(json.dumps(_SPELLINGS | dict(spellings or {}))), "map<string, string>")
     headed = files.withColumn("header", _once(header))
     headed = headed.withColumns({"names": csv_fields(F.ltrim("header", F.lit("\ufeff"))), "meanings": meanings})
-    columns = F.expr(f"transform(transform(names, x -> {unquote_sql('x')}), name -> coalesce(meanings[name], name))")
-    if spellings is None:
-        moved = f"name <> 'row_no' AND array_position({_DECLARED}, name) NOT IN (0, i + 1)"
-        faults = {"has in another place": f"filter(columns, (name, i) -> {moved})"}
-    else:
-        faults = {
-            "names twice": "filter(columns, (name, i) -> array_position(columns, name) <= i)",
-            "lacks": f"array_except(array{tuple(REQUIRED_COLUMNS)}, columns)",
-        }
-    fault = "coalesce({})".format(", ".join(f"' {text}: ' || get({found}, 0)" for text, found in faults.items()))
-    error = f"raise_error('The header of file ' || coalesce(file_path, string(file_no)) || {fault})"
-    checked = F.expr(f"IF(header <> '' AND {fault} IS NOT NULL, {error}, header)")
+    columns = F.expr(f"transform({_all_unquoted('names')}, name -> coalesce(meanings[name], name))")
     named = headed.withColumn("columns", _once(columns)).drop("names", "meanings")
-    return named.withColumn("header", _once(checked))
+
+    fault = _MOVED_COLUMN if spellings is None else f"coalesce({_DOUBLED_COLUMN}, {_MISSING_COLUMN})"
+    error = f"raise_error(format_string('The header of file %s %s', coalesce(file_path, string(file_no)), {fault}))"
+    return named.withColumn("header", _once(F.expr(f"IF(header <> '' AND isnotnull({fault}), {error}, header)")))
 
 
 def parse_records(records: DataFrame, by_header: bool) -> DataFrame:
@@ -54,9 +52,8 @@ def parse_records(records: DataFrame, by_header: bool) -> DataFrame:
     """
     columns = "columns" if by_header else _DECLARED
     split = records.where("record <> '' OR record_no = 0").withColumn("raw", _once(csv_fields(F.col("record"))))
-    texts = (
-        f"{unquote_sql(f'get(raw, int(array_position({columns}, {name!r})) - 1)')} {name}" for name in REVIEW.names
-    )
+    places = [f"int(array_position(columns, '{name}')) - 1" if by_header else i for i, name in enumerate(REVIEW.names)]
+    texts = [unquote_sql(f"get(raw, {place})") + f" AS {name}" for name, place in zip(REVIEW.names, places)]
     is_header = "app_id = 'app_id' OR record = header" if by_header else "app_id = 'app_id'"
     kind = f"""CASE WHEN record = '' THEN '{NO_RECORD}' WHEN {is_header} THEN '{HEADER}'
         WHEN size(raw) = size({columns}) THEN '{FULL}' ELSE '{BROKEN}' END"""
@@ -71,7 +68,7 @@ def parse_records(records: DataFrame, by_header: bool) -> DataFrame:
         "bigint(record_no) AS record_no",
         "kind",
         f"IF(kind = '{BROKEN}', record, NULL) AS record",
-        f"transform(raw, x -> {unquote_sql('x')}) AS fields",
+        f"{_all_unquoted('raw')} AS fields",
         *(f"IF(kind = '{FULL}', {value}, NULL) AS {name}" for name, value in values.items()),
         f"IF(kind = '{FULL}', {unreadable}, 0L) AS unreadable_values",
         f"IF(kind = '{HEADER}', array_except({columns}, {_DECLARED}), NULL) AS ignored_columns",
@@ -79,6 +76,10 @@ def parse_records(records: DataFrame, by_header: bool) -> DataFrame:
     )
 
 
+def _all_unquoted(fields: str) -> str:
+    return f"transform({fields}, field -> {unquote_sql('field')})"
+
+
 def _once(value: Column) -> Column:
-    """Exploding a one-element array makes Spark compute a value exactly once: never per later filter, and never not."""
+    """Exploding a one-element array makes Spark compute a value here and once, instead of in every later filter."""
     return F.explode(F.array(value))
