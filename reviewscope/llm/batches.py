@@ -1,6 +1,6 @@
 """Array-at-a-time work on the Arrow batches of texts that Spark hands to a task."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -29,12 +29,19 @@ def plain(texts: pa.Array) -> pa.Array:
 def text_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column | str], Column]:
     """A column function that applies ``function`` to chunks of texts, in which null is the empty text."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(plain(texts[start:end])) for start, end in chunk_bounds(texts)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (function(plain(texts[start:end])) for texts in batches for start, end in chunk_bounds(texts))
+        release_memory()
 
     return F.arrow_udf(apply, returns)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would hold it while idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def offsets_and_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of some non-null strings, end to end, and the offsets that cut them apart."""
     _, offsets, data = strings.buffers()

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reviewscope.llm.batches import chunk_bounds, from_bytes, offsets_and_bytes, offsets_of, plain
+from reviewscope.llm.batches import chunk_bounds, from_bytes, offsets_and_bytes, offsets_of, plain, release_memory
 from reviewscope.llm.piece_model import MARKER, PieceModel
 
-_CHUNK_BYTES = 4 << 20
-_CALL_BYTES = 1 << 20
+_CALL_BYTES = 512 << 10
 # A task forgets the words that it has encoded once they and their ids take this much memory.
 _MEMORY_BYTES = 48 << 20
-_DECODED_IDS = 1 << 20
+_DECODED_IDS = 256 << 10
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, threads: int = 2, verify: bool = True) -> DataFrame:
@@ -32,13 +31,12 @@ def encode_pieces(docs: DataFrame, model: PieceModel, threads: int = 2, verify:
     """
     parts = model.tokenizer().to_str(), model.proto if verify else None, model.words_are_independent
     sent = docs.sparkSession.sparkContext.broadcast(parts)
+    release_memory()
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ.update(TOKENIZERS_PARALLELISM=str(threads > 1).lower(), RAYON_NUM_THREADS=str(threads))
-        encoder = Encoder(*sent.value)
-        for texts in batches:
-            for start, end in chunk_bounds(texts, _CHUNK_BYTES):
-                yield encoder.encode(plain(texts[start:end]))
+        yield from Encoder(*sent.value).encode_all(batches)
+        release_memory()
 
     encoded = F.arrow_udf(encode, "ids array<int>, parity boolean")(F.make_valid_utf8("text"))
     size = F.size(encoded["ids"]).cast("long")
@@ -62,6 +60,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel, into: str = "text") -> Dat
             sizes = pc.fill_null(lists.value_lengths(), 0).to_numpy()
             for part in np.split(np.arange(len(lists)), np.flatnonzero(np.diff(np.cumsum(sizes) // _DECODED_IDS)) + 1):
                 yield _spell(lists.take(part), sent.value)
+        release_memory()
 
     spelled = F.arrow_udf(decode, "binary")("ids").cast("string")
     return rows.withColumn(into, F.when(F.isnotnull("ids"), F.make_valid_utf8(spelled)))
@@ -76,6 +75,12 @@ class Encoder:
         self._by_word = by_word
         self._known = self._encode_strings(pa.array([], pa.string()))
 
+    def encode_all(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for start, end in chunk_bounds(texts):
+                yield self.encode(plain(texts[start:end]))
+                release_memory()
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """``(ids, parity)`` for each of some non-null texts."""
         words, bounds = _cut_at_word_starts(texts) if self._by_word else (texts, np.arange(len(texts) + 1))

@@ -14,6 +14,7 @@ from reviewscope.llm.batches import (
     count_characters,
     flags,
     offsets_of,
+    release_memory,
     seen_before,
     text_function,
     worded_lines,
@@ -93,7 +94,9 @@ def fit_quality_model(
     sizes = sizes.where(F.col("lines") <= max_lines).orderBy("turn").limit(max_documents)
     fitting = sizes.withColumn("lines", F.sum("lines").over(Window.orderBy("turn"))).where(F.col("lines") <= max_lines)
     table = sample.join(as_lookup(fitting), "turn", "left_semi").orderBy("turn").select("label", "features").toArrow()
-    return _fit(table["features"].combine_chunks(), table["label"].to_numpy())
+    model = _fit(table["features"].combine_chunks(), table["label"].to_numpy())
+    release_memory()
+    return model
 
 
 def classify_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
