@@ -15,6 +15,8 @@ from reviewscope.session import checkpoint_observed
 # nearer to the other cluster had not settled by then, and is fitted again for longer.
 _MAX_MISPLACED_SHARE = 0.02
 _ITERATIONS = (20, 60, 180)
+# Every iteration is a job, and a task with fewer vectors than this costs more to start than to run.
+_MIN_TASK_ROWS = 10_000
 
 
 def cluster_reviews(
@@ -42,6 +44,7 @@ def cluster_reviews(
     # Spark ML starts a split from noise in proportion to the cluster's mean, and so cannot split around zero.
     # One more component, the same in every vector, keeps each mean away from zero and changes no distance.
     features = vectors.withColumn("features", array_to_vector(F.array_append("vector", 1.0)))
+    features = features.coalesce(report["rows_clustered"] // _MIN_TASK_ROWS + 1)
     for iterations in _ITERATIONS:
         model = BisectingKMeans(k=k, seed=seed, maxIter=iterations, predictionCol="cluster_id").fit(features)
         labelled = model.transform(features).drop("features")

@@ -1,18 +1,19 @@
 """A Parquet table with one row per key that can be replaced or upserted atomically."""
 
 import json
+import math
 import uuid
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewscope.operators.joins import as_lookup, join_on, matching
-from reviewscope.session import checkpoint
+from reviewscope.session import checkpoint_observed
 from reviewscope.sources.files import child_names, exists, last_match, read_text, write_text_once
 
 _VERSIONS = "version-*.json"
@@ -64,7 +65,8 @@ class KeyedTable:
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until all new ones are written."""
         version = self.version + 1 if version is None else version
-        self._commit(version, rows.schema, self._write(checkpoint(rows), version))
+        rows, seen = checkpoint_observed(rows, F.count("*").alias("rows"))
+        self._commit(version, rows.schema, self._write(rows, seen["rows"], version))
 
     def upsert(self, rows: DataFrame, version: int | None = None, delete_when: Column | None = None) -> None:
         """Put each of ``rows`` in place of its key, or remove the key where ``delete_when`` holds."""
@@ -75,16 +77,18 @@ class KeyedTable:
             self.replace(marked.where("NOT _deleted").drop("_deleted"), version)
             return
         # A stream's batch must be consumed even if it is a repeat, or its state would fall behind.
-        folder = self._new_folder(version, "changes")
-        marked.write.parquet(f"{self._path}/{folder}")
+        folder, seen = self._new_folder(version, "changes"), Observation()
+        marked.observe(seen, F.count("*").alias("rows")).write.parquet(f"{self._path}/{folder}")
         if version <= latest:
             return
         changes = self._scan([folder], marked.schema)
         changed_keys, (schema, files) = as_lookup(changes.select(self.keys)), self._contents(latest)
         stale = self._to_rewrite(files, schema, changed_keys)
         survivors = join_on(self._scan(sorted(stale), schema), changed_keys, self.keys, "left_anti")
-        written = self._write(survivors.unionByName(changes.where("NOT _deleted").drop("_deleted")), version)
-        self._commit(version, schema, [file for file in files if file.name not in stale] + written, folder)
+        merged = survivors.unionByName(changes.where("NOT _deleted").drop("_deleted"))
+        most_rows = seen.get["rows"] + sum(file.rows for file in files if file.name in stale)
+        untouched = [file for file in files if file.name not in stale]
+        self._commit(version, schema, untouched + self._write(merged, most_rows, version), folder)
 
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table at ``version`` (the latest by default), or ``only`` its rows that match one of these."""
@@ -141,10 +145,10 @@ class KeyedTable:
         holders = join_on(held, keys, self.keys, "left_semi").select("_file").distinct().collect()
         return {row[0] for row in holders} | (small if len(small) > _MAX_SMALL_FILES else set())
 
-    def _write(self, rows: DataFrame, version: int) -> list[_File]:
+    def _write(self, rows: DataFrame, most_rows: int, version: int) -> list[_File]:
         folder, key = self._new_folder(version, "rows"), self.keys[0]
-        ordered = rows.repartitionByRange(*self._order).sortWithinPartitions(self._order)
-        ordered.write.option("maxRecordsPerFile", self._rows_per_file).parquet(f"{self._path}/{folder}")
+        ranges = rows.repartitionByRange(max(math.ceil(most_rows / self._rows_per_file), 1), *self._order)
+        ranges.sortWithinPartitions(self._order).write.parquet(f"{self._path}/{folder}")
         low = F.when(F.count(key) == F.count("*"), F.min(key))
         files = self._scan([folder], rows.schema).groupBy(_file_name()).agg(F.count("*"), low, F.max(key))
         return [_File(*file) for file in files.collect()]
