@@ -20,19 +20,20 @@ DEFAULT_STEP = timedelta(days=4)
 
 
 def assign_clusters(updates: DataFrame, vocabulary: Vocabulary, centres: Centres, path: str) -> LiveTable:
-    """Keep each recommending English delivery with the nearest of the fixed ``centres``.
+    """Append each recommending English delivery with the nearest of the fixed ``centres``.
 
-    The table is keyed by delivery, so a redelivery only replaces itself and the stream needs no state.
+    The table itself tells which deliveries have been seen, so the stream needs no state.
     """
     table = KeyedTable(updates.sparkSession, f"{path}/table", ["update_id"])
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        assigned = centres.assign(vocabulary.embed(batch.dropDuplicates(["update_id"]), "review"))
-        table.upsert(assigned.select(ASSIGNMENT.names), batch_id)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(table.keys)
+        if table.version >= 0:
+            new = new.join(table.read(only=batch.select(table.keys).distinct()), table.keys, "left_anti")
+        table.upsert(centres.assign(vocabulary.embed(new, "review")).select(ASSIGNMENT.names), batch_id)
 
-    return LiveTable(
-        updates.sparkSession, path, _candidates(updates, "review_id").writeStream.foreachBatch(store), table.read
-    )
+    writer = _candidates(updates, "review_id").writeStream.foreachBatch(append)
+    return LiveTable(updates.sparkSession, path, writer, table.read)
 
 
 def adapt_centres(
