@@ -17,7 +17,8 @@ _ROW_BYTES = 256
 def chunk_bounds(strings: pa.Array, limit: int = CHUNK_BYTES, row_bytes: int = _ROW_BYTES) -> list[tuple[int, int]]:
     """Consecutive ranges of rows that hold about ``limit`` bytes each. No string is ever cut."""
     sizes = pc.fill_null(pc.binary_length(strings), 0).to_numpy().astype(np.int64) + row_bytes
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit, prepend=-1))
+    even_share = sizes.sum() // max(round(sizes.sum() / limit), 1) + 1
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // even_share, prepend=-1))
     return list(pairwise([*starts.tolist(), len(strings)]))
 
 

@@ -104,7 +104,10 @@ class PieceModel:
         merges = [(left, right) for left, right in cuts if left in scores and right in scores]
         merges.sort(key=lambda pair: (-scores[pair[0] + pair[1]], -len(pair[0])))
         vocabulary, unknown = {name: i for i, name in enumerate(names)}, names[self.kinds.index(UNKNOWN)]
-        return models.BPE(vocabulary, merges, unk_token=unknown, fuse_unk=True, byte_fallback=self.byte_fallback)
+        # The library's cache lives in its threads and outlasts the tokenizer, so every task would leave one behind.
+        return models.BPE(
+            vocabulary, merges, cache_capacity=0, unk_token=unknown, fuse_unk=True, byte_fallback=self.byte_fallback
+        )
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

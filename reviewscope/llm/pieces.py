@@ -10,7 +10,6 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from reviewscope.llm.batches import chunk_bounds, from_bytes, offsets_and_bytes, offsets_of, plain, release_memory
 from reviewscope.llm.piece_model import MARKER, PieceModel
@@ -29,13 +28,11 @@ def encode_pieces(docs: DataFrame, model: PieceModel, threads: int = 2, verify:
     ``spark.task.cpus`` on a crowded cluster. A null or empty text has no ids. Every row comes out once, nothing
     is shuffled, and columns with the three names are replaced.
     """
-    parts = model.tokenizer().to_str(), model.proto if verify else None, model.words_are_independent
-    sent = docs.sparkSession.sparkContext.broadcast(parts)
-    release_memory()
+    sent = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ.update(TOKENIZERS_PARALLELISM=str(threads > 1).lower(), RAYON_NUM_THREADS=str(threads))
-        yield from Encoder(*sent.value).encode_all(batches)
+        yield from Encoder(PieceModel(**sent.value), verify).encode_all(batches)
         release_memory()
 
     encoded = F.arrow_udf(encode, "ids array<int>, parity boolean")(F.make_valid_utf8("text"))
@@ -69,10 +66,10 @@ def decode_pieces(rows: DataFrame, model: PieceModel, into: str = "text") -> Dat
 class Encoder:
     """Encodes chunks of texts. Where the model allows it, each distinct word is encoded and verified only once."""
 
-    def __init__(self, tokenizer: str, proto: bytes | None, by_word: bool):
-        self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._original = sentencepiece.SentencePieceProcessor(model_proto=proto) if proto else None
-        self._by_word = by_word
+    def __init__(self, model: PieceModel, verify: bool = True):
+        self._tokenizer = model.tokenizer()
+        self._original = sentencepiece.SentencePieceProcessor(model_proto=model.proto) if verify else None
+        self._by_word = model.words_are_independent
         self._known = self._encode_strings(pa.array([], pa.string()))
 
     def encode_all(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

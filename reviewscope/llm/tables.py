@@ -10,11 +10,17 @@ from reviewscope.operators.joins import as_lookup
 from reviewscope.session import scratch_path
 from reviewscope.sources.tables import spread, table_path
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _IDS = {"documents": "doc_id", "labels": "doc_id", "embeddings": "vec_id", "pages": "page_id"}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table ``documents``, ``labels``, ``embeddings`` or ``pages`` of a data folder."""
+    """The table ``documents``, ``labels``, ``embeddings`` or ``pages`` of a data folder.
+
+    Its rows are long, so unless the session sets a limit, Arrow batches are cut at 4 MB instead of 64 from here on.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
     return spread(spark.read.parquet(table_path(data_dir, name)), _IDS[name])
 
 

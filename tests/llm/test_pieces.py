@@ -64,8 +64,7 @@ def model() -> PieceModel:
 )
 def rebuilt(request, model):
     own = made_up_model(*request.param) if request.param else model
-    encoder = Encoder(own.tokenizer().to_str(), own.proto, own.words_are_independent)
-    return encoder, sentencepiece.SentencePieceProcessor(model_proto=own.proto)
+    return Encoder(own), sentencepiece.SentencePieceProcessor(model_proto=own.proto)
 
 
 @settings(deadline=None, derandomize=True, max_examples=150)
