@@ -1,9 +1,13 @@
 """Logistic context mixing (Mahoney, 2005) for the bits of short byte strings, array at a time.
 
 The strings are *units*: the first ``LEAD`` bytes of a unit are context, and the others are predicted bit by bit.
-Each predictor hashes some preceding bytes, and the bits so far of the current one, to a slot that counts zeros
+Four predictors hash the last 1 to 4 bytes, and the bits so far of the current one, to a slot that counts zeros
 and ones. A mixer adds the predictors' log odds with weights that a gate selects, and an adaptive probability map
 refines the sum. Mixer and map learn online, and the states of several learners merge by addition.
+
+The fifth predictor's context is the whole unit so far. Such contexts multiply with the vocabulary, so they have no
+table here, and each unit brings their counts along as its *forks*. For every predicted byte, these are ``FORKS``
+32-bit floats: how often its context went on with a byte that first differs in bit 0, ..., 7, and with this very byte.
 """
 
 from collections.abc import Iterator
@@ -17,10 +21,11 @@ from reviewscope.llm.batches import chunk_bounds, offsets_and_bytes, offsets_of,
 
 LEAD = 4
 SPACE = ord(" ")
-# Table sizes, as powers of two, for the last 1, 2, 3 and 4 bytes and for the whole unit so far: 49 MB of counts.
-MAX_SLOT_BITS = (16, 18, 19, 20, 22)
+FORKS = 9
+# Table sizes, as powers of two, for the last 1, 2, 3 and 4 bytes: 15 MB of counts.
+MAX_SLOT_BITS = (16, 18, 19, 20)
 
-_INPUTS = len(MAX_SLOT_BITS) + 1
+_INPUTS = len(MAX_SLOT_BITS) + 2
 _PSEUDO_COUNT = np.float32(0.4)
 # The gate looks at how often the longest context was seen, the bit's place, and whether a word is beginning.
 _CONFIDENCES = 16
@@ -33,8 +38,12 @@ _STEP_BYTES = 8192
 
 @dataclass(frozen=True)
 class Bits:
-    """The bits of some bytes, eight for each entry of ``unit``, with their ``slots`` in each predictor's table."""
+    """The bits of some bytes, eight for each entry of ``unit``, with their ``slots`` in each predictor's table.
+
+    ``span`` is the place of these bytes among all that are predicted.
+    """
 
+    span: slice
     unit: np.ndarray
     value: np.ndarray
     partial_byte: np.ndarray
@@ -59,7 +68,7 @@ class Predictors:
 
     def bits(self, units: pa.Array, first_step: int = _STEP_BYTES) -> Iterator[Bits]:
         """All predicted bits of ``units``, in steps that double from ``first_step`` bytes up to a fixed size."""
-        step, place = first_step, np.arange(8)
+        step, place, done = first_step, np.arange(8), 0
         for first, last in chunk_bounds(units, 32 * _STEP_BYTES, row_bytes=0):
             unit, byte, opens_word, bases = self._bytes(units[first:last])
             start = 0
@@ -68,13 +77,14 @@ class Predictors:
                 marked = byte[rows, None] + 256
                 partial_byte = marked >> (8 - place)
                 yield Bits(
+                    span=slice(done, done + len(marked)),
                     unit=unit[rows] + first,
                     value=((marked >> (7 - place)) & 1).ravel(),
                     partial_byte=partial_byte.ravel(),
                     situation=(8 * opens_word[rows, None] + place).ravel(),
                     slots=(bases[:, rows, None] + partial_byte).reshape(len(bases), -1),
                 )
-                start, step = start + step, min(2 * step, _STEP_BYTES)
+                start, step, done = start + step, min(2 * step, _STEP_BYTES), done + len(marked)
 
     def _bytes(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Per predicted byte: its unit, its value, whether the lead ends a word, and its first slot in each table."""
@@ -86,8 +96,6 @@ class Predictors:
         contexts = [wide[at - 1]]
         for order in range(2, LEAD + 1):
             contexts.append(contexts[-1] << np.uint64(8) | wide[at - order])
-        running = np.cumsum(np.insert(scramble(wide + (places << 8).astype(np.uint64)), 0, 0))
-        contexts.append(running[at] - running[offsets[unit]])
         hashed = np.stack(
             [scramble(context) >> np.uint64(64 - bits) for context, bits in zip(contexts, self.slot_bits)]
         )
@@ -104,20 +112,20 @@ class Predictors:
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """A trained model: ``log_odds`` and ``confidence`` by slot, ``weights`` by gate, and the map's ``shifts``."""
+    """A trained model: ``log_odds`` by slot, ``weights`` by gate, and the map's ``shifts``."""
 
     slot_bits: tuple[int, ...]
     log_odds: np.ndarray
-    confidence: np.ndarray
     weights: np.ndarray
     shifts: np.ndarray
 
-    def code_lengths(self, units: pa.Array) -> np.ndarray:
+    def code_lengths(self, units: pa.Array, forks: pa.Array) -> np.ndarray:
         """The number of bits that the model needs for each unit."""
-        lengths = np.zeros(len(units))
+        lengths, forks = np.zeros(len(units)), _by_byte(forks)
         for bits in Predictors(self.slot_bits).bits(units):
-            gates = _gates(bits, self.confidence[bits.slots[-1]])
-            mixed = _mix(self.weights, gates, self.log_odds[bits.slots])
+            zeros, ones = _whole_counts(bits, forks)
+            gates = _gates(bits, _confidence(zeros + ones))
+            mixed = _mix(self.weights, gates, np.vstack([self.log_odds[bits.slots], _log_odds(zeros, ones)]))
             refined = mixed + self.shifts[_map_cells(bits, mixed)]
             against = np.where(bits.value, -refined, refined)
             nats = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
@@ -143,11 +151,13 @@ class OnlineLearner:
         self.curvature = np.tile(10 * np.eye(_INPUTS), (_GATES, 1, 1))
         self.shifts, self.shift_curvature = np.zeros(_MAP_CELLS), np.full(_MAP_CELLS, 4.0)
 
-    def learn(self, units: pa.Array, occurrences: np.ndarray) -> None:
+    def learn(self, units: pa.Array, forks: pa.Array, occurrences: np.ndarray) -> None:
+        forks = _by_byte(forks)
         for bits in self.predictors.bits(units, first_step=64):
             value, times = bits.value.astype(np.float32), np.repeat(occurrences[bits.unit], 8)
             seen = self.counts.take(bits.slots, axis=0)
-            zeros, ones = seen[..., 0] - (1 - value), seen[..., 1] - value
+            zeros, ones = _whole_counts(bits, forks)
+            zeros, ones = np.vstack([seen[..., 0], zeros]) - (1 - value), np.vstack([seen[..., 1], ones]) - value
             inputs, gates = _log_odds(zeros, ones), _gates(bits, _confidence(zeros[-1] + ones[-1]))
             mixed = _mix(self.weights, gates, inputs)
             self._update_weights(gates, inputs, *_slopes(value, mixed, times))
@@ -168,7 +178,6 @@ class OnlineLearner:
         return ContextMixer(
             slot_bits=self.predictors.slot_bits,
             log_odds=_log_odds(zeros, ones),
-            confidence=_confidence(zeros + ones),
             weights=pulls.reshape(_GATES, _INPUTS) / evidence[:, None],
             shifts=(shift_pulls / shift_curvature).astype(np.float32),
         )
@@ -191,6 +200,27 @@ class OnlineLearner:
         self.shifts += steps.clip(-self._MAX_STEP, self._MAX_STEP)
 
 
+def whole_contexts(units: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per predicted byte: its unit, its value, and a 64-bit hash of all bytes before it in that unit."""
+    offsets, data = offsets_and_bytes(units)
+    places = places_in_runs(np.diff(offsets))
+    at = np.flatnonzero(places >= LEAD)
+    unit = np.repeat(np.arange(len(units)), np.diff(offsets))[at]
+    running = np.cumsum(np.insert(scramble((data + (places << 8)).astype(np.uint64)), 0, 0))
+    return unit, data[at].astype(np.int64), (running[at] - running[offsets[unit]]).view(np.int64)
+
+
+def _by_byte(forks: pa.Array) -> np.ndarray:
+    return offsets_and_bytes(forks)[1].view(np.float32).reshape(-1, FORKS)
+
+
+def _whole_counts(bits: Bits, forks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each bit, the zeros and the ones that followed the whole unit so far."""
+    own = forks[bits.span]
+    other, same = own[:, :-1].ravel(), np.cumsum(own[:, :0:-1], axis=1)[:, ::-1].ravel()
+    return np.where(bits.value, other, same), np.where(bits.value, same, other)
+
+
 def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT))
 

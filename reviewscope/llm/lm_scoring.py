@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from reviewscope.llm.batches import Words, chunk_bounds, from_bytes, offsets_and_bytes, offsets_of, plain
 from reviewscope.llm.context_mixing import LEAD, MAX_SLOT_BITS, SPACE, ContextMixer, OnlineLearner, Predictors
-from reviewscope.llm.tables import identity, store_observed
+from reviewscope.llm.tables import identity, store, store_observed
+from reviewscope.llm.word_contexts import sorted_blocks, with_forks
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -37,11 +38,12 @@ class LanguageModel:
     """What was learnt from a corpus of ``train_tokens`` tokens, ``distinct_tokens`` of them different.
 
     ``shared`` holds the fields of the ``ContextMixer`` and the commonest units with their counts and code lengths,
-    both of bounded size. The counts of all other tokens stay distributed in ``rare_tokens (unit, count)``.
+    both of bounded size. All units stay distributed in ``units (unit, is_token, count)``, and the counts of
+    whole-word contexts come from there.
     """
 
     shared: Broadcast
-    rare_tokens: DataFrame
+    units: DataFrame
     train_tokens: int
     distinct_tokens: int
 
@@ -51,8 +53,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from every ``text`` of ``docs``; null is the empty text, and an empty table gives a uniform model.
 
-    ``slot_bits`` bounds the five hash tables. ``max_common_units`` bounds the table that is sent to every
-    executor, and changes no score.
+    ``slot_bits`` bounds the hash tables for the last 1 to 4 bytes; whole-word contexts are counted exactly.
+    ``max_common_units`` bounds the table that is sent to every executor, and changes no score.
     """
     context = docs.sparkSession.sparkContext
     counted = docs.select("text").mapInArrow(_count_units, "unit binary, is_token boolean, count long")
@@ -62,20 +64,31 @@ def fit_language_model(
         F.expr("coalesce(sum(if(is_token, count, 0)), 0) AS tokens"),
         F.count_if("is_token").alias("distinct_tokens"),
         F.expr("coalesce(sum(length(unit)), 0) AS bytes"),
+        F.expr("coalesce(avg(count), 1) AS mean_count"),
     )
-    mixer = _train_mixer(units, total["bytes"], Predictors.sized_for(total["bytes"], slot_bits))
+    blocks = sorted_blocks(units.withColumn("wanted", F.lit(True)))
+    predictors = Predictors.sized_for(total["bytes"], slot_bits)
+    mixer = _train_mixer(units, blocks, total["bytes"], total["mean_count"], predictors)
 
-    is_common = (F.length("unit") <= _MAX_COMMON_UNIT_BYTES) & (F.col("count") >= _cut_off(units, max_common_units))
-    sent = context.broadcast(vars(mixer))
+    least = _cut_off(units, max_common_units)
 
-    @F.arrow_udf("double")
-    def measure(batch: pa.Array) -> pa.Array:
-        return pa.array(ContextMixer(**sent.value).code_lengths(batch.cast(pa.binary())))
+    def is_common(batch: pa.RecordBatch) -> pa.Array:
+        is_short = pc.less_equal(pc.binary_length(batch["unit"]), _MAX_COMMON_UNIT_BYTES)
+        return pc.and_(is_short, pc.greater_equal(batch["count"], least))
 
-    common = units.where(is_common).select("unit", "count", measure("unit").alias("bits")).toArrow().combine_chunks()
+    sent = context.broadcast(vars(mixer))
+    common = _measured(blocks, lambda: sent.value, is_common).drop("is_token").toArrow().combine_chunks()
     sent.destroy()
-    rare = units.where(F.col("is_token") & ~is_common).select("unit", "count")
-    return LanguageModel(context.broadcast((vars(mixer), common)), rare, total["tokens"], total["distinct_tokens"])
+    return LanguageModel(context.broadcast((vars(mixer), common)), units, total["tokens"], total["distinct_tokens"])
+
+
+def measure_units(units: DataFrame, model: LanguageModel) -> DataFrame:
+    """``(unit, is_token, count, bits)`` for each distinct ``unit``. One not seen in training is no token."""
+    shared = model.shared
+    asked = units.selectExpr("unit", "false AS is_token", "0L AS count", "true AS wanted")
+    merged = asked.unionByName(model.units.withColumn("wanted", F.lit(False))).groupBy("unit")
+    merged = merged.agg(F.sum("count").alias("count"), *(F.max(name).alias(name) for name in ("is_token", "wanted")))
+    return _measured(sorted_blocks(merged), lambda: shared.value[0])
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -83,28 +96,31 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the mixer's log10 probability of the whole text, and ``base_score`` that of the add-one unigram
     model. The end counts as a token, so a null or wordless text has one token and one byte. ``n_known`` counts
-    the tokens seen in training. Repeated rows come out repeated. Texts are never shuffled, only their rare tokens.
+    the tokens seen in training. Repeated rows come out repeated. Texts are never shuffled, only their rare units.
     """
     shared = model.shared
 
     def score(batches: Batches) -> Batches:
-        fields, common = shared.value
+        _, common = shared.value
         for batch in batches:
             for start, end in chunk_bounds(batch["text"], _CHUNK_BYTES):
-                yield _score_chunk(batch[start:end], ContextMixer(**fields), common)
+                yield _score_chunk(batch[start:end], common)
 
     texts = docs.select(identity("doc_id", "text").alias("key"), F.col("doc_id").cast("long"), "text")
-    scored = texts.mapInArrow(score, f"{_PARTS}, rare array<binary>")
+    scored = store(texts.mapInArrow(score, f"{_PARTS}, rare array<binary>"), "common-scores")
+    rare = measure_units(scored.select(F.explode("rare").alias("unit")), model)
+    rare = rare.selectExpr("unit", "if(is_token, count, NULL) AS count", "bits")
     # A document's own sums travel as one more entry, under a name that no unit has and that spreads evenly.
     entries = F.array_prepend("rare", F.col("key").cast("string").cast("binary"))
     own = F.struct(*(name for name in scored.columns if name not in ("key", "rare")))
     rows = scored.select("key", own.alias("own"), F.posexplode(entries).alias("place", "unit"))
-    rows = rows.selectExpr("key", "unit", "if(place = 0, own, NULL) AS own").join(model.rare_tokens, "unit", "left")
+    rows = rows.selectExpr("key", "unit", "if(place = 0, own, NULL) AS own").join(rare, "unit", "left")
     sums = rows.groupBy("key").agg(
-        *(F.max(f"own.{name}").alias(name) for name in ("doc_id", "n_tokens", "n_bytes", "bits")),
+        *(F.max(f"own.{name}").alias(name) for name in ("doc_id", "n_tokens", "n_bytes")),
         F.sum("own.copies").alias("copies"),
         F.expr("max(own.n_known) + count(count) div sum(own.copies) AS n_known"),
         F.expr("max(own.logs) + coalesce(sum(log10(count + 1)), 0) / sum(own.copies) AS logs"),
+        F.expr("max(own.bits) + coalesce(sum(bits), 0) / sum(own.copies) AS bits"),
     )
     denominator = math.log10(model.train_tokens + model.distinct_tokens + 1)
     return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
@@ -159,30 +175,47 @@ def _count_units(batches: Batches) -> Batches:
             yield pa.record_batch({"unit": units.distinct, "is_token": is_token, "count": counts})
 
 
-def _score_chunk(docs: pa.RecordBatch, mixer: ContextMixer, common: pa.Table) -> pa.RecordBatch:
+def _score_chunk(docs: pa.RecordBatch, common: pa.Table) -> pa.RecordBatch:
     units = Units(docs["text"])
     places = pc.index_in(units.distinct, value_set=common["unit"].cast(pa.binary()))
-    counts, bits = (pc.fill_null(common[name].take(places), 0).to_numpy().copy() for name in ("count", "bits"))
-    bits[counts == 0] = mixer.code_lengths(units.distinct.filter(counts == 0))
-    is_rare = (counts == 0)[units.tokens]
-    n_rare = np.bincount(units.owner[is_rare], minlength=len(docs))
+    counts, bits = (pc.fill_null(common[name].take(places), 0).to_numpy() for name in ("count", "bits"))
+    in_turn = np.column_stack([units.joints, units.tokens])
+    is_rare = (counts == 0)[in_turn]
+    rare_joints, rare_tokens = (np.bincount(units.owner[marked], minlength=len(docs)) for marked in is_rare.T)
     columns = {
         "key": docs["key"],
         "doc_id": docs["doc_id"],
         "copies": np.ones(len(docs), np.int64),
         "n_tokens": units.n_tokens,
         "n_bytes": units.n_bytes,
-        "n_known": units.n_tokens - n_rare,
+        "n_known": units.n_tokens - rare_tokens,
         "logs": np.bincount(units.owner, np.log10(counts + 1)[units.tokens]),
         "bits": np.bincount(units.owner, bits[units.tokens] + bits[units.joints]),
-        "rare": pa.ListArray.from_arrays(offsets_of(n_rare), units.distinct.take(units.tokens[is_rare])),
+        "rare": pa.ListArray.from_arrays(offsets_of(rare_joints + rare_tokens), units.distinct.take(in_turn[is_rare])),
     }
     return pa.record_batch(columns)
 
 
-def _train_mixer(units: DataFrame, unit_bytes: int, predictors: Predictors) -> ContextMixer:
+def _measured(
+    blocks: DataFrame, mixer_fields: Callable[[], dict], only: Callable[[pa.RecordBatch], pa.Array] | None = None
+) -> DataFrame:
+    """The wanted units of ``blocks``, or ``only`` some of them, with their code length as ``bits``."""
+
+    def measure(batches: Batches) -> Batches:
+        mixer = ContextMixer(**mixer_fields())
+        for batch in with_forks(batches):
+            units = batch.filter(only(batch)) if only else batch
+            bits = mixer.code_lengths(units["unit"].cast(pa.binary()), units["forks"])
+            yield units.select(["unit", "is_token", "count"]).append_column("bits", pa.array(bits))
+
+    return blocks.mapInArrow(measure, "unit binary, is_token boolean, count long, bits double")
+
+
+def _train_mixer(
+    units: DataFrame, blocks: DataFrame, unit_bytes: int, mean_count: float, predictors: Predictors
+) -> ContextMixer:
     """Count all bits, then let one learner run through each shard of the units in hash order, and merge them."""
-    shards = units.repartition(min(max(unit_bytes // _SHARD_BYTES, _MIN_SHARDS), _MAX_SHARDS), "unit")
+    shards = min(max(unit_bytes // _SHARD_BYTES, _MIN_SHARDS), _MAX_SHARDS)
     slots = int(predictors.starts[-1])
 
     def count(batches: Batches) -> np.ndarray:
@@ -191,21 +224,34 @@ def _train_mixer(units: DataFrame, unit_bytes: int, predictors: Predictors) -> C
             predictors.count(counts, batch["unit"].cast(pa.binary()), batch["count"].to_numpy())
         return counts.reshape(-1)
 
-    counts = _sum_over_partitions(shards, count, 2 * slots, np.float32).reshape(slots, 2)
+    counts = _sum_over_partitions(units.repartition(shards, "unit"), count, 2 * slots, np.float32).reshape(slots, 2)
     sent = units.sparkSession.sparkContext.broadcast(counts)
 
     def learn(batches: Batches) -> np.ndarray:
         learner = OnlineLearner(predictors, sent.value)
         for batch in batches:
-            learner.learn(batch["unit"].cast(pa.binary()), batch["count"].to_numpy())
+            learner.learn(batch["unit"].cast(pa.binary()), batch["forks"].cast(pa.binary()), batch["count"].to_numpy())
         return learner.state()
 
-    in_turn = shards.sortWithinPartitions(F.xxhash64("unit"))
+    forked = blocks.mapInArrow(with_forks, "unit binary, is_token boolean, count long, forks binary")
+    in_turn = _dealt_out(forked, shards, mean_count)
     states = _sum_over_partitions(in_turn, learn, sum(OnlineLearner.STATE_SIZES), np.float64)
     sent.destroy()
     return OnlineLearner(predictors, counts).merged(states)
 
 
+def _dealt_out(units: DataFrame, shards: int, mean_count: float) -> DataFrame:
+    """``units`` in shards and in hash order, the count of a frequent one shared among several rows.
+
+    A learner that met only the rare words of a context, and never its frequent one, would learn to distrust the
+    counts. Every occurrence is still learnt once, and the rows at most double.
+    """
+    parts = F.least(F.ceil(F.col("count") / mean_count), F.lit(shards))
+    split = units.withColumn("parts", parts).withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    shares = split.selectExpr("unit", "forks", "(count + part) div parts AS count", "xxhash64(unit, part) AS turn")
+    return shares.repartition(shards, "turn").sortWithinPartitions("turn")
+
+
 def _sum_over_partitions(
     rows: DataFrame, vector: Callable[[Batches], np.ndarray], size: int, dtype: type
 ) -> np.ndarray:

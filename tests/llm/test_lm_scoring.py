@@ -2,14 +2,16 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from reviewscope.llm.context_mixing import LEAD, ContextMixer
-from reviewscope.llm.lm_scoring import Units, fit_language_model, score_documents
+from reviewscope.llm.context_mixing import FORKS, LEAD
+from reviewscope.llm.lm_scoring import Units, fit_language_model, measure_units, score_documents
+from reviewscope.llm.word_contexts import sorted_blocks, with_forks
 from tests.comparing import assert_rows
 from tests.llm import made_up
 
@@ -57,12 +59,46 @@ def test_the_units_of_a_text_predict_each_of_its_bytes_once():
 
 
 @pytest.mark.parametrize("context", [b"red ", b"  appl", b"  never seen"])
-def test_the_probabilities_of_all_next_bytes_sum_to_one(model, context):
-    units = pa.array([context, *(context + bytes([byte]) for byte in range(256))])
-    before, *after = ContextMixer(**model.shared.value[0]).code_lengths(units)
+def test_the_probabilities_of_all_next_bytes_sum_to_one(spark, model, context):
+    units = spark.createDataFrame([(context,), *((context + bytes([byte]),) for byte in range(256))], "unit binary")
+    before, *after = (row.bits for row in measure_units(units, model).orderBy("unit").collect())
     assert np.exp2(before - np.array(after)).sum() == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("block_bytes", [40, 100_000])
+def test_forks_equal_a_plain_count_however_the_units_are_cut(spark, block_bytes):
+    rng = random.Random(0)
+    units = sorted({b"  " + bytes(rng.choices(b"ab \x00\xe9", k=rng.randint(1, 8))) for _ in range(1_500)})
+    rows = [(unit, rng.choice([0, 1, 700]), rng.random() < 0.7) for unit in units]
+    following = defaultdict(Counter)
+    for unit, count, _ in rows:
+        for place in range(LEAD, len(unit)):
+            following[unit[:place]][unit[place]] += count
+
+    def forks(unit: bytes) -> bytes:
+        counts = np.zeros((len(unit), FORKS), np.float32)
+        for place, own in enumerate(unit):
+            for byte, count in following[unit[:place]].items():
+                counts[place, 8 - (byte ^ own).bit_length()] += count
+        return counts[LEAD:].tobytes()
+
+    blocks = sorted_blocks(spark.createDataFrame(rows, "unit binary, count long, wanted boolean"), block_bytes)
+    found = blocks.mapInArrow(with_forks, "unit binary, count long, forks binary").collect()
+    assert sorted(found) == [(unit, count, forks(unit)) for unit, count, wanted in rows if wanted]
+
+
+def test_an_unseen_word_reads_no_counts_of_other_words(spark, model):
+    fields, common = model.shared.value
+    weights = np.zeros_like(fields["weights"])
+    weights[:, -2] = 1
+    words_alone = fields | {"weights": weights, "shifts": np.zeros_like(fields["shifts"])}
+    model = replace(model, shared=spark.sparkContext.broadcast((words_alone, common)))
+    word = "zqzq" + "".join(random.Random(0).choices("abcdefgh", k=2_000))
+    docs = made_up.frame(spark, made_up.rows_of([word[:4], word]))
+    short, long = (row.bits_per_byte * row.n_bytes for row in score_documents(docs, model).orderBy("doc_id").collect())
+    assert long - short == pytest.approx(8 * 2_000)
+
+
 def test_unseen_text_costs_less_the_more_it_is_like_the_corpus(spark, model):
     rng = random.Random(1)
     ordered, text = phrases(rng), made_up.prose(rng)
