@@ -28,7 +28,7 @@ class LineSimilarity:
     ``1 - (1 - s ** rows) ** bands``: by default 99.5% at 0.8, and 99.998% at 0.9.
     """
 
-    shingle: int = 8
+    shingle: int = 5
     threshold: float = 0.8
     bands: int = 10
     rows: int = 4

@@ -10,8 +10,8 @@ from tests.comparing import assert_rows, plan_of
 from tests.llm import made_up
 
 
-def shingles(line: str) -> set[str]:
-    return {line[start : start + 8] for start in range(max(len(line) - 7, 1))}
+def shingles(line: str, width: int = 5) -> set[str]:
+    return {line[start : start + width] for start in range(max(len(line) - width + 1, 1))}
 
 
 def jaccard(a: set, b: set) -> float:
@@ -35,24 +35,33 @@ def test_the_first_line_of_each_class_stays_as_by_brute_force(spark):
     assert_rows(result.select("doc_id", "text", "n_lines", "n_removed"), expected)
 
 
-@pytest.mark.parametrize("length", [25, 70, 700])
-def test_pairs_at_the_threshold_nearly_always_share_a_band(spark, length):
-    rng, changed = random.Random(length), (length - 7) // 9
-    originals = ["".join(rng.choices("abcdefghé語👍", k=length)) for _ in range(600)]
+def test_a_short_line_goes_if_it_differs_by_one_character_in_the_middle(spark):
+    line = "The quick brown fox jumps over a very lazy dog today."
+    docs = made_up.frame(spark, made_up.rows_of([line, line.replace("over", "ever")]))
+    assert_rows(dedup_lines(docs).select("text", "n_removed"), [(line, 0), ("", 1)])
+
+
+@pytest.mark.parametrize("width, length", [(5, 22), (5, 67), (5, 697), (8, 25), (8, 70), (8, 700)])
+def test_pairs_at_the_threshold_nearly_always_share_a_band(spark, width, length):
+    rng, changed = random.Random(length), (length - width + 1) // 9
+    # Narrow shingles need more letters to choose from, or some would repeat within a line.
+    own, other = ("".join(map(chr, range(start, start + 30 * (8 - width)))) for start in (0x4E00, 0x5E00))
+    originals = ["".join(rng.choices("abcdefghé語👍" + own, k=length)) for _ in range(600)]
     lines = [
         line
         for original in originals
-        for line in (original, original[:-changed] + "".join(rng.choices("UVWXYZ", k=changed)))
+        for line in (original, original[:-changed] + "".join(rng.choices("UVWXYZ" + other, k=changed)))
     ]
-    assert jaccard(shingles(lines[0]), shingles(lines[1])) == 0.8
-    signed = band_signatures(spark.createDataFrame(list(enumerate(lines)), "id long, content string"), LineSimilarity())
+    assert jaccard(shingles(lines[0], width), shingles(lines[1], width)) == 0.8
+    numbered = spark.createDataFrame(list(enumerate(lines)), "id long, content string")
+    signed = band_signatures(numbered, LineSimilarity(shingle=width))
     buckets = {row.id: set(row.buckets) for row in signed.collect()}
     assert sum(bool(buckets[i] & buckets[i + 1]) for i in range(0, len(lines), 2)) >= 0.98 * len(originals)
     assert not any(buckets[i] & buckets[i + 2] for i in range(len(lines) - 2))
 
 
 def test_shingles_are_characters_and_a_short_line_is_its_own(spark):
-    lines = ["short", "exactly8", "👍é語abcdefg\r", "a" * 20, "".join(map(chr, range(40, 140)))]
+    lines = ["tiny", "short", "exactly8", "👍é語abcdefg\r", "a" * 20, "".join(map(chr, range(40, 140)))]
     found = shingle_sets(spark.createDataFrame(list(enumerate(lines)), "id long, content string"), LineSimilarity())
     assert_rows(found.select("id", F.size("elements")), enumerate(len(shingles(line)) for line in lines))
 
