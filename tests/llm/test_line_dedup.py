@@ -1,11 +1,14 @@
 """Removing nearly repeated lines."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from reviewscope.llm import line_links
 from reviewscope.llm.line_dedup import LineSimilarity, band_signatures, dedup_lines, shingle_sets
+from reviewscope.session import shared_folder
 from tests.comparing import assert_rows, plan_of
 from tests.llm import made_up
 
@@ -74,5 +77,55 @@ def test_awkward_rows_keep_their_columns_and_a_repeated_row_comes_out_once(spark
     assert {row.n_lines for row in result.where("text IS NULL").collect()} == {0}
 
 
+def test_the_intermediate_tables_hold_no_copy_of_the_text(spark):
+    rng, letters = random.Random(0), [chr(code) for code in range(0x4E00, 0x9000)]
+    # Random letters, made up so that the text does not compress.
+    lines = ["".join(rng.choices(letters, k=1000)) for _ in range(300)]
+    texts = [*lines, *(line[:-10] for line in lines)]
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(folder.rglob("*.parquet"))
+    result = dedup_lines(made_up.frame(spark, made_up.rows_of(texts)))
+    assert_rows(result.select("doc_id", "text"), enumerate(lines + [""] * 300))
+    stored = sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - earlier)
+    assert 0 < stored < len("".join(texts).encode()) / 5
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_crowded_and_small_buckets_give_the_classes_of_all_pairs_in_passes(spark, monkeypatch, request, huge):
+    if huge:
+        request.getfixturevalue("nothing_fits_broadcast")
+    small = {"_MEMBERS_PER_PART": 30, "_MAX_PARTS": 3, "_MIN_PASS_BITMAPS": 1, "_MIN_PASS_SHINGLES": 1}
+    for name, value in small.items():
+        monkeypatch.setattr(line_links, name, value)
+    rng = random.Random(0)
+
+    def fresh(count: int) -> list[int]:
+        return [rng.getrandbits(64) - (1 << 63) for _ in range(count)]
+
+    passage, original, strip = fresh(60), fresh(100), fresh(200)
+    unlike = [passage + fresh(25) for _ in range(100)] + [fresh(4000) for _ in range(8)]
+    at_threshold = [whole[:size] for whole in map(fresh, (1250, 2500, 5000)) for size in (None, len(whole) * 4 // 5)]
+    chain = [strip[10 * i : 90 + 10 * i] for i in range(6)]
+    sets = [*at_threshold, *unlike, *chain, *(rng.sample(original, 96) for _ in range(70))]
+    rows = [(item, elements, [int(item < 2)]) for item, elements in enumerate(sets)]
+    items = spark.createDataFrame(rows, "id long, content array<long>, buckets array<long>")
+
+    def elements(lines):
+        return lines.withColumnRenamed("content", "elements")
+
+    verified, verify = [], line_links.verified_links
+    monkeypatch.setattr(
+        line_links, "verified_links", lambda pairs, *more: verified.append(pairs) or verify(pairs, *more)
+    )
+    sketches = line_links.parity_bitmaps(elements(items)).join(items.drop("content"), "id")
+    found = line_links.line_classes(sketches, items.drop("buckets"), elements, 0.8)
+
+    sets = list(map(set, sets))
+    expected = made_up.classes(len(sets), lambda a, b: jaccard(sets[a], sets[b]) >= 0.8)
+    assert expected[:6] == [0, 0, 2, 2, 4, 4]
+    assert_rows(found, [(item, first) for item, first in enumerate(expected) if item != first])
+    assert sum(pairs.count() for pairs in verified) < 100
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(made_up.frame(spark, [])).count() == 0
