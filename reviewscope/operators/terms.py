@@ -1,6 +1,8 @@
 """Word statistics over review texts. A document counts once per term, however often it repeats it."""
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewscope.functions.selection import is_english
@@ -13,6 +15,8 @@ from reviewscope.session import checkpoint, checkpoint_observed
 
 # A term held by fewer documents than this says nothing about them.
 MIN_DOCUMENTS = 3
+# A task that groups occurrences of terms holds about this many of them in memory.
+TERMS_PER_TASK = 1_000_000
 
 
 def term_rows(documents: DataFrame, *columns: str, text: str = "review_text") -> DataFrame:
@@ -155,16 +159,26 @@ def term_scores(documents: DataFrame) -> DataFrame:
     )
 
 
+def tasks_for(spark: SparkSession, occurrences: int) -> int | None:
+    """How many tasks share so many ``occurrences`` of terms; None if they are few enough to leave that to Spark."""
+    tasks = math.ceil(occurrences / TERMS_PER_TASK)
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
+
+
 def postings(texts: DataFrame) -> DataFrame:
     """One row per term and document of the ``analysed`` and checkpointed ``texts``, in ranges of term and id.
 
     A lookup thus finds its term in a few files, while the id spreads the commonest term over many.
+    A larger index gets more tasks instead of larger ones, whatever the session's number of partitions.
     """
     counts = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(_doc_count())
+    ranges = ["term", "review_id"]
+    if tasks := tasks_for(texts.sparkSession, texts.agg(*totals(terms="size(terms)")).first().terms):
+        texts, ranges = texts.repartition(tasks, "review_id"), [tasks, *ranges]
     places = texts.select("review_id", F.posexplode("terms").alias("position", "term"))
     held = (
         attach(places, counts, ["term"], weight="doc_count")
-        .repartitionByRange("term", "review_id")
+        .repartitionByRange(*ranges)
         .groupBy("term", "review_id", "doc_count")
         .agg(F.count("*").cast("int").alias("occurrences"), F.min("position").alias("first_position"))
     )
