@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reviewscope.functions.text import distinct_terms, terms
 from reviewscope.operators.joins import as_lookup, attach, join_on, matching
 from reviewscope.operators.ranking import longest_pruned_list, top_rows
-from reviewscope.operators.terms import term_rows
+from reviewscope.operators.terms import tasks_for, term_rows
 from reviewscope.session import checkpoint, checkpoint_observed
 
 DEFAULT_HITS = 10
@@ -126,6 +126,9 @@ def rank_by_words(requests: DataFrame, documents: DataFrame, postings: DataFrame
         weighted = held.select("term", "review_id", "app_id", "review_score", weight.alias("weight"))
         met = join_on(_offers(weighted, F.col("term"), shapes), words, _FILTERS)
         met = met.withColumn("wanted_term", F.col("words"))
+        # Nearly every match is a group of its own, so the matches decide how many tasks it takes to hold them.
+        if tasks := tasks_for(met.sparkSession, met.count()):
+            met = met.repartition(tasks, "review_id", "wanted_term")
         return met.groupBy(*lookups.columns, "review_id", "app_id").agg(F.sum("weight").alias("relevance"))
 
     sought = F.array_join(F.sort_array(distinct_terms("term")), " ")

@@ -1,12 +1,14 @@
 """A larger index gets more tasks instead of larger ones, and the same answers."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from reviewscope.jobs.serve import analyse_index, answer_questions
 from reviewscope.plans import terms
 from reviewscope.sources.tables import read_table, table_path
-from tests.comparing import assert_matches_sql, sql_of
+from tests.comparing import assert_matches_sql, plan_of, sql_of
 
 TERMS_PER_TASK = 2000
 
@@ -27,3 +29,10 @@ def test_term_tables_are_written_by_tasks_of_limited_size(spark, sample_dir, tmp
     assert rows_of_largest_file(postings) < 1.5 * TERMS_PER_TASK
     answers = answer_questions(spark, path, read_table(spark, sample_dir, "search_requests"))
     assert_matches_sql(answers, sql_of(terms.serve_term_queries), sample_dir)
+
+
+def test_many_matches_are_summed_in_several_tasks(spark, sample_dir):
+    hits = terms.ranked_word_search(spark, sample_dir)
+    tasks = re.findall(r"hashpartitioning\(review_id#\w+, wanted_term#\w+, (\d+)\)", plan_of(hits))
+    assert tasks and min(map(int, tasks)) > 1
+    assert_matches_sql(hits, sql_of(terms.ranked_word_search), sample_dir)
