@@ -36,3 +36,9 @@ def test_many_matches_are_summed_in_several_tasks(spark, sample_dir):
     tasks = re.findall(r"hashpartitioning\(review_id#\w+, wanted_term#\w+, (\d+)\)", plan_of(hits))
     assert tasks and min(map(int, tasks)) > 1
     assert_matches_sql(hits, sql_of(terms.ranked_word_search), sample_dir)
+
+
+def test_postings_are_written_by_tasks_of_limited_size(spark, sample_dir):
+    postings = terms.search_term_postings(spark, sample_dir)
+    assert rows_of_largest_file(postings) < 1.5 * TERMS_PER_TASK
+    assert_matches_sql(postings, sql_of(terms.search_term_postings), sample_dir)
