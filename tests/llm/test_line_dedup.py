@@ -79,8 +79,8 @@ def test_awkward_rows_keep_their_columns_and_a_repeated_row_comes_out_once(spark
 
 def test_the_intermediate_tables_hold_no_copy_of_the_text(spark):
     rng, letters = random.Random(0), [chr(code) for code in range(0x4E00, 0x9000)]
-    # Random letters, made up so that the text does not compress.
-    lines = ["".join(rng.choices(letters, k=1000)) for _ in range(300)]
+    # Random letters, made up so that the text does not compress, and enough to outweigh the files' footers.
+    lines = ["".join(rng.choices(letters, k=8000)) for _ in range(300)]
     texts = [*lines, *(line[:-10] for line in lines)]
     folder = Path(shared_folder(spark).removeprefix("file:"))
     earlier = set(folder.rglob("*.parquet"))

@@ -1,6 +1,8 @@
 """All stages in a row."""
 
 import random
+import time
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,6 +11,7 @@ import corpus_pipeline
 from reviewscope.llm.pieces import decode_pieces
 from reviewscope.llm.queries import piece_model
 from reviewscope.llm.tables import store
+from reviewscope.session import SHUFFLE_CLEANUP_SETTING
 from tests.comparing import assert_rows
 from tests.llm import made_up
 
@@ -47,5 +50,21 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert_rows(decode_pieces(results[-1], piece_model()).select("doc_id", "text"), [row[:2] for row in mixed])
 
 
+def test_removing_lines_leaves_no_shuffle_files_to_later_stages(spark, tmp_path):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    rng, earlier = random.Random(0), shuffle_files()
+    docs = made_up.frame(spark, made_up.rows_of([made_up.prose(rng) for _ in range(20)] * 2))
+    left = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+    assert left.count() == 20 and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [], [])).count() == 0

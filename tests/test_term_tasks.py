@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reviewscope.jobs.serve import analyse_index, answer_questions
+from reviewscope.jobs.serve import analyse_index, answer_questions, search_words
+from reviewscope.operators import search
 from reviewscope.plans import terms
 from reviewscope.sources.tables import read_table, table_path
 from tests.comparing import assert_matches_sql, plan_of, sql_of
@@ -31,9 +32,14 @@ def test_term_tables_are_written_by_tasks_of_limited_size(spark, sample_dir, tmp
     assert_matches_sql(answers, sql_of(terms.serve_term_queries), sample_dir)
 
 
-def test_many_matches_are_summed_in_several_tasks(spark, sample_dir):
-    hits = terms.ranked_word_search(spark, sample_dir)
-    tasks = re.findall(r"hashpartitioning\(review_id#\w+, wanted_term#\w+, (\d+)\)", plan_of(hits))
+def test_many_matches_are_summed_in_several_tasks(spark, sample_dir, monkeypatch, tmp_path):
+    ranked, top_rows = [], search.top_rows
+    monkeypatch.setattr(search, "top_rows", lambda rows, *more: ranked.append(rows) or top_rows(rows, *more))
+    path = str(tmp_path / "tables")
+    analyse_index(spark, table_path(sample_dir, "indexed_reviews"), path)
+    monkeypatch.setattr("reviewscope.operators.terms.TERMS_PER_TASK", 100)
+    hits = search_words(spark, path, read_table(spark, sample_dir, "search_requests"))
+    tasks = re.findall(r"hashpartitioning\(review_id#\w+, wanted_term#\w+, (\d+)\)", plan_of(ranked[0]))
     assert tasks and min(map(int, tasks)) > 1
     assert_matches_sql(hits, sql_of(terms.ranked_word_search), sample_dir)
 
