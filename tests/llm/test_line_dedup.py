@@ -135,6 +135,13 @@ def test_one_pass_over_the_shingles_gives_signatures_and_bitmaps(spark, monkeypa
     assert plan_of(sketches).count("UTF-32") == 1
 
 
+def test_the_plan_for_signatures_and_bitmaps_stays_small(spark, capsys):
+    lines = spark.createDataFrame([(0, "one line of text")], "id long, content string")
+    band_signatures(lines, LineSimilarity()).explain("formatted")
+    characters = len(capsys.readouterr().out)
+    assert 0 < characters < 200_000
+
+
 def test_bitmaps_and_minima_are_those_of_every_element(spark):
     rng = random.Random(0)
     sets = [[rng.getrandbits(64) - (1 << 63) for _ in range(size)] for size in (1, 31, 32, 33, 1024, 1025, 5000)]
