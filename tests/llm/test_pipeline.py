@@ -66,5 +66,16 @@ def test_removing_lines_leaves_no_shuffle_files_to_later_stages(spark, tmp_path)
     assert left.count() == 20 and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
 
 
+def test_removing_lines_leaves_no_large_plans_in_the_session(spark, tmp_path, monkeypatch, capsys):
+    rng = random.Random(0)
+    docs = made_up.frame(spark, made_up.rows_of([made_up.prose(rng) for _ in range(20)] * 2))
+    write = type(docs).write.fget
+    # A session keeps this text for every table that it has written.
+    monkeypatch.setattr(type(docs), "write", property(lambda rows: rows.explain("formatted") or write(rows)))
+    left = store(corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)), "unrepeated")
+    characters = len(capsys.readouterr().out)
+    assert left.count() == 20 and 0 < characters < 400_000
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [], [])).count() == 0
