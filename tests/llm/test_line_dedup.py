@@ -171,5 +171,20 @@ def test_few_bitmaps_are_sent_to_buckets_without_another_line(spark, monkeypatch
     assert 0 < max(rows.count() for rows in sent) < len(texts) * LineSimilarity().bands / 5
 
 
+def test_a_pair_is_verified_on_the_union_of_its_runs_alone(spark):
+    runs = [(0, [1, 2, 3]), (0, [3, 4, 5, 5]), (1, [1, 2, 2]), (1, [3, 4]), (2, [1, 2]), (2, [3]), (2, [4, 6, 1])]
+    lines = spark.createDataFrame(runs, "id long, content array<long>")
+    pairs = spark.createDataFrame([(0, 1, 9), (0, 2, 10), (1, 2, 9)], "a long, b long, shingles int")
+    links = line_links.verified_links(pairs, lines, lambda rows: rows.withColumnRenamed("content", "elements"), 0.8)
+    assert_rows(links, [(0, 1), (1, 2)])
+
+
+def test_no_minimum_or_bitmap_is_aggregated_beside_a_list(spark):
+    lines = spark.createDataFrame([(0, "one line of text")], "id long, content string")
+    plan = plan_of(band_signatures(lines, LineSimilarity()))
+    listing = [step for step in plan.splitlines() if "ObjectHashAggregate" in step]
+    assert listing and not any("min(" in step or "bit_xor(" in step for step in listing)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(made_up.frame(spark, [])).count() == 0
